@@ -32,6 +32,9 @@ ACTION_TYPES = ("Dividend", "Split", "Merger", "SpinOff", "RightsIssue")
 # The ISO 4217 codes in which accounts may be kept.
 CURRENCIES = tuple("AED ARS AUD BRL CAD CLP COP EUR GBP INR JPY MXN SGD USD ZAR".split())
 
+# The codes that identify a security across reissues, and the shape of a usable one.
+SECURITY_CODES = {"isin": "[A-Z0-9]{12}", "cusip": "[A-Z0-9]{9}"}
+
 TEN_DIGITS = matches("account_number", f"[0-9]{{{ACCOUNT_WIDTH}}}")
 THREE_LETTERS = matches("currency_code", "[A-Za-z]{3} *")
 HAS_CURRENCY = not_null("currency_code") & THREE_LETTERS

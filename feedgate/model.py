@@ -50,6 +50,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the table's columns in their order and with their types."""
+        return [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields]
+
 
 @dataclass(frozen=True, eq=False)
 class Condition:
@@ -229,6 +234,12 @@ class Feed:
         fields = (*self.fields, DELIVERED_AT, RUN_AT, Field("fate"), Field("cause"))
         return Table("quarantine", f"held_{self.name}", fields)
 
+    @property
+    def dropped(self) -> Table:
+        """Rows that cleansing dropped, with the step that did it as their ``outcome``."""
+        fields = (*self.fields, DELIVERED_AT, Field("outcome"), Field("mended", "boolean"))
+        return Table("quarantine", f"dropped_{self.name}", fields)
+
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import literal
@@ -17,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all frames, after a first column ``label`` that holds their frame's name."""
+    return union_all(rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items())
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition is; false if there are none."""
     conditions = list(conditions)
@@ -27,3 +32,13 @@ def constants(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequen
     """A few rows of declared values as an inline table, which needs no Python worker."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS declared({', '.join(columns)})")
+
+
+def numbered(report: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, counting from 1. Only for a report whose size does not grow with the data."""
+    return report.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows after their ``position``. Each task passes on only that many."""
+    return numbered(rows.orderBy(*order).limit(count), order).select("position", *rows.columns)

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedgate.functions.csv import split_record, typed_value, unquote
+from feedgate.functions.text import literal
 from feedgate.model import Feed
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 MALFORMED, BAD_VALUE, TOO_WIDE = REASONS = ("malformed", "bad_value", "too_wide")
 
 
+def archived_lines(feed: Feed, archive: DataFrame) -> DataFrame:
+    """The feed's lines of a line archive, ready for :func:`parse_lines`."""
+    return archive.where(f"feed = {literal(feed.name)}").selectExpr("*", "line_no = 1 AS is_header")
+
+
 def parse_lines(feed: Feed, lines: DataFrame) -> DataFrame:
     """Add the feed's typed columns and a ``verdict`` to rows with ``line`` and ``is_header``.
 
@@ -67,5 +73,5 @@ def parse_lines(feed: Feed, lines: DataFrame) -> DataFrame:
 
 def _finding(verdict: str, reason: str | None = None, column: str | None = None) -> str:
     members = {"verdict": verdict, "reason": reason, "column_name": column}
-    values = (f"'{value}' AS {name}" if value else f"string(NULL) AS {name}" for name, value in members.items())
+    values = (f"string({literal(value)}) AS {name}" for name, value in members.items())
     return f"struct({', '.join(values)})"

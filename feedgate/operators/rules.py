@@ -19,12 +19,12 @@ from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.tables import OPEN
 
 
-def with_today(rows: DataFrame, today: date) -> DataFrame:
-    """Add the business date that conditions know as ``today``."""
-    return rows.withColumn("today", F.expr(literal(today)))
+def with_today(rows: DataFrame, today: date | None) -> DataFrame:
+    """Add the business date that conditions know as ``today``; by default the current date."""
+    return rows.withColumn("today", F.expr(literal(today) if today else "current_date()"))
 
 
-def count_broken_rules(feed: Feed, rows: DataFrame, today: date) -> DataFrame:
+def count_broken_rules(feed: Feed, rows: DataFrame, today: date | None) -> DataFrame:
     """Add ``broken_rules``: how many row rules each row breaks. Works on streams too."""
     broken = sum((rule.expects.broken().cast("int") for rule in feed.row_rules), F.lit(0))
     return with_today(rows, today).withColumn("broken_rules", broken).drop("today")

@@ -100,7 +100,10 @@ class Warehouse:
 
     def write_split(self, table: Table, rows: DataFrame, by: str) -> Parts:
         """Write one folder per value of a column, so that one pass can fill several tables."""
-        folder = self.write(table, rows.withColumn("part", F.col(by)), ["part"])
+        return self.parts(self.write(table, rows.withColumn("part", F.col(by)), ["part"]))
+
+    def parts(self, folder: str) -> Parts:
+        """The subfolders of a folder that is partitioned by ``part``."""
         names = self._storage.names(folder)
         return Parts({unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names})
 
@@ -123,11 +126,11 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows. Appending again under the same key replaces only those rows."""
-        self.commit(Batch(table, [self.write(table, _conform(table, rows))], key))
+        self.commit(Batch(table, [self.write(table, rows.selectExpr(*table.casts))], key))
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Put rows in the place of all that the table holds. They may derive from the table."""
-        folder = self.write(table, _conform(table, rows), partition_by)
+        folder = self.write(table, rows.selectExpr(*table.casts), partition_by)
         self.commit(Batch(table, [folder], replaces_table=True))
 
     def truncate(self, *tables: Table) -> None:
@@ -173,7 +176,3 @@ def _declaration(table: Table) -> dict:
         "constraints": list(table.constraints),
         "batches": {},
     }
-
-
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
