@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import percent
-from feedgate.functions.text import literal
+from feedgate.functions.text import fold_sql, literal
 from feedgate.model import Feed
+from feedgate.operators.frames import union_all
 from feedgate.operators.gate import FATES
 from feedgate.operators.joins import KEY
 
@@ -37,6 +40,42 @@ def with_verdict(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"violations_pct": share, "pass_fail": F.expr(verdict)})
 
 
+def score_tables(
+    staged: Mapping[Feed, DataFrame], trusted: Mapping[Feed, DataFrame], exceptions: DataFrame
+) -> DataFrame:
+    """One row of the run log per feed, even an empty one, from the exceptions of one run.
+
+    It lacks ``run_at``, and has ``exception_rows`` and the rows ``trusted_before`` the run.
+    """
+    # Each input is reduced to weights in one shared layout, so that all of them take one shuffle.
+    layout = "{} AS table_name", "{} AS pk_1", "{} AS logged", "{} AS staged", "{} AS trusted"
+
+    def weighted(rows: DataFrame, *values: object) -> DataFrame:
+        return rows.selectExpr(*(column.format(v) for column, v in zip(layout, values, strict=True)))
+
+    names = {feed: literal(feed.log_name) for feed in staged}
+    every_table = f"explode(array({', '.join(names.values())}))"
+    weights = [
+        weighted(exceptions.sparkSession.range(1, numPartitions=1), every_table, "NULL", 0, 0, 0),
+        weighted(exceptions, "source_table", fold_sql("pk_1"), 1, 0, 0),
+        *(weighted(rows, names[feed], "NULL", 0, 1, 0) for feed, rows in staged.items()),
+        *(weighted(rows, names[feed], "NULL", 0, 0, 1) for feed, rows in trusted.items()),
+    ]
+    counts = union_all(weights).groupBy("table_name").agg(
+        F.expr("count(DISTINCT pk_1) AS violations_count"),
+        F.expr("sum(staged) AS population_count"),
+        F.expr("sum(logged) AS exception_rows"),
+        F.expr("sum(trusted) AS trusted_before"),
+    )
+
+    def of_feed(attribute: str) -> str:
+        cases = (f"WHEN {name} THEN {literal(getattr(f, attribute))}" for f, name in names.items())
+        return f"CASE table_name {' '.join(cases)} END"
+
+    labels = f"{of_feed('score_id')} AS rule_id", f"{of_feed('score_text')} AS rule_desc"
+    return with_verdict(counts).selectExpr("*", *labels)
+
+
 def scorecard(feed: Feed, judged_keys: DataFrame) -> DataFrame:
     """One row with :data:`SCORECARD_COLUMNS` from the result of ``judge_keys``."""
     counts = judged_keys.selectExpr(

@@ -12,6 +12,7 @@ import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from feedgate.model import Table
 from feedgate.sources.storage import Storage
 
+_CACHED_SCANS = 64
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Open the warehouse again and restart the job."""
@@ -57,6 +60,8 @@ class Warehouse:
         self.root = self._storage.qualified(root)
         self._manifests = f"{self.root}/manifests"
         self._lock = threading.Lock()
+        # Written folders never change, so reading them again need not list their files again.
+        self._scan = lru_cache(_CACHED_SCANS)(lambda schema, *at: spark.read.schema(schema).parquet(*at))
         names = self._storage.names(self._manifests)
         self._manifest = self._load(names[-1]) if names else {"version": 0, "tables": {}, "steps": {}}
 
@@ -68,7 +73,7 @@ class Warehouse:
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The table's columns from written folders. Without any, no rows but the full schema."""
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return self._scan(table.schema, *folders)
 
     def batch_keys(self, table: Table) -> list[str]:
         return list(self._batches(table))
