@@ -25,12 +25,14 @@ def token(value: Column, secret: str) -> Column:
     """A pseudonym that is equal for equal values and cannot be recomputed without the secret.
 
     It is the HMAC-SHA-256 (RFC 2104) of the value under the SHA-256 of the secret, so the secret
-    itself never enters a query plan. Digits are spelled as letters, which keeps a token from
-    containing or being mistaken for an account number.
+    itself never enters a query plan. If the digest happens to spell out the value, as it easily
+    can a short one, its digits are written as letters.
     """
     if not secret:
         raise ValueError("tokens need a secret")
     key = hashlib.sha256(secret.encode()).digest().ljust(_SHA256_BLOCK, b"\0")
     inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
     inner = F.unhex(F.sha2(F.concat(inner_pad, value.cast("binary")), 256))
-    return F.translate(F.sha2(F.concat(outer_pad, inner), 256), "0123456789", "ghijklmnop")
+    digest = F.sha2(F.concat(outer_pad, inner), 256)
+    as_letters = F.translate(digest, "0123456789", "ghijklmnop")
+    return F.when(digest.contains(value), as_letters).otherwise(digest)

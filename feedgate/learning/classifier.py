@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgate.runtime import materialize
 
-HASHED_FEATURES = 1 << 14
+HASHED_FEATURES = 1 << 12
 # Each effect is pulled towards zero as by a normal prior with this spread, in log odds.
 PRIOR_SPREAD = 1.0
 MAX_ITERATIONS = 30

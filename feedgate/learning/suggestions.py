@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import itertools
 import os
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,7 +22,7 @@ from feedgate.model import Condition, Exists, Feed, Field, Rule, Unique
 from feedgate.operators.frames import constants, union_all
 from feedgate.operators.joins import KEY, keyed
 from feedgate.operators.rules import find_violations
-from feedgate.runtime import in_parallel
+from feedgate.runtime import in_parallel, spread
 from feedgate.sources.folder import Tables
 
 # Fewer values than this say too little about a column.
@@ -57,7 +56,8 @@ class Suggestion:
 
 def propose_rules(feed: Feed, trusted: DataFrame, feeds: Sequence[Feed] = ()) -> list[Suggestion]:
     """Candidates that the profile of a trusted table suggests. ``feeds`` are possible parents."""
-    profile = trusted.selectExpr("count(*) AS _rows", *map(_profile_of, feed.fields)).first()
+    profiles = map(_profile_of, feed.fields)
+    profile = spread(trusted).selectExpr("count(*) AS _rows", *profiles).first()
     known = [field for field in feed.fields if profile[field.name]["values"] >= MIN_VALUES]
     codes = [field.name for field in known if field.is_text and _is_code(profile[field.name])]
     listed = (f"sort_array(collect_set({fold_sql(name)})) AS {name}" for name in codes)
@@ -120,14 +120,10 @@ def _profile_of(field: Field) -> str:
     name = field.name
     if field.is_text:
         value = fold_sql(name)
-        classes = "9" * len(string.digits) + "A" * len(string.ascii_uppercase)
-        shape = f"translate({value}, '{string.digits}{string.ascii_uppercase}', '{classes}')"
         stats = f"""approx_count_distinct({value}) AS distinct_values,
-            min({value}) AS low, max({value}) AS high,
-            min({shape}) AS low_shape, max({shape}) AS high_shape,
-            min(length({value})) AS shortest, max(length({value})) AS longest"""
+            min({value}) AS low, max({value}) AS high"""
     else:
-        tails = f"percentile_approx({name}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}))"
+        tails = f"percentile_approx({name}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
         stats = f"{tails}[0] AS low, {tails}[1] AS high"
     return f"struct(count({name}) AS values, {stats}) AS {name}"
 
@@ -140,14 +136,15 @@ def _text_candidates(name: str, stats: Row) -> Iterator[Suggestion]:
     # The count of distinct values is an estimate, so uniqueness is proposed generously.
     if stats.distinct_values >= 0.8 * stats["values"]:
         yield Suggestion(name, "key", Unique(name))
-    if stats.low_shape == stats.high_shape and set(stats.low_shape) <= {"A", "9"}:
-        shared = os.path.commonprefix([stats.low, stats.high])
-        prefix = "".join(itertools.takewhile(str.isalpha, shared))
-        runs = itertools.groupby(stats.low_shape[len(prefix) :])
-        rest = "".join(f"[{'0-9' if c == '9' else 'A-Z'}]{{{len(list(run))}}}" for c, run in runs)
-        yield Suggestion(name, "format", matches(name, f"(?i){prefix}{rest} *"))
-    elif stats.shortest == stats.longest:
-        yield Suggestion(name, "format", matches(name, f"(?i)[A-Z0-9]{{{stats.longest}}} *"))
+    # The lowest and highest value only propose a format; it is then tried on all the others.
+    ends = stats.low, stats.high
+    if len(stats.low) != len(stats.high) or not all(v.isascii() and v.isalnum() for v in ends):
+        return
+    prefix = "".join(itertools.takewhile(str.isalpha, os.path.commonprefix(ends)))
+    low, high = (["0-9" if c.isdigit() else "A-Z" for c in v[len(prefix) :]] for v in ends)
+    classes = low if low == high else ["A-Z0-9"] * len(low)
+    rest = "".join(f"[{kind}]{{{len(list(run))}}}" for kind, run in itertools.groupby(classes))
+    yield Suggestion(name, "format", matches(name, f"(?i){prefix}{rest} *"))
 
 
 def _range_of(field: Field, stats: Row) -> Condition:

@@ -201,6 +201,12 @@ class Feed:
         """The rules that compare a row with other rows."""
         return tuple(rule for rule in self.rules if not isinstance(rule.expects, Condition))
 
+    @property
+    def key_rules(self) -> tuple[Rule, ...]:
+        """The rules that forbid a repeated key."""
+        unique = [rule for rule in self.rules if isinstance(rule.expects, Unique)]
+        return tuple(rule for rule in unique if rule.expects.column == self.key)
+
     @property
     def parents(self) -> tuple[Feed, ...]:
         """The feeds that its rules and foreign keys look into."""

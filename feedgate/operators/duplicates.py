@@ -16,6 +16,7 @@ from feedgate.model import Feed
 from feedgate.operators.frames import union_all
 from feedgate.operators.joins import KEY, lookup
 from feedgate.operators.rules import repeated_keys
+from feedgate.runtime import materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -46,11 +47,14 @@ def mark_first(rows: DataFrame, group: Column, order: Sequence[Column]) -> DataF
 def rekeyed_copies(feed: Feed, rows: DataFrame) -> DataFrame:
     """Keys whose row repeats that of a lower key in every other column.
 
-    Each ``copy_id`` is paired with the lowest key of the group, ``kept_id``, both folded.
+    Each ``copy_id`` is paired with the lowest key of the group, ``kept_id``, both folded. Rows are
+    first counted by a hash of their content, and only those that share one are compared in full.
     """
-    ids = rows.where(F.isnotnull(feed.key)).select(
-        content(feed.attributes).alias("content"), fold(feed.key).alias("copy_id")
-    )
+    identified, values = rows.where(F.isnotnull(feed.key)), content(feed.attributes)
+    hashes = identified.groupBy(F.xxhash64(values).alias(KEY)).count()
+    repeated = materialize(hashes.where("count > 1").select(KEY))
+    suspects = lookup(identified, F.xxhash64(values), repeated, "semi")
+    ids = materialize(suspects.select(values.alias("content"), fold(feed.key).alias("copy_id")))
     ranges = ids.groupBy(F.col("content").alias(KEY)).agg(
         F.min("copy_id").alias("kept_id"), F.max("copy_id").alias("last_id")
     )

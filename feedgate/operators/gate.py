@@ -9,8 +9,8 @@ rejected
 promoted
     It is clean and new.
 
-What is known about each key is gathered in one aggregation of narrow rows. Only the keys that
-will not be promoted are then joined with the wide rows.
+What is known about each key is gathered in one aggregation of narrow rows, so the wide rows take
+part in a single join.
 """
 
 from __future__ import annotations
@@ -18,42 +18,49 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import fold, fold_sql, literal
-from feedgate.model import Feed, Unique
+from feedgate.functions.text import fold, literal
+from feedgate.model import Feed
 from feedgate.operators.constraints import with_breaches
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, keyed, lookup
-from feedgate.operators.rules import count_broken_rules
+from feedgate.operators.joins import KEY, fits_broadcast, keyed, lookup
+from feedgate.operators.rules import count_broken_rules, find_violations
 
 QUARANTINED, PRESENT, REJECTED, PROMOTED = FATES = ("quarantined", "present", "rejected", "promoted")
 
-_FATE = f"""
-    CASE WHEN rule_bits != 0 THEN '{QUARANTINED}'
-         WHEN trusted_rows > 0 THEN '{PRESENT}'
-         WHEN copies > 1 OR {{breached}} THEN '{REJECTED}'
-         ELSE '{PROMOTED}' END"""
-
 
 def judge_keys(
     feed: Feed,
     staged: DataFrame,
-    violations: DataFrame,
     trusted: DataFrame,
     today: date,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One row per folded key that is staged, logged or trusted, and one for all null keys.
+    """One row per folded key that is staged or trusted, and one for all null keys.
 
     It holds the key's staged ``copies``, its ``exception_rows``, its ``trusted_rows`` and the
     ``fate`` of its staged rows: enough to score a load without moving a single wide row.
     """
-    sound = with_breaches(feed, staged, today, parents)
-    staged_keys = keyed(sound, feed.key, "1 AS copies", "breaches IS NOT NULL AS breached")
-    facts = _key_facts(feed, staged_keys, violations, trusted, "bool_or(breached) AS breached")
-    return facts.withColumn("fate", F.expr(_FATE.format(breached="breached")))
+    others = feed.with_rules(rule for rule in feed.rules if rule not in feed.key_rules)
+    violations = find_violations(others, staged, today, parents)
+    checked = with_breaches(feed, staged, today, parents)
+    mentions = [
+        keyed(checked, feed.key, "1 AS copy", "breaches IS NOT NULL AS breached"),
+        _logged_keys(others, violations),
+        keyed(trusted, feed.key, "true AS is_trusted"),
+    ]
+    # Copies are counted here anyway, so the rules on repeated keys need no join of their own.
+    repeats = f"if({KEY} IS NOT NULL AND count(copy) > 1, count(copy) * {len(feed.key_rules)}, 0)"
+    facts = union_all(mentions).groupBy(KEY).agg(
+        F.expr("count(copy) AS copies"),
+        F.expr(f"count(rule_bit) + {repeats} AS exception_rows"),
+        F.expr(f"bit_or(rule_bit) != 0 OR {repeats} > 0 AS logged"),
+        F.expr("count(is_trusted) AS trusted_rows"),
+        F.expr("bool_or(breached) AS breached"),
+    )
+    return facts.withColumn("fate", _fate("logged", "trusted_rows > 0", "copies > 1 OR breached"))
 
 
 def judge_rows(
@@ -69,11 +76,22 @@ def judge_rows(
     ``violations`` holds ``rule_id`` and ``pk_1`` for this feed and run only. Promoted rows are cut
     to the widths that the trusted layer stores; all others stay as they were staged.
     """
-    facts = _key_facts(feed, keyed(staged, feed.key, "1 AS copies"), violations, trusted)
-    stopped = facts.where("copies > 1 OR (copies = 1 AND (rule_bits != 0 OR trusted_rows > 0))")
-    rows = lookup(staged, fold(feed.key), stopped.drop("exception_rows"))
-    rows = with_breaches(feed, rows, today, parents)
-    rows = rows.withColumn("fate", F.expr(_FATE.format(breached="breaches IS NOT NULL")))
+    staged_keys = keyed(staged, feed.key, "1 AS copy")
+    trusted_keys = keyed(trusted, feed.key, "int(NULL) AS copy", "true AS is_trusted")
+    if not fits_broadcast(trusted_keys) and fits_broadcast(staged_keys):
+        # A small delivery picks its keys out of a long history without shuffling that history.
+        trusted_keys = trusted_keys.join(staged_keys.hint("broadcast"), KEY, "semi")
+    # Where a rule has logged the repeated keys already, they need not be counted again.
+    mentions = [trusted_keys, _logged_keys(feed, violations), *([] if feed.key_rules else [staged_keys])]
+    facts = union_all(mentions).groupBy(KEY).agg(
+        F.expr("bit_or(rule_bit) AS rule_bits"),
+        F.expr("bool_or(is_trusted) AS is_trusted"),
+        F.expr("count(copy) > 1 AS is_repeated"),
+    )
+    stopped = facts.where("rule_bits != 0 OR is_trusted OR is_repeated")
+    rows = lookup(staged, fold(feed.key), stopped, before_write=True)
+    fate = _fate("rule_bits != 0", "is_trusted", "is_repeated OR breaches IS NOT NULL")
+    rows = with_breaches(feed, rows, today, parents).withColumn("fate", fate)
 
     widths = {field.name: field.stored_width for field in feed.attributes if field.stored_width}
     values = [
@@ -86,18 +104,16 @@ def judge_rows(
         f", if(getbit(rule_bits, {bit}) = 1, {literal(rule.id)}, NULL)"
         for bit, rule in enumerate(feed.rules)
     )
+    constraints = "if(is_repeated, 'primary_key', NULL), breaches"
     cause = f"""
         CASE fate WHEN '{QUARANTINED}' THEN concat_ws(', '{rule_ids})
-                  WHEN '{REJECTED}' THEN concat_ws(', ', if(copies > 1, 'primary_key', NULL), breaches)
-        END"""
+                  WHEN '{REJECTED}' THEN concat_ws(', ', {constraints}) END"""
     return rows.selectExpr(*values, "fate", f"{cause} AS cause")
 
 
 def is_self_contained(feed: Feed) -> bool:
     """Whether the fate of a key depends on nothing but the staged rows that hold it."""
-    tests = [rule.expects for rule in feed.relational_rules]
-    on_own_key = all(isinstance(test, Unique) and test.column == feed.key for test in tests)
-    return on_own_key and not feed.foreign_keys
+    return feed.relational_rules == feed.key_rules and not feed.foreign_keys
 
 
 def admissible_keys(
@@ -116,26 +132,23 @@ def admissible_keys(
     return per_key.where("sound").drop("sound")
 
 
-def _key_facts(
-    feed: Feed, staged_keys: DataFrame, violations: DataFrame, trusted: DataFrame, *more: str
-) -> DataFrame:
-    # Text logged in place of a missing key counts in the score, but quarantines nothing.
+def _fate(is_logged: str, is_trusted: str, is_unfit: str) -> Column:
+    return F.expr(
+        f"""CASE WHEN {is_logged} THEN '{QUARANTINED}'
+                 WHEN {is_trusted} THEN '{PRESENT}'
+                 WHEN {is_unfit} THEN '{REJECTED}'
+                 ELSE '{PROMOTED}' END"""
+    )
+
+
+def _logged_keys(feed: Feed, violations: DataFrame) -> DataFrame:
+    """The key of each violation, and a ``rule_bit`` that stands for its rule.
+
+    The bit is 0 for a missing key or the text logged in its place, which quarantine nothing.
+    """
     bits = " ".join(
         f"WHEN rule_id = {literal(rule.id)} AND NOT pk_1 <=> {literal(rule.null_key_as)} "
         f"THEN {1 << bit}L"
         for bit, rule in enumerate(feed.rules)
     )
-    logged_keys = violations.selectExpr(
-        f"{fold_sql('pk_1')} AS {KEY}",
-        f"CASE WHEN pk_1 IS NULL THEN 0L {bits} ELSE 0L END AS rule_bit",
-    )
-    trusted_keys = keyed(trusted, feed.key, "true AS is_trusted")
-    aggregates = (
-        "count(copies) AS copies",
-        "count(rule_bit) AS exception_rows",
-        "bit_or(rule_bit) AS rule_bits",
-        "count(is_trusted) AS trusted_rows",
-        *more,
-    )
-    mentions = union_all([staged_keys, logged_keys, trusted_keys])
-    return mentions.groupBy(KEY).agg(*map(F.expr, aggregates))
+    return keyed(violations, "pk_1", f"CASE WHEN pk_1 IS NULL THEN 0L {bits} ELSE 0L END rule_bit")

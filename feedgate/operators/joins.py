@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold_sql
+from feedgate.runtime import estimated_bytes, spread
 
 KEY = "_key"
 _SALT = "_salt"
@@ -30,7 +31,7 @@ def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit > 0 and estimated_bytes(rows) <= limit
 
 
 def hot_key_hashes(rows: DataFrame, key: Column) -> list[int]:
@@ -47,6 +48,7 @@ def lookup(
     how: str = "left",
     *,
     sample_from: DataFrame | None = None,
+    before_write: bool = False,
 ) -> DataFrame:
     """Join each row with the row of ``table`` whose :data:`KEY` equals ``key``.
 
@@ -55,12 +57,14 @@ def lookup(
 
     A table of checked small size is broadcast. Otherwise both sides are shuffled, and the rows
     of each hot key are salted across all tasks while its one table row is copied to them. Pass
-    ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed.
+    ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed, and
+    ``before_write`` when the result should reach all cores even if the join needs no shuffle.
     """
-    probes = rows.withColumn(KEY, key)
     if fits_broadcast(table):
+        probes = (spread(rows) if before_write else rows).withColumn(KEY, key)
         return probes.join(table.hint("broadcast"), KEY, how).drop(KEY)
 
+    probes = rows.withColumn(KEY, key)
     source = rows if sample_from is None else sample_from
     hot = [] if fits_broadcast(source) else hot_key_hashes(source, key)
     if not hot:

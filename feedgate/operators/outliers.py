@@ -13,7 +13,7 @@ from feedgate.functions.text import fold, literal
 from feedgate.operators.joins import KEY, lookup
 from feedgate.runtime import materialize
 
-# No task ever sorts more than 2 ** GROUP_BITS distinct values of one key.
+# No task sorts more than 2 ** GROUP_BITS distinct values of one key.
 GROUP_BITS = 16
 
 
@@ -73,9 +73,10 @@ def _lower_medians(histogram: DataFrame, shifts: Sequence[int]) -> DataFrame:
     candidates = histogram.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
     for shift in shifts:
         bucket = F.shiftright("value", shift).alias("bucket")
-        buckets = candidates.groupBy("subject", "below", "total", bucket).agg(
-            F.sum("weight").alias("weight")
-        )
+        buckets = candidates.select("subject", "below", "total", bucket, "weight")
+        if shift:
+            counts = buckets.groupBy("subject", "below", "total", "bucket")
+            buckets = counts.agg(F.sum("weight").alias("weight"))
         ranked = buckets.withColumns(
             {
                 "below": F.col("below") + F.coalesce(F.sum("weight").over(before), F.lit(0)),

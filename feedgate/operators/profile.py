@@ -11,6 +11,7 @@ from feedgate.functions.numbers import from_cents, to_cents
 from feedgate.functions.text import fold
 from feedgate.model import Feed
 from feedgate.operators.frames import constants
+from feedgate.runtime import spread
 
 # The rank error of a KLL sketch of this size is below a tenth of a percentage point.
 QUANTILE_SKETCH_SIZE = 4096
@@ -30,7 +31,7 @@ def profile_columns(feed: Feed, rows: DataFrame) -> DataFrame:
     One scan turns rows into cells, which are counted per value before they are shuffled.
     """
     cells = ", ".join(f"string({name})" for name in feed.columns)
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+    values = spread(rows).selectExpr(f"posexplode(array({cells})) AS (place, value)")
     per_value = values.groupBy("place", "value").count()
     columns = [(place, f.name, f.is_text) for place, f in enumerate(feed.fields)]
     declared = constants(rows.sparkSession, ["place", "column_name", "is_text"], columns)

@@ -47,24 +47,15 @@ def score_tables(
 
     It lacks ``run_at``, and has ``exception_rows`` and the rows ``trusted_before`` the run.
     """
-    # Each input is reduced to weights in one shared layout, so that all of them take one shuffle.
-    layout = "{} AS table_name", "{} AS pk_1", "{} AS logged", "{} AS staged", "{} AS trusted"
-
-    def weighted(rows: DataFrame, *values: object) -> DataFrame:
-        return rows.selectExpr(*(column.format(v) for column, v in zip(layout, values, strict=True)))
-
     names = {feed: literal(feed.log_name) for feed in staged}
-    every_table = f"explode(array({', '.join(names.values())}))"
-    weights = [
-        weighted(exceptions.sparkSession.range(1, numPartitions=1), every_table, "NULL", 0, 0, 0),
-        weighted(exceptions, "source_table", fold_sql("pk_1"), 1, 0, 0),
-        *(weighted(rows, names[feed], "NULL", 0, 1, 0) for feed, rows in staged.items()),
-        *(weighted(rows, names[feed], "NULL", 0, 0, 1) for feed, rows in trusted.items()),
-    ]
-    counts = union_all(weights).groupBy("table_name").agg(
-        F.expr("count(DISTINCT pk_1) AS violations_count"),
+    mentions = [exceptions.selectExpr("source_table AS table_name", "pk_1", "1 AS logged")]
+    for feed, name in names.items():
+        mentions.append(staged[feed].selectExpr(f"{name} AS table_name", "count(*) AS staged"))
+        mentions.append(trusted[feed].selectExpr(f"{name} AS table_name", "count(*) AS trusted"))
+    counts = union_all(mentions).groupBy("table_name").agg(
+        F.expr(f"count(DISTINCT {fold_sql('pk_1')}) AS violations_count"),
         F.expr("sum(staged) AS population_count"),
-        F.expr("sum(logged) AS exception_rows"),
+        F.expr("count(logged) AS exception_rows"),
         F.expr("sum(trusted) AS trusted_before"),
     )
 

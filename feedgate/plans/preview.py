@@ -63,19 +63,20 @@ class Preview:
 
     def rows(self, feed: Feed) -> DataFrame:
         """Each staged row of a feed with the ``fate`` that it would meet, and the ``cause``."""
-        return judge_rows(*self._case(feed))
+        staged, trusted = self.staged(feed), self._tables.read(feed.trusted)
+        violations = self.violations(feed)
+        return judge_rows(feed, staged, violations, trusted, self._today, self._parents(feed))
 
     def scorecard(self) -> DataFrame:
         """The score and the row counts by fate that the load would report for each table."""
-        feeds = self._feeds.values()
-        return union_all(scorecard(feed, judge_keys(*self._case(feed))) for feed in feeds)
+        return union_all(scorecard(feed, self._keys(feed)) for feed in self._feeds.values())
 
     def _parents(self, feed: Feed) -> dict[str, DataFrame]:
         return {parent.name: self.known(parent) for parent in feed.parents}
 
-    def _case(self, feed: Feed) -> tuple:
-        staged, trusted = self.staged(feed), self._tables.read(feed.trusted)
-        return feed, staged, self.violations(feed), trusted, self._today, self._parents(feed)
+    def _keys(self, feed: Feed) -> DataFrame:
+        trusted = self._tables.read(feed.trusted)
+        return judge_keys(feed, self.staged(feed), trusted, self._today, self._parents(feed))
 
     def _trusted_after_load(self, parent: Feed) -> DataFrame:
         trusted = self._tables.read(parent.trusted)

@@ -9,7 +9,7 @@ from feedgate.functions.masking import redact, token
 from feedgate.functions.text import fold, fold_sql
 from feedgate.model import Field, Table
 from feedgate.operators.joins import keyed, lookup
-from feedgate.runtime import in_parallel
+from feedgate.runtime import in_parallel, spread
 from feedgate.sources.warehouse import Batch, Warehouse
 
 UNKNOWN_REGION = "UNKNOWN"
@@ -54,9 +54,10 @@ def publish_masked_tables(warehouse: Warehouse, secret: str) -> None:
         "account_last4": F.right(F.col(ACCOUNTS.key), F.lit(4)),
         "masked_name": redact(F.col("investor_name")),
     }
+    accounts, trades = (spread(warehouse.read(feed.trusted)) for feed in (ACCOUNTS, TRADES))
     masked = {
-        MASKED_ACCOUNTS: warehouse.read(ACCOUNTS.trusted).withColumns(stand_ins),
-        MASKED_TRADES: warehouse.read(TRADES.trusted).withColumn("account_token", account_token),
+        MASKED_ACCOUNTS: accounts.withColumns(stand_ins),
+        MASKED_TRADES: trades.withColumn("account_token", account_token),
     }
 
     def write(table: Table) -> Batch:
@@ -75,6 +76,6 @@ def publish_dashboard_extract(warehouse: Warehouse) -> None:
     region = f"nullif({fold_sql('region')}, '') AS region"
     accounts = keyed(warehouse.read(ACCOUNTS.trusted), ACCOUNTS.key, region, "account_type", "country")
     securities = keyed(warehouse.read(SECURITIES.trusted), SECURITIES.key, "security_name", "asset_type")
-    rows = lookup(trades, fold(ACCOUNTS.key), accounts)
+    rows = lookup(trades, fold(ACCOUNTS.key), accounts, before_write=True)
     rows = lookup(rows, fold(SECURITIES.key), securities, sample_from=trades)
     warehouse.replace(DASHBOARD_TRADES, rows.fillna({"region": UNKNOWN_REGION}), ["region"])

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.custody import ACCOUNTS, FEEDS, TRADES
-from feedgate.model import Feed
 from feedgate.operators.parsing import REASONS
 from feedgate.plans.intake import file_counts
 from feedgate.plans.load import load_report
@@ -25,7 +24,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str, today: date = TO
     tables = TableFolder(spark, data_dir)
     warehouse = tables.working_copy(*(feed.trusted for feed in FEEDS))
     start = partial(start_incremental_load, warehouse, today=today)
-    replay_deliveries(spark, _staged(tables, *FEEDS), start)
+    replay_deliveries(spark, {feed: tables.read(feed.staging) for feed in FEEDS}, start)
     report = load_report(warehouse).drop("rule_id", "exception_rows", "outcome")
     return report.withColumnRenamed("run_at", "delivered_at")
 
@@ -43,7 +42,7 @@ def stream_daily_trade_quality(spark: SparkSession, data_dir: str, today: date =
     tables = TableFolder(spark, data_dir)
     warehouse = tables.working_copy()
     start = partial(monitors.start_daily_quality, warehouse, today=today)
-    replay_deliveries(spark, _staged(tables, TRADES), start)
+    replay_deliveries(spark, {TRADES: tables.read(TRADES.staging)}, start)
     return warehouse.read(monitors.DAILY_QUALITY)
 
 
@@ -52,7 +51,8 @@ def stream_duplicate_trade_alerts(spark: SparkSession, data_dir: str) -> DataFra
     tables = TableFolder(spark, data_dir)
     warehouse = tables.working_copy()
     start = partial(monitors.start_duplicate_alerts, warehouse)
-    replay_deliveries(spark, _staged(tables, TRADES), start)
+    ids = tables.read(TRADES.staging).select("transaction_id", "delivered_at")
+    replay_deliveries(spark, {TRADES: ids}, start)
     return warehouse.read(monitors.DUPLICATE_ALERTS)
 
 
@@ -61,9 +61,7 @@ def stream_parent_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     warehouse = tables.working_copy(ACCOUNTS.trusted)
     start = partial(monitors.start_account_matching, warehouse)
-    replay_deliveries(spark, _staged(tables, TRADES, ACCOUNTS), start)
+    trades = tables.read(TRADES.staging).select(monitors.WAITING_TRADES.columns)
+    accounts = tables.read(ACCOUNTS.staging).select(monitors.SEEN_ACCOUNTS.columns)
+    replay_deliveries(spark, {TRADES: trades, ACCOUNTS: accounts}, start)
     return monitors.account_matches(warehouse)
-
-
-def _staged(tables: TableFolder, *feeds: Feed) -> dict[Feed, DataFrame]:
-    return {feed: tables.read(feed.staging) for feed in feeds}

@@ -15,13 +15,20 @@ from feedgate.sources.storage import Storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spreading costs a shuffle, so it must multiply the busy tasks and leave each enough to do.
+_FEW_FILES = 4
+_MIN_GAIN = 4
+_MIN_TASK_BYTES = 384 << 10
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Join by hashing, without sorting the wide side, once the other is seen to be small per task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load compiles more stages than the default cache holds, and the next load reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time taken to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -70,6 +77,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, from the sizes of the files. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that only a few tasks can read, ahead of costly work on each row.
+
+    An export is often one Parquet file with one row group, which would keep a single core busy.
+    Input that splits well enough by itself, as any large table does, is returned as it is.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES or not all(name.endswith(".parquet") for name in files):
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
+    if tasks < _MIN_GAIN * len(files):
+        return rows
+    readers = sum(Storage(spark, name).row_groups(name) for name in files)
+    return rows.repartition(tasks, *rows.columns) if tasks >= _MIN_GAIN * readers else rows
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,8 +12,9 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -33,6 +34,12 @@ class Storage:
         """The bytes in all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def row_groups(self, path: str) -> int:
+        """The row groups of a Parquet file, which is the most tasks that can share reading it."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = self._path(self._jvm.java.net.URI(path))
+        return reader.readFooter(self._settings, file).getBlocks().size()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
