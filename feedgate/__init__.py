@@ -1 +1,43 @@
 """Data quality gates and governance for tabular feeds, on Spark."""
+
+from feedgate.model import (
+    AgreesWithParent,
+    Condition,
+    Constraint,
+    Exists,
+    Feed,
+    Field,
+    Rule,
+    Run,
+    Unique,
+)
+from feedgate.plans.intake import load_files, reload_staging
+from feedgate.plans.load import Load, load_deliveries, load_report, run_load
+from feedgate.plans.maintenance import set_up
+from feedgate.plans.preview import Preview
+from feedgate.runtime import build_session
+from feedgate.sources.landing import Landing
+from feedgate.sources.warehouse import Warehouse
+
+__all__ = [
+    "AgreesWithParent",
+    "Condition",
+    "Constraint",
+    "Exists",
+    "Feed",
+    "Field",
+    "Landing",
+    "Load",
+    "Preview",
+    "Rule",
+    "Run",
+    "Unique",
+    "Warehouse",
+    "build_session",
+    "load_deliveries",
+    "load_files",
+    "load_report",
+    "reload_staging",
+    "run_load",
+    "set_up",
+]

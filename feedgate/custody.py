@@ -109,6 +109,7 @@ SECURITIES = Feed(
             expects=Unique("security_id"),
         ),
     ),
+    searched_by=("asset_type",),
 )
 
 # A trade's account is looked up as the trusted layer would store it, cut to ten characters.
@@ -210,6 +211,7 @@ TRADES = Feed(
         Constraint("trade_account", Exists("account_number", ACCOUNTS)),
         Constraint("trade_security", KNOWN_SECURITY),
     ),
+    searched_by=("trade_date", "status", "account_number", "security_id"),
 )
 
 ACTIONS = Feed(
@@ -249,6 +251,7 @@ ACTIONS = Feed(
     ),
     checks=(Constraint("type", KNOWN_ACTION_TYPE), Constraint("date", not_future("action_date"))),
     foreign_keys=(Constraint("action_security", KNOWN_SECURITY),),
+    searched_by=("security_id", "action_date"),
 )
 
 FEEDS = (ACCOUNTS, SECURITIES, TRADES, ACTIONS)

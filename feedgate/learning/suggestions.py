@@ -84,7 +84,7 @@ def propose_rules(feed: Feed, trusted: DataFrame, feeds: Sequence[Feed] = ()) ->
 
 def try_suggestions(tables: Tables, feeds: Sequence[Feed], today: date) -> DataFrame:
     """The candidates that the trusted rows bear out, and how many staged rows would break each."""
-    spark = tables.read(feeds[0].trusted).sparkSession
+    spark = tables.spark
 
     def assess(feed: Feed) -> DataFrame:
         suggestions = propose_rules(feed, tables.read(feed.trusted), feeds)

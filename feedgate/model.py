@@ -153,6 +153,7 @@ class Feed:
     """One kind of record: its columns, the first being the key, its rules and its constraints.
 
     ``entity``, ``score_id`` and ``score_text`` are the names under which the logs know it.
+    ``searched_by`` lists the columns that readers of its trusted table usually filter on.
     """
 
     name: str
@@ -163,6 +164,7 @@ class Feed:
     rules: tuple[Rule, ...] = ()
     checks: tuple[Constraint, ...] = ()
     foreign_keys: tuple[Constraint, ...] = ()
+    searched_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         ids = [rule.id for rule in self.rules]
@@ -267,12 +269,12 @@ class Run:
 
     @property
     def id(self) -> str:
-        return f"run {self.at}"
+        return run_id(self.at)
 
-    @staticmethod
-    def time_of(key: str) -> datetime | None:
-        """The time of the run that has this id; none if the text is not a run's id."""
-        return datetime.fromisoformat(key.removeprefix("run ")) if key.startswith("run ") else None
+
+def run_id(at: datetime) -> str:
+    """The name under which the run at this time stores its batches and notes its steps."""
+    return f"run {at}"
 
 
 def load_order(feeds: Iterable[Feed]) -> list[list[Feed]]:

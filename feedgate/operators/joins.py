@@ -21,6 +21,8 @@ HOT_KEY_ROWS = 20_000
 SAMPLE_FRACTION = 0.002
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# Shares land on tasks by hash, so it takes several per task for them to even out.
+SALTS_PER_TASK = 8
 
 
 def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
@@ -34,11 +36,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(rows) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, key: Column) -> list[int]:
-    """The hashes of the keys, null included, that are too heavy for a single task."""
+def salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Into how many shares to cut each key that is too heavy for one task, by the key's hash.
+
+    Null counts as a key. A key gets shares in proportion to its rows, up to a few per task.
+    """
     counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    heavy = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
-    return [row.hash for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    threshold = HOT_KEY_ROWS * SAMPLE_FRACTION
+    heaviest = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {hash_: SALTS_PER_TASK * min(int(n / threshold) + 1, tasks) for hash_, n in heaviest}
 
 
 def lookup(
@@ -66,15 +73,15 @@ def lookup(
 
     probes = rows.withColumn(KEY, key)
     source = rows if sample_from is None else sample_from
-    hot = [] if fits_broadcast(source) else hot_key_hashes(source, key)
+    hot = {} if fits_broadcast(source) else salts_of_hot_keys(source, key)
     if not hot:
         return probes.join(table, KEY, how).drop(KEY)
 
     # Salting by input partition also spreads identical rows, and unlike a random salt it sends a
     # row to the same place when a lost task is run again.
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64({KEY}) IN ({', '.join(map(str, hot))})"
-    salt = F.expr(f"if({is_hot}, pmod(spark_partition_id(), {ways}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {ways - 1}, 0)))")
+    hashes, pairs = ", ".join(map(str, hot)), ", ".join(f"{h}L, {n}" for h, n in hot.items())
+    salts = f"if(xxhash64({KEY}) IN ({hashes}), map({pairs})[xxhash64({KEY})], 1)"
+    salt = F.expr(f"pmod(spark_partition_id(), {salts})")
+    every_salt = F.expr(f"explode(sequence(0, {salts} - 1))")
     salted, copied = probes.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
     return salted.join(copied, [KEY, _SALT], how).drop(KEY, _SALT)

@@ -54,11 +54,12 @@ def reload_staging(
     delivered_at: datetime,
     feeds: Sequence[Feed] = FEEDS,
     cleansing: Mapping[str, Sequence[Step]] | None = None,
-    step: str | None = None,
+    steps: Sequence[str] = (),
 ) -> None:
     """Replace the staging tables, all at once, with the rows of the files in ``landing``.
 
-    Rejected lines, and rows that ``cleansing`` drops, are kept with their reasons.
+    Rejected lines, and rows that ``cleansing`` drops, are kept with their reasons. ``steps`` are
+    noted as done in the same commit.
     """
     if not landing.storage.exists(landing.root):
         raise FileNotFoundError(f"there is no landing folder at {landing.root}")
@@ -66,14 +67,14 @@ def reload_staging(
 
     def take_in(feed: Feed) -> list[Batch]:
         staged, batches = receive_lines(warehouse, feed, landing.lines(feed), delivered_at)
-        if steps := (cleansing or {}).get(feed.name):
+        if cleansing and feed.name in cleansing:
             typed = warehouse.read_folders(feed.staging, staged)
-            staged, dropped = write_cleansed(warehouse, feed, typed, steps)
+            staged, dropped = write_cleansed(warehouse, feed, typed, cleansing[feed.name])
             batches.append(Batch(feed.dropped, dropped, key))
         return [*batches, Batch(feed.staging, staged, key, replaces_table=True)]
 
     per_feed = in_parallel(warehouse.spark, take_in, feeds)
-    warehouse.commit(*(batch for batches in per_feed for batch in batches), step=step)
+    warehouse.commit(*(batch for batches in per_feed for batch in batches), steps=steps)
 
 
 def load_files(warehouse: Warehouse, landing: Landing, run: Run, strict: bool = False) -> DataFrame:
@@ -84,7 +85,7 @@ def load_files(warehouse: Warehouse, landing: Landing, run: Run, strict: bool =
     """
     staged = f"{run.id}: files staged"
     if not warehouse.has_step(staged):
-        reload_staging(warehouse, landing, run.at, FEEDS, CLEANSING, step=staged)
+        reload_staging(warehouse, landing, run.at, FEEDS, CLEANSING, steps=[staged])
     report = run_load(warehouse, run, FEEDS, strict)
     audit_trusted_layer(warehouse, run)
 

@@ -39,7 +39,7 @@ class Preview:
         self._feeds = {feed.name: feed for feed in feeds}
         self._cleansing = cleansing or {}
         self._staged: dict[str, DataFrame] = {}
-        self._known: dict[str, DataFrame] = {}
+        self._known: dict[tuple[str, bool], DataFrame] = {}
 
     def staged(self, feed: Feed) -> DataFrame:
         """The rows that the load would check."""
@@ -48,14 +48,14 @@ class Preview:
             self._staged[feed.name] = kept_rows(self._tables.read(feed.staging), steps)
         return self._staged[feed.name]
 
-    def known(self, parent: Feed) -> DataFrame:
+    def known(self, parent: Feed, whole_rows: bool = False) -> DataFrame:
         """The parents that would be trusted by the time their children are checked.
 
-        Unless a rule reads their other columns, only the keys are worked out.
+        Working out only their keys is much cheaper than ``whole_rows``.
         """
-        if parent.name not in self._known:
-            self._known[parent.name] = self._trusted_after_load(parent)
-        return self._known[parent.name]
+        if (parent.name, whole_rows) not in self._known:
+            self._known[parent.name, whole_rows] = self._trusted_after_load(parent, whole_rows)
+        return self._known[parent.name, whole_rows]
 
     def violations(self, feed: Feed) -> DataFrame:
         """The exceptions that the load would log for a feed."""
@@ -72,20 +72,20 @@ class Preview:
         return union_all(scorecard(feed, self._keys(feed)) for feed in self._feeds.values())
 
     def _parents(self, feed: Feed) -> dict[str, DataFrame]:
-        return {parent.name: self.known(parent) for parent in feed.parents}
+        tests = [rule.expects for rule in feed.rules]
+        compared = {test.parent.name for test in tests if isinstance(test, AgreesWithParent)}
+        return {parent.name: self.known(parent, parent.name in compared) for parent in feed.parents}
 
     def _keys(self, feed: Feed) -> DataFrame:
         trusted = self._tables.read(feed.trusted)
         return judge_keys(feed, self.staged(feed), trusted, self._today, self._parents(feed))
 
-    def _trusted_after_load(self, parent: Feed) -> DataFrame:
+    def _trusted_after_load(self, parent: Feed, whole_rows: bool) -> DataFrame:
         trusted = self._tables.read(parent.trusted)
         if parent.name not in self._feeds:
             return trusted
         parent = self._feeds[parent.name]
-        tests = [rule.expects for feed in self._feeds.values() for rule in feed.rules]
-        compared = {test.parent.name for test in tests if isinstance(test, AgreesWithParent)}
-        if parent.name in compared or not is_self_contained(parent):
+        if whole_rows or not is_self_contained(parent):
             promoted = self.rows(parent).where(f"fate = '{PROMOTED}'")
             return trusted.unionByName(promoted.select(parent.columns))
         admitted = admissible_keys(parent, self.staged(parent), self._today)

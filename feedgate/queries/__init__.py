@@ -1,14 +1,14 @@
-"""Ready-made jobs on a folder of exported tables, each a function of ``(spark, data_dir)``.
+"""Ready-made jobs, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A job that writes does so in a scratch warehouse that starts from the export, and returns what it
-reads back; the export itself never changes. Each ``*_sql`` module states the results of the module
-beside it in DuckDB's SQL, as an independent check.
+``data_dir`` is a warehouse or an export of its tables, and never changes: a job that writes does
+so in a scratch warehouse that starts from it, and returns what it reads back. Each ``*_sql`` module
+states the results of the module beside it in DuckDB's SQL, as an independent check.
 """
 
 from datetime import date, datetime
 
 from feedgate.model import Run
 
-# The business date of the export, and the evening load of that day. Jobs take others as arguments.
+# The business date of the sample feeds and that day's load. Jobs take others as arguments.
 TODAY = date(2025, 9, 12)
 EVENING_RUN = Run(datetime(2025, 9, 12, 20), TODAY)

@@ -70,6 +70,8 @@ FULL_LOAD = "\nUNION ALL\n".join(
     for feed, (table_name, rule_id, _) in LOG_NAMES.items()
 )
 
+LOAD_PREVIEW = FULL_LOAD
+
 LOAD_RESTART = f"""
     SELECT moment, table_name,
            trusted_rows - if(moment = 'stopped' AND rule_id IN ('TRX_All', 'CA_All'), promoted, 0)

@@ -11,6 +11,7 @@ from feedgate.custody import ACCOUNTS, FEEDS, TRADES
 from feedgate.operators.parsing import REASONS
 from feedgate.plans.intake import file_counts
 from feedgate.plans.load import load_report
+from feedgate.plans.staging import staged_deliveries
 from feedgate.queries import TODAY
 from feedgate.sources.folder import TableFolder
 from feedgate.streaming import monitors
@@ -25,8 +26,9 @@ def stream_incremental_load(spark: SparkSession, data_dir: str, today: date = TO
     warehouse = tables.working_copy(*(feed.trusted for feed in FEEDS))
     start = partial(start_incremental_load, warehouse, today=today)
     replay_deliveries(spark, {feed: tables.read(feed.staging) for feed in FEEDS}, start)
-    report = load_report(warehouse).drop("rule_id", "exception_rows", "outcome")
-    return report.withColumnRenamed("run_at", "delivered_at")
+    report = load_report(warehouse, staged_deliveries(warehouse, FEEDS))
+    by_delivery = report.withColumnRenamed("run_at", "delivered_at")
+    return by_delivery.drop("rule_id", "exception_rows", "outcome")
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:

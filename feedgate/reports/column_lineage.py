@@ -22,6 +22,7 @@ from feedgate.plans.preview import Preview
 from feedgate.sources.folder import Tables
 from feedgate.tables import FEED_LINES
 
+_MARK_AND_RETURN = "\N{ZERO WIDTH NO-BREAK SPACE}\r"
 _DECLARED = (
     "feed",
     "trusted_table",
@@ -95,9 +96,12 @@ def _describe(feed: Feed, field: Field, steps: Sequence[Step]) -> tuple:
 
 
 def _header_names(feed: Feed, lines: DataFrame) -> DataFrame:
-    text = f"btrim(line, {literal(chr(0xFEFF) + chr(13))})"
-    headers = lines.where("is_header").selectExpr(f"{text} AS text").distinct()
-    fields = headers.selectExpr(f"posexplode({split_record('text')}) AS (place, field)")
+    """The name of each field in the commonest header that has the right number of fields."""
+    names = split_record(f"btrim(line, {literal(_MARK_AND_RETURN)})")
+    headers = lines.where("is_header").selectExpr(f"{names} AS names")
+    complete = headers.where(F.array_size("names") == len(feed.fields))
+    usual = complete.select(F.mode("names", deterministic=True).alias("names"))
+    fields = usual.selectExpr("posexplode(names) AS (place, field)")
     column = F.get(F.lit(feed.columns), "place").alias("column_name")
     return fields.select(column, F.expr(unquote("field")).alias("file_field"))
 

@@ -1,40 +1,47 @@
-"""A folder of exported tables, each stored as ``<table name>.parquet``."""
+"""Read-only access to a folder of tables."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.model import Table
 from feedgate.runtime import scratch_folder
+from feedgate.sources.storage import Storage
 from feedgate.sources.warehouse import Warehouse
 
 
 class Tables(Protocol):
     """Anything that tables can be read from: a :class:`TableFolder` or a warehouse."""
 
+    spark: SparkSession
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table, with its declared schema."""
 
 
-@dataclass(frozen=True)
 class TableFolder:
-    """Read-only access to exported tables."""
+    """The root of a warehouse, or an export that holds each table as ``<table name>.parquet``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._stored = Warehouse(spark, str(folder))
+
+    def paths(self, table: Table) -> list[str]:
+        if self._stored.exists:
+            return self._stored.folders(table)
+        return [f"{self._stored.root}/{table.name}.parquet"]
 
-    def path(self, table: Table) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
+    def has(self, table: Table) -> bool:
+        return all(Storage(self.spark, path).exists(path) for path in self.paths(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._stored.read_folders(table, self.paths(table))
 
     def working_copy(self, *tables: Table) -> Warehouse:
-        """A scratch warehouse that starts with these tables. Changes never reach the export."""
+        """A scratch warehouse that starts with these tables. No file is copied or changed."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         if tables:
-            warehouse.attach({table: self.path(table) for table in tables})
+            warehouse.attach({table: self.paths(table) for table in tables})
         return warehouse

@@ -12,7 +12,7 @@ import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -23,6 +23,7 @@ from feedgate.model import Table
 from feedgate.sources.storage import Storage
 
 _CACHED_SCANS = 64
+_NO_COMMITS = {"version": 0, "tables": {}, "steps": {}}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -61,15 +62,23 @@ class Warehouse:
         self._manifests = f"{self.root}/manifests"
         self._lock = threading.Lock()
         # Written folders never change, so reading them again need not list their files again.
-        self._scan = lru_cache(_CACHED_SCANS)(lambda schema, *at: spark.read.schema(schema).parquet(*at))
-        names = self._storage.names(self._manifests)
-        self._manifest = self._load(names[-1]) if names else {"version": 0, "tables": {}, "steps": {}}
+        self._scan = lru_cache(_CACHED_SCANS)(partial(_scan, spark))
+        versions = self._storage.names(self._manifests)
+        self._manifest = self._load(versions[-1]) if versions else _NO_COMMITS
 
-    def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows of a table, or of the batches with these keys."""
+    @property
+    def exists(self) -> bool:
+        return self._manifest["version"] > 0
+
+    def folders(self, table: Table, keys: Iterable[str] | None = None) -> list[str]:
+        """The committed folders of a table, or of the batches with these keys."""
         batches = self._batches(table)
         wanted = batches if keys is None else keys
-        return self.read_folders(table, [path for key in wanted for path in batches.get(key, ())])
+        return [path for key in wanted for path in batches.get(key, ())]
+
+    def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows of a table, or of the batches with these keys."""
+        return self.read_folders(table, self.folders(table, keys))
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The table's columns from written folders. Without any, no rows but the full schema."""
@@ -112,9 +121,24 @@ class Warehouse:
         names = self._storage.names(folder)
         return Parts({unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names})
 
-    def commit(self, *batches: Batch, step: str | None = None) -> None:
-        """Make batches visible at once, and note that ``step`` is done."""
-        self._publish([batch.table for batch in batches], batches, step)
+    def commit(self, *batches: Batch, steps: Sequence[str] = ()) -> None:
+        """Make batches visible at once, and note that these steps are done."""
+        with self._lock:
+            manifest = copy.deepcopy(self._manifest)
+            manifest["version"] += 1
+            manifest["steps"].update(dict.fromkeys(steps, manifest["version"]))
+            for batch in batches:
+                entry = manifest["tables"].setdefault(batch.table.name, _declaration(batch.table))
+                if batch.replaces_table:
+                    entry["batches"].clear()
+                if batch.key or batch.folders:
+                    entry["batches"][batch.key or uuid4().hex] = list(batch.folders)
+            name = _manifest_name(manifest["version"])
+            try:
+                self._storage.create_text(self._manifests, name, json.dumps(manifest, indent=1))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.root} changed since it was opened") from error
+            self._manifest = manifest
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the tables that do not exist yet, empty. The others keep their rows."""
@@ -122,12 +146,11 @@ class Warehouse:
         for namespace in {table.namespace for table in absent}:
             self._storage.make_folder(f"{self.root}/{namespace}")
         if absent:
-            self._publish(absent, (), None)
+            self.commit(*(Batch(table, []) for table in absent))
 
-    def attach(self, paths: Mapping[Table, str]) -> None:
-        """Add existing Parquet files to tables without copying them. They are only ever read."""
-        full = {table: Storage(self.spark, path).qualified(path) for table, path in paths.items()}
-        self.commit(*(Batch(table, [path], key=path) for table, path in full.items()))
+    def attach(self, paths: Mapping[Table, Sequence[str]]) -> None:
+        """Add existing Parquet files, by absolute path. They are read in place, never changed."""
+        self.commit(*(Batch(table, [path], key=path) for table in paths for path in paths[table]))
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows. Appending again under the same key replaces only those rows."""
@@ -142,32 +165,31 @@ class Warehouse:
         """Empty tables, keeping their schemas."""
         self.commit(*(Batch(table, [], replaces_table=True) for table in tables))
 
+    def unused_folders(self) -> list[str]:
+        """Written folders that no table lists: replaced, purged or never committed.
+
+        They can be expired once no job is running and no stopped run is waiting for a restart.
+        """
+        tables = self._manifest["tables"].values()
+        listed = (path for table in tables for paths in table["batches"].values() for path in paths)
+        used = {"/".join(path.removeprefix(f"{self.root}/").split("/")[:3]) for path in listed}
+        return [
+            f"{self.root}/{namespace}/{name}/{folder}"
+            for namespace in sorted({table["namespace"] for table in tables})
+            for name in self._storage.names(f"{self.root}/{namespace}")
+            for folder in self._storage.names(f"{self.root}/{namespace}/{name}")
+            if f"{namespace}/{name}/{folder}" not in used
+        ]
+
     def _batches(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["tables"].get(table.name, {}).get("batches", {})
 
     def _load(self, name: str) -> dict:
         return json.loads(self._storage.read_text(f"{self._manifests}/{name}"))
 
-    def _publish(self, tables: Iterable[Table], batches: Iterable[Batch], step: str | None) -> None:
-        with self._lock:
-            manifest = copy.deepcopy(self._manifest)
-            manifest["version"] += 1
-            for table in tables:
-                manifest["tables"].setdefault(table.name, _declaration(table))
-            for batch in batches:
-                stored = manifest["tables"][batch.table.name]["batches"]
-                if batch.replaces_table:
-                    stored.clear()
-                if batch.key or batch.folders:
-                    stored[batch.key or uuid4().hex] = list(batch.folders)
-            if step:
-                manifest["steps"][step] = manifest["version"]
-            name = _manifest_name(manifest["version"])
-            try:
-                self._storage.create_text(self._manifests, name, json.dumps(manifest, indent=1))
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"{self.root} changed since it was opened") from error
-            self._manifest = manifest
+
+def _scan(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _manifest_name(version: int) -> str:

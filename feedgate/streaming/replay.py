@@ -16,6 +16,7 @@ from feedgate.model import Feed
 from feedgate.runtime import scratch_folder
 from feedgate.sources.inbox import Inbox
 from feedgate.sources.landing import Landing
+from feedgate.streaming.sink import await_all
 
 
 def replay_deliveries(
@@ -53,16 +54,6 @@ def replay_files(
         await_all(start(landing))
 
 
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
-    finally:
-        for stream in streams:
-            stream.stop()
-
-
 def _in_waves(items: Sequence[str], waves: int) -> list[Sequence[str]]:
     size = math.ceil(len(items) / waves)
     return [items[wave * size : (wave + 1) * size] for wave in range(waves)]

@@ -49,6 +49,17 @@ def start_exactly_once(
     def handle(micro_batch: DataFrame, number: int) -> None:
         step = f"stream {name}: micro-batch {number}"
         if not warehouse.has_step(step):
-            warehouse.commit(*write(micro_batch), step=step)
+            warehouse.commit(*write(micro_batch), steps=[step])
 
     return start_stream(warehouse, name, rows, handle, interval)
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
