@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from feedgate.custody import CLEANSING, FEEDS, PERSONAL_DATA, TRADES
 from feedgate.model import Run
+from feedgate.operators.frames import row_counts
 from feedgate.plans import maintenance, sharing, stewardship
 from feedgate.plans.intake import load_files, reload_staging
 from feedgate.plans.load import Load, load_deliveries, load_report
@@ -29,7 +30,6 @@ from feedgate.queries import (
     streams,
     upkeep,
 )
-from feedgate.reports.audit import row_counts
 from feedgate.runtime import build_session
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.inbox import Inbox

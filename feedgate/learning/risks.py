@@ -20,7 +20,7 @@ MAX_SIGHTINGS = 8
 def settlement_risk(
     trades: DataFrame, accounts: DataFrame, securities: DataFrame, cutoff: date
 ) -> DataFrame:
-    """``failed`` and its predicted chance ``p_failed`` for settled or failed trades from ``cutoff``.
+    """For settled or failed trades from ``cutoff`` on: ``failed`` and its chance ``p_failed``.
 
     The model learns from earlier trades and uses only what is known when a trade is struck: the
     account's market and kind, the asset type and the size of the trade.
@@ -60,7 +60,7 @@ def ignore_risk(log: DataFrame, cutoff: date) -> DataFrame:
     sightings = log.where("pk_1 IS NOT NULL").select(sighting.alias(KEY)).distinct()
     so_far = F.row_number().over(Window.partitionBy(f"{KEY}.issue").orderBy(f"{KEY}.snapshot_at"))
     counted = sightings.withColumn("sightings", F.least(so_far, F.lit(MAX_SIGHTINGS)))
-    outcome = f"CASE WHEN {has_status(IGNORED)} THEN true WHEN {has_status(RESOLVED)} THEN false END"
+    outcome = f"if({has_status(IGNORED)} OR {has_status(RESOLVED)}, {has_status(IGNORED)}, NULL)"
     rows = lookup(log, sighting, counted).selectExpr(
         "snapshot_at", "source_table", "rule_id", "pk_1", f"{outcome} AS ignored", "sightings"
     )

@@ -123,7 +123,8 @@ def _profile_of(field: Field) -> str:
         stats = f"""approx_count_distinct({value}) AS distinct_values,
             min({value}) AS low, max({value}) AS high"""
     else:
-        tails = f"percentile_approx({name}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
+        value = name if field.type == "date" else f"double({name})"
+        tails = f"percentile_approx({value}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
         stats = f"{tails}[0] AS low, {tails}[1] AS high"
     return f"struct(count({name}) AS values, {stats}) AS {name}"
 

@@ -1,4 +1,4 @@
-"""Row filters by region. They shape what a report shows; storage permissions must guard the files."""
+"""Row filters by region. They shape reports; storage permissions must guard the files."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ def visible_accounts(accounts: DataFrame, grants: DataFrame, user: str) -> DataF
     return lookup(accounts, fold("region"), regions, "semi")
 
 
-def visible_trades(trades: DataFrame, accounts: DataFrame, grants: DataFrame, user: str) -> DataFrame:
+def visible_trades(
+    trades: DataFrame, accounts: DataFrame, grants: DataFrame, user: str
+) -> DataFrame:
     """The trades on the accounts that a user may see."""
     numbers = keyed(visible_accounts(accounts, grants, user), "account_number")
     return lookup(trades, fold("account_number"), numbers, "semi")

@@ -87,8 +87,8 @@ class DropCopies:
         return judged.unionByName(rows.where(IS_DROPPED))
 
     def changes(self, cleansed: DataFrame) -> DataFrame:
-        group = content(self.fields)
-        kept = cleansed.where(IS_KEPT).select(group.alias(KEY), F.col(self.column).alias("new_value"))
+        group, survivor = content(self.fields), F.col(self.column).alias("new_value")
+        kept = cleansed.where(IS_KEPT).select(group.alias(KEY), survivor)
         copies = lookup(cleansed.where(F.col("outcome") == self.name), group, kept, "inner")
         return copies.withColumn("old_value", F.col(self.column))
 

@@ -19,7 +19,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all frames, after a first column ``label`` that holds their frame's name."""
-    return union_all(rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items())
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()
+    )
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str, total: str) -> DataFrame:
+    """One row per named frame, even if it is empty, with its number of rows."""
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", f"count(*) AS {total}")
+        for name, rows in frames.items()
+    )
+
+
+def totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sum of every other column per group, with 0 where a group has no values."""
+    measures = [name for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in measures))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -35,7 +51,7 @@ def constants(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequen
 
 
 def numbered(report: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, counting from 1. Only for a report whose size does not grow with the data."""
+    """Add ``position``, counting from 1. Only for a report that does not grow with the data."""
     return report.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

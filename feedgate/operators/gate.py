@@ -28,10 +28,11 @@ from feedgate.operators.frames import union_all
 from feedgate.operators.joins import KEY, fits_broadcast, keyed, lookup
 from feedgate.operators.rules import count_broken_rules, find_violations
 
-QUARANTINED, PRESENT, REJECTED, PROMOTED = FATES = ("quarantined", "present", "rejected", "promoted")
+FATES = ("quarantined", "present", "rejected", "promoted")
+QUARANTINED, PRESENT, REJECTED, PROMOTED = FATES
 
 
-def judge_keys(
+def fates_by_key(
     feed: Feed,
     staged: DataFrame,
     trusted: DataFrame,
@@ -63,7 +64,7 @@ def judge_keys(
     return facts.withColumn("fate", _fate("logged", "trusted_rows > 0", "copies > 1 OR breached"))
 
 
-def judge_rows(
+def with_fates(
     feed: Feed,
     staged: DataFrame,
     violations: DataFrame,
@@ -81,8 +82,10 @@ def judge_rows(
     if not fits_broadcast(trusted_keys) and fits_broadcast(staged_keys):
         # A small delivery picks its keys out of a long history without shuffling that history.
         trusted_keys = trusted_keys.join(staged_keys.hint("broadcast"), KEY, "semi")
-    # Where a rule has logged the repeated keys already, they need not be counted again.
-    mentions = [trusted_keys, _logged_keys(feed, violations), *([] if feed.key_rules else [staged_keys])]
+    mentions = [trusted_keys, _logged_keys(feed, violations)]
+    if not feed.key_rules:
+        # No rule has logged the repeated keys, so they are counted for the primary key's sake.
+        mentions.append(staged_keys)
     facts = union_all(mentions).groupBy(KEY).agg(
         F.expr("bit_or(rule_bit) AS rule_bits"),
         F.expr("bool_or(is_trusted) AS is_trusted"),

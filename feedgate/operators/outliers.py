@@ -42,7 +42,7 @@ def find_price_outliers(
     deviations: int = 10,
     min_share: Decimal = Decimal("0.1"),
 ) -> DataFrame:
-    """Staged trades priced far from their security's history, with its ``median`` and ``deviation``.
+    """Staged trades priced far from their security's ``median``, given with its ``deviation``.
 
     A price must be off by more than ``deviations`` deviations and by more than ``min_share`` of
     the median, so that a security whose price never moves does not flag every cent.
@@ -50,7 +50,8 @@ def find_price_outliers(
     norms = median_and_deviation(history.where("price > 0"), "security_id", "price")
     usable = materialize(norms.where(F.col("rows") >= min_history).drop("rows"))
     limit = f"greatest({deviations} * deviation, {literal(min_share)} * median)"
-    return lookup(staged, fold("security_id"), usable, "inner").where(f"abs(price - median) > {limit}")
+    compared = lookup(staged, fold("security_id"), usable, "inner")
+    return compared.where(f"abs(price - median) > {limit}")
 
 
 def _narrowing_shifts(histogram: DataFrame) -> list[int]:
@@ -85,6 +86,7 @@ def _lower_medians(histogram: DataFrame, shifts: Sequence[int]) -> DataFrame:
         )
         middle = ranked.where("(total + 1) div 2 BETWEEN below + 1 AND below + weight")
         if shift:
-            chosen = materialize(middle.selectExpr(f"struct(subject, bucket) {KEY}", "below", "total"))
-            candidates = lookup(histogram, F.struct("subject", bucket), chosen, "inner")
+            chosen = middle.selectExpr(f"struct(subject, bucket) AS {KEY}", "below", "total")
+            place = F.struct("subject", bucket)
+            candidates = lookup(histogram, place, materialize(chosen), "inner")
     return middle.selectExpr("subject", "bucket AS value", "total")

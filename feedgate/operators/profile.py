@@ -19,7 +19,8 @@ QUANTILE_SKETCH_SIZE = 4096
 
 def preview_rows(rows: DataFrame, count: int = 2) -> DataFrame:
     """Any ``count`` rows as ``row_json``, numbered by ``position``."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    as_json = F.to_json(F.struct("*"), options)
     few = rows.limit(count).agg(F.sort_array(F.collect_list(as_json)).alias("rows"))
     numbered = few.select(F.posexplode("rows").alias("index", "row_json"))
     return numbered.selectExpr("index + 1 AS position", "row_json")

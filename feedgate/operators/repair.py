@@ -14,7 +14,9 @@ from feedgate.operators.joins import KEY, keyed, lookup
 _ALL_DIGITS = (1 << 10) - 1
 
 
-def repair_long_foreign_keys(rows: DataFrame, parent: Feed, known: DataFrame, width: int) -> DataFrame:
+def repair_long_foreign_keys(
+    rows: DataFrame, parent: Feed, known: DataFrame, width: int
+) -> DataFrame:
     """The rows that name no known parent, with ``repaired_id`` where cutting the id finds one.
 
     Ids have a fixed ``width``, so an id with extra characters has exactly one candidate, where
@@ -65,5 +67,6 @@ def repair_short_foreign_keys(
     places = numbers.groupBy(KEY).agg(F.bool_or("is_trusted").alias("is_trusted"))
     short = rows.where(is_short_number(column, width))
     mended = short.withColumns({f"raw_{column}": F.col(column), column: F.expr(padded)})
-    found_in = F.expr("CASE is_trusted WHEN true THEN 'trusted' WHEN false THEN 'staged' ELSE 'none' END")
-    return lookup(mended, F.col(column), places).withColumn("found_in", found_in).drop("is_trusted")
+    found_in = "CASE is_trusted WHEN true THEN 'trusted' WHEN false THEN 'staged' ELSE 'none' END"
+    placed = lookup(mended, F.col(column), places)
+    return placed.withColumn("found_in", F.expr(found_in)).drop("is_trusted")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import percent
-from feedgate.functions.text import fold_sql, literal
+from feedgate.functions.text import literal
 from feedgate.model import Feed
-from feedgate.operators.frames import union_all
+from feedgate.operators.frames import constants, union_all
 from feedgate.operators.gate import FATES
-from feedgate.operators.joins import KEY
+from feedgate.operators.joins import KEY, keyed
 
 SCORECARD_COLUMNS = (
     "table_name",
@@ -47,29 +47,38 @@ def score_tables(
 
     It lacks ``run_at``, and has ``exception_rows`` and the rows ``trusted_before`` the run.
     """
-    names = {feed: literal(feed.log_name) for feed in staged}
-    mentions = [exceptions.selectExpr("source_table AS table_name", "pk_1", "1 AS logged")]
-    for feed, name in names.items():
-        mentions.append(staged[feed].selectExpr(f"{name} AS table_name", "count(*) AS staged"))
-        mentions.append(trusted[feed].selectExpr(f"{name} AS table_name", "count(*) AS trusted"))
-    counts = union_all(mentions).groupBy("table_name").agg(
-        F.expr(f"count(DISTINCT {fold_sql('pk_1')}) AS violations_count"),
-        F.expr("sum(staged) AS population_count"),
-        F.expr("count(logged) AS exception_rows"),
-        F.expr("sum(trusted) AS trusted_before"),
+    # Feeds go by number until the end, since counting by a constant integer costs next to nothing.
+    feeds = dict(enumerate(staged))
+    sizes = union_all(
+        rows[feed].selectExpr(f"{number} AS feed", f"{rows is staged} AS is_staged")
+        for number, feed in feeds.items()
+        for rows in (staged, trusted)
     )
-
-    def of_feed(attribute: str) -> str:
-        cases = (f"WHEN {name} THEN {literal(getattr(f, attribute))}" for f, name in names.items())
-        return f"CASE table_name {' '.join(cases)} END"
-
-    labels = f"{of_feed('score_id')} AS rule_id", f"{of_feed('score_text')} AS rule_desc"
-    return with_verdict(counts).selectExpr("*", *labels)
+    numbers = " ".join(f"WHEN {literal(feed.log_name)} THEN {n}" for n, feed in feeds.items())
+    logged = keyed(exceptions, "pk_1", f"CASE source_table {numbers} END AS feed")
+    facts = [
+        constants(exceptions.sparkSession, ["feed"], [(number,) for number in feeds]),
+        sizes.groupBy("feed", "is_staged").agg(F.expr("count(*) AS size")),
+        logged.groupBy("feed", KEY).agg(F.expr("count(*) AS logged")),
+    ]
+    counts = union_all(facts).groupBy("feed").agg(
+        F.expr(f"count({KEY}) AS violations_count"),
+        F.expr("sum(if(is_staged, size, 0)) AS population_count"),
+        F.expr("coalesce(sum(logged), 0) AS exception_rows"),
+        F.expr("sum(if(NOT is_staged, size, 0)) AS trusted_before"),
+    )
+    labels = ", ".join(
+        f"struct({literal(feed.log_name)} AS table_name, {literal(feed.score_id)} AS rule_id, "
+        f"{literal(feed.score_text)} AS rule_desc)"
+        for feed in staged
+    )
+    named = counts.withColumn("feed", F.expr(f"array({labels})[feed]"))
+    return with_verdict(named.selectExpr("feed.*", "* EXCEPT (feed)"))
 
 
-def scorecard(feed: Feed, judged_keys: DataFrame) -> DataFrame:
-    """One row with :data:`SCORECARD_COLUMNS` from the result of ``judge_keys``."""
-    counts = judged_keys.selectExpr(
+def scorecard(feed: Feed, keys: DataFrame) -> DataFrame:
+    """One row with :data:`SCORECARD_COLUMNS` from the result of ``fates_by_key``."""
+    counts = keys.selectExpr(
         f"{literal(feed.log_name)} AS table_name",
         f"{literal(feed.score_id)} AS rule_id",
         "coalesce(sum(copies), 0) AS population_count",

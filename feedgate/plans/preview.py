@@ -15,8 +15,8 @@ from feedgate.operators.gate import (
     PROMOTED,
     admissible_keys,
     is_self_contained,
-    judge_keys,
-    judge_rows,
+    fates_by_key,
+    with_fates,
 )
 from feedgate.operators.joins import KEY, keyed
 from feedgate.operators.rules import find_violations
@@ -65,7 +65,7 @@ class Preview:
         """Each staged row of a feed with the ``fate`` that it would meet, and the ``cause``."""
         staged, trusted = self.staged(feed), self._tables.read(feed.trusted)
         violations = self.violations(feed)
-        return judge_rows(feed, staged, violations, trusted, self._today, self._parents(feed))
+        return with_fates(feed, staged, violations, trusted, self._today, self._parents(feed))
 
     def scorecard(self) -> DataFrame:
         """The score and the row counts by fate that the load would report for each table."""
@@ -78,7 +78,7 @@ class Preview:
 
     def _keys(self, feed: Feed) -> DataFrame:
         trusted = self._tables.read(feed.trusted)
-        return judge_keys(feed, self.staged(feed), trusted, self._today, self._parents(feed))
+        return fates_by_key(feed, self.staged(feed), trusted, self._today, self._parents(feed))
 
     def _trusted_after_load(self, parent: Feed, whole_rows: bool) -> DataFrame:
         trusted = self._tables.read(parent.trusted)

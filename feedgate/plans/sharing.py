@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
+from feedgate.custody import ACCOUNTS, SECURITIES, TRADES, UNKNOWN_REGION
 from feedgate.functions.masking import redact, token
 from feedgate.functions.text import fold, fold_sql
 from feedgate.model import Field, Table
@@ -12,8 +12,6 @@ from feedgate.operators.joins import keyed, lookup
 from feedgate.runtime import in_parallel, spread
 from feedgate.sources.warehouse import Batch, Warehouse
 
-UNKNOWN_REGION = "UNKNOWN"
-
 MASKED_ACCOUNTS = Table(
     "shared",
     "masked_accounts",
@@ -73,9 +71,10 @@ def publish_dashboard_extract(warehouse: Warehouse) -> None:
     Storage permissions on those folders can then confine each dashboard to its regions.
     """
     trades = warehouse.read(TRADES.trusted)
+    accounts, securities = warehouse.read(ACCOUNTS.trusted), warehouse.read(SECURITIES.trusted)
     region = f"nullif({fold_sql('region')}, '') AS region"
-    accounts = keyed(warehouse.read(ACCOUNTS.trusted), ACCOUNTS.key, region, "account_type", "country")
-    securities = keyed(warehouse.read(SECURITIES.trusted), SECURITIES.key, "security_name", "asset_type")
-    rows = lookup(trades, fold(ACCOUNTS.key), accounts, before_write=True)
-    rows = lookup(rows, fold(SECURITIES.key), securities, sample_from=trades)
+    of_account = keyed(accounts, ACCOUNTS.key, region, "account_type", "country")
+    of_security = keyed(securities, SECURITIES.key, "security_name", "asset_type")
+    rows = lookup(trades, fold(ACCOUNTS.key), of_account, before_write=True)
+    rows = lookup(rows, fold(SECURITIES.key), of_security, sample_from=trades)
     warehouse.replace(DASHBOARD_TRADES, rows.fillna({"region": UNKNOWN_REGION}), ["region"])

@@ -69,7 +69,8 @@ def missing_parent_impact(spark: SparkSession, data_dir: str, today: date = TODA
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged changes to trusted trades, which a load that only inserts passes over."""
     tables = TableFolder(spark, data_dir)
-    return changed_rows(TRADES, tables.read(TRADES.staging), tables.read(TRADES.trusted)).selectExpr(
+    changed = changed_rows(TRADES, tables.read(TRADES.staging), tables.read(TRADES.trusted))
+    return changed.selectExpr(
         "transaction_id",
         "delivered_at",
         "changed_columns",
@@ -79,11 +80,11 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that are only staged or only trusted, and each value that differs between the two."""
+    """Accounts that are only staged or only trusted, and each value that differs."""
     tables = TableFolder(spark, data_dir)
     return trace_attributes(ACCOUNTS, tables.read(ACCOUNTS.staging), tables.read(ACCOUNTS.trusted))
 
 
 def column_lineage_map(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """For each trusted column: its CSV field, the steps on its way, and what each does to the data."""
+    """For each trusted column: its CSV field, the steps on its way, and their effects."""
     return column_lineage(TableFolder(spark, data_dir), FEEDS, CLEANSING, today)

@@ -34,7 +34,9 @@ def region_visible_accounts(
     return visible_accounts(tables.read(ACCOUNTS.trusted), tables.read(GRANTS), user)
 
 
-def region_visible_trades(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
+def region_visible_trades(
+    spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER
+) -> DataFrame:
     """The trusted trades on accounts of the regions granted to a user."""
     tables = TableFolder(spark, data_dir)
     trades, accounts = tables.read(TRADES.trusted), tables.read(ACCOUNTS.trusted)
@@ -52,7 +54,8 @@ def mask_accounts(spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECR
     """Publish masked accounts and trades. Each masked account with the trades its token finds."""
     warehouse = TableFolder(spark, data_dir).working_copy(ACCOUNTS.trusted, TRADES.trusted)
     publish_masked_tables(warehouse, secret)
-    trades = warehouse.read(MASKED_TRADES).groupBy("account_token").agg(F.count("*").alias("trades"))
+    per_token = warehouse.read(MASKED_TRADES).groupBy("account_token")
+    trades = per_token.agg(F.count("*").alias("trades"))
     return warehouse.read(MASKED_ACCOUNTS).join(trades, "account_token", "left").fillna(0, "trades")
 
 

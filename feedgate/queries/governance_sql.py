@@ -7,7 +7,8 @@ _ACCOUNT = f"trusted_accounts a ON {norm('a.account_number')} = {norm('t.account
 
 REGION_VISIBLE_ACCOUNTS = f"""
     SELECT * FROM trusted_accounts WHERE {norm("region")} IN (
-        SELECT {norm("region")} FROM user_access WHERE {norm("user_email")} = 'DESK@BANK.EXAMPLE')"""
+        SELECT {norm("region")} FROM user_access
+        WHERE {norm("user_email")} = 'DESK@BANK.EXAMPLE')"""
 
 REGION_VISIBLE_TRADES = f"""
     SELECT * FROM trusted_trades WHERE {norm("account_number")} IN (

@@ -30,7 +30,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.withColumnRenamed("rows", "trades")
 
 
-def frequent_offender_accounts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def frequent_offender_accounts(
+    spark: SparkSession, data_dir: str, today: date = TODAY
+) -> DataFrame:
     """The accounts behind at least one in 500 of the bad staged trades."""
     offenders = frequent_offenders(TableFolder(spark, data_dir).read(TRADES.staging), today)
     return offenders.withColumnRenamed("bad_trades", "approx_bad_trades")
@@ -63,7 +65,8 @@ def settlement_failure_model(
 ) -> DataFrame:
     """The predicted chance that each recent trusted trade fails to settle, beside the outcome."""
     tables = TableFolder(spark, data_dir)
-    return settlement_risk(*(tables.read(f.trusted) for f in (TRADES, ACCOUNTS, SECURITIES)), cutoff)
+    accounts, securities = tables.read(ACCOUNTS.trusted), tables.read(SECURITIES.trusted)
+    return settlement_risk(tables.read(TRADES.trusted), accounts, securities, cutoff)
 
 
 def exception_outcome_model(

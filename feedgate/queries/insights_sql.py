@@ -15,7 +15,8 @@ SECURITY_IDENTITY_CLUSTERS = f"""
         WHERE security_id IS NOT NULL),
     codes AS (SELECT id, isin AS code FROM listed WHERE regexp_full_match(isin, '[A-Z0-9]{{12}}')
               UNION SELECT id, cusip FROM listed WHERE regexp_full_match(cusip, '[A-Z0-9]{{9}}')),
-    links AS (SELECT DISTINCT a.id AS source, b.id AS target FROM codes a JOIN codes b USING (code)),
+    links AS (SELECT DISTINCT a.id AS source, b.id AS target
+              FROM codes a JOIN codes b USING (code)),
     reached(id, other) AS (
         SELECT id, id FROM listed
         UNION SELECT id, target FROM reached JOIN links ON source = other)

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.custody import ACCOUNTS, FEEDS, TRADES
 from feedgate.model import Feed, Field, Run, Table
-from feedgate.operators.frames import union_all
-from feedgate.operators.parsing import ACCEPTED, REJECTED, archived_lines, parse_lines
-from feedgate.plans.intake import load_files, reload_staging
+from feedgate.operators.frames import row_counts, totals, union_all
+from feedgate.operators.parsing import ACCEPTED, REASONS, REJECTED, archived_lines, parse_lines
+from feedgate.plans.intake import file_counts, load_files, reload_staging
 from feedgate.queries import EVENING_RUN
-from feedgate.reports.audit import row_counts
 from feedgate.runtime import scratch_folder
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.landing import Landing
-from feedgate.tables import FEED_LINES, RECEIVED_LINES, core_tables
+from feedgate.tables import FEED_LINES, core_tables
 
 # The name of each feed in the check that follows a reload of staging.
 RELOAD_LABELS = {
@@ -51,18 +50,16 @@ def csv_to_staging(spark: SparkSession, data_dir: str, run: Run = EVENING_RUN) -
 
     before = staged_rows("rows_before")
     reload_staging(warehouse, _restored_files(tables), run.at)
-    lines = warehouse.read(RECEIVED_LINES).selectExpr("*", f"int(verdict = '{REJECTED}') rejected")
-    per_file = lines.groupBy("feed", "file_name").sum("rejected").replace(RELOAD_LABELS, subset="feed")
-    files = per_file.selectExpr("feed AS label", "1 AS files", "`sum(rejected)` AS rejected_lines")
-    measures = ["rows_before", "files", "rejected_lines", "staged_rows"]
-    counts = union_all([before, files, staged_rows("staged_rows")]).fillna(0)
-    return counts.groupBy("label").sum(*measures).toDF("label", *measures)
+    files = file_counts(warehouse).replace(RELOAD_LABELS, subset="feed").selectExpr(
+        "feed AS label", "1 AS files", f"{' + '.join(REASONS)} AS rejected_lines"
+    )
+    return totals(union_all([before, files, staged_rows("staged_rows")]), by=["label"])
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that cannot be staged, and return each with its reason and column."""
-    tables = TableFolder(spark, data_dir)
-    rejected = (_parsed(tables, feed, REJECTED).select(REJECTED_ARCHIVE_LINES.columns) for feed in FEEDS)
+    tables, columns = TableFolder(spark, data_dir), REJECTED_ARCHIVE_LINES.columns
+    rejected = (_parsed(tables, feed, REJECTED).select(columns) for feed in FEEDS)
     warehouse = tables.working_copy()
     warehouse.append(REJECTED_ARCHIVE_LINES, union_all(rejected))
     return warehouse.read(REJECTED_ARCHIVE_LINES).select("line_id", "feed", "reason", "column_name")
@@ -70,7 +67,8 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the trade files as typed rows."""
-    return _parsed(TableFolder(spark, data_dir), TRADES, ACCEPTED).select("line_id", *TRADES.columns)
+    typed = _parsed(TableFolder(spark, data_dir), TRADES, ACCEPTED)
+    return typed.select("line_id", *TRADES.columns)
 
 
 def csv_typed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

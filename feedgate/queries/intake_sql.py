@@ -18,7 +18,8 @@ def _value(field: Field) -> str:
         return text
     if field.type == "date":
         shaped = f"regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')"
-        return f"if({shaped} AND {text} NOT LIKE '%0000', try_strptime({text}, '%m/%d/%Y')::DATE, NULL)"
+        parsed = f"try_strptime({text}, '%m/%d/%Y')::DATE"
+        return f"if({shaped} AND {text} NOT LIKE '%0000', {parsed}, NULL)"
     shape = "-?[0-9]+" if field.type == "int" else "-?[0-9]+([.][0-9]+)?"
     return f"if(regexp_full_match({text}, '{shape}'), TRY_CAST({text} AS {field.type}), NULL)"
 
@@ -49,7 +50,8 @@ def _parsed(feed: Feed) -> str:
 
 
 def _accepted(feed: Feed, *more: str) -> str:
-    return f"SELECT {', '.join([*more, *feed.columns])} FROM ({_parsed(feed)}) WHERE problem IS NULL"
+    columns = ", ".join([*more, *feed.columns])
+    return f"SELECT {columns} FROM ({_parsed(feed)}) WHERE problem IS NULL"
 
 
 DATA_LINES = "\nUNION ALL\n".join(

@@ -88,7 +88,8 @@ LOAD_RERUN = f"""
 
 
 def _promoted(feed: str, cut: str = "") -> str:
-    return f"SELECT * EXCLUDE (delivered_at, fate) {cut} FROM ({fates(feed)}) WHERE fate = 'promoted'"
+    columns = f"* EXCLUDE (delivered_at, fate) {cut}"
+    return f"SELECT {columns} FROM ({fates(feed)}) WHERE fate = 'promoted'"
 
 
 _CUT_CURRENCY = "REPLACE (left(currency_code, 3) AS currency_code)"
@@ -119,7 +120,7 @@ EXCEPTION_LOG_APPEND = "SELECT * FROM dq_exceptions" + "".join(
     for feed, names in LOG_NAMES.items()
 )
 
-_DESCRIPTION = " ".join(f"WHEN '{rule_id}' THEN '{text}'" for _, rule_id, text in LOG_NAMES.values())
+_DESCRIPTION = " ".join(f"WHEN '{rule}' THEN '{text}'" for _, rule, text in LOG_NAMES.values())
 
 RUN_LOG_APPEND = f"""
     SELECT * FROM dq_run_log

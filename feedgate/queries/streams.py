@@ -28,7 +28,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str, today: date = TO
     replay_deliveries(spark, {feed: tables.read(feed.staging) for feed in FEEDS}, start)
     report = load_report(warehouse, staged_deliveries(warehouse, FEEDS))
     by_delivery = report.withColumnRenamed("run_at", "delivered_at")
-    return by_delivery.drop("rule_id", "exception_rows", "outcome")
+    return by_delivery.drop("rule_id", "exception_rows", "outcome", "broken_constraints")
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_counts(warehouse).where(f"staged_rows + {' + '.join(REASONS)} > 0")
 
 
-def stream_daily_trade_quality(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def stream_daily_trade_quality(
+    spark: SparkSession, data_dir: str, today: date = TODAY
+) -> DataFrame:
     """Running counts of all, late and bad trades per trade date."""
     tables = TableFolder(spark, data_dir)
     warehouse = tables.working_copy()

@@ -4,7 +4,8 @@ from feedgate.queries.loading_sql import LOG_NAMES
 from feedgate.queries.rules_sql import KEYS, norm
 
 _LOGS = ("dq_exceptions", "dq_run_log")
-_TABLES = (*(f"{layer}_{feed}" for layer in ("stg", "trusted") for feed in KEYS), *_LOGS, "user_access")
+_FEED_TABLES = [f"{layer}_{feed}" for layer in ("stg", "trusted") for feed in KEYS]
+_TABLES = (*_FEED_TABLES, *_LOGS, "user_access")
 
 DELIVERIES = " UNION ".join(f"SELECT delivered_at FROM stg_{feed}" for feed in KEYS)
 

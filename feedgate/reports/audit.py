@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from feedgate.custody import FEEDS, TRADES
 from feedgate.functions.numbers import money_total
 from feedgate.functions.text import fold, literal
-from feedgate.model import Exists, Feed, Run
+from feedgate.model import Exists, Feed
 from feedgate.operators.constraints import count_orphans, count_repeated_keys
-from feedgate.operators.frames import union_all
+from feedgate.operators.frames import row_counts, totals, union_all
 from feedgate.operators.joins import KEY, keyed
-from feedgate.sources.folder import Tables
-from feedgate.tables import EXCEPTIONS, RUN_LOG
 
 # The names under which an audit reports orphans, by foreign key, and repeated trade ids.
 _ORPHAN_MEASURES = {"trade_account": "Bad_Account_FK", "trade_security": "Bad_Security_FK"}
@@ -23,14 +21,6 @@ _DUPLICATE_MEASURE = "Dup_Txn"
 DEFECT_MEASURES = [*_ORPHAN_MEASURES.values(), _DUPLICATE_MEASURE]
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str, total: str) -> DataFrame:
-    """One row per named table, even if it is empty, with its number of rows."""
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS {label}", f"count(*) AS {total}")
-        for name, rows in tables.items()
-    )
-
-
 def audit_layer(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     """A ``total`` per ``measure``: each table's rows, orphan trades and repeated trade ids.
 
@@ -47,22 +37,6 @@ def audit_layer(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     return union_all(findings)
 
 
-def run_footprint(tables: Tables, run: Run) -> DataFrame:
-    """Per table: its ``trusted_rows``, and the ``exception_rows`` and ``score_rows`` of one run."""
-    at = literal(run.at)
-    exceptions = tables.read(EXCEPTIONS).where(f"snapshot_at = {at}")
-    scores = tables.read(RUN_LOG).where(f"run_at = {at}")
-    trusted = {feed.log_name: tables.read(feed.trusted) for feed in FEEDS}
-    rows = [
-        row_counts(trusted, "table_name", "trusted_rows"),
-        exceptions.selectExpr("source_table AS table_name", "1 AS exception_rows"),
-        scores.selectExpr("table_name", "1 AS score_rows"),
-    ]
-    measures = ("trusted_rows", "exception_rows", "score_rows")
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures)
-    return union_all(rows).groupBy("table_name").agg(*totals)
-
-
 def held_by_cause(row_fates: DataFrame) -> DataFrame:
     """Per run, table and fate: the ``held_rows`` to which each rule or constraint contributed.
 
@@ -89,9 +63,10 @@ def delivery_counts(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     measures = ("row_count", "null_keys", "distinct_keys")
     every_feed = F.explode(F.lit([feed.name for feed in staged]))
-    grid = counts.withColumn("listed", every_feed).groupBy("delivered_at", "listed")
-    filled = grid.agg(*(F.expr(f"sum(if(feed = listed, {n}, 0)) AS {n}") for n in measures))
-    return filled.withColumnRenamed("listed", "feed")
+    own = (f"if(feed = listed, {name}, 0) AS {name}" for name in measures)
+    grid = counts.withColumn("listed", every_feed)
+    cells = grid.selectExpr("delivered_at", "listed AS feed", *own)
+    return totals(cells, by=["delivered_at", "feed"])
 
 
 def reconcile_trades(judged: DataFrame) -> DataFrame:
@@ -118,8 +93,9 @@ def missing_parents(
         for test in (rule.expects for rule in child.rules):
             if isinstance(test, Exists) and test.parent.name == parent.name:
                 mentions.append(keyed(rows, test.value, f"{literal(child.name)} AS child"))
-    per_key = union_all(mentions).where(F.isnotnull(KEY)).groupBy(F.col(KEY).alias("parent_id")).agg(
-        *(F.expr(f"count_if(child = '{child.name}') AS blocked_{child.name}") for child in children),
+    named = union_all(mentions).where(F.isnotnull(KEY)).withColumnRenamed(KEY, "parent_id")
+    per_key = named.groupBy("parent_id").agg(
+        *(F.expr(f"count_if(child = '{feed.name}') AS blocked_{feed.name}") for feed in children),
         F.expr("if(bool_or(was_sent), 'refused', 'never_sent') AS cause"),
         F.expr("count(child) > 0 AND count(is_known) = 0 AS is_missing"),
     )

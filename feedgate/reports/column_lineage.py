@@ -78,10 +78,13 @@ def column_lineage(
 
 def _describe(feed: Feed, field: Field, steps: Sequence[Step]) -> tuple:
     name = field.name
-    typings = {"string": f"text of up to {field.width} characters", "date": f"date as {DATE_FORMAT}"}
+    typings = {
+        "string": f"text of up to {field.width} characters" if field.width else "text",
+        "date": f"date as {DATE_FORMAT}",
+    }
     constraints = ["primary_key"] * (name == feed.key) + ["not_null"] * field.required
-    constraints += [f"check({c.name})" for c in feed.checks if name in c.expects.columns]
-    constraints += [f"foreign_key({c.name})" for c in feed.foreign_keys if name in c.expects.columns]
+    for kind, declared in {"check": feed.checks, "foreign_key": feed.foreign_keys}.items():
+        constraints += [f"{kind}({c.name})" for c in declared if name in c.expects.columns]
     return (
         feed.name,
         feed.trusted.name,

@@ -114,8 +114,11 @@ def overlapping_rules(log: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_set(rule_id)) AS rules")
     )
     patterns = offenders.groupBy("source_table", "rules").count()
-    pairs = patterns.withColumn("rule_a", F.explode("rules")).withColumn("rule_b", F.explode("rules"))
-    together = pairs.groupBy("source_table", "rule_a", "rule_b").agg(F.expr("sum(count) both_count"))
+    firsts = patterns.withColumn("rule_a", F.explode("rules"))
+    pairs = firsts.withColumn("rule_b", F.explode("rules"))
+    together = pairs.groupBy("source_table", "rule_a", "rule_b").agg(
+        F.sum("count").alias("both_count")
+    )
     alone = "max(if(rule_a = rule_b, both_count, NULL))"
     totals = (f"{alone} OVER (PARTITION BY source_table, rule_{x}) AS {x}_count" for x in "ab")
     return together.selectExpr("*", *totals).where("rule_a < rule_b")

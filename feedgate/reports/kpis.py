@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.custody import TRADE_STATUSES, TRADES
+from feedgate.custody import TRADE_STATUSES, TRADES, UNKNOWN_REGION
 from feedgate.functions.numbers import money_total, percent
 from feedgate.functions.text import fold, fold_sql, fold_value
 from feedgate.operators.frames import constants, union_all
@@ -34,7 +34,7 @@ def settlement_by_region(trades: DataFrame, accounts: DataFrame) -> DataFrame:
 def quality_by_region(staged: DataFrame, accounts: DataFrame, today: date) -> DataFrame:
     """The share of trades that break a row rule at each ``level``: delivery, region and total."""
     checked = count_broken_rules(TRADES, staged, today)
-    located = _with_region(checked, accounts).fillna({"region": "UNKNOWN"})
+    located = _with_region(checked, accounts).fillna({"region": UNKNOWN_REGION})
     cells = located.groupBy("region", "delivered_at").agg(
         F.expr("count(*) AS trades"), F.expr("count_if(broken_rules > 0) AS bad_trades")
     )

@@ -41,7 +41,7 @@ class Inbox:
         return rows.selectExpr("*", f"substring_index({folder}, '/', 1) AS feed")
 
     def pack(self, rows: Mapping[Feed, DataFrame], outbox: str) -> list[str]:
-        """Write one folder per ``delivered_at`` under a new ``outbox``; return them oldest first."""
+        """Write one folder per ``delivered_at`` in a new ``outbox``; return them oldest first."""
         labelled = union_all(
             frame.selectExpr("*", "delivered_at AS delivery", f"{literal(feed.name)} AS feed")
             for feed, frame in rows.items()

@@ -20,12 +20,15 @@ from feedgate.model import Feed
 from feedgate.runtime import session_with
 from feedgate.sources.storage import Storage
 
-LINES_PER_PART = 1_000_000
+MIN_PART_LINES = 10_000
+MAX_PART_LINES = 1_000_000
 MIN_SPLIT_BYTES = 1 << 20
 MAX_SPLIT_BYTES = 128 << 20
 
-# A carriage return is data for the parser to judge, not a line break.
+# A carriage return is left for the parser, not taken as a line break.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# How Spark names the folder of a partition whose value is empty.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,8 @@ class Landing:
     def lines(self, feed: Feed) -> DataFrame:
         """``file_name``, ``line`` and ``is_header`` for every line of the feed's files."""
         folders = [self.folder(feed)] if self.storage.exists(self.folder(feed)) else []
-        per_core = sum(map(self.storage.size, folders)) // self.spark.sparkContext.defaultParallelism
-        session = self._session(min(max(per_core, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES))
+        size = sum(map(self.storage.size, folders))
+        session = self._session(self._share(size, MIN_SPLIT_BYTES, MAX_SPLIT_BYTES))
         text = session.read.schema("line string").options(**_TEXT_OPTIONS).text(folders)
         return mark_headers(_locate(feed, text))
 
@@ -74,14 +77,14 @@ class Landing:
         A long file is written in parts, so that no task has to write all of it.
         """
         names = [feed.name for feed in feeds]
-        part = f"line_no div {LINES_PER_PART} AS part"
+        part = f"line_no div {self._share(archive.count(), MIN_PART_LINES, MAX_PART_LINES)} AS part"
         lines = archive.where(F.col("feed").isin(names)).selectExpr(
             "feed", "file_name AS file", part, "line_no = 1 AS is_header", "line_no", "line"
         )
         place = ["feed", "file", "part"]
         declared = " ".join(f"WHEN '{f.name}' THEN '{','.join(f.columns)}'" for f in feeds)
-        header = f"coalesce(max(line) FILTER (WHERE is_header), CASE feed {declared} END) AS line"
-        starts = lines.selectExpr(*place, "is_header", "if(is_header, line, NULL) AS line").distinct()
+        header = f"coalesce(max(header), CASE feed {declared} END) AS line"
+        starts = lines.selectExpr(*place, "if(is_header, line, NULL) AS header").distinct()
         headers = starts.groupBy(*place).agg(F.expr(header)).withColumn("is_header", F.lit(True))
         ordered = (
             headers.unionByName(lines.where("NOT is_header"), allowMissingColumns=True)
@@ -90,8 +93,12 @@ class Landing:
         )
         ordered.select(*place, "line").write.partitionBy(*place).text(self.root)
 
+    def _share(self, total: int, least: int, most: int) -> int:
+        """One core's share of a total, within bounds."""
+        return min(max(total // self.spark.sparkContext.defaultParallelism, least), most)
+
     def _session(self, split_bytes: int) -> SparkSession:
-        """A session that gives each task one split of one file, which :func:`mark_headers` needs."""
+        """A session that gives each task one split of one file, as :func:`mark_headers` needs."""
         settings = {
             "spark.sql.files.maxPartitionBytes": str(split_bytes),
             "spark.sql.files.openCostInBytes": str(split_bytes),
@@ -118,7 +125,7 @@ def _locate(feed: Feed, text: DataFrame) -> DataFrame:
         "_metadata.file_block_start = 0 AS starts_file",
     )
     # Spark reports paths URL-encoded, and has escaped the name of a folder of parts before that.
-    of_parts = _unescape(_unescape("substring(entry, 6)"))
+    of_parts = _unescape(_unescape(f"replace(substring(entry, 6), '{_EMPTY_PARTITION}', '')"))
     name = f"if(startswith(entry, 'file='), {of_parts}, {_unescape('entry')}) AS file_name"
     return located.selectExpr(name, "line", "starts_file")
 

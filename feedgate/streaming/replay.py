@@ -48,9 +48,10 @@ def replay_files(
     files = {feed: _in_waves(outbox.storage.names(outbox.folder(feed)), waves) for feed in feeds}
     for wave in range(waves):
         for feed in feeds:
-            landing.storage.make_folder(landing.folder(feed))
+            source, target = outbox.folder(feed), landing.folder(feed)
+            landing.storage.make_folder(target)
             for name in files[feed][wave]:
-                landing.storage.move(f"{outbox.folder(feed)}/{name}", f"{landing.folder(feed)}/{name}")
+                landing.storage.move(f"{source}/{name}", f"{target}/{name}")
         await_all(start(landing))
 
 

@@ -185,7 +185,7 @@ def _csv_field(value):
 def _lines(draw, staged):
     lines = [("prices", "prices.csv", 2, "of,no,feed"), ("trades", "only header.csv", 1, "a,b")]
     for feed in FEEDS:
-        files = [f"{feed.name}.csv", f"{feed.name} 100%+é=[2].csv", "_late.csv"]
+        files = [f"{feed.name}.csv", f"{feed.name} 100%+é=[2].csv", "_late.csv", ""]
         header = ",".join(feed.columns)
         lines += [(feed.name, files[0], 1, BOM + header + "\r"), (feed.name, files[1], 1, "")]
         for number, row in enumerate(staged[feed.staging.name], start=2):

@@ -9,6 +9,7 @@ from feedgate.plans.sharing import MASKED_TRADES
 from feedgate.tables import EXCEPTIONS, RUN_LOG
 from tests.builders import bag, land
 
+USER = "desk@test.example"
 WHEN = ["--run-at", "2025-09-12T20:00", "--today", "2025-09-12"]
 
 
@@ -24,10 +25,10 @@ def test_a_day_of_work(spark, tmp_path, capsys, monkeypatch):
     assert "33.33" in capsys.readouterr().out
 
     monkeypatch.setenv(SECRET_VARIABLE, "test secret")
-    main(["grant", root, "desk@test.example", "latam"])
+    main(["grant", root, USER, "latam"])
     for command in ("triage", "share", "compact"):
         main([command, root])
-    main(["query", root, "region_visible_trades", "--user", "desk@test.example", "--output", result])
+    main(["query", root, "region_visible_trades", "--user", USER, "--output", result])
     assert bag(spark.read.parquet(result), "transaction_id") == {"T1": 1}
 
     main(["query", root, "purge_logs"])

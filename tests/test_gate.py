@@ -8,21 +8,21 @@ import pytest
 
 from feedgate import Preview
 from feedgate.custody import ACCOUNTS, FEEDS, SECURITIES, TRADES
-from feedgate.operators.gate import judge_rows
+from feedgate.operators.gate import with_fates
 from feedgate.operators.rules import find_violations
 from feedgate.queries.rules import EXTRA_TRADE_RULES
 from feedgate.sources.folder import TableFolder
 from tests.builders import TODAY, account, bag, final_plan, frame, security, trade, warehouse_of
 
 
-def judge(spark, feed, staged, trusted=()):
+def decide(spark, feed, staged, trusted=()):
     parents = {
         "accounts": frame(spark, ACCOUNTS.trusted, [account()]),
         "securities": frame(spark, SECURITIES.trusted, [security()]),
     }
     rows = frame(spark, feed.staging, staged)
     violations = find_violations(feed, rows, TODAY, parents)
-    return judge_rows(feed, rows, violations, frame(spark, feed.trusted, trusted), TODAY, parents)
+    return with_fates(feed, rows, violations, frame(spark, feed.trusted, trusted), TODAY, parents)
 
 
 def test_account_fates_and_causes(spark):
@@ -36,7 +36,7 @@ def test_account_fates_and_causes(spark):
         account(number(4), investor_name=None),
         account(None),
     ]
-    judged = judge(spark, ACCOUNTS, staged, trusted=[account(number(2)), account(number(3))])
+    judged = decide(spark, ACCOUNTS, staged, trusted=[account(number(2)), account(number(3))])
     assert bag(judged, "account_number", "currency_code", "fate", "cause") == Counter(
         [
             (number(1), "usd", "promoted", None),
@@ -51,7 +51,7 @@ def test_account_fates_and_causes(spark):
 
 
 def test_text_logged_for_a_missing_id_does_not_hold_a_real_id(spark):
-    judged = judge(spark, SECURITIES, [security(None), security("(null)")])
+    judged = decide(spark, SECURITIES, [security(None), security("(null)")])
     assert bag(judged, "security_id", "fate") == {(None, "rejected"): 1, ("(null)", "promoted"): 1}
 
 
@@ -61,7 +61,7 @@ def test_constraints_stop_what_the_rules_let_through(spark):
         trade("2", status="Cancelled", quantity=None),
         trade(None, trade_amount=Decimal(-1)),
     ]
-    assert bag(judge(spark, TRADES, staged), "fate", "cause") == {
+    assert bag(decide(spark, TRADES, staged), "fate", "cause") == {
         ("rejected", "check(price)"): 1,
         ("rejected", "not_null(quantity), check(status)"): 1,
         ("rejected", "not_null(transaction_id), check(amount)"): 1,
@@ -70,7 +70,7 @@ def test_constraints_stop_what_the_rules_let_through(spark):
 
 def test_keys_are_enforced_even_without_rules(spark):
     staged = [trade("1", account_number="9" * 10), trade("2", security_id="?"), trade("3")]
-    judged = judge(spark, TRADES.with_rules([]), [*staged, trade("4"), trade("4 ")])
+    judged = decide(spark, TRADES.with_rules([]), [*staged, trade("4"), trade("4 ")])
     assert bag(judged, "cause") == {
         "foreign_key(trade_account)": 1,
         "foreign_key(trade_security)": 1,
@@ -80,7 +80,7 @@ def test_keys_are_enforced_even_without_rules(spark):
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_judging_keys_and_judging_rows_agree(spark, awkward_export, feed):
+def test_fates_by_key_and_by_row_agree(spark, awkward_export, feed):
     preview = Preview(TableFolder(spark, awkward_export), TODAY, [feed])
     score = preview.scorecard().first()
     fates = bag(preview.rows(feed), "fate")

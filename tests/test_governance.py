@@ -92,7 +92,8 @@ def test_column_lineage_follows_the_declarations_and_the_data(spark, awkward_exp
     _, cleansed = run_sql(awkward_export, f"SELECT feed, column_name FROM ({CLEANSING_LINEAGE})")
     for (feed, column), row in lineage.items():
         assert row.file_field == column
-        assert (row.rejected_lines, row.cleansed_rows) == (rejected[feed, column], cleansed[feed, column])
+        assert row.rejected_lines == rejected[feed, column]
+        assert row.cleansed_rows == cleansed[feed, column]
         assert row.staged_values == sum(r[column] is not None for r in tables[f"stg_{feed}"])
         assert row.trusted_values == sum(r[column] is not None for r in tables[f"trusted_{feed}"])
         assert bool(row.exception_rows) == bool(row.rules)

@@ -121,7 +121,7 @@ def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path, monkey
 
 
 def test_long_archived_file_is_restored_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing_module, "LINES_PER_PART", 10)
+    monkeypatch.setattr(landing_module, "MAX_PART_LINES", 10)
     file = {"feed": "trades", "file_name": "t:1.csv"}
     archive = [file | {"line_no": number, "line": f"line {number}"} for number in range(1, 36)]
     landing = Landing(spark, str(tmp_path / "restored"))

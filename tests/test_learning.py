@@ -87,7 +87,8 @@ def test_planted_errors_score_above_all_ordinary_trades(spark):
     planted = [ordinary("price", 100), ordinary("size", 1, 1000), ordinary("amount", 1, 1, 2)]
     blank = dict.fromkeys(TRADES.columns)
     staged = [*planted, *(ordinary("fine") for _ in range(300)), blank, trade("newcomer")]
-    scored = score_trades(frame(spark, TRADES.staging, staged), frame(spark, TRADES.trusted, history))
+    trusted = frame(spark, TRADES.trusted, history)
+    scored = score_trades(frame(spark, TRADES.staging, staged), trusted)
     ranked = sorted(scored.collect(), key=lambda row: -row.anomaly_score)
 
     assert len(ranked) == len(staged)
@@ -138,4 +139,5 @@ def test_amount_quantiles_occur_and_have_nearly_the_right_rank(spark, sample_dat
             values = sorted(amounts[row.currency_code])
             below, up_to = bisect_left(values, row.amount), bisect_right(values, row.amount)
             assert row.trades == len(values) and below < up_to
-            assert below / len(values) - 0.003 <= row.percentile / 100 <= up_to / len(values) + 0.003
+            rank, slack = len(values) * row.percentile / 100, len(values) * 0.003
+            assert below - slack <= rank <= up_to + slack

@@ -48,7 +48,8 @@ def test_review_sample_is_repeatable_and_cut_down_before_the_shuffle(spark):
     shuffled = frame(spark, EXCEPTIONS, rows[::-1]).repartition(5)
 
     assert "row_number(), 25, Partial" in final_plan(sample)
-    assert bag(sample, "position", "open_keys") == Counter([(1, 1), *((n, 60) for n in range(1, 26))])
+    places = [(1, 1), *((position, 60) for position in range(1, 26))]
+    assert bag(sample, "position", "open_keys") == Counter(places)
     assert len(bag(sample, "pk_1")) == 26
     assert bag(exceptions.review_sample(shuffled)) == bag(sample)
     assert bag(exceptions.review_sample(shuffled, seed=1)) != bag(sample)

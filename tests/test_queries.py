@@ -15,7 +15,8 @@ WITH_SQL = [name for name in JOBS if sql_of(name)]
 
 @pytest.fixture(scope="module")
 def exports(sample_data, awkward_export, empty_export):
-    return {"sample": str(sample_data / "sf0.001"), "awkward": awkward_export, "empty": empty_export}
+    sample = str(sample_data / "sf0.001")
+    return {"sample": sample, "awkward": awkward_export, "empty": empty_export}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def outcomes(request, spark, exports):
         rows, plan = bag(result), final_plan(result)
         return SimpleNamespace(columns=result.columns, rows=rows, plan=plan, expected=expected)
 
-    selected = [i.callspec.params for i in request.session.items if "outcomes" in i.fixturenames]
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
     cases = dict.fromkeys((params["name"], params["export"]) for params in selected)
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}

@@ -97,7 +97,8 @@ def test_medians_stay_exact_when_narrowed_in_passes(spark, monkeypatch):
     prices = {k: [Decimal(draw.randrange(9999)) / 100 for _ in range(n)] for k, n in sizes.items()}
     prices["FLAT"] = [Decimal(5)] * 40
     rows = [trade(security_id=key, price=price) for key in prices for price in prices[key]]
-    norms = outliers.median_and_deviation(frame(spark, TRADES.trusted, rows), "security_id", "price")
+    history = frame(spark, TRADES.trusted, rows)
+    norms = outliers.median_and_deviation(history, "security_id", "price")
 
     expected = set()
     for key, values in prices.items():
@@ -115,7 +116,8 @@ def test_long_chain_and_large_star_each_become_one_cluster(spark):
     ]
     rows += [security(f"S{number:03d}", isin="xs9999999999 ", cusip="N/A") for number in range(500)]
     rows += [security("alone", cusip="N/A"), security(None, isin="XS9999999999", cusip="0" * 9)]
-    clusters = identity_clusters(frame(spark, SECURITIES.trusted, rows), "security_id", SECURITY_CODES)
+    securities = frame(spark, SECURITIES.trusted, rows)
+    clusters = identity_clusters(securities, "security_id", SECURITY_CODES)
     assert bag(clusters, "cluster_id", "cluster_size") == Counter(
         {("C000", 200): 200, ("S000", 500): 500, ("ALONE", 1): 1}
     )
