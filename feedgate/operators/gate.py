@@ -25,7 +25,7 @@ from feedgate.functions.text import fold, literal
 from feedgate.model import Feed
 from feedgate.operators.constraints import with_breaches
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, fits_broadcast, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.operators.rules import count_broken_rules, find_violations
 
 FATES = ("quarantined", "present", "rejected", "promoted")
@@ -71,21 +71,19 @@ def with_fates(
     trusted: DataFrame,
     today: date,
     parents: Mapping[str, DataFrame] | None = None,
+    skip_present: bool = False,
 ) -> DataFrame:
     """Every staged row with its ``fate`` and the ``cause`` of being quarantined or rejected.
 
     ``violations`` holds ``rule_id`` and ``pk_1`` for this feed and run only. Promoted rows are cut
     to the widths that the trusted layer stores; all others stay as they were staged.
+    ``skip_present`` is cheaper than a filter on the fate, which would test the constraints twice.
     """
-    staged_keys = keyed(staged, feed.key, "1 AS copy")
     trusted_keys = keyed(trusted, feed.key, "int(NULL) AS copy", "true AS is_trusted")
-    if not fits_broadcast(trusted_keys) and fits_broadcast(staged_keys):
-        # A small delivery picks its keys out of a long history without shuffling that history.
-        trusted_keys = trusted_keys.join(staged_keys.hint("broadcast"), KEY, "semi")
     mentions = [trusted_keys, _logged_keys(feed, violations)]
     if not feed.key_rules:
         # No rule has logged the repeated keys, so they are counted for the primary key's sake.
-        mentions.append(staged_keys)
+        mentions.append(keyed(staged, feed.key, "1 AS copy"))
     facts = union_all(mentions).groupBy(KEY).agg(
         F.expr("bit_or(rule_bit) AS rule_bits"),
         F.expr("bool_or(is_trusted) AS is_trusted"),
@@ -93,6 +91,8 @@ def with_fates(
     )
     stopped = facts.where("rule_bits != 0 OR is_trusted OR is_repeated")
     rows = lookup(staged, fold(feed.key), stopped, before_write=True)
+    if skip_present:
+        rows = rows.where("rule_bits != 0 OR is_trusted IS NULL")
     fate = _fate("rule_bits != 0", "is_trusted", "is_repeated OR breaches IS NOT NULL")
     rows = with_breaches(feed, rows, today, parents).withColumn("fate", fate)
 

@@ -23,6 +23,8 @@ SAMPLE_FRACTION = 0.002
 MAX_HOT_KEYS = 1_000
 # Shares land on tasks by hash, so it takes several per task for them to even out.
 SALTS_PER_TASK = 8
+# Narrowing a table pays once it is this many times larger than the keys that it is narrowed to.
+NARROWING_RATIO = 8
 
 
 def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
@@ -36,6 +38,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(rows) <= limit
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out rows of a large table that a few ``keys`` cannot match, if that is cheap.
+
+    A small delivery then picks what it needs from a long history without shuffling that history.
+    """
+    if fits_broadcast(keys) and estimated_bytes(table) > NARROWING_RATIO * estimated_bytes(keys):
+        return table.join(keys.hint("broadcast"), keys.columns, "semi")
+    return table
+
+
 def salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many shares to cut each key that is too heavy for one task, by the key's hash.
 
@@ -72,6 +84,7 @@ def lookup(
         return probes.join(table.hint("broadcast"), KEY, how).drop(KEY)
 
     probes = rows.withColumn(KEY, key)
+    table = narrowed_to(table, probes.select(KEY))
     source = rows if sample_from is None else sample_from
     hot = {} if fits_broadcast(source) else salts_of_hot_keys(source, key)
     if not hot:

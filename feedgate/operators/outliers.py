@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +12,7 @@ from feedgate.functions.text import fold, literal
 from feedgate.operators.joins import KEY, lookup
 from feedgate.runtime import materialize
 
-# No task sorts more than 2 ** GROUP_BITS distinct values of one key.
+# No task sorts more than 2 ** GROUP_BITS values of one key.
 GROUP_BITS = 16
 
 
@@ -21,18 +20,18 @@ def median_and_deviation(rows: DataFrame, key: str, amount: str) -> DataFrame:
     """Per folded key: its ``rows``, the ``median`` of a non-negative amount, and the ``deviation``.
 
     The deviation is the median distance from the median. Both are exact, and are the lower middle
-    value of an even count. Rows are first reduced to a count per distinct amount.
+    value of an even count. A key with too many rows to sort is narrowed down in passes instead.
     """
-    counts = rows.groupBy(fold(key).alias("subject"), to_cents(amount).alias("value"))
-    histogram = materialize(counts.agg(F.count("*").alias("weight")))
-    shifts = _narrowing_shifts(histogram)
-    medians = materialize(_lower_medians(histogram, shifts).toDF(KEY, "median", "rows"))
-    centred = lookup(histogram, F.col("subject"), medians, "inner")
-    distances = centred.selectExpr("subject", "abs(value - median) AS value", "weight")
-    deviations = _lower_medians(distances, shifts).toDF(KEY, "deviation", "rows").drop("rows")
-    return medians.join(deviations, KEY).select(
-        KEY, "rows", *(from_cents(name).alias(name) for name in ("median", "deviation"))
-    )
+    known = rows.dropna(subset=[key, amount])
+    values = known.select(fold(key).alias("subject"), to_cents(amount).alias("value"))
+    sizes = values.groupBy(F.col("subject").alias(KEY)).count()
+    heavy = materialize(sizes.where(F.col("count") > 2**GROUP_BITS).select(KEY))
+
+    norms = _by_sorting(lookup(values, F.col("subject"), heavy, "anti"))
+    if not heavy.isEmpty():
+        norms = norms.unionByName(_by_narrowing(lookup(values, F.col("subject"), heavy, "semi")))
+    amounts = (from_cents(name).alias(name) for name in ("median", "deviation"))
+    return norms.select(F.col("subject").alias(KEY), "rows", *amounts)
 
 
 def find_price_outliers(
@@ -54,30 +53,45 @@ def find_price_outliers(
     return compared.where(f"abs(price - median) > {limit}")
 
 
-def _narrowing_shifts(histogram: DataFrame) -> list[int]:
-    """The low bits to ignore in each pass: none, in one pass, unless a key has too many values."""
-    per_key = histogram.groupBy("subject").agg(F.count("*").alias("n"), F.max("value").alias("top"))
-    widest, top = per_key.agg(F.max("n"), F.max("top")).first()
-    if (widest or 0) <= 2**GROUP_BITS:
-        return [0]
-    return list(range(0, top.bit_length(), GROUP_BITS))[::-1]
+def _by_sorting(values: DataFrame) -> DataFrame:
+    """Both medians from two sorts of each key's values, which share one shuffle."""
 
+    def is_middle(order: str) -> str:
+        return f"row_number() OVER (PARTITION BY subject ORDER BY {order}) = (rows + 1) div 2"
 
-def _lower_medians(histogram: DataFrame, shifts: Sequence[int]) -> DataFrame:
-    """``subject``, its median ``value`` and its total weight.
+    counted = values.selectExpr("*", "count(*) OVER (PARTITION BY subject) AS rows")
+    marked = counted.selectExpr("*", f"if({is_middle('value')}, value, NULL) AS middle")
+    centred = marked.selectExpr("*", "max(middle) OVER (PARTITION BY subject) AS median")
+    distances = centred.selectExpr("subject", "rows", "median", "abs(value - median) AS deviation")
+    ranked = distances.withColumn("is_middle", F.expr(is_middle("deviation")))
+    return ranked.where("is_middle").drop("is_middle")
+
+
+def _by_narrowing(values: DataFrame) -> DataFrame:
+    """Both medians from counts per value, without ever bringing a key's values together."""
+    histogram = materialize(values.groupBy("subject", "value").agg(F.count("*").alias("weight")))
+    bits = max(histogram.agg(F.max("value")).first()[0].bit_length(), 1)
+    medians = materialize(_narrow_to_median(histogram, bits).toDF(KEY, "median", "rows"))
+    centred = lookup(histogram, F.col("subject"), medians, "inner")
+    distances = centred.selectExpr("subject", "abs(value - median) AS value", "weight")
+    deviations = _narrow_to_median(distances, bits).selectExpr("subject", "value AS deviation")
+    return lookup(deviations, F.col("subject"), medians, "inner")
+
+
+def _narrow_to_median(histogram: DataFrame, bits: int) -> DataFrame:
+    """``subject``, its median ``value`` and its ``total`` weight, for values of up to ``bits``.
 
     Each pass counts the values by their leading bits and keeps only the bucket that holds the
-    median, so the next looks at a small range.
+    median, along with the weight ``below`` it. The last pass looks at single values.
     """
     whole = Window.partitionBy("subject")
     before = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     candidates = histogram.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
-    for shift in shifts:
+    for shift in reversed(range(0, bits, GROUP_BITS)):
         bucket = F.shiftright("value", shift).alias("bucket")
-        buckets = candidates.select("subject", "below", "total", bucket, "weight")
-        if shift:
-            counts = buckets.groupBy("subject", "below", "total", "bucket")
-            buckets = counts.agg(F.sum("weight").alias("weight"))
+        buckets = candidates.groupBy("subject", "below", "total", bucket).agg(
+            F.sum("weight").alias("weight")
+        )
         ranked = buckets.withColumns(
             {
                 "below": F.col("below") + F.coalesce(F.sum("weight").over(before), F.lit(0)),

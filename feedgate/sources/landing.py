@@ -118,18 +118,16 @@ def mark_headers(lines: DataFrame) -> DataFrame:
 
 
 def _locate(feed: Feed, text: DataFrame) -> DataFrame:
+    """Each line with the name of its file, and whether its split starts that file."""
     below = f"substring_index(_metadata.file_path, {literal(f'/feed={feed.name}/')}, -1)"
-    located = text.selectExpr(
-        f"substring_index({below}, '/', 1) AS entry",
-        "line",
-        "_metadata.file_block_start = 0 AS starts_file",
-    )
-    # Spark reports paths URL-encoded, and has escaped the name of a folder of parts before that.
-    of_parts = _unescape(_unescape(f"replace(substring(entry, 6), '{_EMPTY_PARTITION}', '')"))
-    name = f"if(startswith(entry, 'file='), {of_parts}, {_unescape('entry')}) AS file_name"
+    entry = _url_decoded(f"substring_index({below}, '/', 1)")
+    starts_file = "_metadata.file_block_start = 0 AS starts_file"
+    located = text.selectExpr(f"{entry} AS entry", "line", starts_file)
+    # The name of a folder of parts is escaped once more, as that of any partition is.
+    of_parts = _url_decoded(f"replace(substring(entry, 6), '{_EMPTY_PARTITION}', '')")
+    name = f"coalesce(if(startswith(entry, 'file='), {of_parts}, NULL), entry) AS file_name"
     return located.selectExpr(name, "line", "starts_file")
 
 
-def _unescape(text: str) -> str:
-    decoded = f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
-    return f"if(contains({text}, '%'), {decoded}, {text})"
+def _url_decoded(text: str) -> str:
+    return f"try_url_decode(replace({text}, '+', '%2B'))"

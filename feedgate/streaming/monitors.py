@@ -16,7 +16,7 @@ from feedgate.custody import ACCOUNTS, TRADES
 from feedgate.functions.text import fold
 from feedgate.model import DELIVERED_AT, Field, Table
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup, narrowed_to
 from feedgate.operators.rules import count_broken_rules
 from feedgate.runtime import session_with
 from feedgate.sources.inbox import Inbox
@@ -160,7 +160,8 @@ def account_matches(warehouse: Warehouse) -> DataFrame:
 
 def _repeat_sightings(new: DataFrame, seen: DataFrame) -> DataFrame:
     """The new sightings that have an earlier one. An id has one sighting per delivery at most."""
-    sightings = union_all([new.withColumn("is_new", F.lit(True)), seen])
+    relevant = narrowed_to(seen, new.select("transaction_id"))
+    sightings = union_all([new.withColumn("is_new", F.lit(True)), relevant])
     history = Window.partitionBy("transaction_id").orderBy("delivered_at")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     compared = sightings.withColumns(
