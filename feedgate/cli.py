@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from feedgate.custody import CLEANSING, FEEDS, PERSONAL_DATA, TRADES
 from feedgate.model import Run
 from feedgate.operators.frames import row_counts
-from feedgate.plans import maintenance, sharing, stewardship
+from feedgate.plans import maintenance, repair, sharing, stewardship
 from feedgate.plans.intake import load_files, reload_staging
-from feedgate.plans.load import Load, load_deliveries, load_report
+from feedgate.plans.load import ROLLED_BACK, Load, load_deliveries, load_report
 from feedgate.plans.staging import staged_deliveries
 from feedgate.queries import (
     audits,
@@ -38,7 +38,7 @@ from feedgate.sources.warehouse import Warehouse
 from feedgate.streaming import monitors
 from feedgate.streaming.loads import start_csv_intake, start_incremental_load
 from feedgate.streaming.sink import await_all
-from feedgate.tables import GRANTS, core_tables
+from feedgate.tables import DECISIONS, GRANTS, core_tables
 
 SECRET_VARIABLE = "FEEDGATE_MASKING_SECRET"
 
@@ -59,6 +59,7 @@ _OPTIONS = {
     "--details": {"action": "store_true", "help": "log the offending values, masked"},
     "--cleanse": {"action": "store_true", "help": "cleanse the rows before staging them"},
     "--interval": {"help": "keep running with a pause such as '5 minutes'; else catch up and stop"},
+    "--decisions": {"help": f"a CSV file of decisions: {', '.join(DECISIONS.columns)}"},
     "--user": {"help": "the e-mail address whose regions to show"},
     "--output": {"help": "a new folder for the whole result as Parquet"},
     "email": {"help": "the user's e-mail address"},
@@ -96,6 +97,12 @@ def _stage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return row_counts({feed.name: warehouse.read(feed.staging) for feed in FEEDS}, "feed", "rows")
 
 
+def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Mend the staged ids that have exactly one possible repair."""
+    repair.repair_staging(warehouse)
+    return warehouse.read(repair.REPAIRS).groupBy("feed", "column_name").count()
+
+
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Check everything staged as one run and promote the clean rows."""
     run, masks = _run(args), PERSONAL_DATA if args.details else None
@@ -135,7 +142,8 @@ def _watch_inbox(warehouse: Warehouse, args: Arguments) -> None:
 
 def _triage(warehouse: Warehouse, args: Arguments) -> None:
     """Close the exceptions that stewards have decided or whose key is trusted by now."""
-    stewardship.triage_log(warehouse)
+    reader = warehouse.spark.read.schema(DECISIONS.schema).options(header=True, mode="FAILFAST")
+    stewardship.triage_log(warehouse, reader.csv(args.decisions) if args.decisions else None)
     stewardship.auto_resolve(warehouse)
 
 
@@ -157,7 +165,8 @@ def _share(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Rewrite the trusted tables in search order, and list the folders no longer in use."""
+    """Unstage loaded deliveries, sort the trusted tables, and list the folders left unused."""
+    maintenance.unstage_loaded_deliveries(warehouse)
     for feed in FEEDS:
         maintenance.compact_trusted(warehouse, feed)
     print(*warehouse.unused_folders(), sep="\n")
@@ -187,12 +196,13 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
 _COMMANDS = {
     "setup": (_setup, "--tables"),
     "stage": (_stage, "--landing --run-at --cleanse"),
+    "repair": (_repair, ""),
     "load": (_load, "--run-at --today --strict --details"),
     "load-deliveries": (_load_deliveries, "--today --strict"),
     "load-files": (_load_files, "--landing --run-at --today --strict"),
     "watch-landing": (_watch_landing, "--landing --interval"),
     "watch-inbox": (_watch_inbox, "--inbox --today --interval"),
-    "triage": (_triage, ""),
+    "triage": (_triage, "--decisions"),
     "replay": (_replay, "--today --output"),
     "grant": (_grant, "email region"),
     "share": (_share, ""),
@@ -215,11 +225,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(100, truncate=False)
+    if args.strict and not result.where(f"outcome = '{ROLLED_BACK}'").isEmpty():
+        raise SystemExit("a write was rolled back; its rejected rows are in the held tables")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgate", description="Quality gates for data feeds.")
-    parser.set_defaults(output=None, today=None)
+    parser.set_defaults(output=None, today=None, strict=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

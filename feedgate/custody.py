@@ -270,5 +270,13 @@ CLEANSING = {
     ),
 }
 
+# The columns whose mix of values should stay much the same from delivery to delivery.
+STEADY_COLUMNS = {
+    ACCOUNTS.name: ("currency_code", "account_type", "country", "region"),
+    SECURITIES.name: ("asset_type",),
+    TRADES.name: ("status", "currency_code", "quantity", "price", "trade_amount"),
+    ACTIONS.name: ("action_type", "amount"),
+}
+
 # The columns that hold personal data, and how each is shown to people who may not see it.
 PERSONAL_DATA = {"account_number": keep_last_four, "investor_name": redact}

@@ -43,7 +43,9 @@ def literal(value: str | int | Decimal | date | datetime | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would otherwise read ${...} as a variable, even between quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value}'"
     if isinstance(value, date):

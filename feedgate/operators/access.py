@@ -39,3 +39,16 @@ def review_entitlements(grants: DataFrame, accounts: DataFrame, trades: DataFram
         F.expr("coalesce(sum(accounts), 0) AS visible_accounts"),
         F.expr("coalesce(sum(trades), 0) AS visible_trades"),
     )
+
+
+def count_recognisable(rows: DataFrame, shown: Sequence[str], crowd: int = 5) -> DataFrame:
+    """One row on how well rows hide among those that agree in the ``shown`` columns.
+
+    Of all ``row_count`` rows, ``unique_rows`` have no look-alike, and ``exposed_rows`` are in a
+    group smaller than ``crowd``. Whoever knows those values of a person can find their row.
+    """
+    return rows.groupBy(*map(fold, shown)).count().selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        "count_if(count = 1) AS unique_rows",
+        f"coalesce(sum(count) FILTER (WHERE count < {crowd}), 0) AS exposed_rows",
+    )

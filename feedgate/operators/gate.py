@@ -147,11 +147,14 @@ def _fate(is_logged: str, is_trusted: str, is_unfit: str) -> Column:
 def _logged_keys(feed: Feed, violations: DataFrame) -> DataFrame:
     """The key of each violation, and a ``rule_bit`` that stands for its rule.
 
-    The bit is 0 for a missing key or the text logged in its place, which quarantine nothing.
+    The bit is 0 for a missing key or the text logged in its place, which quarantine nothing. A
+    rule that was dropped between checking and a restart still holds its keys, by the sign bit.
     """
-    bits = " ".join(
-        f"WHEN rule_id = {literal(rule.id)} AND NOT pk_1 <=> {literal(rule.null_key_as)} "
-        f"THEN {1 << bit}L"
-        for bit, rule in enumerate(feed.rules)
-    )
-    return keyed(violations, "pk_1", f"CASE WHEN pk_1 IS NULL THEN 0L {bits} ELSE 0L END rule_bit")
+    keyless = ["pk_1 IS NULL"] + [
+        f"(rule_id = {literal(rule.id)} AND pk_1 = {literal(rule.null_key_as)})"
+        for rule in feed.rules
+        if rule.null_key_as
+    ]
+    cases = [f"WHEN {' OR '.join(keyless)} THEN 0L"]
+    cases += [f"WHEN rule_id = {literal(r.id)} THEN {1 << n}L" for n, r in enumerate(feed.rules)]
+    return keyed(violations, "pk_1", f"CASE {' '.join(cases)} ELSE shiftleft(1L, 63) END rule_bit")

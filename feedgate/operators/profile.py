@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import from_cents, to_cents
-from feedgate.functions.text import fold
+from feedgate.functions.text import fold, fold_sql
 from feedgate.model import Feed
 from feedgate.operators.frames import constants
-from feedgate.runtime import spread
+from feedgate.operators.joins import KEY, lookup
+from feedgate.runtime import materialize, spread
 
 # The rank error of a KLL sketch of this size is below a tenth of a percentage point.
 QUANTILE_SKETCH_SIZE = 4096
@@ -69,3 +70,35 @@ def amount_quantiles(
         "rows",
         from_cents("cents").alias("amount"),
     )
+
+
+def drift_by_delivery(
+    feed: Feed, columns: Sequence[str], staged: DataFrame, trusted: DataFrame
+) -> DataFrame:
+    """How far the values of each column in each delivery are from those in the trusted table.
+
+    ``distance`` is the share of the delivery's ``row_count`` that would have to change for the
+    two to be distributed alike, and ``unseen_rows`` hold a value that no trusted row has. Codes
+    compare folded, numbers by sign and count of digits, and null is a value.
+    """
+
+    def band(name: str) -> str:
+        if feed.field(name).is_text:
+            return fold_sql(name)
+        return f"string(int(sign({name})) * length(string(abs(bigint({name})))))"
+
+    cells = ", ".join(f"struct('{name}' AS column_name, {band(name)} AS band)" for name in columns)
+    cell = f"explode(array({cells})) AS {KEY}"
+    trusted_rows = trusted.select(F.count("*")).scalar()
+    usual = trusted.selectExpr(cell).groupBy(KEY).count()
+    shares = usual.select(KEY, (F.col("count") / trusted_rows).alias("usual_share"))
+    sizes = staged.groupBy(F.col("delivered_at").alias(KEY)).agg(F.count("*").alias("row_count"))
+
+    counts = staged.selectExpr("delivered_at", cell).groupBy("delivered_at", KEY).count()
+    compared = counts.join(shares, KEY, "left").withColumnRenamed(KEY, "cell")
+    sized = lookup(compared, F.col("delivered_at"), materialize(sizes), sample_from=staged)
+    excess = "greatest(count / row_count - coalesce(usual_share, 0), 0)"
+    return sized.groupBy("cell.column_name", "delivered_at", "row_count").agg(
+        F.expr("sum(if(usual_share IS NULL, count, 0)) AS unseen_rows"),
+        F.expr(f"round(sum({excess}), 6) AS distance"),
+    )

@@ -22,12 +22,14 @@ def has_status(status: str, column: str = "status") -> str:
     return f"{fold_sql(column)} = {literal(fold_value(status))}"
 
 
-def apply_decisions(log: DataFrame) -> DataFrame:
+def apply_decisions(log: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
     """Give open rows the latest decision on their issue, unless they were logged after it.
 
-    A decision is a row that is resolved or ignored. Of two at the same time, resolved wins.
+    A decision is a resolved or ignored row of the log or of ``submitted``, which has the columns
+    of :data:`feedgate.tables.DECISIONS`. Of two at the same time, resolved wins.
     """
-    decided = log.where(f"pk_1 IS NOT NULL AND ({has_status(RESOLVED)} OR {has_status(IGNORED)})")
+    rows = log if submitted is None else union_all([log, submitted])
+    decided = rows.where(f"pk_1 IS NOT NULL AND ({has_status(RESOLVED)} OR {has_status(IGNORED)})")
     decisions = decided.groupBy(F.expr(ISSUE).alias(KEY)).agg(
         F.expr("max(snapshot_at) AS decided_at"),
         F.expr(f"max(snapshot_at) FILTER (WHERE {has_status(RESOLVED)}) AS resolved_at"),

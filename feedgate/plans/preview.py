@@ -67,9 +67,9 @@ class Preview:
         violations = self.violations(feed)
         return with_fates(feed, staged, violations, trusted, self._today, self._parents(feed))
 
-    def scorecard(self) -> DataFrame:
+    def scorecard(self, only: Sequence[Feed] | None = None) -> DataFrame:
         """The score and the row counts by fate that the load would report for each table."""
-        return union_all(scorecard(feed, self._keys(feed)) for feed in self._feeds.values())
+        return union_all(scorecard(feed, self._keys(feed)) for feed in only or self._feeds.values())
 
     def _parents(self, feed: Feed) -> dict[str, DataFrame]:
         tests = [rule.expects for rule in feed.rules]

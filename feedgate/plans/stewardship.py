@@ -30,12 +30,12 @@ def log_exceptions(warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = FEEDS
     warehouse.append(EXCEPTIONS, records, key=run.id)
 
 
-def triage_log(warehouse: Warehouse) -> DataFrame:
-    """Close the open rows of each issue that a steward has decided since.
+def triage_log(warehouse: Warehouse, submitted: DataFrame | None = None) -> DataFrame:
+    """Close the open rows of each issue decided in the log or in ``submitted`` decisions.
 
     Returns the stored log afterwards, with each row's ``old_status``.
     """
-    return _store(warehouse, apply_decisions(warehouse.read(EXCEPTIONS)))
+    return _store(warehouse, apply_decisions(warehouse.read(EXCEPTIONS), submitted))
 
 
 def auto_resolve(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

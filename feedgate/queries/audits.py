@@ -6,16 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, FEEDS, SECURITIES, TRADES
+from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, FEEDS, SECURITIES, STEADY_COLUMNS, TRADES
 from feedgate.model import Feed
 from feedgate.operators.compare import changed_rows, trace_attributes
 from feedgate.operators.duplicates import audit_repeated_keys
 from feedgate.operators.frames import labelled, union_all
-from feedgate.operators.profile import preview_rows, profile_columns
+from feedgate.operators.profile import drift_by_delivery, preview_rows, profile_columns
 from feedgate.plans.preview import Preview
 from feedgate.queries import TODAY
 from feedgate.reports.audit import audit_layer, missing_parents, reconcile_trades
 from feedgate.reports.column_lineage import column_lineage
+from feedgate.runtime import in_parallel
 from feedgate.sources.folder import TableFolder
 
 
@@ -31,6 +32,17 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("feed", {f.name: profile_columns(f, tables.read(f.staging)) for f in FEEDS})
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each delivery's mix of values differs from the trusted one, column by column."""
+    tables = TableFolder(spark, data_dir)
+
+    def drift(feed: Feed) -> tuple[str, DataFrame]:
+        staged, trusted = tables.read(feed.staging), tables.read(feed.trusted)
+        return feed.name, drift_by_delivery(feed, STEADY_COLUMNS[feed.name], staged, trusted)
+
+    return labelled("feed", dict(in_parallel(spark, drift, FEEDS)))
+
+
 def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, orphans and duplicates in the trusted layer, and in one loaded without the gate."""
     tables = TableFolder(spark, data_dir)

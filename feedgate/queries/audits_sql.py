@@ -1,6 +1,6 @@
 """The audits in DuckDB's SQL."""
 
-from feedgate.custody import ACCOUNTS, FEEDS, TRADES
+from feedgate.custody import ACCOUNTS, FEEDS, STEADY_COLUMNS, TRADES
 from feedgate.model import Field
 from feedgate.queries.cleansing_sql import TRADE_CONTENT
 from feedgate.queries.loading_sql import fates
@@ -17,6 +17,27 @@ FEED_PROFILE = "\nUNION ALL\n".join(
 )
 
 
+def _drift(feed: str, field: Field) -> str:
+    digits = f"length(trunc(abs({field.name}::DECIMAL(20,2)))::BIGINT::VARCHAR)"
+    band = norm(field.name) if field.is_text else f"sign({field.name}) * {digits}"
+    return f"""
+        SELECT '{feed}' AS feed, '{field.name}' AS column_name, delivered_at,
+               sum(n)::BIGINT AS row_count,
+               coalesce(sum(n) FILTER (usual IS NULL), 0)::BIGINT AS unseen_rows,
+               round(1 - sum(least(share, coalesce(usual, 0))), 6) AS distance
+        FROM (SELECT delivered_at, {band} AS band, count(*) AS n,
+                     n / sum(n) OVER (PARTITION BY delivered_at) AS share
+              FROM stg_{feed} GROUP BY 1, 2) s
+        LEFT JOIN (SELECT {band} AS band, count(*) / sum(count(*)) OVER () AS usual
+                   FROM trusted_{feed} GROUP BY 1) t ON t.band IS NOT DISTINCT FROM s.band
+        GROUP BY delivered_at"""
+
+
+DELIVERY_DRIFT = "\nUNION ALL\n".join(
+    _drift(feed.name, feed.field(name)) for feed in FEEDS for name in STEADY_COLUMNS[feed.name]
+)
+
+
 def _audit(layer: str, rows: str) -> str:
     tables = ", ".join(f"{feed.name} AS ({rows.format(feed=feed.name)})" for feed in FEEDS)
     account, security = norm("account_number"), norm("security_id")

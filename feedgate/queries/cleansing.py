@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.custody import (
-    ACCOUNT_WIDTH,
-    ACCOUNTS,
-    ACTION_ID_DIGITS,
-    ACTION_ID_PREFIX,
-    ACTIONS,
-    CLEANSING,
-    FEEDS,
-    SECURITIES,
-    SECURITY_ID_WIDTH,
-    TRADES,
-)
+from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, FEEDS, SECURITIES, TRADES
 from feedgate.model import Feed
 from feedgate.operators.cleansing import cleanse, trace_changes
 from feedgate.operators.duplicates import first_per_key, rekeyed_copies
-from feedgate.operators.frames import union_all
-from feedgate.operators.repair import (
-    repair_long_foreign_keys,
-    repair_short_foreign_keys,
-    repair_truncated_ids,
-)
+from feedgate.operators.frames import labelled, union_all
+from feedgate.plans import repair
 from feedgate.plans.cleanse import export_cleansed_feeds
+from feedgate.plans.preview import Preview
+from feedgate.queries import TODAY
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.landing import Landing
 
@@ -47,6 +36,15 @@ def cleanse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleansed(spark, data_dir, ACTIONS).select(*ACTIONS.columns, "outcome")
 
 
+def cleansing_gain(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The scores of one load raw and cleansed, side by side. Nothing is written."""
+    tables = TableFolder(spark, data_dir)
+    previews = {"raw": Preview(tables, today), "cleansed": Preview(tables, today, FEEDS, CLEANSING)}
+    scores = labelled("variant", {name: preview.scorecard() for name, preview in previews.items()})
+    score = ["population_count", "violations_count", "violations_pct", "pass_fail"]
+    return scores.select("variant", "table_name", *score, "promoted")
+
+
 def cleansing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleansing changes and every row that it drops."""
     return union_all(
@@ -58,10 +56,7 @@ def cleansing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_security_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions on an unknown security, repaired where it is a known id with extra characters."""
-    tables = TableFolder(spark, data_dir)
-    known = union_all([tables.read(SECURITIES.staging), tables.read(SECURITIES.trusted)])
-    actions = tables.read(ACTIONS.staging)
-    return repair_long_foreign_keys(actions, SECURITIES, known, SECURITY_ID_WIDTH).selectExpr(
+    return repair.action_security_repairs(TableFolder(spark, data_dir)).selectExpr(
         "action_id",
         "security_id",
         "repaired_id AS repaired_security_id",
@@ -71,20 +66,26 @@ def repair_security_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_action_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action ids that lost their last digit, completed where only one unused id fits."""
-    tables = TableFolder(spark, data_dir)
-    staged, trusted = tables.read(ACTIONS.staging), tables.read(ACTIONS.trusted)
-    return repair_truncated_ids(ACTIONS, staged, trusted, ACTION_ID_PREFIX, ACTION_ID_DIGITS)
+    return repair.action_id_repairs(TableFolder(spark, data_dir))
 
 
 def repair_trade_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades whose account number lost leading zeros, and where the padded number is found."""
-    tables = TableFolder(spark, data_dir)
-    staged, trusted = tables.read(ACCOUNTS.staging), tables.read(ACCOUNTS.trusted)
-    trades = tables.read(TRADES.staging)
-    repaired = repair_short_foreign_keys(trades, ACCOUNTS, staged, trusted, ACCOUNT_WIDTH)
+    repaired = repair.trade_account_repairs(TableFolder(spark, data_dir))
     return repaired.select("transaction_id", "raw_account_number", "account_number", "found_in")
 
 
+def repair_gain(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Apply the certain id repairs to staging, and score trades and actions before and after."""
+    tables = (table for feed in FEEDS for table in (feed.staging, feed.trusted))
+    warehouse = TableFolder(spark, data_dir).working_copy(*tables)
+    scores = {"raw": Preview(warehouse, today).scorecard([TRADES, ACTIONS])}
+    repair.repair_staging(warehouse)
+    scores["repaired"] = Preview(warehouse, today).scorecard([TRADES, ACTIONS])
+    counts = ["violations_count", "violations_pct", "quarantined", "promoted"]
+    return labelled("variant", scores).select("variant", "table_name", *counts)
+
+
 def first_security_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged security per id, the first by name, with its number of copies."""
     staged = TableFolder(spark, data_dir).read(SECURITIES.staging)

@@ -1,5 +1,6 @@
 """The cleansing and repair reports in DuckDB's SQL."""
 
+from feedgate.queries.loading_sql import FULL_LOAD
 from feedgate.queries.rules_sql import BAD_NUMBER, norm
 
 _IS_SHORT = "regexp_full_match(account_number, '[0-9]{1,9}')"
@@ -104,3 +105,31 @@ def on_cleansed_rows(query: str) -> str:
              kept_actions AS (FROM ({CLEANSE_ACTIONS}) WHERE outcome = 'kept')
         FROM (WITH stg_accounts AS (FROM kept_accounts), stg_actions AS (FROM kept_actions)
               FROM ({query}))"""
+
+
+CLEANSING_GAIN = f"""
+    SELECT variant, table_name, population_count, violations_count, violations_pct, pass_fail,
+           promoted
+    FROM (SELECT 'raw' AS variant, * FROM ({FULL_LOAD})
+          UNION ALL SELECT 'cleansed', * FROM ({on_cleansed_rows(FULL_LOAD)}))"""
+
+REPAIR_GAIN = f"""
+    WITH repaired_trades AS MATERIALIZED (
+        SELECT t.* REPLACE (coalesce(r.account_number, t.account_number) AS account_number)
+        FROM stg_trades t
+        LEFT JOIN (SELECT DISTINCT raw_account_number, account_number
+                   FROM ({REPAIR_TRADE_ACCOUNTS}) WHERE found_in <> 'none') r
+               ON r.raw_account_number = {norm("t.account_number")}),
+    repaired_actions AS MATERIALIZED (
+        SELECT a.* REPLACE (coalesce(repaired_id, a.action_id) AS action_id,
+                            coalesce(repaired_security_id, a.security_id) AS security_id)
+        FROM stg_actions a
+        LEFT JOIN ({REPAIR_ACTION_IDS}) ON truncated_id = {norm("a.action_id")}
+        LEFT JOIN (SELECT DISTINCT {norm("security_id")} AS id, repaired_security_id
+                   FROM ({REPAIR_SECURITY_REFS})) r ON r.id = {norm("a.security_id")})
+    SELECT variant, table_name, violations_count, violations_pct, quarantined, promoted
+    FROM (SELECT 'raw' AS variant, * FROM ({FULL_LOAD})
+          UNION ALL SELECT 'repaired', * FROM (
+              WITH stg_trades AS (FROM repaired_trades), stg_actions AS (FROM repaired_actions)
+              FROM ({FULL_LOAD})))
+    WHERE rule_id IN ('TRX_All', 'CA_All')"""

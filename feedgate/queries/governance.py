@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
-from feedgate.operators.access import review_entitlements, visible_accounts, visible_trades
+from feedgate.operators.access import (
+    count_recognisable,
+    review_entitlements,
+    visible_accounts,
+    visible_trades,
+)
+from feedgate.operators.frames import labelled
 from feedgate.plans.sharing import (
     DASHBOARD_TRADES,
     MASKED_ACCOUNTS,
@@ -59,6 +65,15 @@ def mask_accounts(spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECR
     return warehouse.read(MASKED_ACCOUNTS).join(trades, "account_token", "left").fillna(0, "trades")
 
 
+def masking_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many masked accounts can be singled out, with and without their last four digits."""
+    trusted = TableFolder(spark, data_dir).read(ACCOUNTS.trusted)
+    accounts = trusted.withColumn("account_last4", F.expr("right(account_number, 4)"))
+    attributes = [name for name in MASKED_ACCOUNTS.columns if name in ACCOUNTS.columns]
+    views = {"attributes": attributes, "attributes_and_last4": [*attributes, "account_last4"]}
+    return labelled("shown", {name: count_recognisable(accounts, views[name]) for name in views})
+
+
 def regional_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish trusted trades by region, free of personal data, and return the extract."""
     sources = (feed.trusted for feed in (TRADES, ACCOUNTS, SECURITIES))

@@ -24,6 +24,18 @@ ENTITLEMENT_REVIEW = f"""
     LEFT JOIN trusted_trades t ON {norm("t.account_number")} = {norm("a.account_number")}
     GROUP BY 1"""
 
+_ATTRIBUTES = ", ".join(map(norm, ("currency_code", "account_type", "country", "region")))
+
+MASKING_EXPOSURE = "\nUNION ALL\n".join(
+    f"""SELECT '{shown}' AS shown, count(*) AS row_count,
+               count(*) FILTER (alike = 1) AS unique_rows, count(*) FILTER (alike < 5) exposed_rows
+        FROM (SELECT count(*) OVER (PARTITION BY {values}) AS alike FROM trusted_accounts)"""
+    for shown, values in (
+        ("attributes", _ATTRIBUTES),
+        ("attributes_and_last4", f"{_ATTRIBUTES}, {norm('account_number[-4:]')}"),
+    )
+)
+
 REGIONAL_DASHBOARD_EXTRACT = f"""
     SELECT transaction_id, coalesce(nullif({norm("a.region")}, ''), 'UNKNOWN') AS region,
            account_type, country, security_name, asset_type, trade_date, status, t.currency_code,

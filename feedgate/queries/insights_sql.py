@@ -15,12 +15,13 @@ SECURITY_IDENTITY_CLUSTERS = f"""
         WHERE security_id IS NOT NULL),
     codes AS (SELECT id, isin AS code FROM listed WHERE regexp_full_match(isin, '[A-Z0-9]{{12}}')
               UNION SELECT id, cusip FROM listed WHERE regexp_full_match(cusip, '[A-Z0-9]{{9}}')),
-    links AS (SELECT DISTINCT a.id AS source, b.id AS target
-              FROM codes a JOIN codes b USING (code)),
-    reached(id, other) AS (
-        SELECT id, id FROM listed
-        UNION SELECT id, target FROM reached JOIN links ON source = other)
-    SELECT id AS security_id, min(other) AS cluster_id, count(*) AS cluster_size
+    spokes AS (SELECT id, min(id) OVER (PARTITION BY code) AS hub FROM codes),
+    links(source, target) AS (SELECT id, hub FROM spokes UNION SELECT hub, id FROM spokes),
+    reached(origin, id) AS (
+        SELECT id, id FROM listed WHERE id NOT IN (SELECT id FROM spokes WHERE hub < id)
+        UNION SELECT origin, target FROM reached JOIN links ON source = id AND origin < target)
+    SELECT id AS security_id, min(origin) AS cluster_id,
+           count(*) OVER (PARTITION BY min(origin)) AS cluster_size
     FROM reached GROUP BY id"""
 
 PRICE_OUTLIERS = f"""

@@ -1,7 +1,6 @@
 """The results of loads in DuckDB's SQL."""
 
 from feedgate.queries import rules_sql
-from feedgate.queries.cleansing_sql import on_cleansed_rows
 from feedgate.queries.rules_sql import KEYS, norm, repeats
 
 RUN_AT = "TIMESTAMP '2025-09-12 20:00:00'"
@@ -128,12 +127,6 @@ RUN_LOG_APPEND = f"""
                      violations_count, population_count, violations_pct, pass_fail
     FROM ({FULL_LOAD})"""
 
-CLEANSING_GAIN = f"""
-    SELECT variant, table_name, population_count, violations_count, violations_pct, pass_fail,
-           promoted
-    FROM (SELECT 'raw' AS variant, * FROM ({FULL_LOAD})
-          UNION ALL SELECT 'cleansed', * FROM ({on_cleansed_rows(FULL_LOAD)}))"""
-
 
 def known_since(feed: str, sound: str = "true") -> str:
     """Each parent's id and the first delivery after which it is trusted."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedgate.model import Table
 from feedgate.sources.storage import Storage
 
-_CACHED_SCANS = 64
+_CACHE_SIZE = 64
 _NO_COMMITS = {"version": 0, "tables": {}, "steps": {}}
 
 
@@ -61,8 +61,9 @@ class Warehouse:
         self.root = self._storage.qualified(root)
         self._manifests = f"{self.root}/manifests"
         self._lock = threading.Lock()
-        # Written folders never change, so reading them again need not list their files again.
-        self._scan = lru_cache(_CACHED_SCANS)(partial(_scan, spark))
+        # Folders and manifests never change once written, so neither is listed or read twice.
+        self._scan = lru_cache(_CACHE_SIZE)(partial(_scan, spark))
+        self._load = lru_cache(_CACHE_SIZE)(self._read_manifest)
         versions = self._storage.names(self._manifests)
         self._manifest = self._load(versions[-1]) if versions else _NO_COMMITS
 
@@ -74,7 +75,8 @@ class Warehouse:
         """The committed folders of a table, or of the batches with these keys."""
         batches = self._batches(table)
         wanted = batches if keys is None else keys
-        return [path for key in wanted for path in batches.get(key, ())]
+        paths = (path for key in wanted for path in batches.get(key, ()))
+        return [self.root + path[1:] if path.startswith("./") else path for path in paths]
 
     def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of the batches with these keys."""
@@ -101,9 +103,7 @@ class Warehouse:
     def as_of(self, step: str) -> Warehouse:
         """The tables as they stood right after a step, for reading."""
         past = copy.copy(self)
-        version = self._manifest["steps"][step]
-        if version != self._manifest["version"]:
-            past._manifest = self._load(_manifest_name(version))
+        past._manifest = self._load(_manifest_name(self._manifest["steps"][step]))
         return past
 
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -132,7 +132,7 @@ class Warehouse:
                 if batch.replaces_table:
                     entry["batches"].clear()
                 if batch.key or batch.folders:
-                    entry["batches"][batch.key or uuid4().hex] = list(batch.folders)
+                    entry["batches"][batch.key or uuid4().hex] = self._relative(batch.folders)
             name = _manifest_name(manifest["version"])
             try:
                 self._storage.create_text(self._manifests, name, json.dumps(manifest, indent=1))
@@ -172,19 +172,24 @@ class Warehouse:
         """
         tables = self._manifest["tables"].values()
         listed = (path for table in tables for paths in table["batches"].values() for path in paths)
-        used = {"/".join(path.removeprefix(f"{self.root}/").split("/")[:3]) for path in listed}
+        used = {"/".join(path.split("/")[:4]) for path in listed}
         return [
             f"{self.root}/{namespace}/{name}/{folder}"
             for namespace in sorted({table["namespace"] for table in tables})
             for name in self._storage.names(f"{self.root}/{namespace}")
             for folder in self._storage.names(f"{self.root}/{namespace}/{name}")
-            if f"{namespace}/{name}/{folder}" not in used
+            if f"./{namespace}/{name}/{folder}" not in used
         ]
 
     def _batches(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["tables"].get(table.name, {}).get("batches", {})
 
-    def _load(self, name: str) -> dict:
+    def _relative(self, paths: Iterable[str]) -> list[str]:
+        """Own folders are listed relative to the root, so that the warehouse can be moved."""
+        own = f"{self.root}/"
+        return [f"./{path.removeprefix(own)}" if path.startswith(own) else path for path in paths]
+
+    def _read_manifest(self, name: str) -> dict:
         return json.loads(self._storage.read_text(f"{self._manifests}/{name}"))
 
 

@@ -48,7 +48,8 @@ def start_csv_intake(
 ) -> list[StreamingQuery]:
     """Append each new CSV file to staging once, and set its bad lines aside. One stream per feed.
 
-    Rows are stamped with the time at which they were picked up.
+    Rows are stamped with the time at which they were picked up. That differs from feed to feed,
+    so load what has gathered as one run rather than delivery by delivery.
     """
 
     def start(feed: Feed) -> StreamingQuery:

@@ -25,6 +25,19 @@ EXCEPTIONS = Table(
     ),
 )
 
+# What stewards hand in: the status of an issue, as far as it was logged up to a time.
+DECISIONS = Table(
+    "landing",
+    "decisions",
+    (
+        Field("source_table"),
+        Field("rule_id"),
+        Field("pk_1"),
+        Field("status"),
+        Field("snapshot_at", "timestamp_ntz"),
+    ),
+)
+
 # One score per table and run.
 RUN_LOG = Table(
     "staging",

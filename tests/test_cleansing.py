@@ -2,10 +2,11 @@
 
 from collections import Counter
 
-from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, SECURITIES
+from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, SECURITIES, TRADES
 from feedgate.operators.cleansing import cleanse, kept_rows, trace_changes
 from feedgate.operators.repair import repair_long_foreign_keys, repair_truncated_ids
-from tests.builders import account, action, bag, frame, security
+from feedgate.plans.repair import REPAIRS, repair_staging
+from tests.builders import account, action, bag, frame, security, trade, warehouse_of
 
 
 def test_short_numbers_are_padded_and_long_ones_dropped_not_cut(spark):
@@ -49,3 +50,23 @@ def test_truncated_id_is_completed_only_where_there_is_no_doubt(spark):
         ("A3", 2, 1, None),
         ("A4", 1, 0, None),
     }
+
+
+def test_certain_repairs_are_applied_to_staging_and_recorded_once(spark, tmp_path):
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        trusted_accounts=[account()],
+        trusted_securities=[security()],
+        trusted_actions=[action(f"ACT00000000{digit}") for digit in range(9)],
+        stg_trades=[trade(account_number="1"), trade(account_number="2")],
+        stg_actions=[action("act00000000", security_id="SEC000000017"), action(None)],
+    )
+    repair_staging(warehouse)
+    repair_staging(warehouse)
+
+    assert bag(warehouse.read(TRADES.staging), "account_number") == {"0000000001": 1, "2": 1}
+    actions = bag(warehouse.read(ACTIONS.staging), "action_id", "security_id")
+    assert actions == {("ACT000000009", "SEC00000001"): 1, (None, "SEC00000001"): 1}
+    recorded = bag(warehouse.read(REPAIRS), "old_value")
+    assert recorded == {"1": 1, "ACT00000000": 1, "SEC000000017": 1}

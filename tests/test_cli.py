@@ -26,18 +26,30 @@ def test_a_day_of_work(spark, tmp_path, capsys, monkeypatch):
 
     monkeypatch.setenv(SECRET_VARIABLE, "test secret")
     main(["grant", root, USER, "latam"])
-    for command in ("triage", "share", "compact"):
+    decisions = tmp_path / "decisions.csv"
+    decisions.write_text(f"header\n{TRADES.log_name},TRX_DupTxnID,t2,ignored,2025-09-13T09:00:00\n")
+    main(["triage", root, "--decisions", str(decisions)])
+    for command in ("repair", "share", "compact"):
         main([command, root])
     main(["query", root, "region_visible_trades", "--user", USER, "--output", result])
     assert bag(spark.read.parquet(result), "transaction_id") == {"T1": 1}
 
     main(["query", root, "purge_logs"])
-    assert Warehouse(spark, root).read(EXCEPTIONS).count() == 2
+    assert bag(Warehouse(spark, root).read(EXCEPTIONS), "status") == {"Ignored": 2}
     main(["purge-logs", root])
     warehouse = Warehouse(spark, root)
     assert warehouse.read(RUN_LOG).isEmpty() and warehouse.read(MASKED_TRADES).count() == 1
 
 
+def test_strict_load_that_rolls_back_ends_as_a_failure(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    land(tmp_path / "in", ACCOUNTS, "a.csv", "header\n0000000042,,USD,,,,\n")
+    main(["setup", root])
+    main(["stage", root, "--landing", str(tmp_path / "in")])
+    with pytest.raises(SystemExit, match="rolled back"):
+        main(["load", root, "--strict", *WHEN])
+
+
 def test_setup_from_an_export_can_be_repeated(spark, tmp_path, awkward_export):
     for _ in range(2):
         main(["setup", str(tmp_path), "--tables", awkward_export])

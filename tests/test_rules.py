@@ -118,7 +118,7 @@ def test_own_rules_can_be_columns_or_look_at_parents_or_other_rows(spark, parent
 
 
 def test_listed_values_are_quoted_safely(spark):
-    names = ["it's", "back\\slash"]
+    names = ["it's", "back\\slash", "${env:HOME}"]
     feed = ACCOUNTS.with_rules([Rule("R", "Low", "Team", "Test", in_set("country", names))])
     rows = [account(name, country=name) for name in [*names, "other"]]
     assert violations(spark, feed, rows) == {("R", "other"): 1}

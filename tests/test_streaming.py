@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from feedgate import Landing, Warehouse
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
+from feedgate.plans.maintenance import unstage_loaded_deliveries
+from feedgate.plans.staging import stage_deliveries
 from feedgate.sources.inbox import Inbox
 from feedgate.streaming import monitors
 from feedgate.streaming.loads import start_csv_intake, start_incremental_load
@@ -62,6 +64,11 @@ def test_incremental_load_resumes_and_ignores_a_delivery_sent_again(warehouse, i
     assert scores == {(WEEKS[0], "Fail"): 1, (WEEKS[1], "Pass"): 1, (WEEKS[2], "Pass"): 1}
     assert after.read(ACCOUNTS.trusted).count() == after.read(EXCEPTIONS).count() == 1
 
+    pending = frame(after.spark, ACCOUNTS.staging, [account(delivered_at=WEEKS[3])])
+    stage_deliveries(after, {ACCOUNTS: pending})
+    unstage_loaded_deliveries(after, [ACCOUNTS])
+    assert bag(after.read(ACCOUNTS.staging), "delivered_at") == {WEEKS[3]: 1}
+
 
 def test_each_file_is_staged_once(spark, warehouse, tmp_path):
     def start(tables):

@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that set them up and edit them."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -50,6 +51,16 @@ def test_rows_show_only_after_their_commit(spark, warehouse):
     assert earlier_read.isEmpty()
 
 
+def test_copy_of_a_warehouse_uses_its_own_folders(spark, warehouse, tmp_path):
+    warehouse.append(TRADES.staging, trades(spark, trade("replaced")))
+    warehouse.replace(TRADES.staging, trades(spark, trade("current")))
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+
+    (unused,), (used,) = copy.unused_folders(), copy.folders(TRADES.staging)
+    assert used.startswith(copy.root) and staged_ids(copy) == {"current": 1}
+    assert bag(spark.read.parquet(unused), "transaction_id") == {"replaced": 1}
+
+
 def test_second_writer_is_refused_instead_of_losing_a_commit(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     warehouse.append(TRADES.staging, trades(spark, trade("first")))
