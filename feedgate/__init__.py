@@ -12,9 +12,10 @@ from feedgate.model import (
     Unique,
 )
 from feedgate.plans.intake import load_files, reload_staging
-from feedgate.plans.load import Load, load_deliveries, load_report, run_load
+from feedgate.plans.load import Load, load_deliveries, run_load
 from feedgate.plans.maintenance import set_up
 from feedgate.plans.preview import Preview
+from feedgate.reports.runs import load_report
 from feedgate.runtime import build_session
 from feedgate.sources.landing import Landing
 from feedgate.sources.warehouse import Warehouse

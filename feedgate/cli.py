@@ -16,8 +16,7 @@ from feedgate.model import Run
 from feedgate.operators.frames import row_counts
 from feedgate.plans import maintenance, repair, sharing, stewardship
 from feedgate.plans.intake import load_files, reload_staging
-from feedgate.plans.load import ROLLED_BACK, Load, load_deliveries, load_report
-from feedgate.plans.staging import staged_deliveries
+from feedgate.plans.load import Load, load_deliveries
 from feedgate.queries import (
     audits,
     cleansing,
@@ -30,11 +29,13 @@ from feedgate.queries import (
     streams,
     upkeep,
 )
+from feedgate.reports.runs import load_report
 from feedgate.runtime import build_session
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.inbox import Inbox
 from feedgate.sources.landing import Landing
 from feedgate.sources.warehouse import Warehouse
+from feedgate.steps import ROLLED_BACK
 from feedgate.streaming import monitors
 from feedgate.streaming.loads import start_csv_intake, start_incremental_load
 from feedgate.streaming.sink import await_all
@@ -112,8 +113,8 @@ def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _load_deliveries(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load each staged delivery as a run of its own."""
-    load_deliveries(warehouse, args.today or date.today(), strict=args.strict)
-    return load_report(warehouse, staged_deliveries(warehouse, FEEDS))
+    loaded = load_deliveries(warehouse, args.today or date.today(), strict=args.strict)
+    return load_report(warehouse, loaded)
 
 
 def _load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:

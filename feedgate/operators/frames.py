@@ -25,11 +25,16 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, total: str) -> DataFrame:
-    """One row per named frame, even if it is empty, with its number of rows."""
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS {label}", f"count(*) AS {total}")
-        for name, rows in frames.items()
-    )
+    """One row per named frame, even if it is empty, with its number of rows.
+
+    All frames are counted in one stage, by an integer tag. Each tag gets one extra row, so that
+    it shows up in any case.
+    """
+    tagged = [rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames.values())]
+    extra = tagged[0].sparkSession.range(len(tagged), numPartitions=1).selectExpr("int(id) AS tag")
+    counts = union_all([*tagged, extra]).groupBy("tag").count()
+    names = ", ".join(map(literal, frames))
+    return counts.selectExpr(f"array({names})[tag] AS {label}", f"count - 1 AS {total}")
 
 
 def totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:

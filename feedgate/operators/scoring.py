@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import percent
 from feedgate.functions.text import literal
 from feedgate.model import Feed
-from feedgate.operators.frames import constants, union_all
+from feedgate.operators.frames import row_counts, totals, union_all
 from feedgate.operators.gate import FATES
 from feedgate.operators.joins import KEY, keyed
 
@@ -47,33 +47,26 @@ def score_tables(
 
     It lacks ``run_at``, and has ``exception_rows`` and the rows ``trusted_before`` the run.
     """
-    # Feeds go by number until the end, since counting by a constant integer costs next to nothing.
-    feeds = dict(enumerate(staged))
-    sizes = union_all(
-        rows[feed].selectExpr(f"{number} AS feed", f"{rows is staged} AS is_staged")
-        for number, feed in feeds.items()
-        for rows in (staged, trusted)
-    )
-    numbers = " ".join(f"WHEN {literal(feed.log_name)} THEN {n}" for n, feed in feeds.items())
-    logged = keyed(exceptions, "pk_1", f"CASE source_table {numbers} END AS feed")
-    facts = [
-        constants(exceptions.sparkSession, ["feed"], [(number,) for number in feeds]),
-        sizes.groupBy("feed", "is_staged").agg(F.expr("count(*) AS size")),
-        logged.groupBy("feed", KEY).agg(F.expr("count(*) AS logged")),
-    ]
-    counts = union_all(facts).groupBy("feed").agg(
-        F.expr(f"count({KEY}) AS violations_count"),
-        F.expr("sum(if(is_staged, size, 0)) AS population_count"),
-        F.expr("coalesce(sum(logged), 0) AS exception_rows"),
-        F.expr("sum(if(NOT is_staged, size, 0)) AS trusted_before"),
-    )
-    labels = ", ".join(
-        f"struct({literal(feed.log_name)} AS table_name, {literal(feed.score_id)} AS rule_id, "
-        f"{literal(feed.score_text)} AS rule_desc)"
-        for feed in staged
+
+    def sizes(tables: Mapping[Feed, DataFrame], total: str) -> DataFrame:
+        return row_counts({feed.log_name: tables[feed] for feed in tables}, "table_name", total)
+
+    def of_table(values: Mapping[Feed, str]) -> Column:
+        cases = (f"WHEN {literal(feed.log_name)} THEN {literal(v)}" for feed, v in values.items())
+        return F.expr(f"CASE table_name {' '.join(cases)} END")
+
+    per_key = keyed(exceptions, "pk_1", "source_table").groupBy("source_table", KEY).count()
+    logged = per_key.selectExpr(
+        "source_table AS table_name",
+        f"int({KEY} IS NOT NULL) AS violations_count",
+        "count AS exception_rows",
     )
-    named = counts.withColumn("feed", F.expr(f"array({labels})[feed]"))
-    return with_verdict(named.selectExpr("feed.*", "* EXCEPT (feed)"))
+    counts = [logged, sizes(staged, "population_count"), sizes(trusted, "trusted_before")]
+    labels = {
+        "rule_id": of_table({feed: feed.score_id for feed in staged}),
+        "rule_desc": of_table({feed: feed.score_text for feed in staged}),
+    }
+    return with_verdict(totals(union_all(counts), by=["table_name"])).withColumns(labels)
 
 
 def scorecard(feed: Feed, keys: DataFrame) -> DataFrame:

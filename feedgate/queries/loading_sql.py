@@ -128,6 +128,28 @@ RUN_LOG_APPEND = f"""
     FROM ({FULL_LOAD})"""
 
 
+def _held_causes(feed: str) -> str:
+    breaches = [(repeats(feed), "primary_key")]
+    breaches += [(f"{n} IS NULL", f"not_null({n})") for n in rules_sql.REQUIRED[feed].split()]
+    breaches += [(fails, f"check({n})") for of, n, fails in rules_sql.FAILED_CHECKS if of == feed]
+    broken = ", ".join(f"if({test}, ['{name}'], [])" for test, name in breaches)
+    return f"""
+        SELECT '{LOG_NAMES[feed][0]}' AS table_name, fate,
+               if(fate = 'quarantined', rules, flatten([{broken}])) AS causes
+        FROM ({fates(feed)})
+        LEFT JOIN (SELECT {norm("pk_1")} AS id, list(DISTINCT rule_id) AS rules
+                   FROM ({_EXCEPTIONS[feed]}) WHERE rule_id <> 'SEC_NullID' GROUP BY 1)
+               ON id = {norm(KEYS[feed])}
+        WHERE fate IN ('quarantined', 'rejected')"""
+
+
+HELD_ROW_CAUSES = f"""
+    SELECT table_name, fate, cause, count(*) AS held_rows,
+           count(*) FILTER (len(causes) = 1) AS sole_cause_rows
+    FROM (SELECT *, unnest(causes) AS cause FROM ({" UNION ALL ".join(map(_held_causes, KEYS))}))
+    GROUP BY ALL"""
+
+
 def known_since(feed: str, sound: str = "true") -> str:
     """Each parent's id and the first delivery after which it is trusted."""
     key = norm(KEYS[feed])

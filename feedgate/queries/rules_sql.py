@@ -122,7 +122,7 @@ EXCEPTION_DETAILS = "\nUNION ALL\n".join(
     for rule_id, _, _, fires in TRADE_VALUE_RULES
 )
 
-_REQUIRED = {
+REQUIRED = {
     "accounts": "account_number investor_name currency_code",
     "securities": "security_id",
     "trades": "transaction_id account_number security_id trade_date quantity price trade_amount",
@@ -132,7 +132,7 @@ _REQUIRED = {
 NOT_NULL_VIOLATIONS = "\nUNION ALL\n".join(
     f"""SELECT '{feed}' AS feed, '{column}' AS column_name, count(*) AS violations
         FROM stg_{feed} WHERE {column} IS NULL"""
-    for feed, columns in _REQUIRED.items()
+    for feed, columns in REQUIRED.items()
     for column in columns.split()
 )
 
@@ -144,7 +144,7 @@ PRIMARY_KEY_VIOLATIONS = "\nUNION ALL\n".join(
     for feed, key in KEYS.items()
 )
 
-_FAILED_CHECKS = (
+FAILED_CHECKS = (
     ("accounts", "number", BAD_NUMBER),
     ("accounts", "currency", BAD_CURRENCY_SHAPE),
     ("trades", "quantity", "quantity <= 0"),
@@ -161,7 +161,7 @@ _FAILED_CHECKS = (
 CHECK_VIOLATIONS = "\nUNION ALL\n".join(
     f"""SELECT '{feed}' AS feed, '{name}' AS check_name, count(*) AS violations
         FROM stg_{feed} WHERE {fails}"""
-    for feed, name, fails in _FAILED_CHECKS
+    for feed, name, fails in FAILED_CHECKS
 )
 
 FOREIGN_KEY_VIOLATIONS = "\nUNION ALL\n".join(

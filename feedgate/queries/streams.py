@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate.custody import ACCOUNTS, FEEDS, TRADES
 from feedgate.operators.parsing import REASONS
 from feedgate.plans.intake import file_counts
-from feedgate.plans.load import load_report
 from feedgate.plans.staging import staged_deliveries
 from feedgate.queries import TODAY
+from feedgate.reports.runs import load_report
 from feedgate.sources.folder import TableFolder
 from feedgate.streaming import monitors
 from feedgate.streaming.loads import start_csv_intake, start_incremental_load

@@ -9,7 +9,7 @@ from feedgate.custody import FEEDS, TRADES
 from feedgate.functions.numbers import money_total
 from feedgate.functions.text import literal
 from feedgate.model import Table
-from feedgate.operators.frames import labelled, union_all
+from feedgate.operators.frames import row_counts, union_all
 from feedgate.operators.triage import has_status
 from feedgate.plans.maintenance import delete_already_trusted, empty_logs, set_up
 from feedgate.plans.staging import stage_deliveries, staged_deliveries
@@ -87,9 +87,8 @@ def auto_resolve_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inventory(warehouse: Warehouse, tables: list[Table], label: str, total: str) -> DataFrame:
     """Each table's ``column_names`` and number of rows, as they are stored now."""
-
-    def describe(rows: DataFrame) -> DataFrame:
-        names = ", ".join(map(literal, rows.columns))
-        return rows.selectExpr(f"array({names}) AS column_names", f"count(*) AS {total}")
-
-    return labelled(label, {table.name: describe(warehouse.read(table)) for table in tables})
+    stored = {table.name: warehouse.read(table) for table in tables}
+    columns = {name: f"array({', '.join(map(literal, stored[name].columns))})" for name in stored}
+    cases = " ".join(f"WHEN '{name}' THEN {names}" for name, names in columns.items())
+    counts = row_counts(stored, label, total)
+    return counts.selectExpr(label, f"CASE {label} {cases} END AS column_names", total)

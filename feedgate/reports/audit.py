@@ -37,19 +37,6 @@ def audit_layer(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     return union_all(findings)
 
 
-def held_by_cause(row_fates: DataFrame) -> DataFrame:
-    """Per run, table and fate: the ``held_rows`` to which each rule or constraint contributed.
-
-    ``sole_cause_rows`` had no other cause, so mending that one alone changes their fate.
-    """
-    per_combination = row_fates.where("cause IS NOT NULL").groupBy(row_fates.columns).count()
-    causes = per_combination.withColumn("is_sole", ~F.col("cause").contains(", "))
-    single = causes.withColumn("cause", F.explode(F.split("cause", ", ")))
-    return single.groupBy("run_at", "table_name", "fate", "cause").agg(
-        F.expr("sum(count) AS held_rows"), F.expr("sum(if(is_sole, count, 0)) AS sole_cause_rows")
-    )
-
-
 def delivery_counts(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows, null keys and distinct keys per ``delivered_at`` and ``feed``, zeros included."""
     keys = union_all(
