@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -85,7 +86,7 @@ def _setup(warehouse: Warehouse, args: Arguments) -> None:
     maintenance.set_up(warehouse)
     if args.tables:
         export = TableFolder(warehouse.spark, args.tables)
-        found = [table for table in core_tables(FEEDS) if export.has(table)]
+        found = [table for table in core_tables(args.feeds) if export.has(table)]
         if not found:
             raise SystemExit(f"there are no tables in {args.tables}")
         warehouse.attach({table: export.paths(table) for table in found})
@@ -94,8 +95,9 @@ def _setup(warehouse: Warehouse, args: Arguments) -> None:
 def _stage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Replace staging with the rows of the CSV files."""
     landing = Landing(warehouse.spark, args.landing)
-    reload_staging(warehouse, landing, _run(args).at, FEEDS, CLEANSING if args.cleanse else None)
-    return row_counts({feed.name: warehouse.read(feed.staging) for feed in FEEDS}, "feed", "rows")
+    reload_staging(warehouse, landing, _run(args).at, args.feeds, CLEANSING if args.cleanse else {})
+    staged = {feed.name: warehouse.read(feed.staging) for feed in args.feeds}
+    return row_counts(staged, "feed", "rows")
 
 
 def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -107,25 +109,26 @@ def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Check everything staged as one run and promote the clean rows."""
     run, masks = _run(args), PERSONAL_DATA if args.details else None
-    Load(warehouse, run, strict=args.strict, masks=masks).execute()
-    return load_report(warehouse, [run.at])
+    Load(warehouse, run, args.feeds, strict=args.strict, masks=masks).execute()
+    return load_report(warehouse, [run.at], args.feeds)
 
 
 def _load_deliveries(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load each staged delivery as a run of its own."""
-    loaded = load_deliveries(warehouse, args.today or date.today(), strict=args.strict)
-    return load_report(warehouse, loaded)
+    loaded = load_deliveries(warehouse, args.today or date.today(), args.feeds, args.strict)
+    return load_report(warehouse, loaded, args.feeds)
 
 
 def _load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Read, cleanse, stage, load and audit a delivery of CSV files."""
-    return load_files(warehouse, Landing(warehouse.spark, args.landing), _run(args), args.strict)
+    landing = Landing(warehouse.spark, args.landing)
+    return load_files(warehouse, landing, _run(args), args.feeds, strict=args.strict)
 
 
 def _watch_landing(warehouse: Warehouse, args: Arguments) -> None:
     """Stage each new CSV file once."""
     landing = Landing(warehouse.spark, args.landing)
-    await_all(start_csv_intake(warehouse, landing, interval=args.interval))
+    await_all(start_csv_intake(warehouse, landing, args.feeds, args.interval))
 
 
 def _watch_inbox(warehouse: Warehouse, args: Arguments) -> None:
@@ -133,7 +136,7 @@ def _watch_inbox(warehouse: Warehouse, args: Arguments) -> None:
     inbox, interval = Inbox(warehouse.spark, args.inbox), args.interval
     await_all(
         [
-            start_incremental_load(warehouse, inbox, args.today, interval=interval),
+            start_incremental_load(warehouse, inbox, args.today, args.feeds, interval),
             monitors.start_daily_quality(warehouse, inbox, args.today, interval=interval),
             monitors.start_duplicate_alerts(warehouse, inbox, interval=interval),
             monitors.start_account_matching(warehouse, inbox, interval=interval),
@@ -167,8 +170,8 @@ def _share(warehouse: Warehouse, args: Arguments) -> None:
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Unstage loaded deliveries, sort the trusted tables, and list the folders left unused."""
-    maintenance.unstage_loaded_deliveries(warehouse)
-    for feed in FEEDS:
+    maintenance.unstage_loaded_deliveries(warehouse, args.feeds)
+    for feed in args.feeds:
         maintenance.compact_trusted(warehouse, feed)
     print(*warehouse.unused_folders(), sep="\n")
 
@@ -233,6 +236,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgate", description="Quality gates for data feeds.")
     parser.set_defaults(output=None, today=None, strict=False)
+    parser.add_argument(
+        "--feeds",
+        type=pkgutil.resolve_name,
+        default=FEEDS,
+        help="your own list of feeds to stage and load, as package.module:NAME",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

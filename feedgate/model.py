@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 # The gate notes the rules that a key broke as the bits of one 64-bit integer.
 MAX_RULES_PER_FEED = 63
 
+# Columns that parsing, cleansing and loading put beside a feed's own.
+RESERVED_COLUMNS = frozenset(
+    """breaches broken_rules cause column_name delivered_at fate feed file_name is_first is_header
+    is_repeated is_trusted line mended outcome parent part reason rule_bits rule_id run_at
+    table_name today verdict""".split()
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -174,6 +182,9 @@ class Feed:
             raise ValueError(f"feed {self.name} has more than {MAX_RULES_PER_FEED} rules")
         if not (self.fields[0].required and self.fields[0].is_text):
             raise ValueError(f"the first field of feed {self.name} must be required text")
+        for name in self.columns:
+            if name in RESERVED_COLUMNS or not re.fullmatch("[a-z][a-z0-9_]*", name):
+                raise ValueError(f"feed {self.name} cannot have a column named {name!r}")
 
     @property
     def key(self) -> str:

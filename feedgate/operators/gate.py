@@ -44,20 +44,22 @@ def fates_by_key(
     It holds the key's staged ``copies``, its ``exception_rows``, its ``trusted_rows`` and the
     ``fate`` of its staged rows: enough to score a load without moving a single wide row.
     """
-    others = feed.with_rules(rule for rule in feed.rules if rule not in feed.key_rules)
-    violations = find_violations(others, staged, today, parents)
-    checked = with_breaches(feed, staged, today, parents)
+    # Row rules and repeated keys are counted on the way. Only the rest needs scans of its own.
+    counted = [rule for rule in feed.row_rules if not rule.null_key_as]
+    others = feed.with_rules(r for r in feed.rules if r not in (*counted, *feed.key_rules))
+    rows = count_broken_rules(feed.with_rules(counted), staged, today)
+    rows = with_breaches(feed, rows, today, parents)
     mentions = [
-        keyed(checked, feed.key, "1 AS copy", "breaches IS NOT NULL AS breached"),
-        _logged_keys(others, violations),
+        keyed(rows, feed.key, "1 AS copy", "broken_rules", "breaches IS NOT NULL AS breached"),
+        _logged_keys(others, find_violations(others, staged, today, parents)),
         keyed(trusted, feed.key, "true AS is_trusted"),
     ]
-    # Copies are counted here anyway, so the rules on repeated keys need no join of their own.
     repeats = f"if({KEY} IS NOT NULL AND count(copy) > 1, count(copy) * {len(feed.key_rules)}, 0)"
+    on_the_way = f"coalesce(sum(broken_rules), 0) + {repeats}"
     facts = union_all(mentions).groupBy(KEY).agg(
         F.expr("count(copy) AS copies"),
-        F.expr(f"count(rule_bit) + {repeats} AS exception_rows"),
-        F.expr(f"bit_or(rule_bit) != 0 OR {repeats} > 0 AS logged"),
+        F.expr(f"count(rule_bit) + {on_the_way} AS exception_rows"),
+        F.expr(f"bit_or(rule_bit) != 0 OR ({KEY} IS NOT NULL AND {on_the_way} > 0) AS logged"),
         F.expr("count(is_trusted) AS trusted_rows"),
         F.expr("bool_or(breached) AS breached"),
     )

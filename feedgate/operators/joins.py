@@ -24,7 +24,7 @@ MAX_HOT_KEYS = 1_000
 # Shares land on tasks by hash, so it takes several per task for them to even out.
 SALTS_PER_TASK = 8
 # Narrowing a table pays once it is this many times larger than the keys that it is narrowed to.
-NARROWING_RATIO = 8
+NARROWING_RATIO = 4
 
 
 def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
@@ -34,8 +34,7 @@ def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -43,7 +42,10 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     A small delivery then picks what it needs from a long history without shuffling that history.
     """
-    if fits_broadcast(keys) and estimated_bytes(table) > NARROWING_RATIO * estimated_bytes(keys):
+    size = estimated_bytes(table)
+    if size <= _broadcast_limit(table) / NARROWING_RATIO:
+        return table
+    if fits_broadcast(keys) and size > NARROWING_RATIO * estimated_bytes(keys):
         return table.join(keys.hint("broadcast"), keys.columns, "semi")
     return table
 
@@ -79,12 +81,12 @@ def lookup(
     ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed, and
     ``before_write`` when the result should reach all cores even if the join needs no shuffle.
     """
+    table = narrowed_to(table, rows.select(key.alias(KEY)))
     if fits_broadcast(table):
         probes = (spread(rows) if before_write else rows).withColumn(KEY, key)
         return probes.join(table.hint("broadcast"), KEY, how).drop(KEY)
 
     probes = rows.withColumn(KEY, key)
-    table = narrowed_to(table, probes.select(KEY))
     source = rows if sample_from is None else sample_from
     hot = {} if fits_broadcast(source) else salts_of_hot_keys(source, key)
     if not hot:
@@ -98,3 +100,7 @@ def lookup(
     every_salt = F.expr(f"explode(sequence(0, {salts} - 1))")
     salted, copied = probes.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
     return salted.join(copied, [KEY, _SALT], how).drop(KEY, _SALT)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

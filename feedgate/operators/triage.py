@@ -35,7 +35,7 @@ def apply_decisions(log: DataFrame, submitted: DataFrame | None = None) -> DataF
         F.expr(f"max(snapshot_at) FILTER (WHERE {has_status(RESOLVED)}) AS resolved_at"),
     )
     decision = f"if(resolved_at = decided_at, '{RESOLVED}', '{IGNORED}')"
-    matched = lookup(log, F.expr(ISSUE), decisions)
+    matched = lookup(log, F.expr(ISSUE), decisions, before_write=True)
     return _close(matched, log.columns, "snapshot_at <= decided_at", decision)
 
 
@@ -49,7 +49,7 @@ def resolve_trusted_keys(log: DataFrame, trusted: Mapping[Feed, DataFrame]) -> D
         rows.selectExpr(f"{place(literal(feed.log_name), feed.key)} AS {KEY}", "true AS is_trusted")
         for feed, rows in trusted.items()
     )
-    matched = lookup(log, F.expr(place("source_table", "pk_1")), keys)
+    matched = lookup(log, F.expr(place("source_table", "pk_1")), keys, before_write=True)
     return _close(matched, log.columns, "is_trusted", literal(RESOLVED))
 
 

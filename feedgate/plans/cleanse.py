@@ -11,7 +11,7 @@ from feedgate.custody import CLEANSING, FEEDS
 from feedgate.model import Feed
 from feedgate.operators.cleansing import KEPT, Step, cleanse, was_changed
 from feedgate.operators.frames import union_all
-from feedgate.runtime import in_parallel
+from feedgate.runtime import in_parallel, spread
 from feedgate.sources.landing import Landing
 from feedgate.sources.warehouse import Batch, Warehouse
 
@@ -42,7 +42,7 @@ def export_cleansed_feeds(
             kept, dropped = write_cleansed(warehouse, feed, rows, steps)
             rows = warehouse.read_folders(feed.staging, kept)
             judged = warehouse.read_folders(feed.dropped, kept + dropped)
-        target.export(feed, rows)
+        target.export(feed, spread(rows))
         outcomes = judged.select(F.lit(feed.name).alias("feed"), "outcome", "mended")
         return outcomes, Batch(feed.dropped, dropped, key=f"export {target.root}")
 

@@ -77,7 +77,14 @@ def reload_staging(
     warehouse.commit(*(batch for batches in per_feed for batch in batches), steps=steps)
 
 
-def load_files(warehouse: Warehouse, landing: Landing, run: Run, strict: bool = False) -> DataFrame:
+def load_files(
+    warehouse: Warehouse,
+    landing: Landing,
+    run: Run,
+    feeds: Sequence[Feed] = FEEDS,
+    cleansing: Mapping[str, Sequence[Step]] = CLEANSING,
+    strict: bool = False,
+) -> DataFrame:
     """Read, cleanse, stage, load and audit the delivery in ``landing``. It can be restarted.
 
     Returns the load's report, with each table's ``data_lines`` and how many of them were lost as
@@ -85,8 +92,8 @@ def load_files(warehouse: Warehouse, landing: Landing, run: Run, strict: bool =
     """
     staged = f"{run.id}: files staged"
     if not warehouse.has_step(staged):
-        reload_staging(warehouse, landing, run.at, FEEDS, CLEANSING, steps=[staged])
-    report = run_load(warehouse, run, FEEDS, strict)
+        reload_staging(warehouse, landing, run.at, feeds, cleansing, steps=[staged])
+    report = run_load(warehouse, run, feeds, strict)
     audit_trusted_layer(warehouse, run)
 
     lines = union_all(
@@ -95,7 +102,7 @@ def load_files(warehouse: Warehouse, landing: Landing, run: Run, strict: bool =
             f"count_if(verdict != '{SKIPPED}') AS data_lines",
             f"count_if(verdict = '{REJECTED}') AS parse_rejects",
         )
-        for feed in FEEDS
+        for feed in feeds
     )
     cleansed_away = F.expr("data_lines - parse_rejects - population_count")
     return report.join(lines, "table_name").withColumn("cleansed_away", cleansed_away)

@@ -16,8 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Spreading costs a shuffle, so it must multiply the busy tasks and leave each enough to do.
-_FEW_FILES = 4
-_MIN_GAIN = 4
+_MIN_TASKS = 4
 _MIN_TASK_BYTES = 384 << 10
 
 SESSION_DEFAULTS = {
@@ -85,19 +84,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out rows that only a few tasks can read, ahead of costly work on each row.
+    """Share out rows that only one task can read, ahead of costly work on each row.
 
-    An export is often one Parquet file with one row group, which would keep a single core busy.
-    Input that splits well enough by itself, as any large table does, is returned as it is.
+    A modest export is often one Parquet file with one row group, which would keep a single core
+    busy. Any other input, and so any large table, is returned as it is and costs no shuffle.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES or not all(name.endswith(".parquet") for name in files):
+    if len(files) != 1 or not files[0].endswith(".parquet"):
         return rows
     tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
-    if tasks < _MIN_GAIN * len(files):
+    if tasks < _MIN_TASKS or Storage(spark, files[0]).row_groups(files[0]) > 1:
         return rows
-    readers = sum(Storage(spark, name).row_groups(name) for name in files)
-    return rows.repartition(tasks, *rows.columns) if tasks >= _MIN_GAIN * readers else rows
+    return rows.repartition(tasks, *rows.columns)
 
 
 def in_parallel(

@@ -2,13 +2,17 @@
 
 import pytest
 
-from feedgate import Warehouse
+from feedgate import Rule, Warehouse
 from feedgate.cli import SECRET_VARIABLE, main
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
+from feedgate.functions.conditions import not_null
 from feedgate.plans.sharing import MASKED_TRADES
+from feedgate.sources.inbox import Inbox
 from feedgate.tables import EXCEPTIONS, RUN_LOG
-from tests.builders import bag, land
+from tests.builders import account, bag, frame, land
 
+NO_REGION = Rule("ACCT_NoRegion", "Low", "Test Team", "Region is missing", not_null("region"))
+OWN_FEEDS = [ACCOUNTS.add_rules(NO_REGION)]
 USER = "desk@test.example"
 WHEN = ["--run-at", "2025-09-12T20:00", "--today", "2025-09-12"]
 
@@ -50,6 +54,15 @@ def test_strict_load_that_rolls_back_ends_as_a_failure(spark, tmp_path):
         main(["load", root, "--strict", *WHEN])
 
 
+def test_inbox_is_loaded_with_the_callers_own_feeds(spark, tmp_path):
+    root, inbox = str(tmp_path / "warehouse"), Inbox(spark, str(tmp_path / "inbox"))
+    rows = frame(spark, ACCOUNTS.staging, [account(), account("0000000002", region=None)])
+    inbox.post(*inbox.pack({ACCOUNTS: rows}, str(tmp_path / "outbox")))
+    main(["setup", root])
+    main(["--feeds", f"{__name__}:OWN_FEEDS", "watch-inbox", root, "--inbox", inbox.root])
+    assert bag(Warehouse(spark, root).read(ACCOUNTS.held), "cause") == {"ACCT_NoRegion": 1}
+
+
 def test_setup_from_an_export_can_be_repeated(spark, tmp_path, awkward_export):
     for _ in range(2):
         main(["setup", str(tmp_path), "--tables", awkward_export])

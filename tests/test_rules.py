@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -163,6 +164,9 @@ def test_mistaken_declarations_are_refused(spark):
         TRADES.add_rules(TRADES.rules[0])
     with pytest.raises(ValueError, match="required text"):
         Feed("things", "Things", "THING_All", "All rules", (Field("id"),))
+    for name in ("fate", "Trade Date"):
+        with pytest.raises(ValueError, match="cannot have a column"):
+            replace(TRADES, fields=(*TRADES.fields, Field(name)))
     with pytest.raises(ValueError, match="bound"):
         in_range("quantity")
     with pytest.raises(ValueError, match="needs the known rows"):
