@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from feedgate.custody import CLEANSING, FEEDS, PERSONAL_DATA, TRADES
+from feedgate.custody import CLEANSING, FEEDS, PERSONAL_DATA
 from feedgate.model import Run
 from feedgate.operators.frames import row_counts
 from feedgate.plans import maintenance, repair, sharing, stewardship
@@ -66,6 +66,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the whole result as Parquet"},
     "email": {"help": "the user's e-mail address"},
     "region": {"help": "the region whose accounts they may see"},
+    "select": {"help": "a SELECT statement"},
     "name": {"help": "the name of a function in feedgate.queries"},
 }
 
@@ -151,9 +152,11 @@ def _triage(warehouse: Warehouse, args: Arguments) -> None:
     stewardship.auto_resolve(warehouse)
 
 
-def _replay(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Retry the staged trades that came before their account or security."""
-    return stewardship.replay_quarantine(warehouse, TRADES, args.today or date.today())
+def _retry(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Load again the held rows whose missing account or security has come since."""
+    run = _run(args)
+    stewardship.retry_held_rows(warehouse, run, args.feeds)
+    return load_report(warehouse, [run.at], args.feeds)
 
 
 def _grant(warehouse: Warehouse, args: Arguments) -> None:
@@ -181,6 +184,12 @@ def _purge_logs(warehouse: Warehouse, args: Arguments) -> None:
     maintenance.empty_logs(warehouse)
 
 
+def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Query the warehouse's tables, by their names, in Spark SQL."""
+    warehouse.create_views()
+    return warehouse.spark.sql(f"SELECT * FROM ({args.select})")
+
+
 def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run a ready-made job on a warehouse or an export, without changing it."""
     jobs = ready_made_jobs()
@@ -207,11 +216,12 @@ _COMMANDS = {
     "watch-landing": (_watch_landing, "--landing --interval"),
     "watch-inbox": (_watch_inbox, "--inbox --today --interval"),
     "triage": (_triage, "--decisions"),
-    "replay": (_replay, "--today --output"),
+    "retry": (_retry, "--run-at --today"),
     "grant": (_grant, "email region"),
     "share": (_share, ""),
     "compact": (_compact, ""),
     "purge-logs": (_purge_logs, ""),
+    "sql": (_sql, "select --output"),
     "query": (_query, "name --run-at --today --user --output"),
 }
 

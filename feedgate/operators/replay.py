@@ -55,3 +55,22 @@ def release_times(
         repeated = counts.where("count > 1").select(KEY)
         held = lookup(held, in_delivery, repeated, "anti", sample_from=staged)
     return held.select(*staged.columns, "released_at")
+
+
+def releasable_rows(
+    feed: Feed, held: DataFrame, trusted: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The held rows whose only fault was a missing parent, and whose parents are trusted by now.
+
+    Only the latest run that held a key counts, and a key that has been trusted since is left out.
+    """
+    links = [rule for rule in feed.rules if isinstance(rule.expects, Exists)]
+    other_causes = F.array_except(F.split("cause", ", "), F.lit([rule.id for rule in links]))
+    latest = keyed(held, feed.key, "run_at").groupBy(KEY).agg(F.max("run_at").alias("last_held_at"))
+
+    rows = lookup(held.where(F.size(other_causes) == 0), fold(feed.key), latest, "inner")
+    rows = rows.where("run_at = last_held_at").select(feed.columns)
+    for link in (rule.expects for rule in links):
+        known = keyed(parents[link.parent.name], link.parent.key)
+        rows = lookup(rows, fold(link.value), known, "semi", sample_from=held)
+    return lookup(rows, fold(feed.key), keyed(trusted, feed.key), "anti", sample_from=held)

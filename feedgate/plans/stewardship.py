@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.custody import FEEDS
+from feedgate.functions.text import literal
 from feedgate.model import Feed, Field, Run, Table
 from feedgate.operators.frames import union_all
-from feedgate.operators.replay import known_since, release_times
+from feedgate.operators.replay import known_since, releasable_rows, release_times
 from feedgate.operators.rules import exception_records
 from feedgate.operators.triage import apply_decisions, resolve_trusted_keys
+from feedgate.plans.load import Load
 from feedgate.plans.preview import Preview
+from feedgate.plans.staging import delivery_key, stage_deliveries
 from feedgate.sources.warehouse import Batch, Warehouse
 from feedgate.tables import EXCEPTIONS
 
@@ -53,7 +56,7 @@ def awaiting_parents(feed: Feed) -> Table:
 
 
 def replay_quarantine(warehouse: Warehouse, feed: Feed, today: date) -> DataFrame:
-    """Retry rows held only for a missing parent after each later delivery.
+    """For deliveries not loaded yet, retry rows held only for a missing parent after each one.
 
     Returns every such row with ``released_at``. Those that no delivery releases become the
     content of :func:`awaiting_parents`.
@@ -72,6 +75,20 @@ def replay_quarantine(warehouse: Warehouse, feed: Feed, today: date) -> DataFram
     return warehouse.read_folders(with_release, list(parts.values()))
 
 
+def retry_held_rows(warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Load again, as a delivery of their own, the held rows whose missing parents have come."""
+
+    def releasable(feed: Feed) -> DataFrame:
+        parents = {parent.name: warehouse.read(parent.trusted) for parent in feed.parents}
+        held, trusted = warehouse.read(feed.held), warehouse.read(feed.trusted)
+        rows = releasable_rows(feed, held, trusted, parents)
+        return rows.selectExpr("*", f"{literal(run.at)} AS delivered_at")
+
+    if not warehouse.has_step(run.id):
+        stage_deliveries(warehouse, {feed: releasable(feed) for feed in feeds if feed.parents})
+    Load(warehouse, run, feeds, batch=delivery_key(run.at)).execute()
+
+
 def _store(warehouse: Warehouse, updated: DataFrame) -> DataFrame:
     warehouse.commit(Batch(EXCEPTIONS, [warehouse.write(EXCEPTIONS, updated)], replaces_table=True))
     return warehouse.read(_UPDATED_LOG)

@@ -86,6 +86,12 @@ class Warehouse:
         """The table's columns from written folders. Without any, no rows but the full schema."""
         return self._scan(table.schema, *folders)
 
+    def create_views(self) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        for name, entry in self._manifest["tables"].items():
+            folders = self.folders(Table(entry["namespace"], name, ()))
+            self._scan(entry["schema"], *folders).createOrReplaceTempView(name)
+
     def batch_keys(self, table: Table) -> list[str]:
         return list(self._batches(table))
 
@@ -149,8 +155,17 @@ class Warehouse:
             self.commit(*(Batch(table, []) for table in absent))
 
     def attach(self, paths: Mapping[Table, Sequence[str]]) -> None:
-        """Add existing Parquet files, by absolute path. They are read in place, never changed."""
-        self.commit(*(Batch(table, [path], key=path) for table in paths for path in paths[table]))
+        """Add existing Parquet files, by absolute path. They are read in place, never changed.
+
+        A path is added to a table only once, even if the table has been rewritten since.
+        """
+        batches = {
+            f"{path} attached to {table.name}": Batch(table, [path])
+            for table in paths
+            for path in paths[table]
+        }
+        new = [step for step in batches if not self.has_step(step)]
+        self.commit(*(batches[step] for step in new), steps=new)
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows. Appending again under the same key replaces only those rows."""

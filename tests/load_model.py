@@ -52,7 +52,7 @@ def _breaks_constraint(feed, row):
     return any(row[name] is None for name in needed.get(feed, ()))
 
 
-def _judge(feed, rows, trusted):
+def decide_fates(feed, rows, trusted):
     """The number of violating keys, and each row's key and fate."""
     keys = [fold(row[feed.key]) for row in rows]
     repeated = {key for key, copies in Counter(keys).items() if copies > 1} - {None}
@@ -78,16 +78,16 @@ def strict_loads(tables):
     report = []
     for time in sorted(times):
         for together in (FEEDS[:1], FEEDS[1:2], FEEDS[2:]):
-            judged = {}
+            decided = {}
             for feed in together:
                 rows = [row for row in tables[feed.staging.name] if row["delivered_at"] == time]
-                judged[feed] = _judge(feed, rows, trusted)
+                decided[feed] = decide_fates(feed, rows, trusted)
             fails = any(
                 fate == "rejected" and (key is not None or len(together) > 1)
-                for _, fates in judged.values()
+                for _, fates in decided.values()
                 for key, fate in fates
             )
-            for feed, (violations, fates) in judged.items():
+            for feed, (violations, fates) in decided.items():
                 new = set() if fails else {key for key, fate in fates if fate == "promoted"}
                 trusted[feed.name] |= new
                 verdict = "N/A" if not fates else "Fail" if violations else "Pass"

@@ -6,6 +6,7 @@ from feedgate import Rule, Warehouse
 from feedgate.cli import SECRET_VARIABLE, main
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
 from feedgate.functions.conditions import not_null
+from feedgate.plans.maintenance import compact_trusted
 from feedgate.plans.sharing import MASKED_TRADES
 from feedgate.sources.inbox import Inbox
 from feedgate.tables import EXCEPTIONS, RUN_LOG
@@ -38,6 +39,9 @@ def test_a_day_of_work(spark, tmp_path, capsys, monkeypatch):
     main(["query", root, "region_visible_trades", "--user", USER, "--output", result])
     assert bag(spark.read.parquet(result), "transaction_id") == {"T1": 1}
 
+    main(["sql", root, "SELECT cause FROM held_trades WHERE transaction_id = 'T2'"])
+    assert capsys.readouterr().out.count("TRX_DupTxnID") == 2
+
     main(["query", root, "purge_logs"])
     assert bag(Warehouse(spark, root).read(EXCEPTIONS), "status") == {"Ignored": 2}
     main(["purge-logs", root])
@@ -64,8 +68,9 @@ def test_inbox_is_loaded_with_the_callers_own_feeds(spark, tmp_path):
 
 
 def test_setup_from_an_export_can_be_repeated(spark, tmp_path, awkward_export):
-    for _ in range(2):
-        main(["setup", str(tmp_path), "--tables", awkward_export])
+    main(["setup", str(tmp_path), "--tables", awkward_export])
+    compact_trusted(Warehouse(spark, str(tmp_path)), TRADES)
+    main(["setup", str(tmp_path), "--tables", awkward_export])
     exported = spark.read.parquet(f"{awkward_export}/trusted_trades.parquet")
     assert Warehouse(spark, str(tmp_path)).read(TRADES.trusted).count() == exported.count()
 

@@ -4,7 +4,9 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 
 from feedgate import Preview
 from feedgate.custody import ACCOUNTS, FEEDS, SECURITIES, TRADES
@@ -13,6 +15,7 @@ from feedgate.operators.rules import find_violations
 from feedgate.queries.rules import EXTRA_TRADE_RULES
 from feedgate.sources.folder import TableFolder
 from tests.builders import TODAY, account, bag, final_plan, frame, security, trade, warehouse_of
+from tests.load_model import decide_fates, fold
 
 
 def decide(spark, feed, staged, trusted=()):
@@ -50,6 +53,27 @@ def test_account_fates_and_causes(spark):
     )
 
 
+# Few values, so that repeated, respelled and already trusted numbers are common.
+ACCOUNT_ROWS = st.builds(
+    account,
+    st.sampled_from([None, "1", "0000000001", "0000000001 ", "0000000002", "0000000003"]),
+    investor_name=st.sampled_from(["Test Investor", None]),
+    currency_code=st.sampled_from(["USD", "usd ", "US", None]),
+)
+
+
+@hypothesis.settings(max_examples=12, deadline=None, database=None, derandomize=True)
+@hypothesis.given(st.lists(ACCOUNT_ROWS, max_size=6))
+def test_every_row_has_one_fate_and_a_second_load_promotes_nothing(spark, staged):
+    trusted = [account("0000000002")]
+    _, expected = decide_fates(ACCOUNTS, staged, {"accounts": {"0000000002"}, "securities": set()})
+    first = decide(spark, ACCOUNTS, staged, trusted).collect()
+    assert Counter((fold(row.account_number), row.fate) for row in first) == Counter(expected)
+
+    trusted += [row.asDict() for row in first if row.fate == "promoted"]
+    assert "promoted" not in bag(decide(spark, ACCOUNTS, staged, trusted), "fate")
+
+
 def test_text_logged_for_a_missing_id_does_not_hold_a_real_id(spark):
     judged = decide(spark, SECURITIES, [security(None), security("(null)")])
     assert bag(judged, "security_id", "fate") == {(None, "rejected"): 1, ("(null)", "promoted"): 1}

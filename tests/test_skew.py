@@ -57,6 +57,8 @@ def test_broadcast_only_behind_a_size_check(spark, settings):
     assert "BroadcastHashJoin" in final_plan(lookup(rows, F.col("k"), table))
     with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "Broadcast" not in final_plan(lookup(rows, F.col("k"), table))
+    vast = spark.range(10**15)
+    assert not joins.fits_broadcast(vast.join(vast, "id", "left"))
 
 
 @pytest.mark.parametrize(
