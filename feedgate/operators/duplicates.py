@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import content, fold
 from feedgate.model import Feed
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, lookup
+from feedgate.operators.joins import KEY, lookup, measured
 from feedgate.operators.rules import repeated_keys
 from feedgate.runtime import materialize
 
@@ -70,7 +70,8 @@ def audit_repeated_keys(feed: Feed, staged: DataFrame, trusted: DataFrame) -> Da
     deliveries they came in. ``versions`` is 1 for plain copies and more where they conflict.
     """
     rows = union_all([staged, trusted])
-    repeated = lookup(rows, fold(feed.key), repeated_keys(rows, feed.key).select(KEY), "semi")
+    keys = measured(repeated_keys(rows, feed.key).select(KEY))
+    repeated = lookup(rows, fold(feed.key), keys, "semi")
     return repeated.groupBy(fold(feed.key).alias(feed.key)).agg(
         F.count("*").alias("copies"),
         F.count("delivered_at").alias("staged_copies"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold_sql
-from feedgate.runtime import estimated_bytes, spread
+from feedgate.runtime import estimated_bytes, materialize, spread
 
 KEY = "_key"
 _SALT = "_salt"
@@ -50,6 +50,28 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a table that is likely far smaller than its estimate, so that its true size counts.
+
+    Spark takes a filtered aggregate to be as large as its input, and would shuffle the other side
+    of a join before finding out that it could have been broadcast.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def unmatched_rows(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """The rows that find no match in a table, where those are few. A null key never finds one.
+
+    Against a large table the distinct keys are tested first, since many rows share each.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, key, table, "anti")
+    keys = rows.select(key.alias(KEY)).distinct()
+    missing = materialize(keys.join(narrowed_to(table, keys), KEY, "anti"))
+    marked = lookup(rows, key, missing.selectExpr(KEY, "true AS _is_missing"))
+    return marked.where(F.col("_is_missing") | key.isNull()).drop("_is_missing")
+
+
 def salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many shares to cut each key that is too heavy for one task, by the key's hash.
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold, fold_sql, literal
 from feedgate.model import Exists, Feed, Unique
 from feedgate.operators.gate import admissible_keys
-from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup, measured
 from feedgate.operators.rules import count_broken_rules
+from feedgate.runtime import materialize
 
 
 def known_since(parent: Feed, staged: DataFrame, trusted: DataFrame, today: date) -> DataFrame:
@@ -40,19 +41,19 @@ def release_times(
         raise ValueError("rules that compare a row with its parent cannot be replayed")
 
     clean = count_broken_rules(feed, staged, today).where("broken_rules = 0")
-    rows, arrivals = clean.where(F.isnotnull(feed.key)), []
+    rows = clean.where(F.isnotnull(feed.key)).withColumn("released_at", F.col("delivered_at"))
     for link in (test for test in tests if isinstance(test, Exists)):
-        arrivals.append(f"_since_{link.column}")
-        known = parents[link.parent.name].withColumnRenamed("since", arrivals[-1])
-        rows = lookup(rows, fold(link.value), known, sample_from=staged)
-    all_come = " AND ".join(f"{since} IS NOT NULL" for since in arrivals)
-    complete_at = F.expr(f"if({all_come}, greatest(delivered_at, {', '.join(arrivals)}), NULL)")
-    held = rows.withColumn("released_at", complete_at).where("NOT released_at <=> delivered_at")
+        late = _late_parents(link, staged, parents[link.parent.name])
+        never = f"{link.column} IS NULL OR (is_late AND since IS NULL)"
+        release = f"if({never}, NULL, if(since > released_at, since, released_at))"
+        rows = lookup(rows, fold(link.value), late, sample_from=staged)
+        rows = rows.withColumn("released_at", F.expr(release)).drop("is_late", "since")
+    held = rows.where("NOT released_at <=> delivered_at")
 
     for unique in (test for test in tests if isinstance(test, Unique)):
         in_delivery = F.expr(f"struct({fold_sql(unique.column)} AS value, delivered_at)")
         counts = staged.where(F.isnotnull(unique.column)).groupBy(in_delivery.alias(KEY)).count()
-        repeated = counts.where("count > 1").select(KEY)
+        repeated = measured(counts.where("count > 1").select(KEY))
         held = lookup(held, in_delivery, repeated, "anti", sample_from=staged)
     return held.select(*staged.columns, "released_at")
 
@@ -74,3 +75,11 @@ def releasable_rows(
         known = keyed(parents[link.parent.name], link.parent.key)
         rows = lookup(rows, fold(link.value), known, "semi", sample_from=held)
     return lookup(rows, fold(feed.key), keyed(trusted, feed.key), "anti", sample_from=held)
+
+
+def _late_parents(link: Exists, staged: DataFrame, known: DataFrame) -> DataFrame:
+    """The few parents that come after their first child or never, and ``since`` when if so."""
+    named = keyed(staged, link.value, "delivered_at").groupBy(KEY)
+    needed = named.agg(F.min("delivered_at").alias("needed_at"))
+    late = needed.join(known, KEY, "left").where("since IS NULL OR since > needed_at")
+    return materialize(late.selectExpr(KEY, "since", "true AS is_late"))

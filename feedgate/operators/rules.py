@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold, literal
 from feedgate.model import Exists, Feed, Rule, Run, Unique
 from feedgate.operators.frames import any_of, union_all
-from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup, measured, unmatched_rows
+from feedgate.runtime import in_parallel
 from feedgate.tables import OPEN
 
 
@@ -44,16 +45,18 @@ def find_violations(
     """
     rows = with_today(staged, today)
     carried = list(dict.fromkeys([feed.key, *keep]))
-    found = [
-        _offenders(rule, rows, parents or {}).selectExpr(f"{literal(rule.id)} AS rule_id", *carried)
-        for rule in feed.relational_rules
-    ]
+
+    def violations_of(rule: Rule) -> DataFrame:
+        offenders = _offenders(rule, rows, parents or {})
+        return offenders.selectExpr(f"{literal(rule.id)} AS rule_id", *carried)
+
+    found = in_parallel(staged.sparkSession, violations_of, feed.relational_rules)
     if feed.row_rules or not found:
         found.append(_row_violations(feed.row_rules, rows, carried))
     return union_all(found).selectExpr(
         "rule_id",
-        *(f"{_of_rule(feed, name)} AS {name}" for name in ("severity", "owner", "reason")),
-        f"coalesce({feed.key}, {_of_rule(feed, 'null_key_as')}) AS pk_1",
+        *(f"{_rule_attribute(feed, n)} AS {n}" for n in ("severity", "owner", "reason")),
+        f"coalesce({feed.key}, {_rule_attribute(feed, 'null_key_as')}) AS pk_1",
         *keep,
     )
 
@@ -117,19 +120,19 @@ def _row_violations(rules: Sequence[Rule], rows: DataFrame, carried: Sequence[st
 def _offenders(rule: Rule, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     expects = rule.expects
     if isinstance(expects, Unique):
-        repeated = repeated_keys(rows, expects.column).select(KEY)
+        repeated = measured(repeated_keys(rows, expects.column).select(KEY))
         return lookup(rows, fold(expects.column), repeated, "semi")
 
     parent = expects.parent
     if parent.name not in parents:
         raise ValueError(f"rule {rule.id} needs the known rows of feed {parent.name}")
     if isinstance(expects, Exists):
-        return lookup(rows, fold(expects.value), keyed(parents[parent.name], parent.key), "anti")
+        return unmatched_rows(rows, fold(expects.value), keyed(parents[parent.name], parent.key))
     whole = keyed(parents[parent.name], parent.key, f"struct({', '.join(parent.columns)}) parent")
     return lookup(rows, fold(expects.column), whole, "inner").where(expects.condition.broken())
 
 
-def _of_rule(feed: Feed, attribute: str) -> str:
+def _rule_attribute(feed: Feed, attribute: str) -> str:
     """SQL for an attribute of the rule that ``rule_id`` names."""
     values = {rule.id: getattr(rule, attribute) for rule in feed.rules}
     branches = [f"WHEN {literal(k)} THEN {literal(v)}" for k, v in values.items() if v is not None]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold_sql, fold_value, literal
 from feedgate.model import Feed
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, lookup
+from feedgate.operators.joins import KEY, lookup, measured
 from feedgate.tables import IGNORED, OPEN, RESOLVED
 
 # An issue is one key of one table breaking one rule, however often it was logged.
@@ -35,7 +35,7 @@ def apply_decisions(log: DataFrame, submitted: DataFrame | None = None) -> DataF
         F.expr(f"max(snapshot_at) FILTER (WHERE {has_status(RESOLVED)}) AS resolved_at"),
     )
     decision = f"if(resolved_at = decided_at, '{RESOLVED}', '{IGNORED}')"
-    matched = lookup(log, F.expr(ISSUE), decisions, before_write=True)
+    matched = lookup(log, F.expr(ISSUE), measured(decisions), before_write=True)
     return _close(matched, log.columns, "snapshot_at <= decided_at", decision)
 
 

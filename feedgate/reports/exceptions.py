@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold, fold_sql, literal
 from feedgate.model import Feed
 from feedgate.operators.frames import numbered, top_rows
-from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup, measured
 from feedgate.operators.triage import ISSUE, has_status
 from feedgate.tables import OPEN
 
@@ -86,7 +86,7 @@ def resent_rows(feed: Feed, staged: DataFrame, log: DataFrame) -> DataFrame:
     history = logged.groupBy(KEY).agg(
         F.expr("count(*) AS logged_rows"), F.expr("max(snapshot_at) AS last_logged_at")
     )
-    return lookup(staged, fold(feed.key), history, "inner")
+    return lookup(staged, fold(feed.key), measured(history), "inner")
 
 
 def review_sample(log: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:

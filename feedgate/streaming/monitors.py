@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.custody import ACCOUNTS, TRADES
 from feedgate.functions.text import fold
-from feedgate.model import DELIVERED_AT, Field, Table
+from feedgate.model import DELIVERED_AT, Feed, Field, Table
 from feedgate.operators.frames import union_all
 from feedgate.operators.joins import KEY, keyed, lookup, narrowed_to
 from feedgate.operators.rules import count_broken_rules
@@ -127,19 +127,18 @@ def start_account_matching(
     """
 
     def match(rows: DataFrame) -> list[Batch]:
-        arrived = warehouse.write_split(WAITING_TRADES, rows, by="feed")
-        new_accounts = warehouse.read_folders(SEEN_ACCOUNTS, arrived.of(ACCOUNTS.name))
-        new_trades = warehouse.read_folders(WAITING_TRADES, arrived.of(TRADES.name))
         trusted = keyed(warehouse.read(ACCOUNTS.trusted), ACCOUNTS.key)
-        untrusted = lookup(new_trades, fold(ACCOUNTS.key), trusted, "anti")
-        waiting = warehouse.read(WAITING_TRADES)
-        judged = _match_accounts(
-            trades=untrusted.unionByName(waiting),
-            accounts=new_accounts.unionByName(warehouse.read(SEEN_ACCOUNTS)),
-            wait_hours=wait_hours,
-            sample_from=new_trades.unionByName(waiting),
-        )
-        parts = warehouse.write_split(ACCOUNT_MATCHES, judged, by="outcome")
+        # Accounts are all kept, since a load may have promoted one that trades are waiting for.
+        account_of_trade = F.when(F.col("feed") == TRADES.name, fold(ACCOUNTS.key))
+        relevant = lookup(rows, account_of_trade, trusted, "anti")
+        arrived = warehouse.write_split(WAITING_TRADES, relevant, by="feed")
+
+        def with_new(table: Table, feed: Feed) -> DataFrame:
+            return warehouse.read_folders(table, warehouse.folders(table) + arrived.of(feed.name))
+
+        trades, accounts = with_new(WAITING_TRADES, TRADES), with_new(SEEN_ACCOUNTS, ACCOUNTS)
+        matched = _match_accounts(trades, accounts, wait_hours)
+        parts = warehouse.write_split(ACCOUNT_MATCHES, matched, by="outcome")
         return [
             Batch(SEEN_ACCOUNTS, arrived.of(ACCOUNTS.name)),
             Batch(ACCOUNT_MATCHES, parts.of(ON_TIME, WAITED, UNMATCHED)),
@@ -174,12 +173,11 @@ def _repeat_sightings(new: DataFrame, seen: DataFrame) -> DataFrame:
     return repeats.select(DUPLICATE_ALERTS.columns)
 
 
-def _match_accounts(
-    trades: DataFrame, accounts: DataFrame, wait_hours: int, sample_from: DataFrame
-) -> DataFrame:
+def _match_accounts(trades: DataFrame, accounts: DataFrame, wait_hours: int) -> DataFrame:
+    """Each trade with the ``outcome`` of its wait so far."""
     arrivals = keyed(accounts, ACCOUNTS.key, "delivered_at").groupBy(KEY)
     first_arrivals = arrivals.agg(F.min("delivered_at").alias("arrived_at"))
-    matched = lookup(trades, fold(ACCOUNTS.key), first_arrivals, sample_from=sample_from)
+    matched = lookup(trades, fold(ACCOUNTS.key), first_arrivals)
     arrived, clock = F.col("arrived_at"), accounts.select(F.max("delivered_at")).scalar()
     deadline = F.expr(f"delivered_at + INTERVAL {wait_hours} HOURS")
     outcome = (

@@ -113,7 +113,9 @@ def test_trades_wait_two_weeks_by_the_clock_of_the_accounts(warehouse, inbox):
 
     ahead = trade("ahead", account_number="A", delivered_at=WEEKS[4])
     send(inbox, TRADES, *(trade(name, account_number=name) for name in "ABC"), ahead)
-    assert run(warehouse, start).read(monitors.WAITING_TRADES).count() == 4
+    meanwhile = run(warehouse, start)
+    assert meanwhile.read(monitors.WAITING_TRADES).count() == 4
+    meanwhile.append(ACCOUNTS.trusted, frame(inbox.spark, ACCOUNTS.trusted, [account("A")]))
 
     too_late = WEEKS[2] + timedelta(microseconds=1)
     send(inbox, ACCOUNTS, account("a ", delivered_at=WEEKS[2]), account("B", delivered_at=too_late))
