@@ -52,7 +52,7 @@ def rekeyed_copies(feed: Feed, rows: DataFrame) -> DataFrame:
     """
     identified, values = rows.where(F.isnotnull(feed.key)), content(feed.attributes)
     hashes = identified.groupBy(F.xxhash64(values).alias(KEY)).count()
-    repeated = materialize(hashes.where("count > 1").select(KEY))
+    repeated = measured(hashes.where("count > 1").select(KEY))
     suspects = lookup(identified, F.xxhash64(values), repeated, "semi")
     ids = materialize(suspects.select(values.alias("content"), fold(feed.key).alias("copy_id")))
     ranges = ids.groupBy(F.col("content").alias(KEY)).agg(

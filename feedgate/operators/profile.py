@@ -11,15 +11,19 @@ from feedgate.functions.numbers import from_cents, to_cents
 from feedgate.functions.text import fold, fold_sql
 from feedgate.model import Feed
 from feedgate.operators.frames import constants
-from feedgate.operators.joins import KEY, lookup
-from feedgate.runtime import materialize, spread
+from feedgate.operators.joins import KEY, lookup, measured
+from feedgate.runtime import spread
 
 # The rank error of a KLL sketch of this size is below a tenth of a percentage point.
 QUANTILE_SKETCH_SIZE = 4096
 
 
 def preview_rows(rows: DataFrame, count: int = 2) -> DataFrame:
-    """Any ``count`` rows as ``row_json``, numbered by ``position``."""
+    """Any ``count`` rows of a stored table as ``row_json``, numbered by ``position``."""
+    if len(rows.inputFiles()) > count:
+        # A limit inside a larger query would open every file, so first find a few that have rows.
+        file = F.col("_metadata.file_path")
+        rows = rows.where(file.isin([path for (path,) in rows.select(file).take(count)]))
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     as_json = F.to_json(F.struct("*"), options)
     few = rows.limit(count).agg(F.sort_array(F.collect_list(as_json)).alias("rows"))
@@ -96,7 +100,7 @@ def drift_by_delivery(
 
     counts = staged.selectExpr("delivered_at", cell).groupBy("delivered_at", KEY).count()
     compared = counts.join(shares, KEY, "left").withColumnRenamed(KEY, "cell")
-    sized = lookup(compared, F.col("delivered_at"), materialize(sizes), sample_from=staged)
+    sized = lookup(compared, F.col("delivered_at"), measured(sizes), sample_from=staged)
     excess = "greatest(count / row_count - coalesce(usual_share, 0), 0)"
     return sized.groupBy("cell.column_name", "delivered_at", "row_count").agg(
         F.expr("sum(if(usual_share IS NULL, count, 0)) AS unseen_rows"),

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold
 from feedgate.operators.frames import top_rows, union_all
-from feedgate.operators.joins import KEY, lookup
-from feedgate.runtime import materialize
+from feedgate.operators.joins import KEY, lookup, measured
 
 _ISSUE = ["source_table", "rule_id", "pk_1"]
 
@@ -84,7 +83,7 @@ def chronic_issues(log: DataFrame, min_streak: int = 3) -> DataFrame:
     run = F.struct("source_table", "snapshot_at")
     run_no = F.row_number().over(Window.partitionBy("source_table").orderBy("snapshot_at"))
     runs = log.select("source_table", "snapshot_at").distinct()
-    calendar = materialize(runs.select(run.alias(KEY), run_no.alias("run_no")))
+    calendar = measured(runs.select(run.alias(KEY), run_no.alias("run_no")))
     sightings = lookup(_sightings(log).where("pk_1 IS NOT NULL"), run, calendar, sample_from=log)
 
     # Along a streak, the run's number and the sighting's number go up together.

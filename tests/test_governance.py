@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import json
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,12 +14,24 @@ from pyspark.sql import functions as F
 from feedgate.custody import ACCOUNTS, FEEDS
 from feedgate.functions.masking import token
 from feedgate.operators.access import visible_accounts
+from feedgate.operators.profile import preview_rows
 from feedgate.plans import sharing
+from feedgate.plans.staging import stage_deliveries
 from feedgate.queries import audits, governance
 from feedgate.queries.cleansing_sql import CLEANSING_LINEAGE
 from feedgate.queries.intake_sql import CSV_REJECTS
 from feedgate.tables import GRANTS
-from tests.builders import account, bag, frame, read_export, run_sql, trade, warehouse_of
+from tests.builders import (
+    WEEKS,
+    account,
+    bag,
+    final_plan,
+    frame,
+    read_export,
+    run_sql,
+    trade,
+    warehouse_of,
+)
 from tests.load_model import fold
 
 NUMBER = "4400123987"
@@ -75,9 +88,26 @@ def test_repeated_grant_repeats_nothing_and_no_grant_shows_nothing(spark):
 
 
 def test_preview_shows_two_whole_rows_of_each_feed(spark, awkward_export):
+    def as_text(value):
+        if isinstance(value, datetime):
+            return value.isoformat(timespec="microseconds")
+        return value if value is None else str(value)
+
+    tables = read_export(awkward_export)
     rows = audits.staging_preview(spark, awkward_export).collect()
-    shown = {(row.feed, row.position): list(json.loads(row.row_json)) for row in rows}
-    assert shown == {(feed.name, n): feed.staging.columns for feed in FEEDS for n in (1, 2)}
+    assert {row[:2] for row in rows} == {(feed.name, n) for feed in FEEDS for n in (1, 2)}
+    for row in rows:
+        staged = [{k: as_text(v) for k, v in each.items()} for each in tables[f"stg_{row.feed}"]]
+        assert json.loads(row.row_json, parse_int=str, parse_float=str) in staged
+
+
+def test_preview_opens_only_the_files_it_needs(spark, warehouse):
+    warehouse.append(ACCOUNTS.staging, frame(spark, ACCOUNTS.staging))
+    one_per_file = frame(spark, ACCOUNTS.staging, [account(delivered_at=week) for week in WEEKS])
+    stage_deliveries(warehouse, {ACCOUNTS: one_per_file})
+    preview = preview_rows(warehouse.read(ACCOUNTS.staging))
+    assert "file_path" in final_plan(preview)
+    assert len(bag(preview, "row_json")) == 2
 
 
 def test_column_lineage_follows_the_declarations_and_the_data(spark, awkward_export):

@@ -3,19 +3,19 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from feedgate.custody import ACCOUNTS, TRADES
+from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
 from feedgate.learning.anomalies import score_trades
-from feedgate.learning.risks import ignore_risk
+from feedgate.learning.risks import ignore_risk, settlement_risk
 from feedgate.learning.suggestions import try_suggestions
 from feedgate.queries import insights
 from feedgate.queries.insights import TRAINING_CUTOFF
 from feedgate.tables import EXCEPTIONS
-from tests.builders import TODAY, account, exception, frame, read_export, trade, warehouse_of
+from tests.builders import TODAY, account, bag, exception, frame, read_export, trade, warehouse_of
 from tests.load_model import fold
 
 
@@ -49,6 +49,31 @@ def test_settlement_model_beats_the_failure_share_of_the_country(spark, sample_d
     assert roc_auc([(row.p_failed, row.failed) for row in scored]) > auc_of_group_shares(cases)
 
 
+def test_settlement_model_finds_planted_risks_and_scores_trades_without_parents(spark):
+    draw, risks = random.Random(13), {"SAFE": 0.05, "RISKY": 0.4}
+
+    def struck(name, market, day):
+        status = "failed " if draw.random() < risks.get(market, 0.5) else "Settled"
+        return trade(name, account_number=market.lower(), trade_date=day, status=status)
+
+    past = [struck("past", market, date(2025, 5, 31)) for market in risks for _ in range(2000)]
+    later = [struck(market, market, TRAINING_CUTOFF) for market in [*risks, "BLANK", "ORPHAN"] * 20]
+    undecided = [trade("pending", status="Pending"), trade("unknown", status=None)]
+    accounts = [account(name, country=name) for name in risks] + [account("BLANK", country=None)]
+    scored = settlement_risk(
+        frame(spark, TRADES.trusted, past + later + undecided),
+        frame(spark, ACCOUNTS.trusted, accounts),
+        frame(spark, SECURITIES.trusted),
+        TRAINING_CUTOFF,
+    )
+
+    chances = bag(scored, "transaction_id", "p_failed")
+    assert list(chances.values()) == [20] * 4
+    chance = dict(chances.keys())
+    assert all(chance[market] == pytest.approx(risks[market], abs=0.03) for market in risks)
+    assert all(chance["SAFE"] < chance[odd] < chance["RISKY"] for odd in ("BLANK", "ORPHAN"))
+
+
 def test_outcome_model_beats_the_ignored_share_of_the_rule(spark, sample_data):
     log = read_export(sample_data / "sf0.1", EXCEPTIONS)["dq_exceptions"]
     cases = [
