@@ -121,20 +121,24 @@ def is_self_contained(feed: Feed) -> bool:
     return feed.relational_rules == feed.key_rules and not feed.foreign_keys
 
 
-def admissible_keys(
-    feed: Feed, staged: DataFrame, today: date, per: Sequence[str] = ()
+def trusted_keys_after_load(
+    feed: Feed, staged: DataFrame, trusted: DataFrame, today: date, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The folded keys that are trusted after a load: sent once, in a row without any flaw.
+    """The folded keys that are trusted already, or are sent once in a row without any flaw.
 
-    For a self-contained feed this takes one aggregation. Columns named in ``per`` divide the rows
-    into separate loads and are returned too.
+    For a self-contained feed this takes one aggregation. Columns named in ``per`` divide the
+    staged rows into separate loads; they are returned too, and are null for trusted rows.
     """
     if not is_self_contained(feed):
         raise ValueError(f"the fate of a row of feed {feed.name} depends on other keys")
     rows = with_breaches(feed, count_broken_rules(feed, staged, today), today)
-    flaws = keyed(rows, feed.key, *per, "broken_rules > 0 OR breaches IS NOT NULL AS flawed")
-    per_key = flaws.groupBy(KEY, *per).agg(F.expr("count(*) = 1 AND NOT bool_or(flawed) AS sound"))
-    return per_key.where("sound").drop("sound")
+    mentions = [
+        keyed(rows, feed.key, *per, "broken_rules > 0 OR breaches IS NOT NULL AS flawed"),
+        keyed(trusted, feed.key, "true AS is_trusted"),
+    ]
+    is_known = "bool_or(is_trusted) OR (count(flawed) = 1 AND NOT bool_or(flawed))"
+    per_key = union_all(mentions).groupBy(KEY, *per).agg(F.expr(f"{is_known} AS is_known"))
+    return per_key.where("is_known").drop("is_known")
 
 
 def _fate(is_logged: str, is_trusted: str, is_unfit: str) -> Column:

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges with ``low < high``, one edge from every other node to its component's lowest."""
     edges = materialize(edges.distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), sample_from=edges))
     return edges
 
 
@@ -62,9 +62,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Move each node and its lower neighbours to the lowest of those."""
-    moved = lookup(edges, F.col("high"), _lowest_neighbours(edges), "inner")
+    lowest = _lowest_neighbours(edges)
+    moved = lookup(edges, F.col("high"), lowest, "inner", sample_from=sample_from)
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -46,7 +46,7 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     if size <= _broadcast_limit(table) / NARROWING_RATIO:
         return table
     if fits_broadcast(keys) and size > NARROWING_RATIO * estimated_bytes(keys):
-        return table.join(keys.hint("broadcast"), keys.columns, "semi")
+        return table.join(keys.distinct().hint("broadcast"), keys.columns, "semi")
     return table
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold, fold_sql, literal
 from feedgate.model import Exists, Feed, Unique
-from feedgate.operators.gate import admissible_keys
+from feedgate.operators.gate import trusted_keys_after_load
 from feedgate.operators.joins import KEY, keyed, lookup, measured
 from feedgate.operators.rules import count_broken_rules
 from feedgate.runtime import materialize
@@ -22,10 +22,9 @@ from feedgate.runtime import materialize
 
 def known_since(parent: Feed, staged: DataFrame, trusted: DataFrame, today: date) -> DataFrame:
     """Each folded key that is or becomes trusted, and the first delivery ``since`` which it is."""
-    from_the_start = keyed(trusted, parent.key, f"{literal(datetime.min)} AS delivered_at")
-    promotions = admissible_keys(parent, staged, today, per=["delivered_at"])
-    arrivals = from_the_start.unionByName(promotions)
-    return arrivals.groupBy(KEY).agg(F.min("delivered_at").alias("since"))
+    arrivals = trusted_keys_after_load(parent, staged, trusted, today, per=["delivered_at"])
+    since = F.expr(f"min(coalesce(delivered_at, {literal(datetime.min)})) AS since")
+    return arrivals.groupBy(KEY).agg(since)
 
 
 def release_times(
@@ -78,7 +77,7 @@ def releasable_rows(
 
 
 def _late_parents(link: Exists, staged: DataFrame, known: DataFrame) -> DataFrame:
-    """The few parents that come after their first child or never, and ``since`` when if so."""
+    """The few parents that come after their first child, with a null ``since`` if never."""
     named = keyed(staged, link.value, "delivered_at").groupBy(KEY)
     needed = named.agg(F.min("delivered_at").alias("needed_at"))
     late = needed.join(known, KEY, "left").where("since IS NULL OR since > needed_at")

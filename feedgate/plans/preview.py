@@ -13,12 +13,12 @@ from feedgate.operators.cleansing import Step, kept_rows
 from feedgate.operators.frames import union_all
 from feedgate.operators.gate import (
     PROMOTED,
-    admissible_keys,
-    is_self_contained,
     fates_by_key,
+    is_self_contained,
+    trusted_keys_after_load,
     with_fates,
 )
-from feedgate.operators.joins import KEY, keyed
+from feedgate.operators.joins import KEY
 from feedgate.operators.rules import find_violations
 from feedgate.operators.scoring import scorecard
 from feedgate.sources.folder import Tables
@@ -88,6 +88,5 @@ class Preview:
         if whole_rows or not is_self_contained(parent):
             promoted = self.rows(parent).where(f"fate = '{PROMOTED}'")
             return trusted.unionByName(promoted.select(parent.columns))
-        admitted = admissible_keys(parent, self.staged(parent), self._today)
-        keys = keyed(trusted, parent.key).unionByName(admitted).distinct()
+        keys = trusted_keys_after_load(parent, self.staged(parent), trusted, self._today)
         return keys.withColumnRenamed(KEY, parent.key)

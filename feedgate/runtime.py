@@ -23,8 +23,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Join by hashing, without sorting the wide side, once the other is seen to be small per task.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which the parsing of a wide feed could generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load compiles more stages than the default cache holds, and the next load reuses them.
