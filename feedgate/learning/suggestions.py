@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedgate.custody import PERSONAL_DATA
 from feedgate.functions.conditions import in_order, in_range, in_set, matches, not_future, not_null
 from feedgate.functions.numbers import percent
 from feedgate.functions.text import fold_sql
@@ -59,7 +60,9 @@ def propose_rules(feed: Feed, trusted: DataFrame, feeds: Sequence[Feed] = ()) ->
     profiles = map(_profile_of, feed.fields)
     profile = spread(trusted).selectExpr("count(*) AS _rows", *profiles).first()
     known = [field for field in feed.fields if profile[field.name]["values"] >= MIN_VALUES]
-    codes = [field.name for field in known if field.is_text and _is_code(profile[field.name])]
+    # A domain spells its values out in the report, which personal data must stay out of.
+    texts = [field.name for field in known if field.is_text and field.name not in PERSONAL_DATA]
+    codes = [name for name in texts if _is_code(profile[name])]
     listed = (f"sort_array(collect_set({fold_sql(name)})) AS {name}" for name in codes)
     domains = trusted.selectExpr(*listed).first().asDict() if codes else {}
     parents = {other.key: other for other in feeds if other.name != feed.name}
@@ -90,8 +93,7 @@ def try_suggestions(tables: Tables, feeds: Sequence[Feed], today: date) -> DataF
         suggestions = propose_rules(feed, tables.read(feed.trusted), feeds)
         trial = feed.with_rules(suggestion.as_rule() for suggestion in suggestions)
         described = [(s.as_rule().id, feed.name, s.column, s.kind, s.text) for s in suggestions]
-        names = ["rule_id", "feed", "column_name", "kind", "rule"]
-        report = constants(spark, names, described or [("",) * len(names)]).where("rule_id != ''")
+        report = constants(spark, ["rule_id", "feed", "column_name", "kind", "rule"], described)
         for layer in ("trusted", "staged"):
             rows = tables.read(feed.trusted if layer == "trusted" else feed.staging)
             parents = {parent.name: _parent_keys(tables, parent, layer) for parent in trial.parents}

@@ -52,6 +52,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def constants(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of declared values as an inline table, which needs no Python worker."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    if not values:
+        return spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in columns))
     return spark.sql(f"SELECT * FROM VALUES {values} AS declared({', '.join(columns)})")
 
 

@@ -111,7 +111,7 @@ def _header_names(feed: Feed, lines: DataFrame) -> DataFrame:
 
 def _exception_counts(feed: Feed, violations: DataFrame) -> DataFrame:
     tested = [(rule.id, name) for rule in feed.rules for name in rule.expects.columns]
-    columns = constants(violations.sparkSession, ["rule_id", "column_name"], tested or [("", "")])
+    columns = constants(violations.sparkSession, ["rule_id", "column_name"], tested)
     per_rule = violations.groupBy("rule_id").agg(F.count("*").alias("exception_rows"))
     return per_rule.join(columns, "rule_id").drop("rule_id")
 

@@ -16,7 +16,7 @@ from feedgate.custody import ACCOUNTS, TRADES
 from feedgate.functions.text import fold
 from feedgate.model import DELIVERED_AT, Feed, Field, Table
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, keyed, lookup, narrowed_to
+from feedgate.operators.joins import KEY, keyed, lookup, measured, narrowed_to
 from feedgate.operators.rules import count_broken_rules
 from feedgate.runtime import session_with
 from feedgate.sources.inbox import Inbox
@@ -101,14 +101,19 @@ def start_daily_quality(
 def start_duplicate_alerts(
     warehouse: Warehouse, inbox: Inbox, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to :data:`DUPLICATE_ALERTS` each trade id that comes again in a later delivery."""
+    """Append to :data:`DUPLICATE_ALERTS` each trade id that comes again in a later delivery.
 
-    def alert(trades: DataFrame) -> list[Batch]:
+    A delivery that is sent a second time raises no further alert.
+    """
+
+    def alert(arrived: DataFrame) -> list[Batch]:
+        seen = warehouse.read(SEEN_TRADE_IDS)
+        deliveries = measured(seen.select(F.col("delivered_at").alias(KEY)).distinct())
+        trades = lookup(arrived, F.col("delivered_at"), deliveries, "anti")
         counts = trades.groupBy("transaction_id", "delivered_at").agg(F.count("*").alias("copies"))
         sighted = [warehouse.write(SEEN_TRADE_IDS, counts)]
         new = warehouse.read_folders(SEEN_TRADE_IDS, sighted)
-        alerts = _repeat_sightings(new, warehouse.read(SEEN_TRADE_IDS))
-        alerted = [warehouse.write(DUPLICATE_ALERTS, alerts)]
+        alerted = [warehouse.write(DUPLICATE_ALERTS, _repeat_sightings(new, seen))]
         return [Batch(SEEN_TRADE_IDS, sighted), Batch(DUPLICATE_ALERTS, alerted)]
 
     identified = inbox.stream(TRADES).where("transaction_id IS NOT NULL")

@@ -140,13 +140,13 @@ def test_suggested_rules_hold_on_trusted_rows_and_catch_staged_flaws(spark, tmp_
     assert all(row.trusted_violations == 0 for row in report)
     found = Counter({(row.column_name, row.kind): row.staged_violations for row in report})
     assert ("status", "required") not in found
+    assert not [row for row in report if account()["account_number"] in row.rule]
     assert +found == {
         ("transaction_id", "format"): 1,
         ("transaction_id", "key"): 2,
         ("status", "domain"): 1,
         ("quantity", "range"): 1,
         ("account_number", "foreign_key"): 1,
-        ("account_number", "domain"): 1,
         ("price", "required"): 1,
     }
 

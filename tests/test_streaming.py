@@ -101,8 +101,10 @@ def test_seen_ids_survive_a_restart_and_alert_once(warehouse, inbox):
 
     send(inbox, TRADES, trade("A"), trade("A"), trade(None))
     run(warehouse, start)
-    send(inbox, TRADES, *(trade(key, delivered_at=WEEKS[3]) for key in ("a ", "B", None)))
+    later = [trade(key, delivered_at=WEEKS[3]) for key in ("a ", "B", None)]
+    send(inbox, TRADES, *later)
     crash_after_commit(warehouse, start)
+    send(inbox, TRADES, *later)
     alerts = bag(run(warehouse, start).read(monitors.DUPLICATE_ALERTS))
     assert alerts == {("A", WEEKS[3], WEEKS[0], 1, 2): 1}
 
