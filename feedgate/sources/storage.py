@@ -62,12 +62,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_file(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         draft = f"{folder}/_{uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")

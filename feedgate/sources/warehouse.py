@@ -141,7 +141,7 @@ class Warehouse:
                     entry["batches"][batch.key or uuid4().hex] = self._relative(batch.folders)
             name = _manifest_name(manifest["version"])
             try:
-                self._storage.create_text(self._manifests, name, json.dumps(manifest, indent=1))
+                self._storage.create_file(self._manifests, name, json.dumps(manifest).encode())
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} changed since it was opened") from error
             self._manifest = manifest
