@@ -25,6 +25,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, values: Column) -> DataFrame:
+    """Add each field of a struct as a column, replacing those of the same name."""
+    name = spare_name(rows, "values")
+    rows = rows.withColumn(name, values)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: rows[name][field] for field in fields}).drop(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.llm.main_text import extract_main_text
 from feedgate.llm.near_duplicates import near_duplicate_groups
 from feedgate.llm.packing import pack_documents
+from feedgate.llm.pieces import encode_pieces
 from feedgate.llm.repeats import remove_repeats
 from feedgate.llm.token_store import TokenStore
+from feedgate.llm.toxicity import SeverityModel, score_toxicity
+from feedgate.llm.vector_search import PivotIndex, quantized
 from feedgate.runtime import scratch_folder
 
 
@@ -26,6 +30,39 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """The toxicity model of the labelled documents, whose ``toxic`` label is their grade."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return SeverityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of each document, and whether that makes it toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, severity_model(spark, data_dir))
+    return scored.select("doc_id", "severity", "toxic")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them restores it."""
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(documents, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "ids", "n_tokens", "is_lossless")
+
+
 def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"))

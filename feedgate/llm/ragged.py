@@ -31,9 +31,9 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def item_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The items and bounds of Arrow lists of numbers. A null list is empty."""
+    """The items and bounds of Arrow lists of numbers. A null list is empty, a null item NaN."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(), bounds_of(lengths)
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)
 
 
 def binaries(items: np.ndarray, bounds: np.ndarray) -> pa.Array:

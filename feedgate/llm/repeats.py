@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.frames import spare_name, store, with_group_totals
+from feedgate.llm.frames import spare_name, store, with_fields, with_group_totals
 from feedgate.llm.ragged import binaries, bounds_of, item_view, lists, owners, ranges, struct
 from feedgate.llm.suffix_tree import maximal_repeats
 from feedgate.llm.tasks import Batches, map_batches, map_values, slices, whole_groups
@@ -70,12 +70,10 @@ def remove_repeats(
     spans = store(spans.agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
     is_own = (doc_id == spans["doc_id"]) & (version == spans["version"])
-    cut, name = documents["text"].cast("string"), spare_name(documents, "cut")
-    rows = documents.join(spans, is_own, "left").select(
-        documents["*"], map_values(_cut_spans, _CUT, cut, spans["spans"]).alias(name)
-    )
-    fields = ("text", "n_words", "n_removed", "removed")
-    return rows.withColumns({field: rows[name][field] for field in fields}).drop(name)
+    own = spare_name(documents, "spans")
+    rows = documents.join(spans, is_own, "left").select(documents["*"], spans["spans"].alias(own))
+    cut = map_values(_cut_spans, _CUT, F.col("text").cast("string"), F.col(own))
+    return with_fields(rows, cut).drop(own)
 
 
 def _repeated_spans(

@@ -53,6 +53,13 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def each_row(batches: Batches) -> Iterator[dict]:
+    """Rows that each hold whole arrays, turned into Python values one at a time."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch[number : number + 1].to_pylist()
+
+
 def whole_groups(
     batches: Batches, keys: Sequence[str], payload: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.frames import text_or_empty
 from feedgate.llm.ragged import binaries, bounds_of
-from feedgate.llm.tasks import Batches, map_batches
+from feedgate.llm.tasks import Batches, each_row, map_batches
 from feedgate.llm.tokenizing import DocumentTokenizer
 from feedgate.llm.wavelet import WaveletMatrix
 
@@ -151,14 +151,11 @@ def _in_shards(
 
 
 def _opened(batches: Batches) -> Iterator[_Shard]:
-    for batch in batches:
-        for number in range(len(batch)):
-            (row,) = batch[number : number + 1].to_pylist()
-            matrix = WaveletMatrix.from_bytes(
-                row["n_tokens"], row["alphabet"], row["planes"], row["ranks"]
-            )
-            doc_ids, bounds = (np.frombuffer(row[key], "<i8") for key in ("doc_ids", "doc_bounds"))
-            yield _Shard(row["start"], doc_ids, bounds, matrix)
+    for row in each_row(batches):
+        arrays = row["alphabet"], row["planes"], row["ranks"]
+        doc_ids, bounds = (np.frombuffer(row[key], "<i8") for key in ("doc_ids", "doc_bounds"))
+        matrix = WaveletMatrix.from_bytes(row["n_tokens"], *arrays)
+        yield _Shard(row["start"], doc_ids, bounds, matrix)
 
 
 def _read_documents(batches: Batches) -> Batches:

@@ -45,3 +45,8 @@ def rows_of(spark, rows, partitions=3):
 
 def with_clashing_columns(rows, *names):
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
+
+
+def runs_python(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))
