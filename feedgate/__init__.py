@@ -2,11 +2,13 @@
 
 from feedgate.model import (
     AgreesWithParent,
+    Audit,
     Condition,
     Constraint,
     Exists,
     Feed,
     Field,
+    OneOf,
     Rule,
     Run,
     Unique,
@@ -22,6 +24,7 @@ from feedgate.sources.warehouse import Warehouse
 
 __all__ = [
     "AgreesWithParent",
+    "Audit",
     "Condition",
     "Constraint",
     "Exists",
@@ -29,6 +32,7 @@ __all__ = [
     "Field",
     "Landing",
     "Load",
+    "OneOf",
     "Preview",
     "Rule",
     "Run",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 import os
@@ -13,8 +14,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from feedgate.custody import CLEANSING, FEEDS, PERSONAL_DATA
-from feedgate.model import Run
-from feedgate.operators.frames import row_counts
+from feedgate.model import Feed, Run
+from feedgate.operators.frames import constants, row_counts
 from feedgate.plans import maintenance, repair, sharing, stewardship
 from feedgate.plans.intake import load_files, reload_staging
 from feedgate.plans.load import Load, load_deliveries
@@ -30,8 +31,10 @@ from feedgate.queries import (
     streams,
     upkeep,
 )
+from feedgate.reports.audit import broken_constraints
 from feedgate.reports.runs import load_report
 from feedgate.runtime import build_session
+from feedgate.sources.exception_log import Request
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.inbox import Inbox
 from feedgate.sources.landing import Landing
@@ -51,10 +54,11 @@ Arguments = argparse.Namespace
 _OPTIONS = {
     "--tables": {"help": "an export whose <table>.parquet files become the first rows"},
     "--landing": {"required": True, "help": "the folder that holds feed=<name>/*.csv"},
+    "--multiline": {"action": "store_true", "help": "let quoted values span lines"},
     "--inbox": {"required": True, "help": "the folder that deliveries are moved into"},
     "--run-at": {
         "type": datetime.fromisoformat,
-        "help": "the run's time, now by default; repeat it to restart a run",
+        "help": "the run's time, now by default; repeat it to restart or look into a run",
     },
     "--today": {"type": date.fromisoformat, "help": "the business date; later dates are future"},
     "--strict": {"action": "store_true", "help": "roll back a write that breaks a constraint"},
@@ -64,6 +68,12 @@ _OPTIONS = {
     "--decisions": {"help": f"a CSV file of decisions: {', '.join(DECISIONS.columns)}"},
     "--user": {"help": "the e-mail address whose regions to show"},
     "--output": {"help": "a new folder for the whole result as Parquet"},
+    "--extract": {"help": "where dashboards read their extract; by default in the warehouse"},
+    "--delete": {"nargs": "+", "default": [], "metavar": "KEY", "help": "keys to delete"},
+    "--insert": {"nargs": "+", "default": [], "metavar": "ROW", "help": "CSV rows, with ISO dates"},
+    "--feed": {"help": "report only on this feed's exceptions"},
+    "--rule": {"help": "report only on this rule's exceptions"},
+    "feed": {"help": "the name of a feed, such as trades"},
     "email": {"help": "the user's e-mail address"},
     "region": {"help": "the region whose accounts they may see"},
     "select": {"help": "a SELECT statement"},
@@ -82,25 +92,42 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _setup(warehouse: Warehouse, args: Arguments) -> None:
-    """Create the tables that are absent."""
-    maintenance.set_up(warehouse)
-    if args.tables:
-        export = TableFolder(warehouse.spark, args.tables)
-        found = [table for table in core_tables(args.feeds) if export.has(table)]
-        if not found:
-            raise SystemExit(f"there are no tables in {args.tables}")
-        warehouse.attach({table: export.paths(table) for table in found})
+def _setup(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
+    """Create the tables that are absent. Show the constraints that imported trusted rows break."""
+    maintenance.set_up(warehouse, args.feeds)
+    if not args.tables:
+        return None
+    export = TableFolder(warehouse.spark, args.tables)
+    found = [table for table in core_tables(args.feeds) if export.has(table)]
+    if not found:
+        raise SystemExit(f"there are no tables in {args.tables}")
+    warehouse.attach({table: export.folders(table) for table in found})
+    maintenance.file_log_by_run(warehouse)
+    today = args.today or date.today()
+    return broken_constraints(lambda feed: warehouse.read(feed.trusted), args.feeds, today)
 
 
 def _stage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Replace staging with the rows of the CSV files."""
-    landing = Landing(warehouse.spark, args.landing)
+    landing = Landing(warehouse.spark, args.landing, args.multiline)
     reload_staging(warehouse, landing, _run(args).at, args.feeds, CLEANSING if args.cleanse else {})
     staged = {feed.name: warehouse.read(feed.staging) for feed in args.feeds}
     return row_counts(staged, "feed", "rows")
 
 
+def _edit(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Delete the staged rows of a feed that have some keys, then insert rows."""
+    spark, feed = warehouse.spark, _feed(args)
+    rows = [[value or None for value in row] for row in csv.reader(args.insert)]
+    if any(len(row) != len(feed.fields) for row in rows):
+        raise SystemExit(f"a row of {feed.name} has the values {', '.join(feed.columns)}")
+    now = _run(args).at
+    inserted = maintenance.hand_written_rows(spark, feed.staging, [[*row, now] for row in rows])
+    deleted = constants(spark, [feed.key], [[key] for key in args.delete])
+    maintenance.edit_staging(warehouse, feed, deleted, inserted)
+    return row_counts({feed.name: warehouse.read(feed.staging)}, "feed", "rows")
+
+
 def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Mend the staged ids that have exactly one possible repair."""
     repair.repair_staging(warehouse)
@@ -122,13 +149,13 @@ def _load_deliveries(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Read, cleanse, stage, load and audit a delivery of CSV files."""
-    landing = Landing(warehouse.spark, args.landing)
+    landing = Landing(warehouse.spark, args.landing, args.multiline)
     return load_files(warehouse, landing, _run(args), args.feeds, strict=args.strict)
 
 
 def _watch_landing(warehouse: Warehouse, args: Arguments) -> None:
     """Stage each new CSV file once."""
-    landing = Landing(warehouse.spark, args.landing)
+    landing = Landing(warehouse.spark, args.landing, args.multiline)
     await_all(start_csv_intake(warehouse, landing, args.feeds, args.interval))
 
 
@@ -148,8 +175,8 @@ def _watch_inbox(warehouse: Warehouse, args: Arguments) -> None:
 def _triage(warehouse: Warehouse, args: Arguments) -> None:
     """Close the exceptions that stewards have decided or whose key is trusted by now."""
     reader = warehouse.spark.read.schema(DECISIONS.schema).options(header=True, mode="FAILFAST")
-    stewardship.triage_log(warehouse, reader.csv(args.decisions) if args.decisions else None)
-    stewardship.auto_resolve(warehouse)
+    submitted = reader.csv(args.decisions) if args.decisions else None
+    stewardship.triage_log(warehouse, submitted, args.feeds)
 
 
 def _retry(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -168,12 +195,13 @@ def _grant(warehouse: Warehouse, args: Arguments) -> None:
 def _share(warehouse: Warehouse, args: Arguments) -> None:
     """Refresh the masked tables and the dashboard extract."""
     sharing.publish_masked_tables(warehouse, _secret())
-    sharing.publish_dashboard_extract(warehouse)
+    sharing.publish_dashboard_extract(warehouse, args.extract)
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Unstage loaded deliveries, sort the trusted tables, and list the folders left unused."""
     maintenance.unstage_loaded_deliveries(warehouse, args.feeds)
+    maintenance.file_log_by_run(warehouse)
     for feed in args.feeds:
         maintenance.compact_trusted(warehouse, feed)
     print(*warehouse.unused_folders(), sep="\n")
@@ -199,7 +227,9 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
     if "user" in wanted and not args.user:
         raise SystemExit(f"{args.name} needs --user")
     run = _run(args)
+    request = Request(args.run_at, _feed(args).log_name if args.feed else None, args.rule)
     settings = {"run": run, "today": run.today, "user": args.user}
+    settings |= {"feeds": args.feeds, "request": request, "requests": [request]}
     if "secret" in wanted:
         settings["secret"] = _secret()
     given = {name: value for name, value in settings.items() if name in wanted}
@@ -207,22 +237,23 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 _COMMANDS = {
-    "setup": (_setup, "--tables"),
-    "stage": (_stage, "--landing --run-at --cleanse"),
+    "setup": (_setup, "--tables --today"),
+    "stage": (_stage, "--landing --multiline --run-at --cleanse"),
+    "edit": (_edit, "feed --delete --insert --run-at"),
     "repair": (_repair, ""),
     "load": (_load, "--run-at --today --strict --details"),
     "load-deliveries": (_load_deliveries, "--today --strict"),
-    "load-files": (_load_files, "--landing --run-at --today --strict"),
-    "watch-landing": (_watch_landing, "--landing --interval"),
+    "load-files": (_load_files, "--landing --multiline --run-at --today --strict"),
+    "watch-landing": (_watch_landing, "--landing --multiline --interval"),
     "watch-inbox": (_watch_inbox, "--inbox --today --interval"),
     "triage": (_triage, "--decisions"),
     "retry": (_retry, "--run-at --today"),
     "grant": (_grant, "email region"),
-    "share": (_share, ""),
+    "share": (_share, "--extract"),
     "compact": (_compact, ""),
     "purge-logs": (_purge_logs, ""),
     "sql": (_sql, "select --output"),
-    "query": (_query, "name --run-at --today --user --output"),
+    "query": (_query, "name --run-at --today --user --feed --rule --output"),
 }
 
 
@@ -269,6 +300,13 @@ def _run(args: Arguments) -> Run:
     return Run(at, args.today or at.date())
 
 
+def _feed(args: Arguments) -> Feed:
+    feeds = {feed.name: feed for feed in args.feeds}
+    if args.feed not in feeds:
+        raise SystemExit(f"there is no feed {args.feed}; choose one of {', '.join(feeds)}")
+    return feeds[args.feed]
+
+
 def _secret() -> str:
     if not os.environ.get(SECRET_VARIABLE):
         raise SystemExit(f"set {SECRET_VARIABLE} to the secret behind the account tokens")

@@ -16,7 +16,7 @@ from feedgate.functions.conditions import (
     not_null,
 )
 from feedgate.functions.masking import keep_last_four, redact
-from feedgate.model import Constraint, Exists, Feed, Field, Rule, Unique
+from feedgate.model import Audit, Constraint, Exists, Feed, Field, Rule, Unique
 from feedgate.operators.cleansing import DropCopies, DropUnless, PadDigits
 
 ACCOUNT_WIDTH = 10
@@ -213,6 +213,11 @@ TRADES = Feed(
         Constraint("trade_security", KNOWN_SECURITY),
     ),
     searched_by=("trade_date", "status", "account_number", "security_id"),
+    audits=(
+        Audit("Bad_Account_FK", Exists("account_number", ACCOUNTS)),
+        Audit("Bad_Security_FK", KNOWN_SECURITY),
+        Audit("Dup_Txn", Unique("transaction_id")),
+    ),
 )
 
 ACTIONS = Feed(

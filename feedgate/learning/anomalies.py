@@ -2,61 +2,75 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.custody import TRADES
 from feedgate.functions.text import fold
+from feedgate.operators.constraints import with_breaches
 from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.rules import count_broken_rules
 
 # A short history is blended with what is usual overall, which counts as this many trades.
 PRIOR_TRADES = 5
-# The spreads, on a log scale, assumed for a security's price and for the gap between an amount
-# and quantity times price, and the least that is assumed for the size of an account's trades.
+# The spread of a security's prices, on a log scale, that is assumed before it has a history.
 USUAL_PRICE_SPREAD = 0.1
-USUAL_AMOUNT_SPREAD = 0.01
-MIN_SIZE_SPREAD = 0.25
+# A slip of this size on a log scale is taken as ordinary for every signal, on top of its own
+# spread. Otherwise a value that hardly varies would outrank gross errors in the others.
+COMMON_SPREAD = 0.15
 
 _QUARTILES_PER_SIGMA = 1.349
 _SIGNALS = ("price", "size", "amount")
 
 
-def score_trades(staged: DataFrame, history: DataFrame) -> DataFrame:
+def score_trades(staged: DataFrame, history: DataFrame, today: date) -> DataFrame:
     """Each staged trade with its ``anomaly_score`` and the ``main_signal`` behind it.
 
-    The score is the largest of three distances, each in standard deviations on a log scale:
-    ``price_score`` from the security's prices, ``size_score`` from the account's quantities, and
-    ``amount_score`` from quantity times price. One is null where it cannot be judged. Centres and
-    spreads come from quartiles, so errors in the history itself do not hide new ones.
+    The score is the largest of three distances between magnitudes, on one scale: ``price_score``
+    from the security's prices, ``size_score`` from the account's quantities, and ``amount_score``
+    from quantity times price. One is null where it cannot be judged. Centres and spreads come from
+    quartiles, so errors in the history itself do not hide new ones.
+
+    A trade that a row rule or a constraint stops anyway is ``already_caught`` and scores 0, which
+    leaves the top of the list to errors that would otherwise become trusted.
     """
     price, size = _magnitude("price"), _magnitude("quantity")
     overall = history.selectExpr(f"{size} AS value").agg(*_norms("size")).first()
-    usual_size = overall.size_centre or 0.0
-    usual_spread = max(overall.size_spread or 0.0, MIN_SIZE_SPREAD)
-
     prices = keyed(history, "security_id", f"{price} AS value").groupBy(KEY).agg(*_norms("price"))
     sizes = keyed(history, "account_number", f"{size} AS value").groupBy(KEY).agg(*_norms("size"))
-    rows = lookup(staged, fold("security_id"), prices)
+    rows = with_breaches(TRADES, count_broken_rules(TRADES, staged, today), today)
+    rows = lookup(rows, fold("security_id"), prices)
     rows = lookup(rows, fold("account_number"), sizes, sample_from=staged)
 
-    price_spread = _blend("price", "spread", USUAL_PRICE_SPREAD)
-    size_spread = f"greatest({_blend('size', 'spread', usual_spread)}, {MIN_SIZE_SPREAD}D)"
-    size_score = f"abs({size} - {_blend('size', 'centre', usual_size)}) / {size_spread}"
-    amount_gap = f"{_magnitude('trade_amount')} - {_magnitude('quantity * price')}"
+    price_score = _distance(price, "price_centre", _blend("price", "spread", USUAL_PRICE_SPREAD))
+    size_score = "double(NULL)"
+    if overall.size_trades:
+        centre = _blend("size", "centre", overall.size_centre)
+        size_score = _distance(size, centre, _blend("size", "spread", overall.size_spread))
+    amount_score = _distance(_magnitude("trade_amount"), _magnitude("quantity * price"), "0")
     scored = rows.selectExpr(
         *staged.columns,
-        f"abs({price} - price_centre) / greatest({price_spread}, 0.01D) AS price_score",
-        f"{size_score if overall.size_trades else 'double(NULL)'} AS size_score",
-        f"abs({amount_gap}) / {USUAL_AMOUNT_SPREAD}D AS amount_score",
+        "broken_rules > 0 OR breaches IS NOT NULL AS already_caught",
+        f"{price_score} AS price_score",
+        f"{size_score} AS size_score",
+        f"{amount_score} AS amount_score",
     )
-    strongest = F.greatest(*(f"{signal}_score" for signal in _SIGNALS))
+    strongest = F.when(~F.col("already_caught"), F.greatest(*(f"{s}_score" for s in _SIGNALS)))
     signals = " ".join(f"WHEN {signal}_score THEN '{signal}'" for signal in _SIGNALS)
-    ranked = scored.withColumn("anomaly_score", F.coalesce(strongest, F.lit(0.0)))
-    return ranked.withColumn("main_signal", F.expr(f"CASE anomaly_score {signals} END"))
+    ranked = scored.withColumn("anomaly_score", strongest)
+    named = ranked.withColumn("main_signal", F.expr(f"CASE anomaly_score {signals} END"))
+    return named.fillna(0.0, "anomaly_score")
 
 
 def _magnitude(value: str) -> str:
-    """SQL for a logarithm of cents that also takes zero and negative values."""
-    return f"asinh(double({value}) * 100)"
+    """SQL for a logarithm of cents that ignores the sign and also takes zero."""
+    return f"asinh(abs(double({value})) * 100)"
+
+
+def _distance(value: str, centre: str, spread: str) -> str:
+    return f"abs({value} - {centre}) / hypot({spread}, {COMMON_SPREAD}D)"
 
 
 def _norms(name: str) -> list:

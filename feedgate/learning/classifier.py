@@ -15,7 +15,8 @@ from feedgate.runtime import materialize
 HASHED_FEATURES = 1 << 12
 # Each effect is pulled towards zero as by a normal prior with this spread, in log odds.
 PRIOR_SPREAD = 1.0
-MAX_ITERATIONS = 30
+# The fit stops when it has converged. Reaching this many iterations instead is an error.
+ITERATION_LIMIT = 10_000
 
 
 def predict_chance(
@@ -43,8 +44,11 @@ def predict_chance(
         weightCol="count",
         regParam=1 / (PRIOR_SPREAD**2 * total),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=ITERATION_LIMIT,
         tol=1e-4,
     )
-    scored = regression.fit(hasher.transform(counts)).transform(hasher.transform(rows))
+    model = regression.fit(hasher.transform(counts))
+    if model.summary.totalIterations >= ITERATION_LIMIT:
+        raise RuntimeError(f"the model of {label} did not converge")
+    scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(chance))

@@ -13,8 +13,8 @@ from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.operators.triage import ISSUE, has_status
 from feedgate.tables import IGNORED, RESOLVED
 
-# Beyond this many runs, one more sighting says nothing new about an issue.
-MAX_SIGHTINGS = 8
+# One more sighting says ever less about an issue, so they are counted in bands that widen.
+BANDS_PER_DOUBLING = 3
 
 
 def settlement_risk(
@@ -59,7 +59,7 @@ def ignore_risk(log: DataFrame, cutoff: date) -> DataFrame:
     sighting = F.expr(f"struct({ISSUE} AS issue, snapshot_at)")
     sightings = log.where("pk_1 IS NOT NULL").select(sighting.alias(KEY)).distinct()
     so_far = F.row_number().over(Window.partitionBy(f"{KEY}.issue").orderBy(f"{KEY}.snapshot_at"))
-    counted = sightings.withColumn("sightings", F.least(so_far, F.lit(MAX_SIGHTINGS)))
+    counted = sightings.withColumn("sightings", F.round(BANDS_PER_DOUBLING * F.log2(so_far)))
     outcome = f"if({has_status(IGNORED)} OR {has_status(RESOLVED)}, {has_status(IGNORED)}, NULL)"
     rows = lookup(log, sighting, counted).selectExpr(
         "snapshot_at", "source_table", "rule_id", "pk_1", f"{outcome} AS ignored", "sightings"

@@ -1,13 +1,14 @@
 """Candidate rules learned from the trusted layer, tried out on what is staged.
 
-A profile of each trusted column, a few numbers in size, proposes candidates. They are ordinary
-rules, so the rule evaluator measures them, and one that a team likes can be added to its feed.
+Candidates come from counts over all values of each trusted column. They are ordinary rules, so the
+rule evaluator measures them, and one that a team likes can be added to its feed.
 """
 
 from __future__ import annotations
 
 import itertools
-import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,37 +17,39 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgate.custody import PERSONAL_DATA
-from feedgate.functions.conditions import in_order, in_range, in_set, matches, not_future, not_null
+from feedgate.functions.conditions import in_range, matches, not_null
 from feedgate.functions.numbers import percent
-from feedgate.functions.text import fold_sql
-from feedgate.model import Condition, Exists, Feed, Field, Rule, Unique
+from feedgate.functions.text import fold
+from feedgate.model import Condition, Exists, Feed, Field, OneOf, Rule, Unique
 from feedgate.operators.frames import constants, union_all
 from feedgate.operators.joins import KEY, keyed
 from feedgate.operators.rules import find_violations
-from feedgate.runtime import in_parallel, spread
+from feedgate.runtime import in_parallel, materialize
 from feedgate.sources.folder import Tables
 
-# Fewer values than this say too little about a column.
-MIN_VALUES = 20
-# A column is a list of codes if it has few distinct values and each is used several times.
-MAX_DOMAIN_SIZE = 25
-MIN_USES_PER_CODE = 4
 # The share of trusted rows that may break a candidate; the trusted layer has errors too.
 TOLERANCE = 0.005
 
+# In a shape these stand for a digit, a letter and either. Folded values have no lower case.
+_CLASSES = {"d": "[0-9]", "l": "[A-Z]", "x": "[A-Z0-9]"}
+_REPORTED = ["rule_id", "feed", "column_name", "kind", "rule", "support"]
+
 
 @dataclass(frozen=True)
 class Suggestion:
-    """A candidate rule of some ``kind`` on one column."""
+    """A candidate rule of some ``kind`` on one column, learned from ``support`` values."""
 
     column: str
     kind: str
-    expects: Condition | Unique | Exists
+    expects: Condition | Unique | OneOf | Exists
+    support: int
 
     @property
     def text(self) -> str:
         if isinstance(self.expects, Unique):
             return f"{self.column} is unique"
+        if isinstance(self.expects, OneOf):
+            return f"{self.column} is one of the codes in the trusted table"
         if isinstance(self.expects, Exists):
             return f"{self.column} exists in {self.expects.parent.name}"
         return self.expects.holds
@@ -55,45 +58,67 @@ class Suggestion:
         return Rule(f"{self.column}_{self.kind}", severity, owner, self.text, self.expects)
 
 
-def propose_rules(feed: Feed, trusted: DataFrame, feeds: Sequence[Feed] = ()) -> list[Suggestion]:
-    """Candidates that the profile of a trusted table suggests. ``feeds`` are possible parents."""
-    profiles = map(_profile_of, feed.fields)
-    profile = spread(trusted).selectExpr("count(*) AS _rows", *profiles).first()
-    known = [field for field in feed.fields if profile[field.name]["values"] >= MIN_VALUES]
-    # A domain spells its values out in the report, which personal data must stay out of.
-    texts = [field.name for field in known if field.is_text and field.name not in PERSONAL_DATA]
-    codes = [name for name in texts if _is_code(profile[name])]
-    listed = (f"sort_array(collect_set({fold_sql(name)})) AS {name}" for name in codes)
-    domains = trusted.selectExpr(*listed).first().asDict() if codes else {}
+def propose_rules(
+    feed: Feed, trusted: DataFrame, today: date, feeds: Sequence[Feed] = ()
+) -> list[Suggestion]:
+    """Candidates for every column of a trusted table with rows. ``feeds`` are possible parents.
+
+    A column that suggests nothing gets one candidate of kind ``none``, which every row passes.
+    """
+    dates = [field.name for field in feed.fields if field.type == "date"]
+    profile = trusted.selectExpr(
+        "count(*) AS _rows",
+        *(f"{_tails(field.name, field)} AS {field.name}" for field in feed.fields),
+        *(f"{_tails(f'datediff({later}, {dates[0]})')} AS _lag_{later}" for later in dates[1:]),
+    ).first()
+    singles, shapes = _text_profiles(feed, trusted, profile)
     parents = {other.key: other for other in feeds if other.name != feed.name}
 
-    found = []
-    for field in known:
+    def candidates(field: Field) -> Iterator[tuple[str, Condition | Unique | OneOf | Exists]]:
         name, stats = field.name, profile[field.name]
-        if stats["values"] == profile["_rows"]:
-            found.append(Suggestion(name, "required", not_null(name)))
+        if stats.support == profile["_rows"]:
+            yield "required", not_null(name)
         if name in parents:
-            found.append(Suggestion(name, "foreign_key", Exists(name, parents[name])))
-        if name in domains:
-            found.append(Suggestion(name, "domain", in_set(name, domains[name])))
-        elif field.is_text:
-            found.extend(_text_candidates(name, stats))
+            yield "foreign_key", Exists(name, parents[name])
+        if field.is_text:
+            if singles[name] == stats.support:
+                yield "key", Unique(name)
+            # The share of values seen just once estimates how often a new one will turn up.
+            is_closed = singles[name] <= TOLERANCE * stats.support
+            if is_closed and name not in parents and name not in PERSONAL_DATA:
+                yield "domain", OneOf(name, trusted.select(name))
+            elif pattern := _format(shapes[name], stats.support, name in PERSONAL_DATA):
+                yield "format", matches(name, pattern)
+        elif name not in dates:
+            yield "range", _number_range(field, stats)
+        elif name == dates[0] or not profile[f"_lag_{name}"].support:
+            ahead = Condition(f"{name} <= today + {max((stats.high - today).days, 0)}", (name,))
+            yield "range", in_range(name, low=date(stats.low.year, 1, 1)) & ahead
         else:
-            found.append(Suggestion(name, "range", _range_of(field, stats)))
-    dates = [field.name for field in known if field.type == "date"]
-    found += [Suggestion(b, "order", in_order(a, b)) for a, b in itertools.pairwise(dates)]
+            lag = profile[f"_lag_{name}"]
+            usual = f"datediff({name}, {dates[0]}) BETWEEN {min(lag.low, 0)} AND {max(lag.high, 0)}"
+            yield "lag", Condition(usual, (dates[0], name))
+
+    found = []
+    for field in feed.fields if profile["_rows"] else ():
+        support = profile[field.name].support
+        own = list(candidates(field) if support else ()) or [("none", Condition("true"))]
+        found += [Suggestion(field.name, kind, expects, support) for kind, expects in own]
     return found
 
 
 def try_suggestions(tables: Tables, feeds: Sequence[Feed], today: date) -> DataFrame:
-    """The candidates that the trusted rows bear out, and how many staged rows would break each."""
+    """Each candidate with the trusted and staged rows that would break it, and if it ``holds``."""
     spark = tables.spark
 
     def assess(feed: Feed) -> DataFrame:
-        suggestions = propose_rules(feed, tables.read(feed.trusted), feeds)
+        suggestions = propose_rules(feed, tables.read(feed.trusted), today, feeds)
         trial = feed.with_rules(suggestion.as_rule() for suggestion in suggestions)
-        described = [(s.as_rule().id, feed.name, s.column, s.kind, s.text) for s in suggestions]
-        report = constants(spark, ["rule_id", "feed", "column_name", "kind", "rule"], described)
+        about = [
+            (rule.id, feed.name, one.column, one.kind, one.text, one.support)
+            for rule, one in zip(trial.rules, suggestions, strict=True)
+        ]
+        report = constants(spark, _REPORTED, about).withColumn("support", F.expr("bigint(support)"))
         for layer in ("trusted", "staged"):
             rows = tables.read(feed.trusted if layer == "trusted" else feed.staging)
             parents = {parent.name: _parent_keys(tables, parent, layer) for parent in trial.parents}
@@ -103,9 +128,12 @@ def try_suggestions(tables: Tables, feeds: Sequence[Feed], today: date) -> DataF
             report = report.withColumn(f"{layer}_rows", size).join(counts, "rule_id", "left")
         return report.fillna(0).drop("rule_id")
 
-    allowed = f"if(kind = 'key', 0, {TOLERANCE} * trusted_rows)"
-    held = union_all(in_parallel(spark, assess, feeds)).where(f"trusted_violations <= {allowed}")
-    return held.withColumn("staged_pct", percent("staged_violations", "staged_rows"))
+    return union_all(in_parallel(spark, assess, feeds)).withColumns(
+        {
+            "staged_pct": percent("staged_violations", "staged_rows"),
+            "holds": F.col("trusted_violations") <= TOLERANCE * F.col("trusted_rows"),
+        }
+    )
 
 
 def _parent_keys(tables: Tables, parent: Feed, layer: str) -> DataFrame:
@@ -117,43 +145,64 @@ def _parent_keys(tables: Tables, parent: Feed, layer: str) -> DataFrame:
     return keys.withColumnRenamed(KEY, parent.key)
 
 
-def _profile_of(field: Field) -> str:
-    """SQL for one struct of aggregates that describe a column."""
-    name = field.name
-    if field.is_text:
-        value = fold_sql(name)
-        stats = f"""approx_count_distinct({value}) AS distinct_values,
-            min({value}) AS low, max({value}) AS high"""
-    else:
-        value = name if field.type == "date" else f"double({name})"
-        tails = f"percentile_approx({value}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
-        stats = f"{tails}[0] AS low, {tails}[1] AS high"
-    return f"struct(count({name}) AS values, {stats}) AS {name}"
-
-
-def _is_code(stats: Row) -> bool:
-    return stats.distinct_values <= min(MAX_DOMAIN_SIZE, stats["values"] / MIN_USES_PER_CODE)
-
-
-def _text_candidates(name: str, stats: Row) -> Iterator[Suggestion]:
-    # The count of distinct values is an estimate, so uniqueness is proposed generously.
-    if stats.distinct_values >= 0.8 * stats["values"]:
-        yield Suggestion(name, "key", Unique(name))
-    # The lowest and highest value only propose a format; it is then tried on all the others.
-    ends = stats.low, stats.high
-    if len(stats.low) != len(stats.high) or not all(v.isascii() and v.isalnum() for v in ends):
-        return
-    prefix = "".join(itertools.takewhile(str.isalpha, os.path.commonprefix(ends)))
-    low, high = (["0-9" if c.isdigit() else "A-Z" for c in v[len(prefix) :]] for v in ends)
-    classes = low if low == high else ["A-Z0-9"] * len(low)
-    rest = "".join(f"[{kind}]{{{len(list(run))}}}" for kind, run in itertools.groupby(classes))
-    yield Suggestion(name, "format", matches(name, f"(?i){prefix}{rest} *"))
-
-
-def _range_of(field: Field, stats: Row) -> Condition:
-    """Bounds that leave room to grow: whole years, the sign, and the next power of ten."""
-    if field.type == "date":
-        return in_range(field.name, low=date(stats.low.year, 1, 1)) & not_future(field.name)
+def _tails(value: str, field: Field | None = None) -> str:
+    """SQL for the number of values and, unless they are text, bounds on all but a few."""
+    if field and field.is_text:
+        return f"struct(count({value}) AS support)"
+    tails = f"percentile_approx({value}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
+    return f"struct(count({value}) AS support, {tails}[0] AS low, {tails}[1] AS high)"
+
+
+def _text_profiles(
+    feed: Feed, trusted: DataFrame, profile: Row
+) -> tuple[dict[str, int], dict[str, list[Row]]]:
+    """Per text column: how many values occur once, and its shapes that are more than strays.
+
+    Each value has three shapes, from ``level`` 0 to 2: its leading letters and then the class of
+    each character, the classes alone, and letters and digits as one class.
+    """
+    names = [field.name for field in feed.fields if field.is_text]
+    cells = trusted.select(F.posexplode(F.array(*map(fold, names))).alias("place", "value"))
+    counts = materialize(cells.dropna().groupBy("place", "value").count())
+    singles = counts.groupBy("place").agg(F.count_if(F.col("count") == 1)).collect()
+
+    classes = "regexp_replace(regexp_replace(value, '[0-9]', 'd'), '[A-Z]', 'l')"
+    letters = "regexp_extract(value, '^[A-Z]*', 0)"
+    shaped = counts.selectExpr("*", f"{classes} AS classes", f"{letters} AS letters")
+    levels = "overlay(classes, letters, 1), classes, translate(classes, 'dl', 'xx')"
+    by_shape = shaped.selectExpr("place", "count", f"posexplode(array({levels})) (level, shape)")
+    uses = by_shape.groupBy("place", "level", "shape").agg(F.sum("count").alias("uses"))
+    supports = F.lit([profile[name].support for name in names])
+    shapes = defaultdict(list)
+    for row in uses.where(F.col("uses") > TOLERANCE * supports[F.col("place")]).collect():
+        shapes[names[row.place]].append(row)
+    return {names[place]: count for place, count in singles}, shapes
+
+
+def _format(shapes: Sequence[Row], support: int, is_personal: bool) -> str | None:
+    """A pattern of as few and as exact shapes as cover nearly all values, if any do.
+
+    Leading letters would spell values out in the report, which personal data must stay out of.
+    """
+    by_level = ([one for one in shapes if one.level == level] for level in range(is_personal, 3))
+    nearly_all = (1 - TOLERANCE) * support
+    covering = [own for own in by_level if sum(one.uses for one in own) >= nearly_all]
+    if not covering:
+        return None
+    patterns = sorted(_pattern(one.shape) for one in min(covering, key=len))
+    return f"(?iu)(?:{'|'.join(patterns)}) *"
+
+
+def _pattern(shape: str) -> str:
+    runs = ((symbol, len(list(run))) for symbol, run in itertools.groupby(shape))
+    return "".join(
+        f"{_CLASSES[symbol]}{{{count}}}" if symbol in _CLASSES else re.escape(symbol * count)
+        for symbol, count in runs
+    )
+
+
+def _number_range(field: Field, stats: Row) -> Condition:
+    """Bounds that leave room to grow: the sign, and the next power of ten."""
     reach = 10 ** len(str(int(max(abs(stats.low), abs(stats.high)))))
     low = -reach if stats.low < 0 else int(field.type in ("int", "bigint") and stats.low > 0)
     return in_range(field.name, low, reach)

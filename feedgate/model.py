@@ -7,17 +7,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The gate notes the rules that a key broke as the bits of one 64-bit integer.
-MAX_RULES_PER_FEED = 63
-
 # Columns that parsing, cleansing and loading put beside a feed's own.
 RESERVED_COLUMNS = frozenset(
     """breaches broken_rules cause column_name delivered_at fate feed file_name is_first is_header
-    is_repeated is_trusted line mended outcome parent part reason rule_bits rule_id run_at
-    table_name today verdict""".split()
+    is_logged is_repeated is_trusted line line_id line_no mended outcome parent part reason
+    rule_bits rule_id run_at table_name today verdict""".split()
 )
 
 
@@ -98,6 +95,23 @@ class Unique:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
+    @property
+    def value(self) -> str:
+        """SQL for the text that must not repeat."""
+        return self.column
+
+
+@dataclass(frozen=True, eq=False)
+class OneOf:
+    """A non-null value of ``column`` must be among ``values``, a one-column table of any size."""
+
+    column: str
+    values: DataFrame
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
 
 @dataclass(frozen=True, eq=False)
 class Exists:
@@ -144,7 +158,7 @@ class Rule:
     severity: str
     owner: str
     reason: str
-    expects: Condition | Unique | Exists | AgreesWithParent
+    expects: Condition | Unique | OneOf | Exists | AgreesWithParent
     null_key_as: str | None = None
 
 
@@ -156,12 +170,21 @@ class Constraint:
     expects: Condition | Exists
 
 
+@dataclass(frozen=True, eq=False)
+class Audit:
+    """A measure of a trusted table: its rows without a parent, or its repeated values."""
+
+    name: str
+    expects: Exists | Unique
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of record: its columns, the first being the key, its rules and its constraints.
 
     ``entity``, ``score_id`` and ``score_text`` are the names under which the logs know it.
-    ``searched_by`` lists the columns that readers of its trusted table usually filter on.
+    ``searched_by`` lists the columns that readers of its trusted table usually filter on, and
+    ``audits`` what is measured on that table after every load.
     """
 
     name: str
@@ -173,13 +196,12 @@ class Feed:
     checks: tuple[Constraint, ...] = ()
     foreign_keys: tuple[Constraint, ...] = ()
     searched_by: tuple[str, ...] = ()
+    audits: tuple[Audit, ...] = ()
 
     def __post_init__(self) -> None:
         ids = [rule.id for rule in self.rules]
         if len(set(ids)) < len(ids):
             raise ValueError(f"feed {self.name} has two rules with one id")
-        if len(ids) > MAX_RULES_PER_FEED:
-            raise ValueError(f"feed {self.name} has more than {MAX_RULES_PER_FEED} rules")
         if not (self.fields[0].required and self.fields[0].is_text):
             raise ValueError(f"the first field of feed {self.name} must be required text")
         for name in self.columns:
@@ -222,8 +244,8 @@ class Feed:
 
     @property
     def parents(self) -> tuple[Feed, ...]:
-        """The feeds that its rules and foreign keys look into."""
-        tests = [item.expects for item in self.rules + self.foreign_keys]
+        """The feeds that its rules, foreign keys and audits look into."""
+        tests = [item.expects for item in self.rules + self.foreign_keys + self.audits]
         links = [test for test in tests if isinstance(test, Exists | AgreesWithParent)]
         return tuple({link.parent.name: link.parent for link in links}.values())
 
@@ -270,6 +292,10 @@ class Feed:
         """The same feed, checked by these rules too."""
         return self.with_rules(self.rules + rules)
 
+    def revise_rules(self, *rules: Rule) -> Feed:
+        """The same feed with these rules added, each in place of any that has its id."""
+        return self.with_rules({rule.id: rule for rule in self.rules + rules}.values())
+
 
 @dataclass(frozen=True)
 class Run:
@@ -288,6 +314,12 @@ def run_id(at: datetime) -> str:
     return f"run {at}"
 
 
+def run_time(name: str) -> datetime | None:
+    """The time of the run that a batch or step is named after, if any."""
+    named = re.match(r"run (\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?)(:|$)", name)
+    return datetime.fromisoformat(named[1]) if named else None
+
+
 def load_order(feeds: Iterable[Feed]) -> list[list[Feed]]:
     """Group feeds into stages, so that each feed comes in a later stage than its parents."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import content, fold
 from feedgate.model import Feed
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, lookup, measured
+from feedgate.operators.joins import KEY, lookup
 from feedgate.operators.rules import repeated_keys
 from feedgate.runtime import materialize
 
@@ -44,6 +44,18 @@ def mark_first(rows: DataFrame, group: Column, order: Sequence[Column]) -> DataF
     return marked.drop("_group", "_heat")
 
 
+def plain_copies(feed: Feed, rows: DataFrame) -> DataFrame:
+    """For each key whose several staged rows are exactly equal, the first and their ``copies``."""
+    repeated, row = materialize(repeated_keys(rows, feed.key).select(KEY)), F.struct(*feed.columns)
+    by_key = lookup(rows, fold(feed.key), repeated, "semi").groupBy(fold(feed.key)).agg(
+        F.min(row).alias("least"),
+        F.max(row).alias("greatest"),
+        F.min("delivered_at").alias("delivered_at"),
+        F.count("*").alias("copies"),
+    )
+    return by_key.where("least = greatest").select("least.*", "delivered_at", "copies")
+
+
 def rekeyed_copies(feed: Feed, rows: DataFrame) -> DataFrame:
     """Keys whose row repeats that of a lower key in every other column.
 
@@ -52,7 +64,7 @@ def rekeyed_copies(feed: Feed, rows: DataFrame) -> DataFrame:
     """
     identified, values = rows.where(F.isnotnull(feed.key)), content(feed.attributes)
     hashes = identified.groupBy(F.xxhash64(values).alias(KEY)).count()
-    repeated = measured(hashes.where("count > 1").select(KEY))
+    repeated = materialize(hashes.where("count > 1").select(KEY))
     suspects = lookup(identified, F.xxhash64(values), repeated, "semi")
     ids = materialize(suspects.select(values.alias("content"), fold(feed.key).alias("copy_id")))
     ranges = ids.groupBy(F.col("content").alias(KEY)).agg(
@@ -70,7 +82,7 @@ def audit_repeated_keys(feed: Feed, staged: DataFrame, trusted: DataFrame) -> Da
     deliveries they came in. ``versions`` is 1 for plain copies and more where they conflict.
     """
     rows = union_all([staged, trusted])
-    keys = measured(repeated_keys(rows, feed.key).select(KEY))
+    keys = materialize(repeated_keys(rows, feed.key).select(KEY))
     repeated = lookup(rows, fold(feed.key), keys, "semi")
     return repeated.groupBy(fold(feed.key).alias(feed.key)).agg(
         F.count("*").alias("copies"),

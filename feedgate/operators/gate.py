@@ -10,7 +10,7 @@ promoted
     It is clean and new.
 
 What is known about each key is gathered in one aggregation of narrow rows, so the wide rows take
-part in a single join.
+part in a single join. Trusted keys that cannot be staged are left out before that.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold, literal
 from feedgate.model import Feed
+from feedgate.operators.census import Census
 from feedgate.operators.constraints import with_breaches
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, keyed, lookup
+from feedgate.operators.joins import KEY, keyed, lookup, narrowed_to
 from feedgate.operators.rules import count_broken_rules, find_violations
 
 FATES = ("quarantined", "present", "rejected", "promoted")
@@ -58,8 +59,8 @@ def fates_by_key(
     on_the_way = f"coalesce(sum(broken_rules), 0) + {repeats}"
     facts = union_all(mentions).groupBy(KEY).agg(
         F.expr("count(copy) AS copies"),
-        F.expr(f"count(rule_bit) + {on_the_way} AS exception_rows"),
-        F.expr(f"bit_or(rule_bit) != 0 OR ({KEY} IS NOT NULL AND {on_the_way} > 0) AS logged"),
+        F.expr(f"count(rule_no) + {on_the_way} AS exception_rows"),
+        F.expr(f"max(rule_no) >= 0 OR ({KEY} IS NOT NULL AND {on_the_way} > 0) AS logged"),
         F.expr("count(is_trusted) AS trusted_rows"),
         F.expr("bool_or(breached) AS breached"),
     )
@@ -74,28 +75,41 @@ def with_fates(
     today: date,
     parents: Mapping[str, DataFrame] | None = None,
     skip_present: bool = False,
+    counted: Census | None = None,
 ) -> DataFrame:
     """Every staged row with its ``fate`` and the ``cause`` of being quarantined or rejected.
 
     ``violations`` holds ``rule_id`` and ``pk_1`` for this feed and run only. Promoted rows are cut
     to the widths that the trusted layer stores; all others stay as they were staged.
     ``skip_present`` is cheaper than a filter on the fate, which would test the constraints twice.
+    With a census of the staged rows they are read only once.
     """
     trusted_keys = keyed(trusted, feed.key, "int(NULL) AS copy", "true AS is_trusted")
-    mentions = [trusted_keys, _logged_keys(feed, violations)]
+    if counted:
+        mentions = [counted.own_keys.narrow(trusted_keys, F.col(KEY))]
+        copies = counted.repeated_keys.withColumnRenamed("copies", "copy")
+    else:
+        mentions = [narrowed_to(trusted_keys, staged, fold(feed.key))]
+        copies = keyed(staged, feed.key, "1 AS copy")
     if not feed.key_rules:
         # No rule has logged the repeated keys, so they are counted for the primary key's sake.
-        mentions.append(keyed(staged, feed.key, "1 AS copy"))
-    facts = union_all(mentions).groupBy(KEY).agg(
-        F.expr("bit_or(rule_bit) AS rule_bits"),
+        mentions.append(copies)
+    words = ", ".join(
+        f"bit_or(if(shiftright(rule_no, 6) = {word}, shiftleft(1L, rule_no % 64), 0L))"
+        for word in range(len(feed.rules) // 64 + 1)
+    )
+    facts = union_all([*mentions, _logged_keys(feed, violations)]).groupBy(KEY).agg(
+        F.expr(f"array({words}) AS rule_bits"),
+        F.expr("max(rule_no) >= 0 AS is_logged"),
         F.expr("bool_or(is_trusted) AS is_trusted"),
-        F.expr("count(copy) > 1 AS is_repeated"),
+        F.expr("sum(copy) > 1 AS is_repeated"),
     )
-    stopped = facts.where("rule_bits != 0 OR is_trusted OR is_repeated")
-    rows = lookup(staged, fold(feed.key), stopped, before_write=True)
+    stopped = facts.where("is_logged OR is_trusted OR is_repeated")
+    weights = counted.weights(counted.repeated_keys) if counted else None
+    rows = lookup(staged, fold(feed.key), stopped, weights=weights)
     if skip_present:
-        rows = rows.where("rule_bits != 0 OR is_trusted IS NULL")
-    fate = _fate("rule_bits != 0", "is_trusted", "is_repeated OR breaches IS NOT NULL")
+        rows = rows.where("is_logged OR is_trusted IS NULL")
+    fate = _fate("is_logged", "is_trusted", "is_repeated OR breaches IS NOT NULL")
     rows = with_breaches(feed, rows, today, parents).withColumn("fate", fate)
 
     widths = {field.name: field.stored_width for field in feed.attributes if field.stored_width}
@@ -106,8 +120,8 @@ def with_fates(
         for name in staged.columns
     ]
     rule_ids = "".join(
-        f", if(getbit(rule_bits, {bit}) = 1, {literal(rule.id)}, NULL)"
-        for bit, rule in enumerate(feed.rules)
+        f", if(getbit(rule_bits[{number // 64}], {number % 64}) = 1, {literal(rule.id)}, NULL)"
+        for number, rule in enumerate(feed.rules)
     )
     constraints = "if(is_repeated, 'primary_key', NULL), breaches"
     cause = f"""
@@ -151,16 +165,16 @@ def _fate(is_logged: str, is_trusted: str, is_unfit: str) -> Column:
 
 
 def _logged_keys(feed: Feed, violations: DataFrame) -> DataFrame:
-    """The key of each violation, and a ``rule_bit`` that stands for its rule.
+    """The key of each violation, and the place of its rule among the feed's as ``rule_no``.
 
-    The bit is 0 for a missing key or the text logged in its place, which quarantine nothing. A
-    rule that was dropped between checking and a restart still holds its keys, by the sign bit.
+    That is -1 for a missing key or the text logged in its place, which quarantine nothing. A rule
+    that was dropped between checking and a restart still holds its keys, by a place after all.
     """
     keyless = ["pk_1 IS NULL"] + [
         f"(rule_id = {literal(rule.id)} AND pk_1 = {literal(rule.null_key_as)})"
         for rule in feed.rules
         if rule.null_key_as
     ]
-    cases = [f"WHEN {' OR '.join(keyless)} THEN 0L"]
-    cases += [f"WHEN rule_id = {literal(r.id)} THEN {1 << n}L" for n, r in enumerate(feed.rules)]
-    return keyed(violations, "pk_1", f"CASE {' '.join(cases)} ELSE shiftleft(1L, 63) END rule_bit")
+    cases = [f"WHEN {' OR '.join(keyless)} THEN -1"]
+    cases += [f"WHEN rule_id = {literal(rule.id)} THEN {n}" for n, rule in enumerate(feed.rules)]
+    return keyed(violations, "pk_1", f"CASE {' '.join(cases)} ELSE {len(feed.rules)} END rule_no")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.conditions import matches
 from feedgate.functions.text import fold, fold_sql
-from feedgate.operators.joins import KEY, lookup, measured
+from feedgate.operators.joins import KEY, lookup
 from feedgate.runtime import materialize
 
 
@@ -35,7 +35,7 @@ def identity_clusters(rows: DataFrame, key: str, codes: Mapping[str, str]) -> Da
     ranges = holders.groupBy(F.col("code").alias(KEY)).agg(
         F.min("high").alias("low"), F.max("high").alias("last")
     )
-    shared = measured(ranges.where("low < last").drop("last"))
+    shared = materialize(ranges.where("low < last").drop("last"))
     links = lookup(holders, F.col("code"), shared, "inner").where("low < high")
     stars = connected_components(links.select("high", "low"))
 

@@ -1,87 +1,121 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 An omnibus account, a placeholder id or plain null can be the key of a third of a table, and a
-hash join would hand all of those rows to one task.
+hash join would hand all of those rows to one task. Sizes choose among plans here, but every plan
+gives the same rows and none writes anything.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold_sql
-from feedgate.runtime import estimated_bytes, materialize, spread
+from feedgate.operators.frames import constants
+from feedgate.runtime import estimated_bytes
 
 KEY = "_key"
 _SALT = "_salt"
 
-# A key is spread once it has about this many rows. Keys are found in a sample, which only steers
-# where rows are joined and has no bearing on the result.
-HOT_KEY_ROWS = 20_000
+# A key is hot once it has this share of the rows of an average task, which also bounds how many
+# there can be. They are found in a sample, which only steers where rows are joined.
+HOT_SHARE = 0.5
 SAMPLE_FRACTION = 0.002
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 # Shares land on tasks by hash, so it takes several per task for them to even out.
 SALTS_PER_TASK = 8
+# A hash table takes about a hundred bytes a row, however well the row's file is compressed.
+MAX_BROADCAST_ROWS = 1 << 20
 # Narrowing a table pays once it is this many times larger than the keys that it is narrowed to.
 NARROWING_RATIO = 4
 
 
-def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
-    """Rows reduced to the folded ``column`` as :data:`KEY` and some SQL expressions."""
-    return rows.selectExpr(f"{fold_sql(column)} AS {KEY}", *payload)
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter as a table: each key sets four ``bits`` of one of ``size`` 64-bit ``word``s.
 
+    It passes all of its keys, and about one in thirty others while it has eight keys a word.
+    """
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
+    words: DataFrame
+    size: int
+
+    MAX_SIZE = 1 << 22
+
+    @classmethod
+    def size_for(cls, rows: DataFrame) -> int:
+        """The number of words for the keys of these rows."""
+        return min(estimated_bytes(rows) // 16 + 1, cls.MAX_SIZE)
+
+    @staticmethod
+    def marks(key: Column, size: int) -> tuple[Column, Column]:
+        """The ``word`` and the ``bits`` of a key."""
+        hashed, bits = F.xxhash64(key), F.lit(0).cast("long")
+        for shift in (40, 46, 52, 58):
+            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        return F.pmod(hashed, F.lit(size)), bits
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column) -> KeyFilter:
+        size = cls.size_for(rows)
+        word, bits = cls.marks(key, size)
+        return cls(rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")), size)
+
+    def narrow(self, table: DataFrame, key: Column) -> DataFrame:
+        """The rows of a table whose key may be in the filter, found without a shuffle."""
+        if _is_negligible(table):
+            return table
+        word, bits = self.marks(key, self.size)
+        words = F.broadcast(self.words.selectExpr("word AS _word", "bits AS _bits"))
+        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return table.join(words, is_set, "semi")
 
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out rows of a large table that a few ``keys`` cannot match, if that is cheap.
 
-    A small delivery then picks what it needs from a long history without shuffling that history.
-    """
-    size = estimated_bytes(table)
-    if size <= _broadcast_limit(table) / NARROWING_RATIO:
-        return table
-    if fits_broadcast(keys) and size > NARROWING_RATIO * estimated_bytes(keys):
-        return table.join(keys.distinct().hint("broadcast"), keys.columns, "semi")
-    return table
+def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
+    """Rows reduced to the folded ``column`` as :data:`KEY` and some SQL expressions."""
+    return rows.selectExpr(f"{fold_sql(column)} AS {KEY}", *payload)
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Compute a table that is likely far smaller than its estimate, so that its true size counts.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold`` and few enough.
 
-    Spark takes a filtered aggregate to be as large as its input, and would shuffle the other side
-    of a join before finding out that it could have been broadcast.
+    They are counted unless their estimate is below one byte for each permitted row.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    if not _looks_small(rows):
+        return False
+    return estimated_bytes(rows) <= MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS
 
 
-def unmatched_rows(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """The rows that find no match in a table, where those are few. A null key never finds one.
+def narrowed_to(table: DataFrame, rows: DataFrame, key: Column, column: str = KEY) -> DataFrame:
+    """Leave out most rows of a far larger table whose ``column`` is no ``key`` of ``rows``.
 
-    Against a large table the distinct keys are tested first, since many rows share each.
+    A delivery then picks what it needs from a long history without shuffling that history.
     """
-    if fits_broadcast(table):
-        return lookup(rows, key, table, "anti")
-    keys = rows.select(key.alias(KEY)).distinct()
-    missing = materialize(keys.join(narrowed_to(table, keys), KEY, "anti"))
-    marked = lookup(rows, key, missing.selectExpr(KEY, "true AS _is_missing"))
-    return marked.where(F.col("_is_missing") | key.isNull()).drop("_is_missing")
+    if _is_negligible(table):
+        return table
+    keys = rows.select(key.cast(dict(table.dtypes)[column]).alias(column))
+    if estimated_bytes(table) <= NARROWING_RATIO * estimated_bytes(keys):
+        return table
+    return KeyFilter.of(keys, F.col(column)).narrow(table, F.col(column))
 
 
-def salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Into how many shares to cut each key that is too heavy for one task, by the key's hash.
+def salts_of_hot_keys(weights: DataFrame) -> dict[int, int]:
+    """Into how many shares to cut each hot key, by its hash, from :data:`KEY` and ``copies``.
 
-    Null counts as a key. A key gets shares in proportion to its rows, up to a few per task.
+    Null counts as a key. Shares are in proportion to rows, so they add up to a few per task.
     """
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    threshold = HOT_KEY_ROWS * SAMPLE_FRACTION
-    heaviest = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {hash_: SALTS_PER_TASK * min(int(n / threshold) + 1, tasks) for hash_, n in heaviest}
+    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = weights.rollup(F.xxhash64(KEY).alias("hash")).agg(F.sum("copies").alias("copies"))
+    heaviest = dict(counts.orderBy(F.desc("copies")).take(int(tasks / HOT_SHARE) + 1))
+    per_task = heaviest.pop(None, 0) / tasks
+    return {
+        hash_: math.ceil(SALTS_PER_TASK * max(copies / per_task, 1))
+        for hash_, copies in heaviest.items()
+        if copies >= HOT_SHARE * per_task
+    }
 
 
 def lookup(
@@ -91,7 +125,7 @@ def lookup(
     how: str = "left",
     *,
     sample_from: DataFrame | None = None,
-    before_write: bool = False,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row with the row of ``table`` whose :data:`KEY` equals ``key``.
 
@@ -99,30 +133,44 @@ def lookup(
     null key matches nothing; use a struct key where null should equal null.
 
     A table of checked small size is broadcast. Otherwise both sides are shuffled, and the rows
-    of each hot key are salted across all tasks while its one table row is copied to them. Pass
-    ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed, and
-    ``before_write`` when the result should reach all cores even if the join needs no shuffle.
+    of each hot key are salted across tasks while its one table row is copied to them. Pass
+    ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed. Pass
+    ``weights``, the ``copies`` of each :data:`KEY`, to have ``rows`` read only for the join itself.
     """
-    table = narrowed_to(table, rows.select(key.alias(KEY)))
+    probes = rows.withColumn(KEY, key)
     if fits_broadcast(table):
-        probes = (spread(rows) if before_write else rows).withColumn(KEY, key)
         return probes.join(table.hint("broadcast"), KEY, how).drop(KEY)
 
-    probes = rows.withColumn(KEY, key)
     source = rows if sample_from is None else sample_from
-    hot = {} if fits_broadcast(source) else salts_of_hot_keys(source, key)
+    if weights is None:
+        table = narrowed_to(table, rows, key)
+        weights = source.sample(SAMPLE_FRACTION, seed=0).select(key.alias(KEY), F.expr("1 copies"))
+    hot = {} if _looks_small(source) else salts_of_hot_keys(weights)
     if not hot:
-        return probes.join(table, KEY, how).drop(KEY)
+        # Spark would broadcast a table that looks small, however many rows it turned out to have.
+        other = table.hint("merge") if _looks_small(table) else table
+        return probes.join(other, KEY, how).drop(KEY)
+
+    shares = F.broadcast(constants(rows.sparkSession, ["_hash", "_salts"], hot.items()))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(shares, F.xxhash64(KEY) == F.col("_hash"), "left").fillna(1, "_salts")
+        return marked.withColumn(_SALT, F.expr(salt)).drop("_hash", "_salts")
 
     # Salting by input partition also spreads identical rows, and unlike a random salt it sends a
     # row to the same place when a lost task is run again.
-    hashes, pairs = ", ".join(map(str, hot)), ", ".join(f"{h}L, {n}" for h, n in hot.items())
-    salts = f"if(xxhash64({KEY}) IN ({hashes}), map({pairs})[xxhash64({KEY})], 1)"
-    salt = F.expr(f"pmod(spark_partition_id(), {salts})")
-    every_salt = F.expr(f"explode(sequence(0, {salts} - 1))")
-    salted, copied = probes.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
+    salted = with_salt(probes, "pmod(spark_partition_id(), _salts)")
+    copied = with_salt(table, "explode(sequence(0, _salts - 1))")
     return salted.join(copied, [KEY, _SALT], how).drop(KEY, _SALT)
 
 
+def _looks_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _is_negligible(rows: DataFrame) -> bool:
+    return NARROWING_RATIO * estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from feedgate.functions.csv import split_record, typed_value, unquote
 from feedgate.functions.text import literal
 from feedgate.model import Feed
-from feedgate.runtime import spread
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 MALFORMED, BAD_VALUE, TOO_WIDE = REASONS = ("malformed", "bad_value", "too_wide")
@@ -15,7 +14,7 @@ MALFORMED, BAD_VALUE, TOO_WIDE = REASONS = ("malformed", "bad_value", "too_wide"
 
 def archived_lines(feed: Feed, archive: DataFrame) -> DataFrame:
     """The feed's lines of a line archive, ready for :func:`parse_lines`."""
-    lines = spread(archive.where(f"feed = {literal(feed.name)}"))
+    lines = archive.where(f"feed = {literal(feed.name)}")
     return lines.selectExpr("*", "line_no = 1 AS is_header")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold, fold_sql, literal
 from feedgate.model import Exists, Feed, Unique
 from feedgate.operators.gate import trusted_keys_after_load
-from feedgate.operators.joins import KEY, keyed, lookup, measured
+from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.operators.rules import count_broken_rules
 from feedgate.runtime import materialize
 
@@ -52,7 +52,7 @@ def release_times(
     for unique in (test for test in tests if isinstance(test, Unique)):
         in_delivery = F.expr(f"struct({fold_sql(unique.column)} AS value, delivered_at)")
         counts = staged.where(F.isnotnull(unique.column)).groupBy(in_delivery.alias(KEY)).count()
-        repeated = measured(counts.where("count > 1").select(KEY))
+        repeated = materialize(counts.where("count > 1").select(KEY))
         held = lookup(held, in_delivery, repeated, "anti", sample_from=staged)
     return held.select(*staged.columns, "released_at")
 

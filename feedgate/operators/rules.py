@@ -1,7 +1,7 @@
 """Evaluation of quality rules.
 
-All of a feed's row rules share one scan. Each relational rule joins only the key and the column
-that it tests, so the wide rows are never shuffled to be checked.
+All of a feed's row rules share one scan. So do its rules on repeated keys and missing parents,
+which join only the key and the tested values: the wide rows are never shuffled to be checked.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import fold, literal
-from feedgate.model import Exists, Feed, Rule, Run, Unique
+from feedgate.model import AgreesWithParent, Exists, Feed, OneOf, Rule, Run
+from feedgate.operators import census
+from feedgate.operators.census import Census
 from feedgate.operators.frames import any_of, union_all
-from feedgate.operators.joins import KEY, keyed, lookup, measured, unmatched_rows
-from feedgate.runtime import in_parallel
+from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.tables import OPEN
 
 
@@ -37,20 +38,29 @@ def find_violations(
     today: date,
     parents: Mapping[str, DataFrame] | None = None,
     keep: Sequence[str] = (),
+    counted: Census | None = None,
 ) -> DataFrame:
     """One row per staged row and rule that it breaks.
 
     The columns are ``rule_id``, ``severity``, ``owner``, ``reason``, the row's key as ``pk_1``,
     and those in ``keep``. ``parents`` holds the known rows of each parent feed, by feed name.
+    A census of the rows, if one was taken, saves counting their keys again.
     """
-    rows = with_today(staged, today)
+    rows, parents = with_today(staged, today), parents or {}
     carried = list(dict.fromkeys([feed.key, *keep]))
-
-    def violations_of(rule: Rule) -> DataFrame:
-        offenders = _offenders(rule, rows, parents or {})
-        return offenders.selectExpr(f"{literal(rule.id)} AS rule_id", *carried)
-
-    found = in_parallel(staged.sparkSession, violations_of, feed.relational_rules)
+    for rule in feed.rules:
+        is_link = isinstance(rule.expects, Exists | AgreesWithParent)
+        if is_link and (parent := rule.expects.parent.name) not in parents:
+            raise ValueError(f"rule {rule.id} needs the known rows of feed {parent}")
+
+    by_count = census.key_tests(feed)
+    found = [
+        _offenders(rule, rows, parents).selectExpr(f"{literal(rule.id)} AS rule_id", *carried)
+        for rule in feed.relational_rules
+        if rule not in by_count
+    ]
+    if by_count:
+        found.append(_key_violations(feed, staged, parents, carried, counted))
     if feed.row_rules or not found:
         found.append(_row_violations(feed.row_rules, rows, carried))
     return union_all(found).selectExpr(
@@ -67,6 +77,7 @@ def find_violations_with_details(
     today: date,
     masks: Mapping[str, Callable[[Column], Column]],
     parents: Mapping[str, DataFrame] | None = None,
+    counted: Census | None = None,
 ) -> DataFrame:
     """:func:`find_violations` with ``details_json``: the values that the broken rule tests.
 
@@ -83,7 +94,7 @@ def find_violations_with_details(
         as_json = F.to_json(values, {"ignoreNullFields": "false"})
         details = F.when(F.col("rule_id") == rule.id, as_json).otherwise(details)
     tested = list(dict.fromkeys(name for rule in feed.rules for name in rule.expects.columns))
-    violations = find_violations(feed, staged, today, parents, keep=tested)
+    violations = find_violations(feed, staged, today, parents, tested, counted)
     return violations.withColumn("details_json", details).drop(*tested)
 
 
@@ -117,17 +128,27 @@ def _row_violations(rules: Sequence[Rule], rows: DataFrame, carried: Sequence[st
     return found.where("rule_id IS NOT NULL")
 
 
+def _key_violations(
+    feed: Feed,
+    staged: DataFrame,
+    parents: Mapping[str, DataFrame],
+    carried: Sequence[str],
+    counted: Census | None,
+) -> DataFrame:
+    failing = counted.failing if counted else census.failing_values(feed, staged, parents)
+    weights = counted.weights(failing) if counted else None
+    values = staged.select(*carried, census.tagged_values(feed).alias("_value"))
+    offenders = lookup(values, F.col("_value"), failing.select(KEY), "semi", weights=weights)
+    return offenders.select(census.rules_of_value(feed, "_value").alias("rule_id"), *carried)
+
+
 def _offenders(rule: Rule, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     expects = rule.expects
-    if isinstance(expects, Unique):
-        repeated = measured(repeated_keys(rows, expects.column).select(KEY))
-        return lookup(rows, fold(expects.column), repeated, "semi")
+    if isinstance(expects, OneOf):
+        allowed = keyed(expects.values.toDF("value"), "value").distinct()
+        return lookup(rows.dropna(subset=expects.column), fold(expects.column), allowed, "anti")
 
     parent = expects.parent
-    if parent.name not in parents:
-        raise ValueError(f"rule {rule.id} needs the known rows of feed {parent.name}")
-    if isinstance(expects, Exists):
-        return unmatched_rows(rows, fold(expects.value), keyed(parents[parent.name], parent.key))
     whole = keyed(parents[parent.name], parent.key, f"struct({', '.join(parent.columns)}) parent")
     return lookup(rows, fold(expects.column), whole, "inner").where(expects.condition.broken())
 

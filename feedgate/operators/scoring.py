@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedgate.functions.numbers import percent
 from feedgate.functions.text import literal
 from feedgate.model import Feed
-from feedgate.operators.frames import row_counts, totals, union_all
+from feedgate.operators.census import Census
+from feedgate.operators.frames import labelled, row_counts, totals, union_all
 from feedgate.operators.gate import FATES
 from feedgate.operators.joins import KEY, keyed
 
@@ -41,16 +42,13 @@ def with_verdict(counts: DataFrame) -> DataFrame:
 
 
 def score_tables(
-    staged: Mapping[Feed, DataFrame], trusted: Mapping[Feed, DataFrame], exceptions: DataFrame
+    staged: Mapping[Feed, Census], trusted: Mapping[Feed, DataFrame], exceptions: DataFrame
 ) -> DataFrame:
     """One row of the run log per feed, even an empty one, from the exceptions of one run.
 
     It lacks ``run_at``, and has ``exception_rows`` and the rows ``trusted_before`` the run.
     """
 
-    def sizes(tables: Mapping[Feed, DataFrame], total: str) -> DataFrame:
-        return row_counts({feed.log_name: tables[feed] for feed in tables}, "table_name", total)
-
     def of_table(values: Mapping[Feed, str]) -> Column:
         cases = (f"WHEN {literal(feed.log_name)} THEN {literal(v)}" for feed, v in values.items())
         return F.expr(f"CASE table_name {' '.join(cases)} END")
@@ -61,7 +59,13 @@ def score_tables(
         f"int({KEY} IS NOT NULL) AS violations_count",
         "count AS exception_rows",
     )
-    counts = [logged, sizes(staged, "population_count"), sizes(trusted, "trusted_before")]
+    sizes = {feed.log_name: rows for feed, rows in trusted.items()}
+    populations = {feed.log_name: counted.population for feed, counted in staged.items()}
+    counts = [
+        logged,
+        labelled("table_name", populations).withColumnRenamed("copies", "population_count"),
+        row_counts(sizes, "table_name", "trusted_before"),
+    ]
     labels = {
         "rule_id": of_table({feed: feed.score_id for feed in staged}),
         "rule_desc": of_table({feed: feed.score_text for feed in staged}),

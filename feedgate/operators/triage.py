@@ -1,4 +1,4 @@
-"""Changes of status in the exception log. Each keeps every row and adds its ``old_status``."""
+"""Changes of status in the exception log. Each keeps every row and every other column."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold_sql, fold_value, literal
 from feedgate.model import Feed
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, lookup, measured
+from feedgate.operators.joins import KEY, lookup
 from feedgate.tables import IGNORED, OPEN, RESOLVED
 
 # An issue is one key of one table breaking one rule, however often it was logged.
@@ -22,20 +22,24 @@ def has_status(status: str, column: str = "status") -> str:
     return f"{fold_sql(column)} = {literal(fold_value(status))}"
 
 
-def apply_decisions(log: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
-    """Give open rows the latest decision on their issue, unless they were logged after it.
+def latest_decisions(log: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
+    """The latest decision on each issue that has any.
 
     A decision is a resolved or ignored row of the log or of ``submitted``, which has the columns
     of :data:`feedgate.tables.DECISIONS`. Of two at the same time, resolved wins.
     """
     rows = log if submitted is None else union_all([log, submitted])
     decided = rows.where(f"pk_1 IS NOT NULL AND ({has_status(RESOLVED)} OR {has_status(IGNORED)})")
-    decisions = decided.groupBy(F.expr(ISSUE).alias(KEY)).agg(
+    return decided.groupBy(F.expr(ISSUE).alias(KEY)).agg(
         F.expr("max(snapshot_at) AS decided_at"),
         F.expr(f"max(snapshot_at) FILTER (WHERE {has_status(RESOLVED)}) AS resolved_at"),
     )
+
+
+def apply_decisions(log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Give open rows the latest decision on their issue, unless they were logged after it."""
     decision = f"if(resolved_at = decided_at, '{RESOLVED}', '{IGNORED}')"
-    matched = lookup(log, F.expr(ISSUE), measured(decisions), before_write=True)
+    matched = lookup(log, F.expr(ISSUE), decisions)
     return _close(matched, log.columns, "snapshot_at <= decided_at", decision)
 
 
@@ -49,10 +53,10 @@ def resolve_trusted_keys(log: DataFrame, trusted: Mapping[Feed, DataFrame]) -> D
         rows.selectExpr(f"{place(literal(feed.log_name), feed.key)} AS {KEY}", "true AS is_trusted")
         for feed, rows in trusted.items()
     )
-    matched = lookup(log, F.expr(place("source_table", "pk_1")), keys, before_write=True)
+    matched = lookup(log, F.expr(place("source_table", "pk_1")), keys)
     return _close(matched, log.columns, "is_trusted", literal(RESOLVED))
 
 
 def _close(rows: DataFrame, columns: list[str], condition: str, status: str) -> DataFrame:
     closed = f"if({has_status(OPEN)} AND {condition}, {status}, status) AS status"
-    return rows.selectExpr(*(closed if c == "status" else c for c in columns), "status old_status")
+    return rows.selectExpr(*(closed if c == "status" else c for c in columns))

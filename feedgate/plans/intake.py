@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,23 @@ from pyspark.sql import functions as F
 
 from feedgate.custody import CLEANSING, FEEDS
 from feedgate.functions.text import literal
-from feedgate.model import Feed, Run
+from feedgate.model import Feed, Field, Run
 from feedgate.operators.cleansing import Step
-from feedgate.operators.frames import union_all
+from feedgate.operators.frames import constants, union_all
 from feedgate.operators.parsing import ACCEPTED, REASONS, REJECTED, SKIPPED, parse_lines
 from feedgate.plans.cleanse import write_cleansed
 from feedgate.plans.load import run_load
 from feedgate.plans.staging import delivery_key
-from feedgate.reports.audit import DEFECT_MEASURES, audit_layer
 from feedgate.runtime import in_parallel
 from feedgate.sources.landing import Landing
 from feedgate.sources.warehouse import Batch, Warehouse
-from feedgate.tables import AUDIT_LOG, RECEIVED_LINES, REJECTED_LINES
+from feedgate.tables import RECEIVED_LINES, REJECTED_LINES, SKIPPED_FILES
 
 log = logging.getLogger(__name__)
 
+# Where a row came from, as far as its lines say. Of equal rows, cleansing keeps the first.
+_LINE_ORDER = (Field("file_name"), Field("line_no", "bigint"), Field("line_id", "bigint"))
+
 
 def receive_lines(
     warehouse: Warehouse, feed: Feed, lines: DataFrame, delivered_at: datetime
@@ -41,7 +44,7 @@ def receive_lines(
         f"{literal(delivered_at)} AS delivered_at",
     )
     parts = warehouse.write_split(feed.staging, stamped, by="verdict")
-    key = _intake_key(feed, delivered_at)
+    key = intake_key(feed, delivered_at)
     return parts.of(ACCEPTED), [
         Batch(RECEIVED_LINES, list(parts.values()), key),
         Batch(REJECTED_LINES, parts.of(REJECTED), key),
@@ -63,18 +66,44 @@ def reload_staging(
     """
     if not landing.storage.exists(landing.root):
         raise FileNotFoundError(f"there is no landing folder at {landing.root}")
+    lines = {feed: landing.lines(feed) for feed in feeds}
+    skipped = (note_skipped_files(warehouse, landing, feed, delivered_at) for feed in feeds)
+    warehouse.commit(*stage_lines(warehouse, lines, delivered_at, cleansing), *skipped, steps=steps)
+
+
+def stage_lines(
+    warehouse: Warehouse,
+    lines: Mapping[Feed, DataFrame],
+    delivered_at: datetime,
+    cleansing: Mapping[str, Sequence[Step]] | None = None,
+) -> list[Batch]:
+    """The batches that replace staging with the rows of these lines, and record what was lost."""
     key = delivery_key(delivered_at)
 
     def take_in(feed: Feed) -> list[Batch]:
-        staged, batches = receive_lines(warehouse, feed, landing.lines(feed), delivered_at)
+        staged, batches = receive_lines(warehouse, feed, lines[feed], delivered_at)
         if cleansing and feed.name in cleansing:
-            typed = warehouse.read_folders(feed.staging, staged)
+            origin = [field for field in _LINE_ORDER if field.name in lines[feed].columns]
+            traceable = replace(feed.staging, fields=(*feed.staging.fields, *origin))
+            typed = warehouse.read_folders(traceable, staged)
             staged, dropped = write_cleansed(warehouse, feed, typed, cleansing[feed.name])
             batches.append(Batch(feed.dropped, dropped, key))
         return [*batches, Batch(feed.staging, staged, key, replaces_table=True)]
 
-    per_feed = in_parallel(warehouse.spark, take_in, feeds)
-    warehouse.commit(*(batch for batches in per_feed for batch in batches), steps=steps)
+    return [batch for batches in in_parallel(warehouse.spark, take_in, lines) for batch in batches]
+
+
+def note_skipped_files(
+    warehouse: Warehouse, landing: Landing, feed: Feed, delivered_at: datetime
+) -> Batch:
+    """Warn of a feed's landed files that Spark will not read, and make a batch that lists them."""
+    paths, folders = landing.storage.hidden_entries(landing.folder(feed)), []
+    if paths:
+        log.warning("%d files are skipped for their names, such as %s", len(paths), paths[0])
+        rows = [(delivered_at, feed.name, path) for path in paths]
+        listed = constants(warehouse.spark, SKIPPED_FILES.columns, rows)
+        folders.append(warehouse.write(SKIPPED_FILES, listed))
+    return Batch(SKIPPED_FILES, folders, key=landing.folder(feed))
 
 
 def load_files(
@@ -94,10 +123,9 @@ def load_files(
     if not warehouse.has_step(staged):
         reload_staging(warehouse, landing, run.at, feeds, cleansing, steps=[staged])
     report = run_load(warehouse, run, feeds, strict)
-    audit_trusted_layer(warehouse, run)
 
     lines = union_all(
-        warehouse.read(RECEIVED_LINES, [_intake_key(feed, run.at)]).selectExpr(
+        warehouse.read(RECEIVED_LINES, [intake_key(feed, run.at)]).selectExpr(
             f"{literal(feed.log_name)} AS table_name",
             f"count_if(verdict != '{SKIPPED}') AS data_lines",
             f"count_if(verdict = '{REJECTED}') AS parse_rejects",
@@ -108,18 +136,6 @@ def load_files(
     return report.join(lines, "table_name").withColumn("cleansed_away", cleansed_away)
 
 
-def audit_trusted_layer(warehouse: Warehouse, run: Run) -> None:
-    """Append an audit of the trusted tables to the audit log, and warn of each defect in it."""
-    if run.id in warehouse.batch_keys(AUDIT_LOG):
-        return
-    audit = audit_layer(lambda feed: warehouse.read(feed.trusted))
-    warehouse.append(AUDIT_LOG, audit.withColumn("run_at", F.expr(literal(run.at))), key=run.id)
-    stored = warehouse.read(AUDIT_LOG, [run.id])
-    defects = stored.where(F.col("measure").isin(DEFECT_MEASURES)).where("total > 0")
-    for defect in defects.take(len(DEFECT_MEASURES)):
-        log.warning("%s: the trusted layer has %s = %d", run.id, defect.measure, defect.total)
-
-
 def file_counts(warehouse: Warehouse) -> DataFrame:
     """For each ``feed`` and ``file_name`` taken in: its ``staged_rows`` and rejects by reason."""
     return warehouse.read(RECEIVED_LINES).groupBy("feed", "file_name").agg(
@@ -128,5 +144,6 @@ def file_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _intake_key(feed: Feed, delivered_at: datetime) -> str:
+def intake_key(feed: Feed, delivered_at: datetime) -> str:
+    """The key of a feed's delivery among the received and the rejected lines."""
     return f"{feed.name} of {delivery_key(delivered_at)}"

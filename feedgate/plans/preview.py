@@ -57,9 +57,9 @@ class Preview:
             self._known[parent.name, whole_rows] = self._trusted_after_load(parent, whole_rows)
         return self._known[parent.name, whole_rows]
 
-    def violations(self, feed: Feed) -> DataFrame:
-        """The exceptions that the load would log for a feed."""
-        return find_violations(feed, self.staged(feed), self._today, self._parents(feed))
+    def violations(self, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+        """The exceptions that the load would log for a feed, with the columns in ``keep``."""
+        return find_violations(feed, self.staged(feed), self._today, self._parents(feed), keep)
 
     def rows(self, feed: Feed) -> DataFrame:
         """Each staged row of a feed with the ``fate`` that it would meet, and the ``cause``."""

@@ -1,7 +1,10 @@
-"""Tables for people who may not see personal data. A refresh replaces them in one commit."""
+"""Tables for people who may not see personal data. A refresh replaces them whole."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES, UNKNOWN_REGION
@@ -9,7 +12,8 @@ from feedgate.functions.masking import redact, token
 from feedgate.functions.text import fold, fold_sql
 from feedgate.model import Field, Table
 from feedgate.operators.joins import keyed, lookup
-from feedgate.runtime import in_parallel, spread
+from feedgate.runtime import in_parallel
+from feedgate.sources.storage import Storage
 from feedgate.sources.warehouse import Batch, Warehouse
 
 MASKED_ACCOUNTS = Table(
@@ -52,7 +56,7 @@ def publish_masked_tables(warehouse: Warehouse, secret: str) -> None:
         "account_last4": F.right(F.col(ACCOUNTS.key), F.lit(4)),
         "masked_name": redact(F.col("investor_name")),
     }
-    accounts, trades = (spread(warehouse.read(feed.trusted)) for feed in (ACCOUNTS, TRADES))
+    accounts, trades = (warehouse.read(feed.trusted) for feed in (ACCOUNTS, TRADES))
     masked = {
         MASKED_ACCOUNTS: accounts.withColumns(stand_ins),
         MASKED_TRADES: trades.withColumn("account_token", account_token),
@@ -65,16 +69,32 @@ def publish_masked_tables(warehouse: Warehouse, secret: str) -> None:
     warehouse.commit(*in_parallel(warehouse.spark, write, masked))
 
 
-def publish_dashboard_extract(warehouse: Warehouse) -> None:
-    """Publish trusted trades with account and security attributes, one folder per region.
+def publish_dashboard_extract(warehouse: Warehouse, path: str | None = None) -> DataFrame:
+    """Publish trusted trades with account and security attributes, and return what was stored.
 
-    Storage permissions on those folders can then confine each dashboard to its regions.
+    The extract lies at ``path``, by default ``dashboard`` in the warehouse, with one folder per
+    region, so storage permissions on those can confine each dashboard to its regions. A refresh is
+    written beside it and then takes its place. The earlier extract moves to ``<path>-retired``,
+    which only its owner can enter. Anything else at ``path`` is left alone and refused.
     """
     trades = warehouse.read(TRADES.trusted)
     accounts, securities = warehouse.read(ACCOUNTS.trusted), warehouse.read(SECURITIES.trusted)
     region = f"nullif({fold_sql('region')}, '') AS region"
     of_account = keyed(accounts, ACCOUNTS.key, region, "account_type", "country")
     of_security = keyed(securities, SECURITIES.key, "security_name", "asset_type")
-    rows = lookup(trades, fold(ACCOUNTS.key), of_account, before_write=True)
+    rows = lookup(trades, fold(ACCOUNTS.key), of_account)
     rows = lookup(rows, fold(SECURITIES.key), of_security, sample_from=trades)
-    warehouse.replace(DASHBOARD_TRADES, rows.fillna({"region": UNKNOWN_REGION}), ["region"])
+    extract = rows.fillna({"region": UNKNOWN_REGION}).selectExpr(*DASHBOARD_TRADES.casts)
+
+    path = (path or f"{warehouse.root}/dashboard").rstrip("/")
+    storage, retired, refresh = Storage(warehouse.spark, path), f"{path}-retired", uuid4().hex
+    if any(not name.startswith("region=") for name in storage.names(path)):
+        raise FileExistsError(f"{path} holds something other than a dashboard extract")
+    extract.write.partitionBy("region").parquet(f"{path}-{refresh}")
+    if storage.exists(path):
+        storage.make_folder(retired)
+        storage.make_private(retired)
+        storage.move(path, f"{retired}/before-{refresh}")
+    storage.move(f"{path}-{refresh}", path)
+    stored = warehouse.spark.read.schema(DASHBOARD_TRADES.schema).parquet(path)
+    return stored.select(DASHBOARD_TRADES.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,39 +15,52 @@ from feedgate.model import Feed, Field, Run, Table
 from feedgate.operators.frames import union_all
 from feedgate.operators.replay import known_since, releasable_rows, release_times
 from feedgate.operators.rules import exception_records
-from feedgate.operators.triage import apply_decisions, resolve_trusted_keys
+from feedgate.operators.triage import apply_decisions, latest_decisions, resolve_trusted_keys
 from feedgate.plans.load import Load
+from feedgate.plans.maintenance import batches_holding, rewrite_batches
 from feedgate.plans.preview import Preview
 from feedgate.plans.staging import delivery_key, stage_deliveries
+from feedgate.runtime import materialize
 from feedgate.sources.warehouse import Batch, Warehouse
-from feedgate.tables import EXCEPTIONS
+from feedgate.tables import EXCEPTIONS, TRIAGED_LOG
 
-# An update stores each row's former status beside the new one, which is its audit trail.
-_UPDATED_LOG = replace(EXCEPTIONS, fields=(*EXCEPTIONS.fields, Field("old_status")))
+# Rewritten batches also hold each row's status just before the triage that wrote them.
+_JUST_TRIAGED = replace(EXCEPTIONS, fields=(*EXCEPTIONS.fields, Field("status_before")))
 
 
 def log_exceptions(warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Append the violations of everything staged to the log, without promoting anything."""
+    """Append the violations of everything staged to the log, once, without promoting anything."""
+    step = f"{run.id}: exceptions logged"
+    if warehouse.has_step(step):
+        return
     preview = Preview(warehouse, run.today, feeds)
     records = union_all(exception_records(feed, preview.violations(feed), run) for feed in feeds)
-    warehouse.append(EXCEPTIONS, records, key=run.id)
+    parts = warehouse.write_split(EXCEPTIONS, records, by="status")
+    warehouse.commit(Batch(EXCEPTIONS, list(parts.values()), key=step), steps=[step])
 
 
-def triage_log(warehouse: Warehouse, submitted: DataFrame | None = None) -> DataFrame:
+def triage_log(
+    warehouse: Warehouse, submitted: DataFrame | None = None, feeds: Sequence[Feed] = ()
+) -> DataFrame:
     """Close the open rows of each issue decided in the log or in ``submitted`` decisions.
 
-    Returns the stored log afterwards, with each row's ``old_status``.
+    In the same pass, resolve the other open rows whose key is trusted by now in one of ``feeds``.
+    Returns the stored log afterwards, with each row's status before this call as ``old_status``.
     """
-    return _store(warehouse, apply_decisions(warehouse.read(EXCEPTIONS), submitted))
+    decisions = materialize(latest_decisions(warehouse.read(EXCEPTIONS), submitted))
+    trusted = {feed: warehouse.read(feed.trusted) for feed in feeds}
 
+    def close(rows: DataFrame) -> DataFrame:
+        decided = apply_decisions(rows, decisions)
+        return resolve_trusted_keys(decided, trusted) if trusted else decided
 
-def auto_resolve(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Resolve the open rows whose key has reached the trusted layer since.
+    return _update_log(warehouse, close)
 
-    Returns the stored log afterwards, with each row's ``old_status``.
-    """
+
+def auto_resolve(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Only resolve the open rows whose key is trusted by now. Returns what triage does."""
     trusted = {feed: warehouse.read(feed.trusted) for feed in feeds}
-    return _store(warehouse, resolve_trusted_keys(warehouse.read(EXCEPTIONS), trusted))
+    return _update_log(warehouse, lambda rows: resolve_trusted_keys(rows, trusted))
 
 
 def awaiting_parents(feed: Feed) -> Table:
@@ -76,7 +89,10 @@ def replay_quarantine(warehouse: Warehouse, feed: Feed, today: date) -> DataFram
 
 
 def retry_held_rows(warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Load again, as a delivery of their own, the held rows whose missing parents have come."""
+    """Load again, as a delivery of their own, the held rows whose missing parents have come.
+
+    That delivery leaves staging when it is loaded, or a later load would see each row twice.
+    """
 
     def releasable(feed: Feed) -> DataFrame:
         parents = {parent.name: warehouse.read(parent.trusted) for parent in feed.parents}
@@ -84,11 +100,25 @@ def retry_held_rows(warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = FEED
         rows = releasable_rows(feed, held, trusted, parents)
         return rows.selectExpr("*", f"{literal(run.at)} AS delivered_at")
 
+    children = [feed for feed in feeds if feed.parents]
     if not warehouse.has_step(run.id):
-        stage_deliveries(warehouse, {feed: releasable(feed) for feed in feeds if feed.parents})
+        stage_deliveries(warehouse, {feed: releasable(feed) for feed in children})
     Load(warehouse, run, feeds, batch=delivery_key(run.at)).execute()
+    warehouse.commit(*(Batch(feed.staging, [], delivery_key(run.at)) for feed in children))
+
+
+def _update_log(warehouse: Warehouse, close: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rewrite just the batches, and so the runs, in which ``close`` changes a status."""
 
+    def updated(rows: DataFrame) -> DataFrame:
+        closed = close(rows.withColumn("status_before", F.col("status")))
+        trail = F.expr("if(status != status_before, status_before, old_status)")
+        return closed.withColumn("old_status", trail)
 
-def _store(warehouse: Warehouse, updated: DataFrame) -> DataFrame:
-    warehouse.commit(Batch(EXCEPTIONS, [warehouse.write(EXCEPTIONS, updated)], replaces_table=True))
-    return warehouse.read(_UPDATED_LOG)
+    touched = batches_holding(
+        warehouse, TRIAGED_LOG, lambda rows: updated(rows).where("status != status_before")
+    )
+    warehouse.commit(*rewrite_batches(warehouse, TRIAGED_LOG, updated, touched))
+    others = sorted({*warehouse.batch_keys(EXCEPTIONS)} - {*touched})
+    untouched = warehouse.read(EXCEPTIONS, others).withColumn("old_status", F.col("status"))
+    return untouched.union(warehouse.read(_JUST_TRIAGED, touched))

@@ -7,16 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.custody import ACCOUNTS, ACTIONS, CLEANSING, FEEDS, SECURITIES, TRADES
-from feedgate.model import Feed
-from feedgate.operators.cleansing import cleanse, trace_changes
+from feedgate.model import Feed, Run
+from feedgate.operators.cleansing import IS_KEPT, cleanse, trace_changes
 from feedgate.operators.duplicates import first_per_key, rekeyed_copies
-from feedgate.operators.frames import labelled, union_all
+from feedgate.operators.frames import labelled, totals, union_all
 from feedgate.plans import repair
 from feedgate.plans.cleanse import export_cleansed_feeds
+from feedgate.plans.intake import reload_staging
 from feedgate.plans.preview import Preview
-from feedgate.queries import TODAY
+from feedgate.queries import EVENING_RUN, TODAY
+from feedgate.reports.audit import control_totals
 from feedgate.sources.folder import TableFolder
 from feedgate.sources.landing import Landing
+from feedgate.tables import REJECTED_LINES
 
 
 def cleanse_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,23 @@ def cleanse_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_cleansed_feeds(warehouse, Landing(spark, f"{warehouse.root}/cleansed"))
 
 
+def cleansed_files_to_staging(
+    spark: SparkSession, data_dir: str, run: Run = EVENING_RUN
+) -> DataFrame:
+    """Write the cleansed files and stage them elsewhere. Control totals show nothing was lost."""
+    tables = TableFolder(spark, data_dir)
+    source, target = tables.working_copy(*(feed.staging for feed in FEEDS)), tables.working_copy()
+    files = Landing(spark, f"{source.root}/cleansed", multiline=True)
+    written = export_cleansed_feeds(source, files).where(IS_KEPT)
+    reload_staging(target, files, run.at)
+    counts = [
+        written.selectExpr("feed", "row_count AS kept_rows"),
+        target.read(REJECTED_LINES).selectExpr("feed", "1 AS rejected_rows"),
+        labelled("feed", {f.name: control_totals(f, target.read(f.staging)) for f in FEEDS}),
+    ]
+    return totals(union_all(counts), by=["feed"])
+
+
 def cleanse_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged account with its number padded, and whether it is kept or why it is dropped."""
     cleansed = _cleansed(spark, data_dir, ACCOUNTS)

@@ -1,5 +1,7 @@
 """The cleansing and repair reports in DuckDB's SQL."""
 
+from feedgate.custody import FEEDS
+from feedgate.model import Feed
 from feedgate.queries.loading_sql import FULL_LOAD
 from feedgate.queries.rules_sql import BAD_NUMBER, norm
 
@@ -133,3 +135,22 @@ REPAIR_GAIN = f"""
               WITH stg_trades AS (FROM repaired_trades), stg_actions AS (FROM repaired_actions)
               FROM ({FULL_LOAD})))
     WHERE rule_id IN ('TRX_All', 'CA_All')"""
+
+
+def _control_totals(feed: Feed) -> str:
+    texts = [field for field in feed.fields if field.is_text]
+    faults = [f"length({field.name}) > {field.width}" for field in texts]
+    faults += [f"year({f.name}) NOT BETWEEN 1 AND 9999" for f in feed.fields if f.type == "date"]
+    nulls = " + ".join(f"(nullif({name}::VARCHAR, '') IS NULL)::INT" for name in feed.columns)
+    return f"""
+        SELECT '{feed.name}' AS feed, count(*) AS kept_rows,
+               count(*) FILTER (NOT fits) AS rejected_rows, count(*) FILTER (fits) AS staged_rows,
+               count(*) FILTER (fits AND regexp_matches(text, '[\\n\\r]')) AS multiline_rows,
+               coalesce(sum({nulls}) FILTER (fits), 0)::BIGINT AS null_values,
+               coalesce(sum(length(text)) FILTER (fits), 0)::BIGINT AS text_length
+        FROM (SELECT *, ({" OR ".join(faults)}) IS NOT TRUE AS fits,
+                     concat({", ".join(field.name for field in texts)}) AS text
+              FROM stg_{feed.name})"""
+
+
+CLEANSED_FILES_TO_STAGING = on_cleansed_rows(" UNION ALL ".join(map(_control_totals, FEEDS)))

@@ -16,7 +16,6 @@ from feedgate.operators.access import (
 )
 from feedgate.operators.frames import labelled
 from feedgate.plans.sharing import (
-    DASHBOARD_TRADES,
     MASKED_ACCOUNTS,
     MASKED_TRADES,
     publish_dashboard_extract,
@@ -27,9 +26,8 @@ from feedgate.reports.kpis import quality_by_region, settlement_by_region
 from feedgate.sources.folder import TableFolder
 from feedgate.tables import GRANTS
 
-# Made-up values for trying the jobs out. Tables that are really shared need a secret of their own.
+# A made-up user for trying the jobs out.
 EXAMPLE_USER = "desk@bank.example"
-EXAMPLE_SECRET = "example-only"
 
 
 def region_visible_accounts(
@@ -56,7 +54,7 @@ def entitlement_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_entitlements(tables.read(GRANTS), accounts, trades)
 
 
-def mask_accounts(spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def mask_accounts(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:
     """Publish masked accounts and trades. Each masked account with the trades its token finds."""
     warehouse = TableFolder(spark, data_dir).working_copy(ACCOUNTS.trusted, TRADES.trusted)
     publish_masked_tables(warehouse, secret)
@@ -78,8 +76,7 @@ def regional_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish trusted trades by region, free of personal data, and return the extract."""
     sources = (feed.trusted for feed in (TRADES, ACCOUNTS, SECURITIES))
     warehouse = TableFolder(spark, data_dir).working_copy(*sources)
-    publish_dashboard_extract(warehouse)
-    return warehouse.read(DASHBOARD_TRADES).select(DASHBOARD_TRADES.columns)
+    return publish_dashboard_extract(warehouse)
 
 
 def settlement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.selectExpr(*trade, "median AS median_price", "deviation")
 
 
-def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_anomaly_scores(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every staged trade with how unusual it is for its security and account, and in what way."""
     tables = TableFolder(spark, data_dir)
-    scored = score_trades(tables.read(TRADES.staging), tables.read(TRADES.trusted))
+    scored = score_trades(tables.read(TRADES.staging), tables.read(TRADES.trusted), today)
     return scored.drop("trade_date", "settlement_date", "status", "currency_code")
 
 

@@ -9,6 +9,7 @@ from feedgate.model import Feed, Field, Run, Table
 from feedgate.operators.frames import row_counts, totals, union_all
 from feedgate.operators.parsing import ACCEPTED, REASONS, REJECTED, archived_lines, parse_lines
 from feedgate.plans.intake import file_counts, load_files, reload_staging
+from feedgate.plans.lineage import load_traced
 from feedgate.queries import EVENING_RUN
 from feedgate.runtime import scratch_folder
 from feedgate.sources.folder import TableFolder
@@ -39,6 +40,13 @@ def files_to_trusted(spark: SparkSession, data_dir: str, run: Run = EVENING_RUN)
     return report.select("table_name", *lines, *score, "promoted", "trusted_rows")
 
 
+def record_lineage(spark: SparkSession, data_dir: str, run: Run = EVENING_RUN) -> DataFrame:
+    """Load the archived lines, and say for each at which stage its way ended, and how."""
+    tables = TableFolder(spark, data_dir)
+    warehouse = tables.working_copy(*(feed.trusted for feed in FEEDS))
+    return load_traced(warehouse, tables.read(FEED_LINES), run).drop("run_at")
+
+
 def csv_to_staging(spark: SparkSession, data_dir: str, run: Run = EVENING_RUN) -> DataFrame:
     """Replace staging with the files' rows, and count rows before and after, files and rejects."""
     tables = TableFolder(spark, data_dir)

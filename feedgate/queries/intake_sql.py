@@ -2,8 +2,9 @@
 
 from feedgate.custody import ACCOUNTS, FEEDS, TRADES
 from feedgate.model import Feed, Field
-from feedgate.queries.cleansing_sql import on_cleansed_rows
-from feedgate.queries.loading_sql import FULL_LOAD, LOG_NAMES
+from feedgate.queries.cleansing_sql import CLEANSE_ACCOUNTS, on_cleansed_rows
+from feedgate.queries.loading_sql import EXCEPTIONS_OF, FULL_LOAD, LOG_NAMES, fates
+from feedgate.queries.rules_sql import norm
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -88,3 +89,40 @@ FILES_TO_TRUSTED = f"""
            data_lines - parse_rejects - population_count AS cleansed_away, population_count,
            violations_count, violations_pct, pass_fail, promoted, trusted_rows
     FROM ({on_cleansed_rows(FULL_LOAD)}) JOIN ({_LINE_COUNTS}) USING (table_name)"""
+
+_ORIGIN = "line_id, feed, file_name, line_no"
+_TYPED = ", ".join(
+    f"typed_{feed.name} AS MATERIALIZED ({_accepted(feed, _ORIGIN, 'NULL AS delivered_at')})"
+    for feed in FEEDS
+)
+_LOADED_LINES = "\nUNION ALL\n".join(
+    f"""SELECT {_ORIGIN}, 'load', fate, {feed.key}, coalesce(rules, [])
+        FROM ({fates(feed.name)})
+        LEFT JOIN (SELECT line_id, list(rule_id ORDER BY rule_id) AS rules
+                   FROM ({EXCEPTIONS_OF[feed.name].replace("AS pk_1", "AS pk_1, line_id")})
+                   GROUP BY line_id) USING (line_id)"""
+    for feed in FEEDS
+)
+
+RECORD_LINEAGE = f"""
+    WITH {_TYPED},
+    judged_accounts AS (WITH stg_accounts AS (FROM typed_accounts) {CLEANSE_ACCOUNTS}),
+    judged_actions AS (
+        SELECT *, CASE WHEN amount IS NULL THEN 'no_amount'
+                       WHEN row_number() OVER alike = 1 THEN 'kept' ELSE 'copy' END AS outcome
+        FROM typed_actions
+        WINDOW alike AS (
+            PARTITION BY {norm("security_id")}, {norm("action_type")}, action_date, amount
+            ORDER BY action_id, security_id, action_type, file_name, line_no, line_id)),
+    stg_accounts AS MATERIALIZED (FROM judged_accounts WHERE outcome = 'kept'),
+    stg_securities AS (FROM typed_securities),
+    stg_trades AS (FROM typed_trades),
+    stg_actions AS MATERIALIZED (FROM judged_actions WHERE outcome = 'kept')
+    SELECT line_id, l.feed, l.file_name, line_no, 'parsing' AS stage, reason AS outcome,
+           NULL::VARCHAR AS row_key, []::VARCHAR[] AS broken_rules
+    FROM ({DATA_LINES}) JOIN feed_lines l USING (line_id) WHERE reason IS NOT NULL
+    UNION ALL SELECT {_ORIGIN}, 'cleansing', outcome, account_number, []
+    FROM judged_accounts WHERE outcome <> 'kept'
+    UNION ALL SELECT {_ORIGIN}, 'cleansing', outcome, action_id, []
+    FROM judged_actions WHERE outcome <> 'kept'
+    UNION ALL {_LOADED_LINES}"""

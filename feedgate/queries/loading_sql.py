@@ -13,7 +13,7 @@ LOG_NAMES = {
     "actions": ("staging.Corporate_Actions_Staging", "CA_All", "All action rules"),
 }
 
-_EXCEPTIONS = {
+EXCEPTIONS_OF = {
     "accounts": rules_sql.ACCOUNT_EXCEPTIONS,
     "securities": rules_sql.SECURITY_EXCEPTIONS,
     "trades": f"{rules_sql.TRADE_VALUE_EXCEPTIONS} UNION ALL {rules_sql.TRADE_KEY_EXCEPTIONS}",
@@ -35,7 +35,7 @@ def fates(feed: str) -> str:
     key = KEYS[feed]
     return f"""
         SELECT *, CASE
-            WHEN {norm(key)} IN (SELECT {norm("pk_1")} FROM ({_EXCEPTIONS[feed]})
+            WHEN {norm(key)} IN (SELECT {norm("pk_1")} FROM ({EXCEPTIONS_OF[feed]})
                                  WHERE rule_id <> 'SEC_NullID') THEN 'quarantined'
             WHEN {norm(key)} IN (SELECT {norm(key)} FROM trusted_{feed}) THEN 'present'
             WHEN {key} IS NULL OR {repeats(feed)} OR {UNFIT[feed]} THEN 'rejected'
@@ -65,7 +65,7 @@ FULL_LOAD = "\nUNION ALL\n".join(
               FROM ({fates(feed)}))
         POSITIONAL JOIN (SELECT count(*) AS exception_rows,
                                 count(DISTINCT {norm("pk_1")}) AS violations_count
-                         FROM ({_EXCEPTIONS[feed]}))"""
+                         FROM ({EXCEPTIONS_OF[feed]}))"""
     for feed, (table_name, rule_id, _) in LOG_NAMES.items()
 )
 
@@ -115,7 +115,7 @@ _REASON = """CASE
 EXCEPTION_LOG_APPEND = "SELECT * FROM dq_exceptions" + "".join(
     f"""
     UNION ALL SELECT {RUN_AT}, '{names[0]}', rule_id, severity, {_REASON}, pk_1, owner, 'Open', NULL
-    FROM ({_EXCEPTIONS[feed]})"""
+    FROM ({EXCEPTIONS_OF[feed]})"""
     for feed, names in LOG_NAMES.items()
 )
 
@@ -138,7 +138,7 @@ def _held_causes(feed: str) -> str:
                if(fate = 'quarantined', rules, flatten([{broken}])) AS causes
         FROM ({fates(feed)})
         LEFT JOIN (SELECT {norm("pk_1")} AS id, list(DISTINCT rule_id) AS rules
-                   FROM ({_EXCEPTIONS[feed]}) WHERE rule_id <> 'SEC_NullID' GROUP BY 1)
+                   FROM ({EXCEPTIONS_OF[feed]}) WHERE rule_id <> 'SEC_NullID' GROUP BY 1)
                ON id = {norm(KEYS[feed])}
         WHERE fate IN ('quarantined', 'rejected')"""
 
@@ -172,3 +172,39 @@ QUARANTINE_REPLAY = f"""
     LEFT JOIN ({known_since("securities")}) s ON s.id = {norm("security_id")}
     WHERE transaction_id IS NOT NULL AND {rules_sql.BROKEN_VALUE_RULES} = 0
       AND (a.since <= delivered_at AND s.since <= delivered_at) IS NOT TRUE"""
+
+
+def _plain_copies(feed: str) -> str:
+    """The folded keys whose several rows are all the same, with their number."""
+    return f"""
+        SELECT {norm(KEYS[feed])} AS id, sum(n)::BIGINT AS copies
+        FROM (SELECT * EXCLUDE (delivered_at), count(*) AS n FROM stg_{feed} GROUP BY ALL)
+        WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1 AND copies > 1"""
+
+
+_CORRECTED = ", ".join(
+    f"""edited_{feed} AS MATERIALIZED (
+            FROM stg_{feed}
+            QUALIFY ({norm(key)} IN (SELECT id FROM ({_plain_copies(feed)}))) IS NOT TRUE
+                 OR row_number() OVER (PARTITION BY {norm(key)}) = 1),
+        loaded_{feed} AS MATERIALIZED (FROM trusted_{feed} UNION ALL {_promoted(feed)})"""
+    for feed, key in KEYS.items()
+)
+_IN_THEIR_PLACE = ", ".join(
+    f"stg_{feed} AS (FROM edited_{feed}), trusted_{feed} AS (FROM loaded_{feed})" for feed in KEYS
+)
+_EDITS = " UNION ALL ".join(
+    f"""SELECT '{LOG_NAMES[feed][0]}' AS table_name, coalesce(sum(copies), 0)::BIGINT deleted_rows,
+               count(*) AS inserted_rows FROM ({_plain_copies(feed)})"""
+    for feed in KEYS
+)
+_OUTCOME = """population_count, violations_count, pass_fail, quarantined, present, rejected,
+    promoted, trusted_rows"""
+
+CORRECT_AND_RELOAD = f"""
+    WITH {_CORRECTED}
+    SELECT {RUN_AT} AS run_at, table_name, 0::BIGINT AS deleted_rows, 0::BIGINT AS inserted_rows,
+           {_OUTCOME}
+    FROM ({FULL_LOAD})
+    UNION ALL SELECT {RUN_AT} + INTERVAL 1 HOUR, table_name, deleted_rows, inserted_rows, {_OUTCOME}
+    FROM (WITH {_IN_THEIR_PLACE} FROM ({FULL_LOAD})) JOIN ({_EDITS}) USING (table_name)"""

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.custody import TRADES
+from feedgate.functions.text import literal
+from feedgate.operators.frames import union_all
 from feedgate.queries import TODAY
 from feedgate.reports import exceptions, trends
+from feedgate.sources.exception_log import ExceptionLog, Request
 from feedgate.sources.folder import TableFolder
 from feedgate.tables import EXCEPTIONS, RUN_LOG
 
+LATEST = Request()
+
+# Questions that someone might ask of the sample logs.
+EXAMPLE_REQUESTS = (
+    Request(datetime(2025, 7, 1)),
+    Request(datetime(2025, 4, 1), source_table=TRADES.log_name),
+    Request(datetime(2025, 6, 6, 22), rule_id="TRX_MissingAccount"),
+    Request(datetime(2025, 9, 12)),
+)
+
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hundred scores."""
@@ -23,19 +37,34 @@ def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rate_trend(_run_log(spark, data_dir))
 
 
-def latest_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exceptions of the latest run that logged any."""
-    return exceptions.latest_run(_exception_log(spark, data_dir))
+def latest_exceptions(spark: SparkSession, data_dir: str, request: Request = LATEST) -> DataFrame:
+    """All exceptions of the latest run that logged any, or those that are requested."""
+    return ExceptionLog(TableFolder(spark, data_dir)).rows(request)
+
+
+def violations_by_rule(spark: SparkSession, data_dir: str, request: Request = LATEST) -> DataFrame:
+    """Which rules were broken among those exceptions, and how often."""
+    return exceptions.count_by_rule(latest_exceptions(spark, data_dir, request))
 
 
-def violations_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules the latest logged run broke, and how often."""
-    return exceptions.count_by_rule(latest_exceptions(spark, data_dir))
+def exception_sample(spark: SparkSession, data_dir: str, request: Request = LATEST) -> DataFrame:
+    """Ten of those exceptions."""
+    return exceptions.first_exceptions(latest_exceptions(spark, data_dir, request))
 
 
-def exception_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten exceptions of the latest logged run."""
-    return exceptions.first_exceptions(latest_exceptions(spark, data_dir))
+def run_drilldown(
+    spark: SparkSession, data_dir: str, requests: Sequence[Request] = EXAMPLE_REQUESTS
+) -> DataFrame:
+    """For each numbered request: what its run broke, how often, and on which keys."""
+    log = ExceptionLog(TableFolder(spark, data_dir))
+    return union_all(
+        exceptions.drill_down(log.rows(request)).selectExpr(
+            f"{number} AS request",
+            f"CAST({literal(log.run_of(request))} AS timestamp_ntz) AS run_at",
+            "*",
+        )
+        for number, request in enumerate(requests, start=1)
+    )
 
 
 def violating_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,20 @@ LOGGED_TRADE_LOOKUP = f"""
     JOIN (SELECT {_KEY} AS id, count(*) AS logged_rows, max(snapshot_at) AS last_logged_at
           FROM dq_exceptions WHERE source_table = 'staging.Transactions_Staging' GROUP BY 1)
       ON id = {norm("transaction_id")}"""
+
+RUN_DRILLDOWN = """
+    WITH requests (request, up_to, only_table, only_rule) AS (VALUES
+        (1, TIMESTAMP '2025-07-01', NULL, NULL),
+        (2, TIMESTAMP '2025-04-01', 'staging.Transactions_Staging', NULL),
+        (3, TIMESTAMP '2025-06-06 22:00:00', NULL, 'TRX_MissingAccount'),
+        (4, TIMESTAMP '2025-09-12', NULL, NULL)),
+    runs AS (SELECT run_at FROM dq_run_log UNION SELECT snapshot_at FROM dq_exceptions)
+    SELECT request, run_at, source_table, rule_id, severity, count(*) AS violations,
+           (row_number() OVER (PARTITION BY request
+                ORDER BY source_table, count(*) DESC, severity DESC, rule_id))::INT AS position,
+           coalesce(list_sort(list_distinct(list(pk_1)))[:10], []) AS example_keys
+    FROM (SELECT *, (SELECT max(run_at) FROM runs WHERE run_at <= up_to) AS run_at FROM requests)
+    JOIN dq_exceptions ON snapshot_at = run_at
+    WHERE source_table = coalesce(only_table, source_table)
+      AND rule_id = coalesce(only_rule, rule_id)
+    GROUP BY request, run_at, source_table, rule_id, severity"""

@@ -16,6 +16,7 @@ from feedgate.custody import (
     SECURITIES,
     TRADES,
 )
+from feedgate.functions.conditions import not_null
 from feedgate.model import AgreesWithParent, Condition, Feed, Rule
 from feedgate.operators.constraints import (
     count_failed_checks,
@@ -26,6 +27,7 @@ from feedgate.operators.constraints import (
 from feedgate.operators.frames import labelled, union_all
 from feedgate.operators.rules import find_violations, find_violations_with_details
 from feedgate.plans.preview import Preview
+from feedgate.plans.revalidation import revalidate
 from feedgate.queries import TODAY
 from feedgate.sources.folder import TableFolder
 
@@ -60,6 +62,18 @@ EXTRA_TRADE_RULES = (
     ),
 )
 
+# The feeds after two rules that a team might bring in for the parents.
+TIGHTENED_FEEDS = (
+    ACCOUNTS.revise_rules(
+        Rule("ACCT_NoRegion", "Medium", "Account Master", "Region is missing", not_null("region"))
+    ),
+    SECURITIES.revise_rules(
+        Rule("SEC_NoISIN", "Medium", "Securities Master", "ISIN is missing", not_null("isin"))
+    ),
+    TRADES,
+    ACTIONS,
+)
+
 
 def account_exceptions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Staged accounts with a malformed number or currency, once per rule broken."""
@@ -99,6 +113,13 @@ def custom_trade_rules(
     return violations.select(_EXCEPTION_COLUMNS)
 
 
+def trusted_revalidation(
+    spark: SparkSession, data_dir: str, today: date = TODAY, feeds: Sequence[Feed] = TIGHTENED_FEEDS
+) -> DataFrame:
+    """The trusted rows that changed rules would keep out, by their own fault or their parent's."""
+    return revalidate(TableFolder(spark, data_dir), feeds, today)
+
+
 def exception_details(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The trades' row-rule exceptions with the offending values as JSON, personal data masked."""
     feed = TRADES.with_rules(TRADES.row_rules)

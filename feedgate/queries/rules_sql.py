@@ -178,3 +178,31 @@ FOREIGN_KEY_VIOLATIONS = "\nUNION ALL\n".join(
         ("action_security", "actions", "securities"),
     )
 )
+
+_NO_REGION = _rule_hits("accounts", ("ACCT_NoRegion", "Medium", "Account Master", "region IS NULL"))
+_NO_ISIN = _rule_hits("securities", ("SEC_NoISIN", "Medium", "Securities Master", "isin IS NULL"))
+
+TRUSTED_REVALIDATION = f"""
+    WITH {", ".join(f"stg_{feed} AS (FROM trusted_{feed})" for feed in KEYS)},
+    parents AS (
+        SELECT 'accounts' AS feed, * FROM ({ACCOUNT_EXCEPTIONS} UNION ALL {_NO_REGION})
+        UNION ALL SELECT 'securities', * FROM ({SECURITY_EXCEPTIONS} UNION ALL {_NO_ISIN})),
+    sound_accounts AS (FROM stg_accounts WHERE region IS NOT NULL AND {SOUND_ACCOUNT}),
+    sound_securities AS (FROM stg_securities WHERE isin IS NOT NULL),
+    children AS (
+        WITH stg_accounts AS (FROM sound_accounts), trusted_accounts AS (FROM sound_accounts),
+             stg_securities AS (FROM sound_securities),
+             trusted_securities AS (FROM sound_securities)
+        SELECT 'trades' AS feed, e.*, left(account_number, 10) AS account_number, security_id
+        FROM ({TRADE_VALUE_EXCEPTIONS} UNION ALL {TRADE_KEY_EXCEPTIONS}) e
+        JOIN stg_trades ON pk_1 = transaction_id
+        UNION ALL SELECT 'actions', e.*, NULL, security_id
+        FROM ({ACTION_EXCEPTIONS}) e JOIN stg_actions ON pk_1 = action_id)
+    SELECT feed, pk_1, rule_id, severity, owner, []::VARCHAR[] AS parent_rules FROM parents
+    UNION ALL SELECT feed, pk_1, rule_id, severity, owner, coalesce(rules, []) FROM children
+    LEFT JOIN (SELECT feed || {norm("pk_1")} AS parent, list(rule_id ORDER BY rule_id) AS rules
+               FROM parents GROUP BY parent)
+           ON parent = CASE
+               WHEN rule_id LIKE '%MissingAccount' THEN 'accounts' || {norm("account_number")}
+               WHEN rule_id LIKE '%MissingSecurity' THEN 'securities' || {norm("security_id")}
+           END"""

@@ -2,41 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.custody import FEEDS, TRADES
+from feedgate.custody import FEEDS
 from feedgate.functions.numbers import money_total
 from feedgate.functions.text import fold, literal
 from feedgate.model import Exists, Feed
-from feedgate.operators.constraints import count_orphans, count_repeated_keys
+from feedgate.operators.constraints import (
+    count_failed_checks,
+    count_nulls,
+    count_orphans,
+    count_repeated_keys,
+)
 from feedgate.operators.frames import row_counts, totals, union_all
 from feedgate.operators.joins import KEY, keyed
+from feedgate.operators.rules import repeated_keys
 
-# The names under which an audit reports orphans, by foreign key, and repeated trade ids.
-_ORPHAN_MEASURES = {"trade_account": "Bad_Account_FK", "trade_security": "Bad_Security_FK"}
-_DUPLICATE_MEASURE = "Dup_Txn"
-DEFECT_MEASURES = [*_ORPHAN_MEASURES.values(), _DUPLICATE_MEASURE]
 
+def audit_layer(rows_of: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """A ``total`` per ``measure``: each table's rows, and the orphans and repeats of its audits.
 
-def audit_layer(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    """A ``total`` per ``measure``: each table's rows, orphan trades and repeated trade ids.
-
-    A trade that names no parent is an orphan too.
+    A row that names no parent is an orphan too.
     """
-    trades = rows_of(TRADES)
-    findings = [row_counts({feed.entity: rows_of(feed) for feed in FEEDS}, "measure", "total")]
-    for link in TRADES.foreign_keys:
-        orphans = count_orphans(link.expects, trades, rows_of(link.expects.parent))
-        measure = f"'{_ORPHAN_MEASURES[link.name]}' AS measure"
-        findings.append(orphans.selectExpr(measure, "violations + null_rows AS total"))
-    repeats = count_repeated_keys(TRADES, trades)
-    findings.append(repeats.selectExpr(f"'{_DUPLICATE_MEASURE}' measure", "duplicate_keys total"))
+    findings = [row_counts({feed.entity: rows_of(feed) for feed in feeds}, "measure", "total")]
+    for feed in feeds:
+        for audit in feed.audits:
+            test, measure = audit.expects, f"{literal(audit.name)} AS measure"
+            if isinstance(test, Exists):
+                orphans = count_orphans(test, rows_of(feed), rows_of(test.parent))
+                findings.append(orphans.selectExpr(measure, "violations + null_rows AS total"))
+            else:
+                repeats = repeated_keys(rows_of(feed), test.column)
+                findings.append(repeats.selectExpr(measure, "count(*) AS total"))
     return union_all(findings)
 
 
+def broken_constraints(
+    rows_of: Callable[[Feed], DataFrame], feeds: Sequence[Feed], today: date
+) -> DataFrame:
+    """The ``violations`` of each ``constraint`` of a ``feed``'s trusted table that rows break."""
+    found = []
+    for feed in feeds:
+        rows = rows_of(feed)
+        repeats = count_repeated_keys(feed, rows)
+        counts = {
+            "'not_null(' || column_name || ')'": count_nulls(feed, rows),
+            "'primary_key'": repeats.selectExpr("duplicate_rows AS violations"),
+        }
+        if feed.checks:
+            counts["'check(' || check_name || ')'"] = count_failed_checks(feed, rows, today)
+        for link in feed.foreign_keys:
+            orphans = count_orphans(link.expects, rows, rows_of(link.expects.parent))
+            counts[literal(f"foreign_key({link.name})")] = orphans
+        found += [
+            count.selectExpr(f"{literal(feed.name)} AS feed", f"{name} AS constraint", "violations")
+            for name, count in counts.items()
+        ]
+    return union_all(found).where("violations > 0")
+
+
 def delivery_counts(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows, null keys and distinct keys per ``delivered_at`` and ``feed``, zeros included."""
     keys = union_all(
@@ -56,6 +84,19 @@ def delivery_counts(staged: Mapping[Feed, DataFrame]) -> DataFrame:
     return totals(cells, by=["delivered_at", "feed"])
 
 
+def control_totals(feed: Feed, rows: DataFrame) -> DataFrame:
+    """One row of totals that would change if values were cut, emptied or split on their way."""
+    texts = [field.name for field in feed.fields if field.is_text]
+    nulls = " + ".join(f"int({name} IS NULL)" for name in feed.columns)
+    measured = rows.select(F.concat_ws("", *texts).alias("text"), F.expr(nulls).alias("nulls"))
+    return measured.selectExpr(
+        "count(*) AS staged_rows",
+        r"count_if(contains(text, '\n') OR contains(text, '\r')) AS multiline_rows",
+        "coalesce(sum(nulls), 0) AS null_values",
+        "coalesce(sum(length(text)), 0) AS text_length",
+    )
+
+
 def reconcile_trades(judged: DataFrame) -> DataFrame:
     """Trades, quantity and money per ``fate`` and currency. They add up to what was staged."""
     return judged.groupBy("fate", fold("currency_code").alias("currency_code")).agg(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedgate.functions.text import fold, fold_sql, literal
 from feedgate.model import Feed
 from feedgate.operators.frames import numbered, top_rows
-from feedgate.operators.joins import KEY, keyed, lookup, measured
+from feedgate.operators.joins import KEY, keyed, lookup
 from feedgate.operators.triage import ISSUE, has_status
+from feedgate.runtime import materialize
 from feedgate.tables import OPEN
 
 # From the most to the least urgent.
@@ -22,11 +23,6 @@ SEVERITIES = ("Critical", "High", "Medium", "Low")
 KEY_SKETCH_BITS = 15
 
 
-def latest_run(log: DataFrame) -> DataFrame:
-    """The rows of the latest run that logged any. After a clean run that is an older one."""
-    return log.where(F.col("snapshot_at") == log.select(F.max("snapshot_at")).scalar())
-
-
 def count_by_rule(exceptions: DataFrame, by_urgency: bool = False) -> DataFrame:
     """``violations`` per table, rule and severity, with their ``position`` in the report."""
     counts = exceptions.groupBy("source_table", "rule_id", "severity").agg(
@@ -36,6 +32,17 @@ def count_by_rule(exceptions: DataFrame, by_urgency: bool = False) -> DataFrame:
     return numbered(counts, order)
 
 
+def drill_down(exceptions: DataFrame, examples: int = 10) -> DataFrame:
+    """:func:`count_by_rule` with the lowest distinct keys of each row as ``example_keys``."""
+    rule = ["source_table", "rule_id", "severity"]
+    keys = exceptions.select(*rule, "pk_1").dropna(subset="pk_1").distinct()
+    place = F.row_number().over(Window.partitionBy(*rule).orderBy("pk_1"))
+    lowest = keys.withColumn("place", place).where(F.col("place") <= examples)
+    listed = lowest.groupBy(*rule).agg(F.sort_array(F.collect_list("pk_1")).alias("example_keys"))
+    report = count_by_rule(exceptions).join(listed, rule, "left")
+    return report.withColumn("example_keys", F.coalesce("example_keys", F.array()))
+
+
 def first_exceptions(exceptions: DataFrame, count: int = 10, by_urgency: bool = False) -> DataFrame:
     """The first rows by severity, rule and key, with their ``position``."""
     rest = [name for name in exceptions.columns if name not in ("severity", "rule_id", "pk_1")]
@@ -86,7 +93,7 @@ def resent_rows(feed: Feed, staged: DataFrame, log: DataFrame) -> DataFrame:
     history = logged.groupBy(KEY).agg(
         F.expr("count(*) AS logged_rows"), F.expr("max(snapshot_at) AS last_logged_at")
     )
-    return lookup(staged, fold(feed.key), measured(history), "inner")
+    return lookup(staged, fold(feed.key), materialize(history), "inner")
 
 
 def review_sample(log: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:

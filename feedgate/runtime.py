@@ -15,10 +15,6 @@ from feedgate.sources.storage import Storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Spreading costs a shuffle, so it must multiply the busy tasks and leave each enough to do.
-_MIN_TASKS = 4
-_MIN_TASK_BYTES = 384 << 10
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -76,26 +72,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`materialize` in one pass the rows where a column is true, and where it is false."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.partitionBy(flag).parquet(folder)
+    names, schema = Storage(spark, folder).names(folder), rows.drop(flag).schema
+    return tuple(
+        spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names if name == part))
+        for part in (f"{flag}=true", f"{flag}=false")
+    )
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer expects, from the sizes of the files. It runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out rows that only one task can read, ahead of costly work on each row.
-
-    A modest export is often one Parquet file with one row group, which would keep a single core
-    busy. Any other input, and so any large table, is returned as it is and costs no shuffle.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) != 1 or not files[0].endswith(".parquet"):
-        return rows
-    tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
-    if tasks < _MIN_TASKS or Storage(spark, files[0]).row_groups(files[0]) > 1:
-        return rows
-    return rows.repartition(tasks, *rows.columns)
-
-
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

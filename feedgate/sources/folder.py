@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from pathlib import PurePosixPath
 from typing import Protocol
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.model import Table
 from feedgate.runtime import scratch_folder
 from feedgate.sources.storage import Storage
-from feedgate.sources.warehouse import Warehouse
+from feedgate.sources.warehouse import Batch, Warehouse, check_schema
+
+# SQL for the folder that a stored row was read from.
+FOLDER = (
+    "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name)) _folder"
+)
+_EXPORT = "export"
 
 
 class Tables(Protocol):
@@ -22,26 +32,64 @@ class Tables(Protocol):
 
 
 class TableFolder:
-    """The root of a warehouse, or an export that holds each table as ``<table name>.parquet``."""
+    """The root of a warehouse, or an export that holds each table as ``<table name>.parquet``.
+
+    A table of an export is one batch, and is refused if its columns are not the declared ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._stored = Warehouse(spark, str(folder))
+        self._checked: set[Table] = set()
+
+    def batch_keys(self, table: Table) -> list[str]:
+        return self._stored.batch_keys(table) if self._stored.exists else [_EXPORT]
 
-    def paths(self, table: Table) -> list[str]:
+    def folders(self, table: Table, keys: Iterable[str] | None = None) -> list[str]:
         if self._stored.exists:
-            return self._stored.folders(table)
-        return [f"{self._stored.root}/{table.name}.parquet"]
+            return self._stored.folders(table, keys)
+        return [f"{self._stored.root}/{table.name}.parquet"] * (keys is None or _EXPORT in keys)
 
     def has(self, table: Table) -> bool:
-        return all(Storage(self.spark, path).exists(path) for path in self.paths(table))
+        return all(Storage(self.spark, path).exists(path) for path in self.folders(table))
 
-    def read(self, table: Table) -> DataFrame:
-        return self._stored.read_folders(table, self.paths(table))
+    def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
+        if not self._stored.exists and table not in self._checked:
+            check_schema(self.spark, table, *self.folders(table))
+            self._checked.add(table)
+        return self._stored.read_folders(table, self.folders(table, keys))
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A scratch warehouse that starts with these tables. No file is copied or changed."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        if tables:
-            warehouse.attach({table: self.paths(table) for table in tables})
+        if self._stored.exists:
+            batches = ((table, key) for table in tables for key in self.batch_keys(table))
+            warehouse.commit(*(Batch(t, self.folders(t, [key]), key) for t, key in batches))
+        elif tables:
+            warehouse.attach({table: self.folders(table) for table in tables})
         return warehouse
+
+
+def keys_by_folder(
+    tables: TableFolder | Warehouse, table: Table, keys: Iterable[str]
+) -> Callable[[str], set[str]]:
+    """A function from a :data:`FOLDER` to those of the batches ``keys`` that may lie in it."""
+    by_path, by_parent = defaultdict(set), defaultdict(set)
+    for key in keys:
+        for listed in tables.folders(table, [key]):
+            path = _path_of(quote(listed, safe=":/"))
+            by_path[path].add(key)
+            # What is attached may be a single file.
+            if path.suffix:
+                by_parent[path.parent].add(key)
+
+    def keys_of(folder: str) -> set[str]:
+        path = _path_of(folder)
+        found = by_parent[path].union(*(by_path[own] for own in (path, *path.parents)))
+        return found or set().union(*by_path.values())
+
+    return keys_of
+
+
+def _path_of(url: str) -> PurePosixPath:
+    return PurePosixPath(unquote(urlsplit(url).path))

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedgate.functions.csv import DATE_FORMAT
 from feedgate.functions.text import literal
@@ -27,16 +28,26 @@ MAX_SPLIT_BYTES = 128 << 20
 
 # A carriage return is left for the parser, not taken as a line break.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_RECORD_OPTIONS = _TEXT_OPTIONS | {
+    "multiLine": "true",
+    "escape": '"',
+    "columnNameOfCorruptRecord": "text",
+}
 # How Spark names the folder of a partition whose value is empty.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The CSV files of each feed under ``root``."""
+    """The CSV files of each feed under ``root``.
+
+    With ``multiline``, a line break inside quotes belongs to its value. Each file is then read by
+    one task, and an unclosed quote takes the following lines with it into one rejected record.
+    """
 
     spark: SparkSession
     root: str
+    multiline: bool = False
 
     @cached_property
     def storage(self) -> Storage:
@@ -50,15 +61,13 @@ class Landing:
         folders = [self.folder(feed)] if self.storage.exists(self.folder(feed)) else []
         size = sum(map(self.storage.size, folders))
         session = self._session(self._share(size, MIN_SPLIT_BYTES, MAX_SPLIT_BYTES))
-        text = session.read.schema("line string").options(**_TEXT_OPTIONS).text(folders)
-        return mark_headers(_locate(feed, text))
+        return mark_headers(_locate(feed, self._records(session.read, folders)))
 
     def stream(self, feed: Feed) -> DataFrame:
         """The lines of each new file of the feed. Pass each micro-batch to :func:`mark_headers`."""
         self.storage.make_folder(self.folder(feed))
-        reader = self._session(MAX_SPLIT_BYTES).readStream.schema("line string")
-        text = reader.options(**_TEXT_OPTIONS, maxFileAge="36500d").text(self.folder(feed))
-        return _locate(feed, text)
+        reader = self._session(MAX_SPLIT_BYTES).readStream.option("maxFileAge", "36500d")
+        return _locate(feed, self._records(reader, self.folder(feed)))
 
     def export(self, feed: Feed, rows: DataFrame) -> None:
         """Write rows as the feed's files, in the format that feeds arrive in. Never overwrites."""
@@ -93,6 +102,15 @@ class Landing:
         )
         ordered.select(*place, "line").write.partitionBy(*place).text(self.root)
 
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, source: str | list[str]
+    ) -> DataFrame:
+        if not self.multiline:
+            return reader.schema("line string").options(**_TEXT_OPTIONS).text(source)
+        # The CSV reader only finds where records end: it hands over whole any that is not a flag.
+        records = reader.schema("flag boolean, text string").options(**_RECORD_OPTIONS).csv(source)
+        return records.selectExpr("coalesce(text, string(flag), '\"\"') AS line", "_metadata")
+
     def _share(self, total: int, least: int, most: int) -> int:
         """One core's share of a total, within bounds."""
         return min(max(total // self.spark.sparkContext.defaultParallelism, least), most)

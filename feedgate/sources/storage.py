@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,19 @@ class Storage:
         """The bytes in all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def row_groups(self, path: str) -> int:
-        """The row groups of a Parquet file, which is the most tasks that can share reading it."""
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        file = self._path(self._jvm.java.net.URI(path))
-        return reader.readFooter(self._settings, file).getBlocks().size()
+    def hidden_entries(self, folder: str) -> list[str]:
+        """The paths below a folder that Spark passes over for their names, markers aside."""
+        found, level = [], re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        while self._fs.globStatus(self._path(f"{level}/*")):
+            hidden = self._fs.globStatus(self._path(f"{level}/[_.]*"))
+            found += [status.getPath().toString() for status in hidden]
+            level += "/[^_.]*"
+        return [path for path in found if not path.endswith(("/_SUCCESS", ".crc"))]
+
+    def make_private(self, folder: str) -> None:
+        """Take all permissions on a folder away from everyone but its owner."""
+        permission = getattr(self._jvm, "org.apache.hadoop.fs.permission.FsPermission")
+        self._fs.setPermission(self._path(folder), permission("700"))
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

@@ -1,14 +1,14 @@
 """Parquet tables whose changes become visible together or not at all.
 
 Spark writes every batch of rows to a new folder that no reader knows yet. A commit then adds one
-small manifest file that lists the folders of each table. A job that dies before its commit leaves
-nothing visible, one commit can change several tables, and no file is ever overwritten or deleted.
+small manifest file that names those folders. A job that dies before its commit leaves nothing
+visible, one commit can change several tables, and no file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import copy
-import json
+import re
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,22 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.model import Table
+from feedgate.runtime import in_parallel
+from feedgate.sources.manifest import Manifests
 from feedgate.sources.storage import Storage
 
 _CACHE_SIZE = 64
-_NO_COMMITS = {"version": 0, "tables": {}, "steps": {}}
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Open the warehouse again and restart the job."""
 
 
+class SchemaError(ValueError):
+    """Files do not have the columns of the table that they are meant to hold."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """Written folders that a commit adds to a table.
 
     It takes the place of an earlier batch with the same ``key``, or of all earlier batches if
-    ``replaces_table`` is set.
+    ``replaces_table`` is set. Without folders it only removes those.
     """
 
     table: Table
@@ -59,23 +64,22 @@ class Warehouse:
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
-        self._manifests = f"{self.root}/manifests"
+        self._manifests = Manifests(self._storage, f"{self.root}/manifests")
         self._lock = threading.Lock()
-        # Folders and manifests never change once written, so neither is listed or read twice.
+        # Folders never change once written, so none is listed twice.
         self._scan = lru_cache(_CACHE_SIZE)(partial(_scan, spark))
-        self._load = lru_cache(_CACHE_SIZE)(self._read_manifest)
-        versions = self._storage.names(self._manifests)
-        self._manifest = self._load(versions[-1]) if versions else _NO_COMMITS
+        self._state = self._manifests.state(self._manifests.latest_version())
 
     @property
     def exists(self) -> bool:
-        return self._manifest["version"] > 0
+        return self._state.version > 0
 
     def folders(self, table: Table, keys: Iterable[str] | None = None) -> list[str]:
         """The committed folders of a table, or of the batches with these keys."""
-        batches = self._batches(table)
-        wanted = batches if keys is None else keys
-        paths = (path for key in wanted for path in batches.get(key, ()))
+        with self._lock:
+            batches = self._batches(table)
+            wanted = batches if keys is None else keys
+            paths = [path for key in wanted for path in batches.get(key, ())]
         return [self.root + path[1:] if path.startswith("./") else path for path in paths]
 
     def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
@@ -88,28 +92,33 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make each table, as it is now, available to ``spark.sql`` under its name."""
-        for name, entry in self._manifest["tables"].items():
+        for name, entry in self._state.tables.items():
             folders = self.folders(Table(entry["namespace"], name, ()))
             self._scan(entry["schema"], *folders).createOrReplaceTempView(name)
 
     def batch_keys(self, table: Table) -> list[str]:
-        return list(self._batches(table))
+        with self._lock:
+            return list(self._batches(table))
 
     def declarations(self) -> dict[str, dict]:
         """The namespace, schema and constraints of each table that exists, by name."""
         return {
             name: {key: value for key, value in entry.items() if key != "batches"}
-            for name, entry in self._manifest["tables"].items()
+            for name, entry in self._state.tables.items()
         }
 
     def has_step(self, step: str) -> bool:
         """Whether a commit was made under this name. Jobs use it to skip what is done."""
-        return step in self._manifest["steps"]
+        return step in self._state.steps
+
+    def position(self, stream: str) -> int:
+        """The number of the last micro-batch that a stream has committed, or -1."""
+        return self._state.positions.get(stream, -1)
 
     def as_of(self, step: str) -> Warehouse:
         """The tables as they stood right after a step, for reading."""
         past = copy.copy(self)
-        past._manifest = self._load(_manifest_name(self._manifest["steps"][step]))
+        past._state = self._manifests.state(self._state.steps[step])
         return past
 
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -127,28 +136,20 @@ class Warehouse:
         names = self._storage.names(folder)
         return Parts({unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names})
 
-    def commit(self, *batches: Batch, steps: Sequence[str] = ()) -> None:
-        """Make batches visible at once, and note that these steps are done."""
+    def commit(
+        self, *batches: Batch, steps: Sequence[str] = (), positions: Mapping[str, int] | None = None
+    ) -> None:
+        """Make batches visible at once, and note these steps and streams' positions as reached."""
         with self._lock:
-            manifest = copy.deepcopy(self._manifest)
-            manifest["version"] += 1
-            manifest["steps"].update(dict.fromkeys(steps, manifest["version"]))
-            for batch in batches:
-                entry = manifest["tables"].setdefault(batch.table.name, _declaration(batch.table))
-                if batch.replaces_table:
-                    entry["batches"].clear()
-                if batch.key or batch.folders:
-                    entry["batches"][batch.key or uuid4().hex] = self._relative(batch.folders)
-            name = _manifest_name(manifest["version"])
+            changes = [self._change(batch) for batch in batches]
             try:
-                self._storage.create_file(self._manifests, name, json.dumps(manifest).encode())
+                self._manifests.append(self._state, changes, steps, positions or {})
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} changed since it was opened") from error
-            self._manifest = manifest
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the tables that do not exist yet, empty. The others keep their rows."""
-        absent = [table for table in tables if table.name not in self._manifest["tables"]]
+        absent = [table for table in tables if table.name not in self._state.tables]
         for namespace in {table.namespace for table in absent}:
             self._storage.make_folder(f"{self.root}/{namespace}")
         if absent:
@@ -157,7 +158,8 @@ class Warehouse:
     def attach(self, paths: Mapping[Table, Sequence[str]]) -> None:
         """Add existing Parquet files, by absolute path. They are read in place, never changed.
 
-        A path is added to a table only once, even if the table has been rewritten since.
+        A path is added to a table only once, even if the table has been rewritten since. If any
+        lacks a declared column or has another type for it, none is added.
         """
         batches = {
             f"{path} attached to {table.name}": Batch(table, [path])
@@ -165,15 +167,17 @@ class Warehouse:
             for path in paths[table]
         }
         new = [step for step in batches if not self.has_step(step)]
-        self.commit(*(batches[step] for step in new), steps=new)
+        added = [batches[step] for step in new]
+        in_parallel(self.spark, lambda b: check_schema(self.spark, b.table, *b.folders), added)
+        self.commit(*added, steps=new)
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows. Appending again under the same key replaces only those rows."""
         self.commit(Batch(table, [self.write(table, rows.selectExpr(*table.casts))], key))
 
-    def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Put rows in the place of all that the table holds. They may derive from the table."""
-        folder = self.write(table, rows.selectExpr(*table.casts), partition_by)
+        folder = self.write(table, rows.selectExpr(*table.casts))
         self.commit(Batch(table, [folder], replaces_table=True))
 
     def truncate(self, *tables: Table) -> None:
@@ -185,7 +189,7 @@ class Warehouse:
 
         They can be expired once no job is running and no stopped run is waiting for a restart.
         """
-        tables = self._manifest["tables"].values()
+        tables = self._state.tables.values()
         listed = (path for table in tables for paths in table["batches"].values() for path in paths)
         used = {"/".join(path.split("/")[:4]) for path in listed}
         return [
@@ -197,29 +201,43 @@ class Warehouse:
         ]
 
     def _batches(self, table: Table) -> dict[str, list[str]]:
-        return self._manifest["tables"].get(table.name, {}).get("batches", {})
+        return self._state.tables.get(table.name, {}).get("batches", {})
 
     def _relative(self, paths: Iterable[str]) -> list[str]:
         """Own folders are listed relative to the root, so that the warehouse can be moved."""
         own = f"{self.root}/"
         return [f"./{path.removeprefix(own)}" if path.startswith(own) else path for path in paths]
 
-    def _read_manifest(self, name: str) -> dict:
-        return json.loads(self._storage.read_text(f"{self._manifests}/{name}"))
+    def _change(self, batch: Batch) -> dict:
+        table = batch.table
+        change = {
+            "table": table.name,
+            "key": batch.key or uuid4().hex,
+            "folders": self._relative(batch.folders),
+            "replaces_table": batch.replaces_table,
+        }
+        if table.name not in self._state.tables:
+            declared = {"namespace": table.namespace, "schema": table.schema}
+            change["declaration"] = declared | {"constraints": list(table.constraints)}
+        return change
 
 
-def _scan(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+def check_schema(spark: SparkSession, table: Table, path: str) -> None:
+    """Refuse Parquet files that lack a column of the table, which would read as all nulls."""
+    stored = {name.lower(): type_ for name, type_ in spark.read.parquet(path).dtypes}
+    faults = [
+        f"{field.name} is {stored.get(field.name, 'missing')} instead of {field.type}"
+        for field in table.fields
+        if _kind(stored.get(field.name, "")) not in (_kind(field.type), "void")
+    ]
+    if faults:
+        raise SchemaError(f"{path} does not hold {table.name}: {'; '.join(faults)}")
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _kind(type_: str) -> str:
+    """A type without its width, precision or time zone, which Spark converts or refuses itself."""
+    return re.sub(r"^(tiny|small|big)|_ntz$|\(.*", "", type_)
 
 
-def _declaration(table: Table) -> dict:
-    return {
-        "namespace": table.namespace,
-        "schema": table.schema,
-        "constraints": list(table.constraints),
-        "batches": {},
-    }
+def _scan(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders)

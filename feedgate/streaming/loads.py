@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.custody import FEEDS
 from feedgate.model import Feed
-from feedgate.plans.intake import receive_lines
+from feedgate.plans.intake import note_skipped_files, receive_lines
 from feedgate.plans.load import load_deliveries
 from feedgate.plans.staging import delivery_key, stage_mixed_deliveries
 from feedgate.sources.inbox import Inbox
@@ -56,7 +56,8 @@ def start_csv_intake(
         def stage(lines: DataFrame) -> list[Batch]:
             now = datetime.now()
             staged, records = receive_lines(warehouse, feed, mark_headers(lines), now)
-            return [Batch(feed.staging, staged, delivery_key(now)), *records]
+            skipped = note_skipped_files(warehouse, landing, feed, now)
+            return [Batch(feed.staging, staged, delivery_key(now)), *records, skipped]
 
         name = f"csv_intake_{feed.name}"
         return start_exactly_once(warehouse, name, landing.stream(feed), stage, interval)

@@ -1,7 +1,8 @@
 """Monitors on the stream of trades.
 
 Trades come months late and ids return after any length of time, so none of these uses a watermark
-to forget. State that grows with the data is kept in warehouse tables and joined like any other.
+to forget. State that grows with the data is kept in warehouse tables, and a micro-batch shuffles
+only the part of it that passes a filter of its own keys.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from feedgate.custody import ACCOUNTS, TRADES
 from feedgate.functions.text import fold
 from feedgate.model import DELIVERED_AT, Feed, Field, Table
 from feedgate.operators.frames import union_all
-from feedgate.operators.joins import KEY, keyed, lookup, measured, narrowed_to
+from feedgate.operators.joins import KEY, KeyFilter, keyed, lookup
 from feedgate.operators.rules import count_broken_rules
 from feedgate.runtime import session_with
 from feedgate.sources.inbox import Inbox
@@ -38,6 +39,9 @@ DAILY_QUALITY = Table(
     ),
 )
 
+# The deliveries that the monitors have seen, as one batch per feed.
+SEEN_DELIVERIES = Table("monitoring", "seen_deliveries", (DELIVERED_AT,))
+
 SEEN_TRADE_IDS = Table(
     "monitoring",
     "seen_trade_ids",
@@ -108,13 +112,14 @@ def start_duplicate_alerts(
 
     def alert(arrived: DataFrame) -> list[Batch]:
         seen = warehouse.read(SEEN_TRADE_IDS)
-        deliveries = measured(seen.select(F.col("delivered_at").alias(KEY)).distinct())
-        trades = lookup(arrived, F.col("delivered_at"), deliveries, "anti")
+        deliveries = warehouse.read(SEEN_DELIVERIES, [TRADES.name])
+        trades = lookup(arrived, F.col("delivered_at"), deliveries.toDF(KEY), "anti")
         counts = trades.groupBy("transaction_id", "delivered_at").agg(F.count("*").alias("copies"))
         sighted = [warehouse.write(SEEN_TRADE_IDS, counts)]
         new = warehouse.read_folders(SEEN_TRADE_IDS, sighted)
         alerted = [warehouse.write(DUPLICATE_ALERTS, _repeat_sightings(new, seen))]
-        return [Batch(SEEN_TRADE_IDS, sighted), Batch(DUPLICATE_ALERTS, alerted)]
+        noted = _note_deliveries(warehouse, TRADES, new)
+        return [Batch(SEEN_TRADE_IDS, sighted), Batch(DUPLICATE_ALERTS, alerted), noted]
 
     identified = inbox.stream(TRADES).where("transaction_id IS NOT NULL")
     ids = identified.select(fold("transaction_id").alias("transaction_id"), "delivered_at")
@@ -142,9 +147,13 @@ def start_account_matching(
             return warehouse.read_folders(table, warehouse.folders(table) + arrived.of(feed.name))
 
         trades, accounts = with_new(WAITING_TRADES, TRADES), with_new(SEEN_ACCOUNTS, ACCOUNTS)
-        matched = _match_accounts(trades, accounts, wait_hours)
+        new_accounts = warehouse.read_folders(SEEN_ACCOUNTS, arrived.of(ACCOUNTS.name))
+        noted = _note_deliveries(warehouse, ACCOUNTS, new_accounts)
+        deliveries = warehouse.read_folders(SEEN_DELIVERIES, noted.folders)
+        matched = _match_accounts(trades, accounts, deliveries, wait_hours)
         parts = warehouse.write_split(ACCOUNT_MATCHES, matched, by="outcome")
         return [
+            noted,
             Batch(SEEN_ACCOUNTS, arrived.of(ACCOUNTS.name)),
             Batch(ACCOUNT_MATCHES, parts.of(ON_TIME, WAITED, UNMATCHED)),
             Batch(WAITING_TRADES, parts.of(WAITING), replaces_table=True),
@@ -162,9 +171,14 @@ def account_matches(warehouse: Warehouse) -> DataFrame:
     return union_all([warehouse.read(ACCOUNT_MATCHES), waiting])
 
 
+def _note_deliveries(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Batch:
+    times = warehouse.read(SEEN_DELIVERIES, [feed.name]).union(rows.select("delivered_at"))
+    return Batch(SEEN_DELIVERIES, [warehouse.write(SEEN_DELIVERIES, times.distinct())], feed.name)
+
+
 def _repeat_sightings(new: DataFrame, seen: DataFrame) -> DataFrame:
     """The new sightings that have an earlier one. An id has one sighting per delivery at most."""
-    relevant = narrowed_to(seen, new.select("transaction_id"))
+    relevant = KeyFilter.of(new, F.col("transaction_id")).narrow(seen, F.col("transaction_id"))
     sightings = union_all([new.withColumn("is_new", F.lit(True)), relevant])
     history = Window.partitionBy("transaction_id").orderBy("delivered_at")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
@@ -178,12 +192,15 @@ def _repeat_sightings(new: DataFrame, seen: DataFrame) -> DataFrame:
     return repeats.select(DUPLICATE_ALERTS.columns)
 
 
-def _match_accounts(trades: DataFrame, accounts: DataFrame, wait_hours: int) -> DataFrame:
+def _match_accounts(
+    trades: DataFrame, accounts: DataFrame, deliveries: DataFrame, wait_hours: int
+) -> DataFrame:
     """Each trade with the ``outcome`` of its wait so far."""
-    arrivals = keyed(accounts, ACCOUNTS.key, "delivered_at").groupBy(KEY)
+    awaited = KeyFilter.of(trades, fold(ACCOUNTS.key)).narrow(accounts, fold(ACCOUNTS.key))
+    arrivals = keyed(awaited, ACCOUNTS.key, "delivered_at").groupBy(KEY)
     first_arrivals = arrivals.agg(F.min("delivered_at").alias("arrived_at"))
     matched = lookup(trades, fold(ACCOUNTS.key), first_arrivals)
-    arrived, clock = F.col("arrived_at"), accounts.select(F.max("delivered_at")).scalar()
+    arrived, clock = F.col("arrived_at"), deliveries.select(F.max("delivered_at")).scalar()
     deadline = F.expr(f"delivered_at + INTERVAL {wait_hours} HOURS")
     outcome = (
         F.when(arrived <= F.col("delivered_at"), ON_TIME)

@@ -47,9 +47,8 @@ def start_exactly_once(
     """
 
     def handle(micro_batch: DataFrame, number: int) -> None:
-        step = f"stream {name}: micro-batch {number}"
-        if not warehouse.has_step(step):
-            warehouse.commit(*write(micro_batch), steps=[step])
+        if number > warehouse.position(name):
+            warehouse.commit(*write(micro_batch), positions={name: number})
 
     return start_stream(warehouse, name, rows, handle, interval)
 

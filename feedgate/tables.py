@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from feedgate.model import DELIVERED_AT, RUN_AT, Feed, Field, Table
 
@@ -25,6 +26,9 @@ EXCEPTIONS = Table(
     ),
 )
 
+# The same log with its audit trail: the status that a row had before triage changed it.
+TRIAGED_LOG = replace(EXCEPTIONS, fields=(*EXCEPTIONS.fields, Field("old_status")))
+
 # What stewards hand in: the status of an issue, as far as it was logged up to a time.
 DECISIONS = Table(
     "landing",
@@ -69,8 +73,15 @@ ROW_FATES = Table(
     "audit", "row_fates", (RUN_AT, Field("table_name"), Field("fate"), Field("cause"))
 )
 
-# Row counts, orphans and duplicates found in the trusted layer after a load.
-AUDIT_LOG = Table("audit", "audit_log", (RUN_AT, Field("measure"), Field("total", "bigint")))
+# Row counts, orphans and duplicates found in the trusted layer after each load, and its effect.
+AUDIT_LOG = Table(
+    "audit",
+    "audit_log",
+    (RUN_AT, Field("measure"), Field("total", "bigint"), Field("change", "bigint")),
+)
+
+# Landed files and folders that were not read, because their names begin with "_" or ".".
+SKIPPED_FILES = Table("quarantine", "skipped_files", (DELIVERED_AT, Field("feed"), Field("path")))
 
 # One row per line of the files taken in. It shares its files with staging and the rejected lines.
 RECEIVED_LINES = Table(

@@ -4,6 +4,7 @@ import importlib
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +21,7 @@ RUN = Run(datetime(2025, 9, 12, 20), TODAY)
 WEEKS = [datetime(2025, 8, day, 18) for day in (1, 8, 15, 22, 29)]
 ALL_TABLES = [*core_tables(FEEDS), FEED_LINES]
 JOBS = ready_made_jobs()
+JOBS["mask_accounts"] = partial(JOBS["mask_accounts"], secret="made up for the tests")
 
 ACCOUNT, SECURITY = "0000000001", "SEC00000001"
 
@@ -125,16 +127,25 @@ def read_export(folder, *tables):
 
 def sql_of(name):
     """The SQL that states the result of a ready-made job, if there is any."""
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = ready_made_jobs()[name].__module__
+    return getattr(importlib.import_module(f"{module}_sql"), name.upper(), None)
 
 
 def run_sql(folder, sql):
-    """The column names and the rows of a DuckDB query on an export."""
+    """The names and Spark types of a DuckDB query's columns on an export, and its rows."""
     with duckdb.connect(config={"threads": 1}) as database:
         for table in ALL_TABLES:
             database.execute(f"CREATE TABLE {table.name} AS FROM '{folder}/{table.name}.parquet'")
         result = database.execute(sql)
-        return [column[0] for column in result.description], Counter(map(plain, result.fetchall()))
+        columns = [(name, _spark_type(str(type_))) for name, type_, *_ in result.description]
+        return columns, Counter(map(plain, result.fetchall()))
+
+
+def _spark_type(name):
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    renamed = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    return renamed.get(name, name.lower())
 
 
 def warehouse_of(spark, tmp_path, **rows_by_table):

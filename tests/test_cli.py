@@ -2,18 +2,27 @@
 
 import pytest
 
-from feedgate import Rule, Warehouse
+from feedgate import Feed, Field, Rule, Warehouse
 from feedgate.cli import SECRET_VARIABLE, main
 from feedgate.custody import ACCOUNTS, SECURITIES, TRADES
 from feedgate.functions.conditions import not_null
 from feedgate.plans.maintenance import compact_trusted
 from feedgate.plans.sharing import MASKED_TRADES
 from feedgate.sources.inbox import Inbox
-from feedgate.tables import EXCEPTIONS, RUN_LOG
-from tests.builders import account, bag, frame, land
+from feedgate.tables import AUDIT_LOG, EXCEPTIONS, RUN_LOG, TRIAGED_LOG
+from tests.builders import account, bag, frame, land, trade, write_export
 
 NO_REGION = Rule("ACCT_NoRegion", "Low", "Test Team", "Region is missing", not_null("region"))
 OWN_FEEDS = [ACCOUNTS.add_rules(NO_REGION)]
+FEES = Feed(
+    name="fees",
+    entity="Fees",
+    score_id="FEE_All",
+    score_text="All fee rules",
+    fields=(Field("fee_id", required=True), Field("cents", "int")),
+    rules=(Rule("NoCents", "Low", "Test Team", "Amount is missing", not_null("cents")),),
+)
+NEW_FEEDS = [FEES]
 USER = "desk@test.example"
 WHEN = ["--run-at", "2025-09-12T20:00", "--today", "2025-09-12"]
 
@@ -67,6 +76,36 @@ def test_inbox_is_loaded_with_the_callers_own_feeds(spark, tmp_path):
     assert bag(Warehouse(spark, root).read(ACCOUNTS.held), "cause") == {"ACCT_NoRegion": 1}
 
 
+def test_a_new_feed_is_set_up_edited_loaded_audited_and_triaged(spark, tmp_path, capsys):
+    def command(name, *options):
+        main(["--feeds", f"{__name__}:NEW_FEEDS", name, str(tmp_path), *options])
+        return Warehouse(spark, str(tmp_path))
+
+    assert {"stg_fees", "stg_trades"} & set(command("setup").declarations()) == {"stg_fees"}
+    command("edit", "fees", "--insert", "F1,", '"F,2",7')
+    command("load", "--run-at", "2025-09-11T20:00")
+    command("edit", "fees", "--delete", "f1", "--insert", "F1,5")
+    command("load", *WHEN)
+    warehouse = command("triage")
+
+    assert bag(warehouse.read(FEES.trusted)) == {("F1", 5): 1, ("F,2", 7): 1}
+    assert bag(warehouse.read(AUDIT_LOG), "measure", "total") == {("Fees", 1): 1, ("Fees", 2): 1}
+    assert bag(warehouse.read(TRIAGED_LOG), "old_status", "status") == {("Open", "Resolved"): 1}
+    capsys.readouterr()
+    for run_at in ("2025-09-12T08:00", "2025-09-13T08:00"):
+        command("query", "run_drilldown", "--run-at", run_at, "--feed", "fees", "--rule", "NoCents")
+    assert capsys.readouterr().out.count("[F1]") == 1
+
+
+def test_setup_shows_the_constraints_that_an_export_breaks(spark, tmp_path, capsys):
+    unfit = [trade(quantity=0, price=None)] * 2
+    export = write_export(tmp_path / "export", {"trusted_trades": unfit})
+    main(["setup", str(tmp_path / "warehouse"), "--tables", export])
+    shown = capsys.readouterr().out
+    broken = "not_null(price)", "primary_key", "check(quantity)", "foreign_key(trade_account)"
+    assert all(name in shown for name in broken) and "check(price)" not in shown
+
+
 def test_setup_from_an_export_can_be_repeated(spark, tmp_path, awkward_export):
     main(["setup", str(tmp_path), "--tables", awkward_export])
     compact_trusted(Warehouse(spark, str(tmp_path)), TRADES)

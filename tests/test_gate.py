@@ -8,7 +8,7 @@ import hypothesis
 import pytest
 from hypothesis import strategies as st
 
-from feedgate import Preview
+from feedgate import Condition, Preview, Rule
 from feedgate.custody import ACCOUNTS, FEEDS, SECURITIES, TRADES
 from feedgate.operators.gate import with_fates
 from feedgate.operators.rules import find_violations
@@ -132,3 +132,12 @@ def test_small_delivery_does_not_shuffle_a_long_history(spark, tmp_path, setting
         judged = Preview(warehouse, TODAY).rows(SECURITIES)
         assert "LeftSemi, BuildRight" in final_plan(judged).split("trusted_sec")[0]
         assert bag(judged, "fate") == {"present": 1, "promoted": 1}
+
+
+def test_a_feed_can_have_any_number_of_rules(spark, tmp_path):
+    rules = [Rule(f"R{n}", "Low", "Test", "", Condition(f"quantity != {n}")) for n in range(130)]
+    staged = [trade("a", quantity=n) for n in (0, 63, 64, 129)] + [trade("b", quantity=130)]
+    parents = {"trusted_accounts": [account()], "trusted_securities": [security()]}
+    warehouse = warehouse_of(spark, tmp_path, stg_trades=staged, **parents)
+    judged = Preview(warehouse, TODAY, []).rows(TRADES.with_rules(rules))
+    assert bag(judged, "cause") == {"R0, R63, R64, R129": 4, None: 1}

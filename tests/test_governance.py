@@ -56,7 +56,7 @@ def test_tokens_still_link_accounts_and_trades(spark, awkward_export):
     tables = read_export(awkward_export)
     named = [fold(row["account_number"]) for row in tables["trusted_trades"]]
     numbers = [row["account_number"] for row in tables["trusted_accounts"]]
-    masked = governance.mask_accounts(spark, awkward_export).collect()
+    masked = governance.mask_accounts(spark, awkward_export, "test secret").collect()
 
     assert len({row.account_token for row in masked}) == len(numbers)
     assert len({row.masked_name for row in masked}) == 1
@@ -68,16 +68,25 @@ def test_shared_files_hold_no_name_number_or_secret(spark, tmp_path):
     rows = {"trusted_accounts": [account(NUMBER)], "trusted_trades": [trade(account_number=NUMBER)]}
     warehouse = warehouse_of(spark, tmp_path, **rows)
     sharing.publish_masked_tables(warehouse, "test secret")
-    sharing.publish_dashboard_extract(warehouse)
-    for table in (sharing.MASKED_ACCOUNTS, sharing.MASKED_TRADES, sharing.DASHBOARD_TRADES):
-        (row,) = pq.read_table(stored_folder(warehouse, table)).to_pylist()
+    sharing.publish_dashboard_extract(warehouse, str(tmp_path / "extract"))
+    masked = (stored_folder(warehouse, t) for t in (sharing.MASKED_ACCOUNTS, sharing.MASKED_TRADES))
+    for folder in (*masked, tmp_path / "extract"):
+        (row,) = pq.read_table(folder).to_pylist()
         assert not [text for text in (NUMBER, "Test Investor", "test secret") if text in str(row)]
 
-    moved = frame(spark, ACCOUNTS.trusted, [account(NUMBER, region="na ")])
-    warehouse.replace(ACCOUNTS.trusted, moved)
-    sharing.publish_dashboard_extract(warehouse)
-    regions = stored_folder(warehouse, sharing.DASHBOARD_TRADES).glob("region=*")
-    assert [folder.name for folder in regions] == ["region=NA"]
+
+def test_a_refreshed_extract_stays_at_its_path_with_only_current_rows(spark, tmp_path):
+    rows = {"trusted_accounts": [account()], "trusted_trades": [trade()]}
+    warehouse, path = warehouse_of(spark, tmp_path, **rows), tmp_path / "extract"
+    sharing.publish_dashboard_extract(warehouse, str(path))
+    warehouse.replace(ACCOUNTS.trusted, frame(spark, ACCOUNTS.trusted, [account(region="na ")]))
+    sharing.publish_dashboard_extract(warehouse, str(path))
+
+    assert bag(spark.read.parquet(str(path)), "transaction_id", "region") == {("TXN1", "NA"): 1}
+    assert [folder.name for folder in path.glob("region=*")] == ["region=NA"]
+    assert (tmp_path / "extract-retired").stat().st_mode & 0o077 == 0
+    with pytest.raises(FileExistsError):
+        sharing.publish_dashboard_extract(warehouse, str(tmp_path / "export"))
 
 
 def test_repeated_grant_repeats_nothing_and_no_grant_shows_nothing(spark):

@@ -12,10 +12,11 @@ from feedgate import Landing, load_files, reload_staging
 from feedgate.custody import ACCOUNTS, FEEDS, SECURITIES, TRADES
 from feedgate.operators.parsing import parse_lines
 from feedgate.plans.cleanse import export_cleansed_feeds
+from feedgate.plans.lineage import load_traced, origin_of
 from feedgate.sources import landing as landing_module
-from feedgate.tables import AUDIT_LOG, FEED_LINES, REJECTED_LINES
+from feedgate.tables import AUDIT_LOG, FEED_LINES, REJECTED_LINES, SKIPPED_FILES
 from tests.awkward import BOM
-from tests.builders import RUN, account, bag, frame, land, trade, warehouse_of
+from tests.builders import RUN, account, bag, frame, land, security, trade, warehouse_of
 
 TEXTS = ["", '""', "NA", " a ", '"a,b"', '"a""b"', '""""', "é" * 10, "😀" * 20, "x" * 21, "a\rb"]
 DATES = ["", "9/4/2025", '"09/04/2025"', "2/29/2024", "1/1/0001", "10/10/1582", "12/31/9999"]
@@ -147,6 +148,46 @@ def test_cleansed_files_read_back_exactly(spark, tmp_path):
     assert bag(warehouse.read(ACCOUNTS.dropped), "outcome") == {"bad_currency": 1}
 
 
+def test_values_that_span_lines_survive_the_handover(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", "\n\n", '"\n"', "x\r", "#x", "\x00", "\\", BOM, "true", ",\n,"]
+    rows = [security(text, security_name=text * 40, cusip=text) for text in texts] * 300
+    warehouse = warehouse_of(spark, tmp_path, stg_securities=[*rows, {"delivered_at": RUN.at}])
+    before = bag(warehouse.read(SECURITIES.staging), *SECURITIES.columns)
+    landing = Landing(spark, str(tmp_path / "cleansed"), multiline=True)
+    export_cleansed_feeds(warehouse, landing, [SECURITIES])
+    land(tmp_path / "cleansed", SECURITIES, "bad.csv", 'header\r\nstr"ay,,,,\r\ntrue\n"open,,,,')
+    reload_staging(warehouse, landing, RUN.at, [SECURITIES])
+
+    assert bag(warehouse.read(SECURITIES.staging), *SECURITIES.columns) == before
+    assert bag(warehouse.read(REJECTED_LINES), "reason") == {"malformed": 3}
+
+
+def test_files_that_spark_passes_over_are_recorded(spark, warehouse, tmp_path, caplog):
+    for name in ("_late.csv", ".draft.csv", "_SUCCESS", "read.csv"):
+        land(tmp_path / "in", SECURITIES, name, "header\nA,,,,\n")
+    (tmp_path / "in" / "feed=securities" / "file=long.csv").mkdir()
+    land(tmp_path / "in", SECURITIES, "file=long.csv/_2.csv", "header\nA,,,,\n")
+    reload_staging(warehouse, Landing(spark, str(tmp_path / "in")), RUN.at, [SECURITIES, TRADES])
+
+    paths = bag(warehouse.read(SKIPPED_FILES), "path")
+    assert {path.rpartition("/")[2] for path in paths} == {".draft.csv", "_2.csv", "_late.csv"}
+    assert warehouse.read(SECURITIES.staging).count() == 1 and "3 files are skipped" in caplog.text
+
+
+def test_a_trusted_row_is_traced_back_to_its_line(spark, warehouse):
+    lines = ["header", "42,Test,USD,,,,", "43,Test,XXX,,,,", "cut"]
+    file = {"feed": "accounts", "file_name": "a.csv"}
+    rows = [file | {"line_id": -n, "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
+    for _ in range(2):
+        trace = load_traced(warehouse, frame(spark, FEED_LINES, rows), RUN, [ACCOUNTS])
+    assert bag(trace, "line_no", "stage", "outcome", "row_key") == {
+        (2, "load", "promoted", "0000000042"): 1,
+        (3, "cleansing", "bad_currency", "0000000043"): 1,
+        (4, "parsing", "malformed", None): 1,
+    }
+    assert bag(origin_of(warehouse, ACCOUNTS, "0000000042 ")) == {(RUN.at, -2, "a.csv", 2): 1}
+
+
 def test_file_load_audits_the_trusted_layer_and_can_be_repeated(spark, tmp_path, caplog):
     warehouse = warehouse_of(spark, tmp_path, trusted_trades=[trade()])
     land(tmp_path / "in", ACCOUNTS, "a.csv", "header\n1,Test,USD,,,,\n2,Test,XXX,,,,\ncut\n")

@@ -3,7 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -109,15 +109,17 @@ def test_planted_errors_score_above_all_ordinary_trades(spark):
         return trade(name, price=price, quantity=quantity, trade_amount=amount, **keys)
 
     history = [ordinary("past") for _ in range(600)] + [ordinary("error", 100) for _ in range(12)]
-    planted = [ordinary("price", 100), ordinary("size", 1, 1000), ordinary("amount", 1, 1, 2)]
+    planted = [ordinary("price", 100), ordinary("size", 1, 100), ordinary("amount", 1, 1, 2)]
+    caught = [ordinary("caught", 1, 1, -1) for _ in range(20)] + [ordinary("caught", -1000)]
     blank = dict.fromkeys(TRADES.columns)
-    staged = [*planted, *(ordinary("fine") for _ in range(300)), blank, trade("newcomer")]
+    staged = [*planted, *caught, *(ordinary("fine") for _ in range(300)), blank, trade("newcomer")]
     trusted = frame(spark, TRADES.trusted, history)
-    scored = score_trades(frame(spark, TRADES.staging, staged), trusted)
+    scored = score_trades(frame(spark, TRADES.staging, staged), trusted, TODAY)
     ranked = sorted(scored.collect(), key=lambda row: -row.anomaly_score)
 
     assert len(ranked) == len(staged)
     assert all(row.main_signal == row.transaction_id for row in ranked[:3])
+    assert {row.transaction_id for row in ranked if row.already_caught} == {"caught", None}
     assert (ranked[-1].anomaly_score, ranked[-1].main_signal) == (0, None)
 
 
@@ -151,6 +153,33 @@ def test_suggested_rules_hold_on_trusted_rows_and_catch_staged_flaws(spark, tmp_
     }
 
 
+def test_suggestions_cope_with_many_codes_strays_and_forward_dates(spark, tmp_path):
+    def usual(number, **changes):
+        settles = trade()["trade_date"] + timedelta(days=number % 4)
+        code = f"C{number % 200}"
+        return trade(f"TXN{number:05d}", status=code, settlement_date=settles, price=None) | changes
+
+    trusted = [usual(number) for number in range(2_000)] + [usual(0, transaction_id="ZZ")]
+    staged = [
+        usual(1, transaction_id="TXN1", status="C200"),
+        usual(2, trade_date=TODAY, settlement_date=TODAY + timedelta(days=3)),
+        usual(3, settlement_date=TODAY),
+    ]
+    rows = {"trusted_accounts": [account()], "trusted_trades": trusted, "stg_trades": staged}
+    report = try_suggestions(warehouse_of(spark, tmp_path, **rows), [ACCOUNTS, TRADES], TODAY)
+    found = {(row.feed, row.column_name, row.kind): row for row in report.collect()}
+
+    assert all(row.holds for row in found.values())
+    assert {name[1:]: row.staged_violations for name, row in found.items() if row.staged_pct} == {
+        ("transaction_id", "format"): 1,
+        ("status", "domain"): 1,
+        ("settlement_date", "lag"): 1,
+    }
+    supports = {name[:2]: row.support for name, row in found.items()}
+    assert set(supports) == {(f.name, name) for f in (ACCOUNTS, TRADES) for name in f.columns}
+    assert (supports["accounts", "country"], supports["trades", "price"]) == (1, 0)
+
+
 def test_amount_quantiles_occur_and_have_nearly_the_right_rank(spark, sample_data, awkward_export):
     for folder in (sample_data / "sf0.1", awkward_export):
         amounts = defaultdict(list)

@@ -2,15 +2,28 @@
 
 from collections import Counter, defaultdict
 
-from feedgate.operators.triage import apply_decisions
+from feedgate.custody import ACCOUNTS, TRADES
+from feedgate.plans.maintenance import file_log_by_run
+from feedgate.plans.stewardship import log_exceptions, triage_log
 from feedgate.reports import exceptions
 from feedgate.sources.folder import TableFolder
-from feedgate.tables import EXCEPTIONS
-from tests.builders import WEEKS, bag, exception, final_plan, frame, read_export
+from feedgate.tables import DECISIONS, EXCEPTIONS, TRIAGED_LOG
+from tests.builders import (
+    RUN,
+    WEEKS,
+    account,
+    bag,
+    exception,
+    final_plan,
+    frame,
+    read_export,
+    trade,
+    warehouse_of,
+)
 from tests.load_model import fold
 
 
-def test_decision_closes_only_earlier_open_rows_and_resolved_wins_a_tie(spark):
+def test_decision_closes_only_earlier_open_rows_and_resolved_wins_a_tie(spark, tmp_path):
     history = [
         ("A", 0, "open ", "Resolved"),
         ("A", 0, "In review", "In review"),
@@ -24,10 +37,35 @@ def test_decision_closes_only_earlier_open_rows_and_resolved_wins_a_tie(spark):
         (None, 1, "Resolved", "Resolved"),
     ]
     rows = [exception(key, snapshot_at=WEEKS[week], status=old) for key, week, old, _ in history]
-    once = apply_decisions(frame(spark, EXCEPTIONS, rows))
+    warehouse = warehouse_of(spark, tmp_path, dq_exceptions=rows)
+    once = triage_log(warehouse)
     expected = Counter((key, WEEKS[week], old, new) for key, week, old, new in history)
     assert bag(once, "pk_1", "snapshot_at", "old_status", "status") == expected
-    assert apply_decisions(once.drop("old_status")).where("status != old_status").isEmpty()
+    assert triage_log(warehouse).where("status != old_status").isEmpty()
+
+
+def test_triage_rewrites_only_runs_that_change_and_keeps_its_trail(spark, tmp_path):
+    log = [exception("left"), exception("mended", snapshot_at=WEEKS[1])]
+    staged = [account(number) for number in ("1", "2")]
+    tables = {"dq_exceptions": log, "stg_accounts": staged, "trusted_trades": [trade("mended")]}
+    warehouse = warehouse_of(spark, tmp_path, **tables)
+    file_log_by_run(warehouse)
+    log_exceptions(warehouse, RUN, [ACCOUNTS])
+    before = warehouse.folders(EXCEPTIONS)
+
+    for number in ("1", "2"):
+        issue = {"source_table": ACCOUNTS.log_name, "rule_id": "ACCT_BadLen", "pk_1": number}
+        decision = frame(spark, DECISIONS, [issue | {"status": "Ignored", "snapshot_at": RUN.at}])
+        triage_log(warehouse, decision, [TRADES])
+    log_exceptions(warehouse, RUN, [ACCOUNTS])
+
+    assert [folder in before for folder in warehouse.folders(EXCEPTIONS)] == [True, False, False]
+    assert bag(warehouse.read(TRIAGED_LOG), "pk_1", "old_status", "status") == {
+        ("left", None, "Open"): 1,
+        ("mended", "Open", "Resolved"): 1,
+        ("1", "Open", "Ignored"): 1,
+        ("2", "Open", "Ignored"): 1,
+    }
 
 
 def test_severity_sorts_as_text_unless_urgency_is_asked_for(spark):

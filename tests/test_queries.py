@@ -27,7 +27,7 @@ def outcomes(request, spark, exports):
         result = JOBS[name](spark, exports[export])
         expected = run_sql(exports[export], sql_of(name)) if name in WITH_SQL else None
         rows, plan = bag(result), final_plan(result)
-        return SimpleNamespace(columns=result.columns, rows=rows, plan=plan, expected=expected)
+        return SimpleNamespace(columns=result.dtypes, rows=rows, plan=plan, expected=expected)
 
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
     cases = dict.fromkeys((params["name"], params["export"]) for params in selected)

@@ -12,7 +12,7 @@ from feedgate.custody import SECURITIES, SECURITY_CODES, TRADES
 from feedgate.operators import joins, outliers
 from feedgate.operators.identity import identity_clusters
 from feedgate.operators.joins import KEY, lookup
-from feedgate.runtime import spread
+from feedgate.runtime import estimated_bytes
 from tests.builders import JOBS, bag, final_plan, frame, run_sql, security, sql_of, trade
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -20,9 +20,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture
 def everything_is_large(settings, monkeypatch):
-    """Nothing may be broadcast, and three rows make a key hot."""
+    """Nothing may be broadcast, and a few rows make a key hot."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.05)
     with settings(NO_BROADCAST):
         yield
 
@@ -82,14 +82,25 @@ def test_results_are_the_same_on_the_salted_path(spark, awkward_export, everythi
     assert bag(JOBS[name](spark, awkward_export)) == expected
 
 
-def test_only_an_input_that_cannot_be_split_is_spread(spark, tmp_path):
-    rows = spark.range(400_000, numPartitions=1).selectExpr("xxhash64(id) AS value")
-    rows.write.parquet(str(tmp_path / "whole"))
-    rows.write.option("parquet.block.size", 100_000).parquet(str(tmp_path / "grouped"))
-    whole, grouped = (spark.read.parquet(str(tmp_path / name)) for name in ("whole", "grouped"))
-    assert spread(grouped) is grouped
-    assert (spread(whole) is whole) == (spark.sparkContext.defaultParallelism < 4)
-    assert spread(whole).count() == 400_000
+def test_a_table_that_compresses_well_is_not_broadcast_for_that(spark, tmp_path):
+    spark.range(2_000_000).selectExpr(f"id AS {KEY}").write.parquet(str(tmp_path / "keys"))
+    table = spark.read.parquet(str(tmp_path / "keys"))
+    assert estimated_bytes(table) < 10 << 20
+    assert "Broadcast" not in final_plan(lookup(spark.range(10**6), F.col("id"), table))
+
+
+def test_every_key_that_would_overload_a_task_is_hot_and_no_other(spark, settings):
+    weights = spark.range(100_000).selectExpr(f"id AS {KEY}", "if(id < 3000, 1e9, 1e5) AS copies")
+    with settings({"spark.sql.shuffle.partitions": "8000"}):
+        shares = joins.salts_of_hot_keys(weights)
+    assert len(shares) == 3_000 and sum(shares.values()) < 100_000
+
+
+def test_a_key_filter_passes_its_keys_and_few_others(spark, settings):
+    with settings(NO_BROADCAST):
+        wanted = joins.KeyFilter.of(spark.range(0, 300_000, 100), F.col("id"))
+        passed = bag(wanted.narrow(spark.range(300_000), F.col("id")).selectExpr("id % 100 = 0"))
+    assert passed[True,] == 3_000 and passed[False,] < 3_000
 
 
 def test_medians_stay_exact_when_narrowed_in_passes(spark, monkeypatch):

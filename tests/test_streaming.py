@@ -16,7 +16,7 @@ from feedgate.sources.inbox import Inbox
 from feedgate.streaming import monitors
 from feedgate.streaming.loads import start_csv_intake, start_incremental_load
 from feedgate.streaming.sink import await_all
-from feedgate.tables import EXCEPTIONS, REJECTED_LINES, RUN_LOG
+from feedgate.tables import AUDIT_LOG, EXCEPTIONS, REJECTED_LINES, RUN_LOG
 from tests.builders import TODAY, WEEKS, account, bag, frame, land, trade
 
 
@@ -42,8 +42,8 @@ def crash_after_commit(warehouse, start):
     """Let a stream store a micro-batch, and fail it before Spark notes that in the checkpoint."""
 
     class Dying(Warehouse):
-        def commit(self, *batches, steps=()):
-            super().commit(*batches, steps=steps)
+        def commit(self, *batches, **progress):
+            super().commit(*batches, **progress)
             raise OSError("the process was killed")
 
     with pytest.raises(StreamingQueryException):
@@ -63,6 +63,7 @@ def test_incremental_load_resumes_and_ignores_a_delivery_sent_again(warehouse, i
     scores = bag(after.read(RUN_LOG), "run_at", "pass_fail")
     assert scores == {(WEEKS[0], "Fail"): 1, (WEEKS[1], "Pass"): 1, (WEEKS[2], "Pass"): 1}
     assert after.read(ACCOUNTS.trusted).count() == after.read(EXCEPTIONS).count() == 1
+    assert [row.change for row in sorted(after.read(AUDIT_LOG).collect())] == [0, 1, 0]
 
     pending = frame(after.spark, ACCOUNTS.staging, [account(delivered_at=WEEKS[3])])
     stage_deliveries(after, {ACCOUNTS: pending})

@@ -14,7 +14,8 @@ from feedgate.custody import ACTIONS, TRADES
 from feedgate.plans import maintenance
 from feedgate.plans.staging import stage_deliveries, staged_deliveries
 from feedgate.runtime import scratch_folder
-from feedgate.sources.warehouse import Batch, ConcurrentWriteError
+from feedgate.sources.folder import TableFolder
+from feedgate.sources.warehouse import Batch, ConcurrentWriteError, SchemaError
 from feedgate.tables import EXCEPTIONS
 from tests.builders import TODAY, WEEKS, action, bag, exception, frame, trade, warehouse_of
 
@@ -92,6 +93,30 @@ def test_delete_keeps_null_keys_and_rewrites_only_what_it_must(spark, warehouse)
     assert [at in folders for at in warehouse.folders(TRADES.staging)] == [False, True]
 
 
+def test_an_edit_deletes_keys_and_inserts_into_the_right_delivery(spark, warehouse):
+    rows = trades(spark, trade("a "), trade("b"), trade(None), trade("c", delivered_at=WEEKS[1]))
+    stage_deliveries(warehouse, {TRADES: rows})
+    inserted = trades(spark, trade("A"), trade("d", delivered_at=WEEKS[1]))
+    as_text = inserted.select([F.col(name).cast("string") for name in inserted.columns])
+    deleted = trades(spark, trade("A"), trade(None)).select(TRADES.key)
+    maintenance.edit_staging(warehouse, TRADES, deleted, as_text)
+
+    batches = staged_deliveries(warehouse, [TRADES]).values()
+    ids = [bag(warehouse.read(TRADES.staging, [key]), TRADES.key) for key in batches]
+    assert ids == [{"A": 1, "b": 1, None: 1}, {"c": 1, "d": 1}]
+
+
+@pytest.mark.parametrize("amount", ["amount AS amt", "string(amount) AS amount"])
+def test_an_export_with_other_columns_is_refused(spark, warehouse, tmp_path, amount):
+    path = str(tmp_path / "stg_actions.parquet")
+    rows = frame(spark, ACTIONS.staging, [action()])
+    rows.selectExpr("* EXCEPT (amount)", amount).write.parquet(path)
+    with pytest.raises(SchemaError, match="amount is"):
+        TableFolder(spark, tmp_path).read(ACTIONS.staging)
+    with pytest.raises(SchemaError, match="amount is"):
+        warehouse.attach({ACTIONS.staging: [path]})
+
+
 def test_hand_written_row_is_typed_judged_and_removed(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, stg_trades=[trade()])
     values = 7, "0012", "SEC1", "2025-01-02", None, 1, 1.5, Decimal(2), "Pending", "CCA", WEEKS[0]
