@@ -68,8 +68,8 @@ def propose_rules(
     dates = [field.name for field in feed.fields if field.type == "date"]
     profile = trusted.selectExpr(
         "count(*) AS _rows",
-        *(f"{_tails(field.name, field)} AS {field.name}" for field in feed.fields),
-        *(f"{_tails(f'datediff({later}, {dates[0]})')} AS _lag_{later}" for later in dates[1:]),
+        *(f"{_tails(field.name, field.type)} AS {field.name}" for field in feed.fields),
+        *(f"{_tails(f'datediff({day}, {dates[0]})', 'int')} AS _lag_{day}" for day in dates[1:]),
     ).first()
     singles, shapes = _text_profiles(feed, trusted, profile)
     parents = {other.key: other for other in feeds if other.name != feed.name}
@@ -145,10 +145,12 @@ def _parent_keys(tables: Tables, parent: Feed, layer: str) -> DataFrame:
     return keys.withColumnRenamed(KEY, parent.key)
 
 
-def _tails(value: str, field: Field | None = None) -> str:
+def _tails(value: str, type_: str) -> str:
     """SQL for the number of values and, unless they are text, bounds on all but a few."""
-    if field and field.is_text:
+    if type_ == "string":
         return f"struct(count({value}) AS support)"
+    if type_.startswith("decimal"):
+        value = f"double({value})"
     tails = f"percentile_approx({value}, array({TOLERANCE / 4}, {1 - TOLERANCE / 4}), 2000)"
     return f"struct(count({value}) AS support, {tails}[0] AS low, {tails}[1] AS high)"
 
