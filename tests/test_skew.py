@@ -1,6 +1,7 @@
 """The paths that only large or lopsided data takes, forced on small data."""
 
 import random
+import re
 import statistics
 from collections import Counter
 from decimal import Decimal
@@ -56,7 +57,9 @@ def test_broadcast_only_behind_a_size_check(spark, settings):
     rows, table = lopsided(spark)
     assert "BroadcastHashJoin" in final_plan(lookup(rows, F.col("k"), table))
     with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert "Broadcast" not in final_plan(lookup(rows, F.col("k"), table))
+        plan = final_plan(lookup(rows, F.col("k"), table))
+    # Only the short list of hot keys is still broadcast.
+    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) == {"LocalTableScan"}
     vast = spark.range(10**15)
     assert not joins.fits_broadcast(vast.join(vast, "id", "left"))
 
