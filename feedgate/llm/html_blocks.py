@@ -62,6 +62,10 @@ class Block:
     link_density: float
     element: Element
 
+    @property
+    def plain_chars(self) -> float:
+        return len(self.text) * (1 - self.link_density)
+
     @property
     def is_heading(self) -> bool:
         return self.element.tag in _HEADINGS

@@ -9,18 +9,20 @@ undecided ones follow their nearest decided neighbours. Markup that says what a
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.frames import text_or_empty
-from feedgate.llm.html_blocks import Block, page_blocks
+from feedgate.llm.html_blocks import Block, Element, page_blocks
 from feedgate.llm.tasks import map_values
 
 # The commonest function words of English, French, German and Spanish.
@@ -83,7 +85,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = [block for block in page_blocks(html) if not block.element.is_chrome]
     article = _marked_article(blocks)
-    blocks = article or blocks
+    blocks = article or _around_title(blocks)
     labels = [rules.label(block) for block in blocks]
     if not article and Label.CONTENT not in labels:
         _trust_longest(blocks, labels)
@@ -97,7 +99,7 @@ def _main_texts(rules: BlockRules, pages: pa.Array) -> pa.Array:
 
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks of the ``<article>``, or else ``<main>``, that has the title or much text."""
-    weights = [len(block.text) * (1 - block.link_density) for block in blocks]
+    weights = [block.plain_chars for block in blocks]
     for containers in (
         [block.element.article for block in blocks],
         [block.element.main for block in blocks],
@@ -112,6 +114,30 @@ def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     return []
 
 
+def _around_title(blocks: Sequence[Block]) -> Sequence[Block]:
+    """The blocks of the innermost element that holds the last ``<h1>`` and half of the text."""
+    title = next((block.element for block in reversed(blocks) if block.element.tag == "h1"), None)
+    heights: dict[Element, int] = {}
+    while title:
+        heights[title], title = len(heights), title.parent
+    if not heights:
+        return blocks
+
+    def height_of(element: Element) -> int:
+        """How far above the title its way up meets the title's."""
+        way = []
+        while element not in heights:
+            way.append(element)
+            element = element.parent
+        heights.update(dict.fromkeys(way, heights[element]))
+        return heights[element]
+
+    nearest_first = sorted(blocks, key=lambda block: height_of(block.element))
+    chars = list(accumulate(block.plain_chars for block in nearest_first))
+    enough = max(heights[nearest_first[bisect_left(chars, chars[-1] / 2)].element], 1)
+    return [block for block in blocks if heights[block.element] <= enough]
+
+
 def _trust_longest(blocks: Sequence[Block], labels: list[Label]) -> None:
     """Give a page without any long prose one block for the others to follow."""
     undecided = [place for place, label in enumerate(labels) if label is not Label.BOILERPLATE]

@@ -8,7 +8,7 @@ from feedgate.llm.main_text import extract_main_text, main_text
 from tests.llm.corpora import with_clashing_columns
 
 # All pages are made up for the test.
-FIRST = "The ferry left the harbour at dawn, and it was in the open sea by noon. " * 3 + "It rained."
+FIRST = "The ferry left the harbour at dawn, and it was in the open sea by noon. " * 3 + "Rain."
 SECOND = "Die Fähre ist mit der Flut in den Hafen gekommen, und es war nicht leicht. " * 3 + "Ende."
 ASIDE = "We use a few of these to make the site work, and it is in your power to say no. " * 3
 MENU = "<ul>" + "<li><a href='/a'>Section</a>" * 5 + "</ul>"
@@ -39,6 +39,11 @@ def test_without_markup_short_blocks_follow_their_neighbours():
     assert main_text(html) == expected
 
 
+def test_unmarked_prose_far_from_the_title_goes():
+    story = f"<div><div><h1>Title</h1></div><div><p>{FIRST}</p><p>{SECOND}</p></div></div>"
+    assert main_text(f"{story}<div><p>{ASIDE}</p></div>") == paragraphs("Title", FIRST, SECOND)
+
+
 def test_stop_words_tell_prose_from_keywords():
     keywords = "ferry harbour tickets timetable cabins deals " * 10
     html = f"<div><p>{FIRST}</p></div>{MENU}<div>{keywords}</div>{MENU}<div>{SECOND}</div>{MENU}"

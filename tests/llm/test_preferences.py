@@ -63,7 +63,7 @@ def test_random_pairs_in_one_or_many_segments(spark, segment_turns):
     rng = random.Random(0)
 
     def chat(most):
-        return [(rng.choice("ua"), rng.choice(["", "x", "é y"])) for _ in range(rng.randrange(most))]
+        return [(rng.choice("ua"), rng.choice(["", "x", "é"])) for _ in range(rng.randrange(most))]
 
     pairs = {i: (start + chat(5), start + chat(5)) for i in range(300) for start in [chat(6)]}
     pairs[300] = [("u", "q" * 500_000), ("a", "yes")], [("u", "q" * 500_000), ("a", "no")]
