@@ -47,6 +47,15 @@ class Resemblance:
         """How many of so many sketch values must be shared. A short sketch is its whole set."""
         return np.minimum(self.min_shared, -(-self.percent * values // 100))
 
+    @property
+    def max_oddness(self) -> float:
+        """The most that the *oddness* of two linked sets can add up to, with room for rounding.
+
+        A set's oddness is the ratio of the shingles that only it has to those that it shares with
+        any other. The former all lie outside an intersection, which the latter bound.
+        """
+        return (100 - self.percent) / self.percent + 1e-9
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted distinct 64-bit hashes of each text's shingles, ignoring the case of A-Z."""
         words = Words.of(pc.ascii_lower(texts))
@@ -72,6 +81,10 @@ class Block:
             sketch[: len(one)] = one[: len(sketch)]
         order = np.argsort(self._sketches, axis=None)
         self._values, self._holders = self._sketches.take(order), order // resemblance.sketch_size
+        shingles = np.concatenate(sets)
+        _, shingle, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        own = np.add.reduceat(holders[shingle] == 1, bounds_of(self._sizes)[:-1], dtype=np.int64)
+        self._oddness = own / np.maximum(self._sizes - own, 1)
 
     def merge(self, labels: np.ndarray, is_probe: np.ndarray, is_target: np.ndarray) -> np.ndarray:
         """Give the lower of their labels to all that a probe's link with a target connects.
@@ -82,10 +95,11 @@ class Block:
         labels, is_open = labels.copy(), is_target.copy()
         for probe in np.flatnonzero(is_probe):
             is_open[probe] = False
-            is_apart = is_open & (labels != labels[probe])
-            if not is_apart.any():
+            is_possible = self._oddness + self._oddness[probe] <= self._resemblance.max_oddness
+            is_wanted = is_open & is_possible & (labels != labels[probe])
+            if not is_wanted.any():
                 continue
-            waiting, step = self._overlapping(probe, is_apart), 1
+            waiting, step = self._overlapping(probe, is_wanted), 1
             while waiting.size:
                 linked = self._verified(probe, self._estimated(probe, waiting[:step]))
                 waiting, step = waiting[step:], 4 * step

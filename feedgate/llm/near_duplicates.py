@@ -7,9 +7,10 @@
 4. Cells are dealt into blocks of bounded size, in which overlaps are counted, estimated and
    verified. Only links that connect something new leave a block.
 5. In cells of several blocks, what is still outside the largest component meets all the rest.
+   Documents with too many shingles of their own to be linked are ruled out first.
 
-So a huge group of copies costs work in proportion to its size. Only many documents that are about
-half alike without being linked make step 5 grow faster, in tasks of bounded size.
+So a huge group of copies, or of pages made from one template, costs work in proportion to its
+size. Only many documents that all just miss each other make step 5 grow faster, in bounded tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from feedgate.operators.identity import connected_components
 # A block holds about this many shingles, a document counting as 1,000 at least.
 BLOCK_SHINGLES = 1_000_000
 _MIN_WEIGHT = 1_000
+# With more blocks in a cell, counting their shingles is cheaper than having each meet all others.
+_MANY_BLOCKS = 8
 _SKETCH = "struct<n_shingles: long, digest: binary, sketch: array<long>>"
 _TILE = ["cell", "probes", "targets"]
 
@@ -61,9 +64,12 @@ def near_duplicate_groups(
         return map_batches(ordered, partial(_link_tiles, resemblance), "high long, low long")
 
     stars = connected_components(links(_own_blocks(cells)))
-    large = cells.where("blocks > 1")
-    if not large.isEmpty():
-        tiles = _unsettled_blocks(store(_labelled(large, stars)), block_shingles)
+    large = _labelled(cells.where("blocks > 1"), stars)
+    most_blocks = cells.agg(F.max("blocks")).first()[0] or 0
+    if most_blocks > _MANY_BLOCKS:
+        large = store(_without_odd_members(large, candidates, resemblance))
+    if most_blocks > 1:
+        tiles = _unsettled_blocks(large, block_shingles)
         stars = connected_components(stars.union(links(tiles)))
 
     members = _labelled(sketches.drop("sketch"), stars)
@@ -118,9 +124,10 @@ def _cells(sketches: DataFrame, resemblance: Resemblance, block_shingles: int) -
         F.lit(resemblance.min_shared), F.ceil(F.col("n_shingles") * resemblance.percent / 100)
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("group_rows"), "value")
-    rare = shared.withColumn("place", F.row_number().over(commonest_first))
+    ranked = shared.withColumn("place", F.row_number().over(commonest_first))
+    rare = ranked.where(F.col("place") >= needed)
     weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
-    members = store(rare.where(F.col("place") >= needed).select("cell", "doc_id", weight).distinct())
+    members = store(rare.select("cell", "doc_id", "n_shingles", weight).distinct())
     blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
     sized = with_group_totals(members, "cell", blocks, spread_by="doc_id", min_rows=2)
     return sized.drop("group_rows")
@@ -136,14 +143,31 @@ def _own_blocks(cells: DataFrame) -> DataFrame:
     )
 
 
+def _without_odd_members(
+    members: DataFrame, texts: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """The members that are not too odd to be linked with even the least odd one of their cell."""
+    whole_set = map_values(partial(_whole_sets, resemblance), "array<long>", F.col("text"))
+    shingles = texts.join(members, "doc_id", "semi").select("doc_id", F.explode(whole_set))
+    holders = shingles.groupBy("col").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    oddness = F.expr("coalesce(own / greatest(n_shingles - own, 1), 0)")
+    rated = members.join(own, "doc_id", "left").withColumn("oddness", oddness)
+    compared = with_group_totals(rated, "cell", F.min("oddness").alias("least"), spread_by="doc_id")
+    return compared.where(F.col("oddness") + F.col("least") <= resemblance.max_oddness)
+
+
+def _whole_sets(resemblance: Resemblance, texts: pa.Array) -> pa.Array:
+    return pa.array(resemblance.shingle_sets(texts), pa.list_(pa.int64()))
+
+
 def _unsettled_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """The blocks of a cell's strays against one another and those of its largest component."""
-    components = members.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
-    cells = components.groupBy("cell").agg(
+    components = members.groupBy("cell", "blocks", "label").agg(F.sum("weight").alias("weight"))
+    cells = components.groupBy("cell", F.col("blocks").alias("shares")).agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
         F.ceil(F.max("weight") / block_shingles).alias("settled_blocks"),
-        F.ceil(F.sum("weight") / block_shingles).alias("shares"),
     )
     copies = cells.where("stray_blocks > 0").selectExpr("*", "explode(sequence(0, shares - 1)) share")
     shared = members.withColumn("share", _dealt(F.col("blocks"), 0)).join(copies, ["cell", "share"])

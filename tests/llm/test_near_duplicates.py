@@ -6,6 +6,7 @@ import pytest
 
 from feedgate.llm.bottom_k import Resemblance
 from feedgate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tests.events import recorded
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -71,6 +72,14 @@ def test_sketches_are_trusted_only_as_far_as_the_miss_rate():
     assert Resemblance(percent=100).min_shared == 64
 
 
+def test_pages_of_one_template_do_not_all_meet(spark, tmp_path):
+    texts = [f"{prose(0, 100)} {prose(seed, 20)}" for seed in range(1, 2_001)]
+    with recorded(spark, tmp_path / "events") as events:
+        found = groups(documents(spark, texts), block_shingles=5_000)
+    assert all(kept for *_, kept in found)
+    assert events.shuffled_rows() < 300 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(5, text), (5, text), (9, edited(text, 1, 1)), (7, other), (8, None), (None, text)]
