@@ -27,6 +27,7 @@ from feedgate.llm.words import Words, mix
 _STEM_BYTES = (8, 7, 6, 5, 4)
 _KIND_BITS = np.uint64(7)
 _FILTER_BITS = 20
+_MIN_ODDS_RATIO = 3
 # The punctuation and spaces of Latin-1, and of Unicode's general and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _PUNCTUATION_TO_SPACE = np.array(
@@ -67,7 +68,7 @@ class SeverityModel:
             only = grades if len(grades) else np.zeros(1, int)
             return cls(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), only)
 
-        features = _telling_features(examples, grades[levels].mean(), max_features)
+        features = _telling_features(examples, grades[levels], max_features)
         columns = _distinct_columns(examples, features, graded["example"].to_numpy())
         weights, thresholds = fit_cumulative_link(list(columns.values()), levels, penalty)
         used = np.array(list(columns), np.int64)[weights != 0]
@@ -114,13 +115,19 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array([one[0] if len(one) else 0 for one in sets], pa.int64())
 
 
-def _telling_features(examples: DataFrame, mean_grade: float, limit: int) -> np.ndarray:
-    """The features whose examples lie most clearly above the mean grade, whole words first."""
-    counts = map_batches(examples, _count_features, "feature long, examples long, grades double")
-    totals = counts.groupBy("feature").sum("examples", "grades").toDF("feature", "n", "sum")
-    trend = (F.col("sum") - F.col("n") * mean_grade) / F.sqrt("n")
+def _telling_features(examples: DataFrame, grades: np.ndarray, limit: int) -> np.ndarray:
+    """The features that go most surely with grades above the lowest, whole words first.
+
+    A feature must multiply the odds of such a grade. With many examples even a slight link is sure,
+    but it marks a language or a topic, and would turn the model against their everyday words.
+    """
+    marked = examples.select("text", (F.col("grade") > int(grades.min())).cast("int").alias("bad"))
+    counts = map_batches(marked, _count_features, "feature long, examples long, bad double")
+    totals = counts.groupBy("feature").sum("examples", "bad").toDF("feature", "n", "bad")
+    n, bad, usual = F.col("n"), F.col("bad"), float(np.mean(grades > grades.min()))
+    telling = totals.where((n > 1) & (bad * (1 - usual) >= _MIN_ODDS_RATIO * (n - bad) * usual))
     kind = F.col("feature").bitwiseAND(int(_KIND_BITS))
-    ranked = totals.where((F.col("n") > 1) & (trend > 0)).orderBy(trend.desc(), kind, "feature")
+    ranked = telling.orderBy((n * usual - bad) / F.sqrt(n), kind, "feature")
     return ranked.limit(limit).toArrow()["feature"].to_numpy()
 
 
@@ -148,12 +155,12 @@ def _count_features(batches: Batches) -> Batches:
             text, features = _features(batch["text"][part])
             coded = pa.array(features).dictionary_encode()
             pairs = pc.unique(coded.indices.to_numpy().astype(np.int64) << 32 | text).to_numpy()
-            feature, grades = pairs >> 32, batch["grade"][part].to_numpy()[pairs & 0xFFFFFFFF]
+            feature, is_bad = pairs >> 32, batch["bad"][part].to_numpy()[pairs & 0xFFFFFFFF]
             yield pa.record_batch(
                 {
                     "feature": coded.dictionary,
                     "examples": np.bincount(feature),
-                    "grades": np.bincount(feature, grades).astype(float),
+                    "bad": np.bincount(feature, is_bad).astype(float),
                 }
             )
 
