@@ -8,7 +8,9 @@ import pyarrow as pa
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by the total length."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:
@@ -38,9 +40,9 @@ def item_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One Arrow binary per list, holding its items as they lie in memory."""
-    offsets = pa.py_buffer(bounds.astype(np.int64) * items.itemsize)
+    offsets = pa.py_buffer(np.multiply(bounds, items.itemsize, dtype=np.int32))
     buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(items))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def lists(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -96,7 +96,7 @@ class DocumentTokenizer:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         self._definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-        self._end_id = end_id
+        self._end = np.array([end_id], "<u4")
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of rows, each with the ids of their ``text`` plus the end id, and id bounds."""
@@ -104,7 +104,8 @@ class DocumentTokenizer:
             encoder = _encoder(self._definition.value)
             for part in slices(batch["text"], ENCODING_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
-                closed = np.insert(ids.astype("<u4"), bounds[1:], self._end_id)
+                documents = np.split(ids.view("<u4"), bounds[1:-1])
+                closed = np.concatenate([one for own in documents for one in (own, self._end)])
                 yield batch[part], closed, bounds + np.arange(len(bounds))
 
 

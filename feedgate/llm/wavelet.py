@@ -7,12 +7,15 @@ falling frequency, which saves planes and leaves the upper ones sparse and easy
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Indexing in strips keeps the 64-bit positions in the processor's cache.
+_STRIP_TOKENS = 1 << 15
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -77,15 +80,16 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        frequencies = np.bincount(ids)
+        symbols = int(ids.max()) + 1
+        frequencies = sum(np.bincount(ids[part], minlength=symbols) for part in _strips(len(ids)))
         alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
         numbers = np.zeros(len(frequencies), np.min_scalar_type(len(alphabet)))
         numbers[alphabet] = np.arange(len(alphabet))
-        codes, planes = numbers.take(ids), []
+        codes, planes = _mapped(ids, numbers), []
         for level in reversed(range(_levels(alphabet))):
             bits = (codes & (1 << level)) != 0
             planes.append(BitPlane.build(bits))
-            codes = np.concatenate((codes.compress(~bits), codes.compress(bits)))
+            codes = np.concatenate([codes[part].take(own) for part, own in _zeros_first(bits)])
         return cls(len(ids), alphabet.astype("<u4"), tuple(planes))
 
     @classmethod
@@ -107,11 +111,12 @@ class WaveletMatrix:
         """All ids in order, by undoing the reorderings from the last plane up."""
         codes = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
         for level, plane in enumerate(reversed(self.planes)):
-            bits, zeros, above = plane.bits(self.size), self.size - plane.ones, np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[:zeros]
-            above[np.flatnonzero(bits)] = codes[zeros:] | (1 << level)
+            codes[self.size - plane.ones :] |= 1 << level
+            above = np.empty_like(codes)
+            for part, own in _zeros_first(plane.bits(self.size)):
+                above[part][own], codes = codes[: len(own)], codes[len(own) :]
             codes = above
-        return self.alphabet.take(codes)
+        return _mapped(codes, self.alphabet)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at some positions."""
@@ -151,5 +156,20 @@ class WaveletMatrix:
         return np.where(bits, self.size - plane.ones + ones, positions - ones)
 
 
+def _strips(size: int) -> list[slice]:
+    return [slice(start, start + _STRIP_TOKENS) for start in range(0, size, _STRIP_TOKENS)]
+
+
+def _zeros_first(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The stable order of the bits, as strips and the positions within each."""
+    for wanted in (~bits, bits):
+        for part in _strips(len(bits)):
+            yield part, wanted[part].nonzero()[0]
+
+
+def _mapped(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return np.concatenate([table.take(values[part]) for part in _strips(len(values))])
+
+
 def _levels(alphabet: np.ndarray) -> int:
     return max(1, (len(alphabet) - 1).bit_length())
