@@ -40,7 +40,6 @@ class TableFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._stored = Warehouse(spark, str(folder))
-        self._checked: set[Table] = set()
 
     def batch_keys(self, table: Table) -> list[str]:
         return self._stored.batch_keys(table) if self._stored.exists else [_EXPORT]
@@ -54,9 +53,8 @@ class TableFolder:
         return all(Storage(self.spark, path).exists(path) for path in self.folders(table))
 
     def read(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
-        if not self._stored.exists and table not in self._checked:
+        if not self._stored.exists:
             check_schema(self.spark, table, *self.folders(table))
-            self._checked.add(table)
         return self._stored.read_folders(table, self.folders(table, keys))
 
     def working_copy(self, *tables: Table) -> Warehouse:

@@ -35,6 +35,9 @@ class Storage:
         """The bytes in all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def modified_at(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def hidden_entries(self, folder: str) -> list[str]:
         """The paths below a folder that Spark passes over for their names, markers aside."""
         found, level = [], re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

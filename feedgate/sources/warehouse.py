@@ -224,7 +224,10 @@ class Warehouse:
 
 def check_schema(spark: SparkSession, table: Table, path: str) -> None:
     """Refuse Parquet files that lack a column of the table, which would read as all nulls."""
-    stored = {name.lower(): type_ for name, type_ in spark.read.parquet(path).dtypes}
+    storage = Storage(spark, path)
+    if not storage.exists(path):
+        raise FileNotFoundError(f"there is no {table.name} at {path}")
+    stored = _stored_types(spark, path, storage.modified_at(path))
     faults = [
         f"{field.name} is {stored.get(field.name, 'missing')} instead of {field.type}"
         for field in table.fields
@@ -234,6 +237,12 @@ def check_schema(spark: SparkSession, table: Table, path: str) -> None:
         raise SchemaError(f"{path} does not hold {table.name}: {'; '.join(faults)}")
 
 
+@lru_cache(_CACHE_SIZE)
+def _stored_types(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
+    """Reading a schema takes a job, so it is remembered until the files change."""
+    return {name.lower(): type_ for name, type_ in spark.read.parquet(path).dtypes}
+
+
 def _kind(type_: str) -> str:
     """A type without its width, precision or time zone, which Spark converts or refuses itself."""
     return re.sub(r"^(tiny|small|big)|_ntz$|\(.*", "", type_)
