@@ -52,14 +52,21 @@ def pack_documents(
     ``doc_id`` is null. Pieces of equal length are ranked by a hash of their place, so a rerun with
     the same settings packs alike. Other columns are ignored, and no rows give no pieces.
     """
+    pieces = cut_documents(documents, tokenizer_file, end_id, sequence_length)
+    return place_pieces(pieces, sequence_length)
+
+
+def cut_documents(
+    documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int
+) -> DataFrame:
+    """The first half of :func:`pack_documents`: the pieces, stored but not yet placed."""
     tokenizer = DocumentTokenizer(documents.sparkSession, tokenizer_file, end_id)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    pieces = store(map_batches(texts, partial(_cut, tokenizer, sequence_length), _PIECES))
-    return place_pieces(pieces, sequence_length)
+    return store(map_batches(texts, partial(_cut, tokenizer, sequence_length), _PIECES))
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces of at most ``sequence_length``."""
+    """The second half: add ``sequence_id`` and ``offset``. The pieces need not carry their ids."""
     slots = plan_slots(dict(pieces.groupBy("length").count().collect()), sequence_length)
     columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), Slot._fields))
@@ -136,6 +143,6 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
     counts = shared.groupBy("length", "share").count()
     earlier = counts.select("length", "share", (up_to_here - F.col("count")).alias("earlier"))
-    in_share = Window.partitionBy("length", "share").orderBy("doc_id", "start", "doc_tokens", "ids")
+    in_share = Window.partitionBy("length", "share").orderBy(*pieces.columns)
     rank = F.col("earlier") + F.row_number().over(in_share) - 1
     return shared.join(earlier, ["length", "share"]).withColumn("rank", rank)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.main_text import extract_main_text
 from feedgate.llm.near_duplicates import near_duplicate_groups
-from feedgate.llm.packing import pack_documents
+from feedgate.llm.packing import cut_documents, place_pieces
 from feedgate.llm.pieces import encode_pieces
 from feedgate.llm.repeats import remove_repeats
 from feedgate.llm.token_store import TokenStore
@@ -21,6 +21,8 @@ from feedgate.llm.toxicity import SeverityModel, score_toxicity
 from feedgate.llm.vector_search import PivotIndex, quantized
 from feedgate.runtime import scratch_folder
 
+SEQUENCE_LENGTH = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -73,16 +75,14 @@ def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
-    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    return packed_pieces(read_table(spark, data_dir, "documents"))
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The same for any documents, followed by the ids themselves."""
-    pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The same for any documents, optionally with the ids beside their checksum."""
+    pieces = cut_documents(documents, tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_LENGTH)
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return place_pieces(pieces.select(columns + ["ids"] * with_ids), SEQUENCE_LENGTH)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
