@@ -52,7 +52,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces in sequences. A null text is the end id alone."""
-    return packed_pieces(docs)
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
