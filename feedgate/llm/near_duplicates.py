@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from feedgate.llm.bottom_k import Block, Resemblance
+from feedgate.llm.components import stars_of
 from feedgate.llm.frames import spare_name, store, with_group_totals
 from feedgate.llm.ragged import bounds_of, lists, struct
 from feedgate.llm.tasks import Batches, group_bounds, map_batches, map_values, slices, whole_groups
-from feedgate.operators.identity import connected_components
 
 # A block holds about this many shingles, a document counting as 1,000 at least.
 BLOCK_SHINGLES = 1_000_000
@@ -63,14 +63,14 @@ def near_duplicate_groups(
         ordered = filled.sortWithinPartitions(*_TILE, "doc_id")
         return map_batches(ordered, partial(_link_tiles, resemblance), "high long, low long")
 
-    stars = connected_components(links(_own_blocks(cells)))
+    stars = stars_of(links(_own_blocks(cells)))
     large = _labelled(cells.where("blocks > 1"), stars)
     most_blocks = cells.agg(F.max("blocks")).first()[0] or 0
     if most_blocks > _MANY_BLOCKS:
         large = store(_without_odd_members(large, candidates, resemblance))
     if most_blocks > 1:
         tiles = _unsettled_blocks(large, block_shingles)
-        stars = connected_components(stars.union(links(tiles)))
+        stars = stars_of(stars.union(links(tiles)))
 
     members = _labelled(sketches.drop("sketch"), stars)
     first = F.min("label").alias("component_id")
@@ -127,7 +127,7 @@ def _cells(sketches: DataFrame, resemblance: Resemblance, block_shingles: int) -
     ranked = shared.withColumn("place", F.row_number().over(commonest_first))
     rare = ranked.where(F.col("place") >= needed)
     weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
-    members = store(rare.select("cell", "doc_id", "n_shingles", weight).distinct())
+    members = rare.select("cell", "doc_id", "n_shingles", weight).distinct()
     blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
     sized = with_group_totals(members, "cell", blocks, spread_by="doc_id", min_rows=2)
     return sized.drop("group_rows")
@@ -169,7 +169,8 @@ def _unsettled_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
         F.ceil(F.max("weight") / block_shingles).alias("settled_blocks"),
     )
-    copies = cells.where("stray_blocks > 0").selectExpr("*", "explode(sequence(0, shares - 1)) share")
+    unsettled = cells.where("stray_blocks > 0")
+    copies = unsettled.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     shared = members.withColumn("share", _dealt(F.col("blocks"), 0)).join(copies, ["cell", "share"])
     strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
     block = F.when(F.expr("label = largest"), strays + _dealt(settled, 0))
@@ -195,7 +196,7 @@ def _link_tiles(resemblance: Resemblance, batches: Batches) -> Batches:
         texts = rows["text"]
         sets = [one for part in slices(texts) for one in resemblance.shingle_sets(texts[part])]
         labels, block = rows["label"].to_numpy(), rows["block"].to_numpy()
-        is_probe, is_target = block == rows["probes"].to_numpy(), block == rows["targets"].to_numpy()
+        is_probe, is_target = (block == rows[role].to_numpy() for role in ("probes", "targets"))
         merged = labels.copy()
         for start, stop in pairwise(group_bounds(rows, _TILE)):
             tile = slice(start, stop)

@@ -1,10 +1,12 @@
+import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
 from feedgate.llm.bottom_k import Resemblance
+from feedgate.llm.components import stars_of
 from feedgate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.events import recorded
 from tests.llm.corpora import (
@@ -67,6 +69,16 @@ def test_large_loose_groups_lose_no_link_between_blocks(spark, block_shingles):
     assert found == groups_by_brute_force(texts)
 
 
+@pytest.mark.parametrize("edges_in_memory", [10_000, 100])
+def test_long_chains_become_stars_within_or_across_tasks(spark, edges_in_memory):
+    nodes = random.Random(0).sample(range(-300, 300), 600)
+    chains = nodes[:400], nodes[400:]
+    edges = sorted((max(pair), min(pair)) for chain in chains for pair in pairwise(chain))
+    stars = stars_of(spark.createDataFrame(edges, "high long, low long"), edges_in_memory)
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert sorted(map(tuple, stars.collect())) == sorted(expected)
+
+
 def test_sketches_are_trusted_only_as_far_as_the_miss_rate():
     assert Resemblance(miss_rate=1e-12).min_shared < Resemblance().min_shared < 0.5 * 64
     assert Resemblance(percent=100).min_shared == 64
