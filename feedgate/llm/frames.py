@@ -65,4 +65,4 @@ def with_group_totals(
         "_share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)))
     )
     needed = copies.where("bit_get(_used, _share) = 1").drop("_used")
-    return shared.join(needed, [key, "_share"]).drop("_share")
+    return shared.join(needed.hint("merge"), [key, "_share"]).drop("_share")

@@ -6,7 +6,8 @@ longer until the suffixes of each fit in memory, and each group's subtree is the
 
 The tree is sparse. Every window of words picks, by its content alone, one suffix that starts
 inside it, so equal windows pick equal suffixes and neighbouring windows mostly share theirs. A
-suffix travels with just the words of its windows, and only if its prefix occurs twice.
+suffix travels with just the words of its windows, and only if its prefix occurs twice. Under a
+crowded prefix most suffixes are copies, of which just one goes on to the longer prefixes.
 """
 
 from __future__ import annotations
@@ -84,13 +85,22 @@ def _repeated_spans(
     groups = suffixes.where("NOT is_crowded").repartition("prefix").sortWithinPartitions("prefix")
     yield map_batches(groups, partial(_search_subtrees, window), _SPANS)
 
-    crowded = suffixes.where("is_crowded")
-    if prefix_words == window:
-        # A shared prefix as long as the window is itself a deep node, known by its 64-bit hash.
-        yield crowded.selectExpr(*_DOCUMENT, f"shiftleft(origin, 32) + origin + {window} AS span")
-    elif not crowded.isEmpty():
-        longer = min(2 * prefix_words, window)
-        yield from _repeated_spans(crowded.select(*_PASSAGE, "text"), window, longer, group_bytes)
+    crowded = suffixes.where("is_crowded").select(*_PASSAGE, "text")
+    if crowded.isEmpty():
+        return
+    yield _spans_of_copies(crowded)
+    if prefix_words < window:
+        distinct, longer = store(crowded.dropDuplicates(["text"])), min(2 * prefix_words, window)
+        yield from _repeated_spans(distinct, window, longer, group_bytes)
+
+
+def _spans_of_copies(suffixes: DataFrame) -> DataFrame:
+    """Suffixes with the very same words end in one deep node, so each is a repeat as a whole."""
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^ \t-\r]+"))
+    span = (F.shiftleft("origin", 32) + F.col("origin") + words).alias("span")
+    digests = suffixes.select(*_DOCUMENT, span, F.unhex(F.sha2("text", 256)).alias("digest"))
+    copies = with_group_totals(digests, "digest", spread_by="doc_id", min_rows=2)
+    return copies.select(*_DOCUMENT, "span")
 
 
 def _shared_suffixes(
@@ -102,8 +112,9 @@ def _shared_suffixes(
     shared = with_group_totals(picks, "prefix", is_crowded, spread_by="doc_id", min_rows=2)
     pick = F.struct("prefix", "is_crowded", "word", "lead", "byte", "bytes")
     by_passage = store(shared.groupBy(*_PASSAGE).agg(F.collect_set(pick).alias("picks")))
-    picked = passages.join(by_passage, _PASSAGE).select(*_PASSAGE, "text", F.inline("picks"))
-    return picked.selectExpr(
+    # Repeats compress so well that Spark would take either side for small enough to broadcast.
+    picked = passages.join(by_passage.hint("merge"), _PASSAGE)
+    return picked.select(*_PASSAGE, "text", F.inline("picks")).selectExpr(
         *_DOCUMENT,
         "origin + word AS origin",
         "prefix",
