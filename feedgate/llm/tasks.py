@@ -36,6 +36,8 @@ def map_values(
     _ship_library(SparkSession.active())
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow's allocator holds on to what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         parts = [work(*(array[part] for array in arrays)) for part in slices(arrays[0], size)]
         return pa.concat_arrays(parts)
 
