@@ -28,11 +28,15 @@ _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _CHROME_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "ad ads banner consent foot gdpr masthead modal nav notice pager pagination popup promo "
+    "related replies reply respond responses share sharing signup social subscribe toolbar topbar "
     "widget".split()
 )
+# These also count inside a longer word, as in "cookiebar" or "mainmenu".
+_CHROME_STEMS = re.compile(
+    "advert|breadcrumb|comentario|comment(?!ar[iy])|cookie|footer|kommentare|menu|navbar|"
+    "navigation|newsletter|sidebar|sidenav|sponsor|topnav|werbung"
+)
 # Class names that begin like this describe an element's state or topic, not what it is.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -47,6 +51,7 @@ class Element:
     is_unread: bool = False
     is_link: bool = False
     is_chrome: bool = False
+    is_inline_chrome: bool = False
     article: Element | None = None
     main: Element | None = None
     chars: int = 0
@@ -90,6 +95,7 @@ class _BlockReader(HTMLParser):
         self._blocks: list[Block] = []
         self._parts: list[str] = []
         self._link_chars = 0
+        self._has_own_text = False
         self._follows_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,6 +134,7 @@ class _BlockReader(HTMLParser):
         if not element.is_unread:
             self._parts.append(data)
             self._follows_break &= data.isspace()
+            self._has_own_text |= not (data.isspace() or element.is_inline_chrome)
             if element.is_link:
                 self._link_chars += len(" ".join(data.split()))
 
@@ -135,6 +142,9 @@ class _BlockReader(HTMLParser):
         """Settle what is chrome. A layout wrapper around the article is not, whatever its name."""
         self._end_block()
         page, *elements = self._elements
+        titles = [element for element in elements if element.tag == "h1"]
+        if len(titles) == 1 and titles[0].article:
+            titles[0].article.holds_main = True
         for element in reversed(elements):
             element.parent.chars += element.chars
             element.parent.holds_title |= element.holds_title
@@ -145,11 +155,13 @@ class _BlockReader(HTMLParser):
         return self._blocks
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        """Inline chrome goes where it stands alone. Within a sentence it is part of that."""
+        if self._has_own_text and (text := " ".join("".join(self._parts).split())):
             element = self._open_blocks[-1]
             element.chars += len(text)
             self._blocks.append(Block(text, self._link_chars / len(text), element))
-        self._parts, self._link_chars, self._follows_break = [], 0, False
+        self._parts, self._link_chars = [], 0
+        self._has_own_text = self._follows_break = False
 
 
 def _described(tag: str, attrs: Mapping[str, str], parent: Element) -> Element:
@@ -165,9 +177,10 @@ def _described(tag: str, attrs: Mapping[str, str], parent: Element) -> Element:
         element.is_chrome = (
             tag in _CHROME_TAGS
             or role in _CHROME_ROLES
-            or not _CHROME_NAMES.isdisjoint(names)
+            or any(name in _CHROME_NAMES or _CHROME_STEMS.search(name) for name in names)
             or ("header" in (tag, *names) and not (element.article or element.main))
         )
+    element.is_inline_chrome = tag not in _BLOCKS and (element.is_chrome or parent.is_inline_chrome)
     return element
 
 

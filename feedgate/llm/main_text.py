@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +35,12 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los no para por su una y".split()
 )
 _WORD = re.compile(r"\w+")
+# What pages in those languages write above an advert, and above their readers' comments.
+_ADVERT_CAPTION = re.compile(r"(?i)\W*(advertisement|sponsored|publicité|anzeige|publicidad)\W*")
+_COMMENTS_CAPTION = re.compile(
+    r"(?i)[\W\d]*((readers?'? )?comments?|leave a (comment|reply)|replies|responses"
+    r"|commentaires|kommentare|comentarios)[\W\d]*"
+)
 
 
 class Label(Enum):
@@ -84,6 +90,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = [block for block in page_blocks(html) if not block.element.is_chrome]
+    blocks = _before_comments([one for one in blocks if not _ADVERT_CAPTION.fullmatch(one.text)])
     article = _marked_article(blocks)
     blocks = article or _around_title(blocks)
     labels = [rules.label(block) for block in blocks]
@@ -97,6 +104,22 @@ def _main_texts(rules: BlockRules, pages: pa.Array) -> pa.Array:
     return pa.array([main_text(html, rules) for html in pages.to_pylist()], pa.string())
 
 
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Cut the page at a heading that opens reader comments which no markup sets apart.
+
+    An article's own section of such a name differs in that its text lies beside the text before it.
+    """
+    title = max((at for at, block in enumerate(blocks) if block.element.tag == "h1"), default=0)
+    last_paragraph = None
+    for place, (block, following) in enumerate(pairwise(blocks[title:]), start=title):
+        if block.element.tag == "p":
+            last_paragraph = block
+        elif last_paragraph and block.is_heading and _COMMENTS_CAPTION.fullmatch(block.text):
+            if not _are_kin(following, last_paragraph):
+                return blocks[:place]
+    return blocks
+
+
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks of the ``<article>``, or else ``<main>``, that has the title or much text."""
     weights = [block.plain_chars for block in blocks]
@@ -151,7 +174,9 @@ def _follow_neighbours(
     """The second pass. The edges of a marked article count as content, those of a page do not.
 
     Between content and boilerplate, a block sides with the content if it looks like more of it.
+    Between boilerplate only a title or prose stays, and only within the body of the article.
     """
+    bodies = {one.element.parent for one, label in zip(blocks, labels) if label is Label.CONTENT}
     before = _nearest_decided(labels, range(len(blocks)))
     after = _nearest_decided(labels, reversed(range(len(blocks))))
     for place, block in enumerate(blocks):
@@ -159,8 +184,12 @@ def _follow_neighbours(
             is_marked if side is None else labels[side] is Label.CONTENT
             for side in (before[place], after[place])
         )
-        if follows_content == leads_to_content:
-            is_kept = follows_content
+        if follows_content and leads_to_content:
+            is_kept = True
+        elif not (follows_content or leads_to_content):
+            is_prose = block.element.tag == "p" and labels[place] is Label.LIKELY
+            is_title = block.element.tag == "h1" and not block.link_density
+            is_kept = (is_prose or is_title) and (is_marked or block.element.parent in bodies)
         elif block.is_heading:
             is_kept = leads_to_content or (is_marked and block.element.tag == "h1")
         elif is_marked:

@@ -56,6 +56,37 @@ def test_link_lists_and_their_captions_go_even_inside_an_article():
     assert main_text(html) == paragraphs(f"{FIRST} See the timetable.", SECOND)
 
 
+@pytest.mark.parametrize("caption", ["3 Comments", "Kommentare (3)", "Leave a reply"])
+def test_comments_without_markup_go_by_their_heading(caption):
+    thread = f"<h3>{caption}</h3>" + f"<div><div>Reader</div><p>{ASIDE}</p></div>" * 3
+    assert main_text(f"<div><h1>Title</h1><p>{FIRST}</p>{thread}") == paragraphs("Title", FIRST)
+
+
+def test_an_own_section_named_comments_stays():
+    html = f"<article><h1>Title</h1><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></article>"
+    assert main_text(html) == paragraphs("Title", FIRST, "Comments", SECOND)
+
+
+def test_adverts_and_notices_between_paragraphs_go():
+    html = f"""<article><p>{FIRST}</p><div>- Advertisement -</div><span class="ad"><b>Buy</b></span>
+        <div id="cookiebar">{ASIDE}</div><p class="commentary">{SECOND}</p>
+        <pre>x = 1 <span class="comment"># one</span></pre></article>"""
+    assert main_text(html) == paragraphs(FIRST, SECOND, "x = 1 # one")
+
+
+def test_the_only_titled_article_stays_whatever_its_class():
+    html = f"""<article class="post comments-open"><h1>Title</h1><p>{FIRST}</p></article>
+        <ol class="commentlist">{f"<li><p>{ASIDE}</p>" * 5}</ol>"""
+    assert main_text(html) == paragraphs("Title", FIRST)
+
+
+def test_title_and_prose_between_link_lists_stay_in_the_body_of_the_story():
+    short = "It was not the first time that the crew had to wait for the tide to turn."
+    story = f"<h1>Title</h1>{MENU}<p>{short}</p>{MENU}<p>{FIRST}</p>"
+    html = f"{MENU}<div>{story}</div>{MENU}<div><p>{short}</p></div>"
+    assert main_text(html) == paragraphs("Title", short, FIRST)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
