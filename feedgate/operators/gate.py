@@ -98,7 +98,8 @@ def with_fates(
         f"bit_or(if(shiftright(rule_no, 6) = {word}, shiftleft(1L, rule_no % 64), 0L))"
         for word in range(len(feed.rules) // 64 + 1)
     )
-    facts = union_all([*mentions, _logged_keys(feed, violations)]).groupBy(KEY).agg(
+    mentioned = union_all([*mentions, _logged_keys(feed, violations)])
+    facts = mentioned.groupBy(KEY).agg(
         F.expr(f"array({words}) AS rule_bits"),
         F.expr("max(rule_no) >= 0 AS is_logged"),
         F.expr("bool_or(is_trusted) AS is_trusted"),
@@ -106,7 +107,9 @@ def with_fates(
     )
     stopped = facts.where("is_logged OR is_trusted OR is_repeated")
     weights = counted.weights(counted.repeated_keys) if counted else None
-    rows = lookup(staged, fold(feed.key), stopped, weights=weights)
+    # Every stopped key is mentioned, and so staged or trusted. A census makes mentions cheap.
+    sources = mentioned if counted else staged.select().union(trusted.select())
+    rows = lookup(staged, fold(feed.key), stopped, weights=weights, at_most=sources.count)
     if skip_present:
         rows = rows.where("is_logged OR is_trusted IS NULL")
     fate = _fate("is_logged", "is_trusted", "is_repeated OR breaches IS NOT NULL")

@@ -8,6 +8,7 @@ gives the same rows and none writes anything.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,14 +80,16 @@ def keyed(rows: DataFrame, column: str, *payload: str) -> DataFrame:
     return rows.selectExpr(f"{fold_sql(column)} AS {KEY}", *payload)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, at_most: Callable[[], int] | None = None) -> bool:
     """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold`` and few enough.
 
-    They are counted unless their estimate is below one byte for each permitted row.
+    They are counted unless their estimate is below one byte for each permitted row. Where that
+    would compute costly rows a second time, ``at_most`` gives a bound on their number instead.
     """
     if not _looks_small(rows):
         return False
-    return estimated_bytes(rows) <= MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS
+    count = at_most or rows.count
+    return estimated_bytes(rows) <= MAX_BROADCAST_ROWS or count() <= MAX_BROADCAST_ROWS
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, key: Column, column: str = KEY) -> DataFrame:
@@ -126,6 +129,7 @@ def lookup(
     *,
     sample_from: DataFrame | None = None,
     weights: DataFrame | None = None,
+    at_most: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Join each row with the row of ``table`` whose :data:`KEY` equals ``key``.
 
@@ -136,9 +140,10 @@ def lookup(
     of each hot key are salted across tasks while its one table row is copied to them. Pass
     ``sample_from`` when a cheaper frame than ``rows`` shows how the keys are distributed. Pass
     ``weights``, the ``copies`` of each :data:`KEY`, to have ``rows`` read only for the join itself.
+    Pass ``at_most`` when the rows of ``table`` are cheaper to bound than to count.
     """
     probes = rows.withColumn(KEY, key)
-    if fits_broadcast(table):
+    if fits_broadcast(table, at_most):
         return probes.join(table.hint("broadcast"), KEY, how).drop(KEY)
 
     source = rows if sample_from is None else sample_from

@@ -136,9 +136,14 @@ def _key_violations(
     counted: Census | None,
 ) -> DataFrame:
     failing = counted.failing if counted else census.failing_values(feed, staged, parents)
-    weights = counted.weights(failing) if counted else None
-    values = staged.select(*carried, census.tagged_values(feed).alias("_value"))
-    offenders = lookup(values, F.col("_value"), failing.select(KEY), "semi", weights=weights)
+    offenders = lookup(
+        staged.select(*carried, census.tagged_values(feed).alias("_value")),
+        F.col("_value"),
+        failing.select(KEY),
+        "semi",
+        weights=counted.weights(failing) if counted else None,
+        at_most=None if counted else lambda: len(census.key_tests(feed)) * staged.count(),
+    )
     return offenders.select(census.rules_of_value(feed, "_value").alias("rule_id"), *carried)
 
 

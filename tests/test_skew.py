@@ -64,6 +64,12 @@ def test_broadcast_only_behind_a_size_check(spark, settings):
     assert not joins.fits_broadcast(vast.join(vast, "id", "left"))
 
 
+def test_a_bound_on_the_rows_spares_computing_them(spark):
+    costly = spark.range(500_000).where("assert_true(id < 0) IS NULL")
+    assert joins.fits_broadcast(costly, at_most=lambda: joins.MAX_BROADCAST_ROWS)
+    assert not joins.fits_broadcast(costly, at_most=lambda: joins.MAX_BROADCAST_ROWS + 1)
+
+
 @pytest.mark.parametrize(
     "name",
     [
