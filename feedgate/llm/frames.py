@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from feedgate.runtime import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and a Python worker each hold a batch several times over while passing it on.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 # One share of a group for each bit of a long.
 _SHARES = 64
 
@@ -38,14 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space and release the shuffle files behind them."""
+    """Compute rows once into shared scratch space, in small batches, and release their shuffles."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def with_group_totals(
