@@ -32,6 +32,13 @@ class Events:
     def shuffled_rows(self):
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
 
+    def shuffled_bytes(self):
+        """The size of the shuffled rows before compression."""
+        shuffles = [node for node in self.nodes if node["nodeName"] == "Exchange"]
+        metrics = [metric for node in shuffles for metric in node["metrics"]]
+        ids = {one["accumulatorId"] for one in metrics if one["name"] == "data size"}
+        return sum(self._totals[id_] for id_ in ids)
+
     def operators(self):
         return " ".join({node["nodeName"] for node in self.nodes})
 
