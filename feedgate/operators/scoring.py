@@ -11,7 +11,7 @@ from feedgate.functions.numbers import percent
 from feedgate.functions.text import literal
 from feedgate.model import Feed
 from feedgate.operators.census import Census
-from feedgate.operators.frames import labelled, row_counts, totals, union_all
+from feedgate.operators.frames import labelled, totals, union_all
 from feedgate.operators.gate import FATES
 from feedgate.operators.joins import KEY, keyed
 
@@ -59,12 +59,12 @@ def score_tables(
         f"int({KEY} IS NOT NULL) AS violations_count",
         "count AS exception_rows",
     )
-    sizes = {feed.log_name: rows for feed, rows in trusted.items()}
+    sizes = {feed.log_name: rows.groupBy().count() for feed, rows in trusted.items()}
     populations = {feed.log_name: counted.population for feed, counted in staged.items()}
     counts = [
         logged,
         labelled("table_name", populations).withColumnRenamed("copies", "population_count"),
-        row_counts(sizes, "table_name", "trusted_before"),
+        labelled("table_name", sizes).withColumnRenamed("count", "trusted_before"),
     ]
     labels = {
         "rule_id": of_table({feed: feed.score_id for feed in staged}),

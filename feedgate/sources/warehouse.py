@@ -25,6 +25,8 @@ from feedgate.sources.manifest import Manifests
 from feedgate.sources.storage import Storage
 
 _CACHE_SIZE = 64
+# One task reads a whole row group, so small ones let all cores share a batch of only a few files.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -124,7 +126,8 @@ class Warehouse:
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of the table and return it. Nobody sees them yet."""
         folder = f"{self.root}/{table.namespace}/{table.name}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(*partition_by).parquet(folder)
         return folder
 
     def write_split(self, table: Table, rows: DataFrame, by: str) -> Parts:
