@@ -24,11 +24,15 @@ from feedgate.model import Condition, Exists, Feed, Field, OneOf, Rule, Unique
 from feedgate.operators.frames import constants, union_all
 from feedgate.operators.joins import KEY, keyed
 from feedgate.operators.rules import find_violations
-from feedgate.runtime import in_parallel, materialize
+from feedgate.runtime import estimated_bytes, in_parallel, materialize, session_with_small_tasks
 from feedgate.sources.folder import Tables
 
 # The share of trusted rows that may break a candidate; the trusted layer has errors too.
 TOLERANCE = 0.005
+# Counting or sorting values takes some twenty times their stored size, so a task gets few of them.
+TASK_BYTES = 8 << 20
+# Shuffled one by one, a table's values take up to about this many times the size of its files.
+SHUFFLE_GROWTH = 2
 
 # In a shape these stand for a digit, a letter and either. Folded values have no lower case.
 _CLASSES = {"d": "[0-9]", "l": "[A-Z]", "x": "[A-Z0-9]"}
@@ -108,8 +112,14 @@ def propose_rules(
 
 
 def try_suggestions(tables: Tables, feeds: Sequence[Feed], today: date) -> DataFrame:
-    """Each candidate with the trusted and staged rows that would break it, and if it ``holds``."""
-    spark = tables.spark
+    """Each candidate with the trusted and staged rows that would break it, and if it ``holds``.
+
+    The report belongs to a sibling session, whose tasks do not grow with the tables.
+    """
+    sources = [tables.read(table) for feed in feeds for table in (feed.trusted, feed.staging)]
+    shuffled = SHUFFLE_GROWTH * max(map(estimated_bytes, sources))
+    spark = session_with_small_tasks(tables.spark, shuffled, TASK_BYTES)
+    tables = tables.in_session(spark)
 
     def assess(feed: Feed) -> DataFrame:
         suggestions = propose_rules(feed, tables.read(feed.trusted), today, feeds)

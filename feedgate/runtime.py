@@ -44,6 +44,22 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def session_with_small_tasks(spark: SparkSession, total: int, per_task: int) -> SparkSession:
+    """A sibling whose tasks take about ``per_task`` bytes of files or of shuffled rows at most.
+
+    A larger ``total`` of input bytes then makes more tasks instead of larger ones.
+    """
+    conf = spark._jsparkSession.sessionState().conf()
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(conf.filesMaxPartitionBytes(), per_task),
+        "spark.sql.shuffle.partitions": max(conf.numShufflePartitions(), total // per_task + 1),
+        advisory: min(as_bytes(spark.conf.get(advisory)), per_task),
+    }
+    return session_with(spark, {name: str(value) for name, value in settings.items()})
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from pathlib import PurePosixPath
@@ -30,6 +31,9 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The rows of a table, with its declared schema."""
 
+    def in_session(self, spark: SparkSession) -> Tables:
+        """The same tables, read under the settings of another session."""
+
 
 class TableFolder:
     """The root of a warehouse, or an export that holds each table as ``<table name>.parquet``.
@@ -41,6 +45,11 @@ class TableFolder:
         self.spark = spark
         self._stored = Warehouse(spark, str(folder))
 
+    def in_session(self, spark: SparkSession) -> TableFolder:
+        other = copy.copy(self)
+        other.spark, other._stored = spark, self._stored.in_session(spark)
+        return other
+
     def batch_keys(self, table: Table) -> list[str]:
         return self._stored.batch_keys(table) if self._stored.exists else [_EXPORT]
 

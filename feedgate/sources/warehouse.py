@@ -76,6 +76,12 @@ class Warehouse:
     def exists(self) -> bool:
         return self._state.version > 0
 
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """The same tables, read under the settings of another session."""
+        other = copy.copy(self)
+        other.spark, other._scan = spark, lru_cache(_CACHE_SIZE)(partial(_scan, spark))
+        return other
+
     def folders(self, table: Table, keys: Iterable[str] | None = None) -> list[str]:
         """The committed folders of a table, or of the batches with these keys."""
         with self._lock:
